@@ -19,8 +19,10 @@ PdfReader = Callable[[bytes], list[str | None]]
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
-# A string's start, a comment, a name or a text operator; everything else is irrelevant here.
-_TOKEN = re.compile(rb"\(|%[^\n]*|/[^\s()<>\[\]/%]*|T[jJ*]|['\"]")
+# A string, the start of one with inner brackets, a comment, a name, or a text operator.
+_TOKEN = re.compile(
+    rb"\((?:[^()\\]++|\\.)*+\)|\(|%[^\n]*|/[^\s()<>\[\]/%]*|T[jJ*]|'|\"", re.DOTALL
+)
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
 _BEYOND_PLAIN = re.compile(rb"/(?:Encrypt|Prev|ToUnicode|Differences|Type0|Form)\b")
 
@@ -115,14 +117,14 @@ def _shown_text(stream: bytes) -> str:
     shown, literal, position = [], None, 0
     while token := _TOKEN.search(stream, position):
         word, position = token[0], token.end()
-        if word == b"(":
-            position = _string_end(stream, position)
-            literal = stream[token.end() : position - 1]
-        elif word == b"T*":
+        if word == b"T*":
             shown.append(b"\n")
         elif word == b"Tj" and literal is not None:
             shown.append(_ESCAPE.sub(_unescape, literal))
             literal = None
+        elif word.startswith(b"("):
+            position = _string_end(stream, position) if word == b"(" else position
+            literal = stream[token.start() + 1 : position - 1]
         elif not word.startswith((b"%", b"/")):
             raise ValueError(f"text shown by {word.decode()} needs a full PDF reader")
     return b"".join(shown).decode("cp1252", errors="replace")

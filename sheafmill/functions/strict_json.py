@@ -1,85 +1,79 @@
 """Strict JSON parsing and type checks, on Spark's variant type."""
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    StringType,
-    StructType,
-)
-
-
-def with_json(df: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the variant column `name`, which is null unless the text is exactly one JSON value."""
+from pyspark.sql import types as T
+
+from sheafmill.functions.values import with_once
+
+
+@dataclass(frozen=True, eq=False)
+class JsonValue:
+    """The value at `path` within a variant column; naming it by path spares copying it out."""
+
+    variant: Column
+    path: str = "$"
+
+    def get(self, data_type: str) -> Column:
+        """The value as a SQL type; null if it is missing or does not convert."""
+        return F.try_variant_get(self.variant, self.path, data_type)
+
+    def field(self, name: str) -> "JsonValue":
+        return JsonValue(self.variant, f'{self.path}["{name}"]')
+
+    def field_count(self) -> Column:
+        """The number of fields of an object; null for any other value."""
+        return F.array_size(F.map_keys(self.get("map<string,variant>")))
+
+    def conforms(self, data_type: T.DataType) -> Column:
+        """Whether the value is of `data_type`, null or missing."""
+        itself = self.get("variant")
+        return self.has_type(data_type) | itself.isNull() | F.is_variant_null(itself)
+
+    def has_type(self, data_type: T.DataType) -> Column:
+        """Whether the value is of `data_type` as written: "12" and 1.0 are not integers.
+
+        Fields and elements within it may be null or missing.
+        """
+        kind = F.schema_of_variant(self.get("variant"))
+        match data_type:
+            case T.StructType():
+                is_object = self.get("struct<>").isNotNull()
+                checks = (self.field(item.name).conforms(item.dataType) for item in data_type)
+                return reduce(and_, checks, is_object)
+            case T.ArrayType(elementType=T.StringType()):
+                return kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
+            case T.ArrayType(elementType=element):
+                items = self.get("array<variant>")
+                return items.isNotNull() & F.forall(items, lambda x: JsonValue(x).conforms(element))
+            case T.StringType():
+                return kind == "STRING"
+            case T.BooleanType():
+                return kind == "BOOLEAN"
+            case T.LongType():
+                return kind == "BIGINT"
+            case T.IntegralType():
+                return (kind == "BIGINT") & self.get(data_type.simpleString()).isNotNull()
+            case T.FractionalType():
+                return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+            case _:
+                raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+
+
+def parse_column(df: DataFrame, column: str) -> tuple[DataFrame, JsonValue]:
+    """Parse a text column once; return the rows with a working column, and the parsed value.
+
+    The value is missing unless the text is exactly one JSON value that names no field twice.
+    """
     # Spark stops reading after the first value. Inside a list, followed by its own hash, the
     # text puts that hash in second place only if it is one value with nothing after it.
-    text = F.col(text_column)
-    seal = F.xxhash64(text)
-    listed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return with_once(df, name, F.try_parse_json(listed)).withColumn(
-        name, F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
-
-
-def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    With `withColumn` alone, Spark copies the expression into every later filter that uses it.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def field(value: Column, name: str) -> Column:
-    """The named field of a JSON object; SQL null if it is missing."""
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
-def field_count(value: Column) -> Column:
-    """The number of fields of a JSON object; null for any other value."""
-    return F.array_size(F.map_keys(F.try_variant_get(value, "$", "map<string,variant>")))
-
-
-def is_object(value: Column) -> Column:
-    """Whether a JSON value is an object: nothing else converts to a struct."""
-    return F.try_variant_get(value, "$", "struct<any:variant>").isNotNull()
-
-
-def conforms(value: Column, data_type: DataType) -> Column:
-    """Whether a JSON value is missing, null or of `data_type`."""
-    return value.isNull() | F.is_variant_null(value) | has_type(value, data_type)
-
-
-def has_type(value: Column, data_type: DataType) -> Column:
-    """Whether a JSON value is of `data_type` as written: "12" and 1.0 are not integers.
-
-    Fields and elements within it may be missing or null.
-    """
-    kind = F.schema_of_variant(value)
-    match data_type:
-        case StructType():
-            checks = (conforms(field(value, item.name), item.dataType) for item in data_type)
-            return reduce(and_, checks, is_object(value))
-        case ArrayType(elementType=StringType()):
-            return kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
-        case ArrayType(elementType=element_type):
-            items = F.try_variant_get(value, "$", "array<variant>")
-            return items.isNotNull() & F.forall(items, lambda item: conforms(item, element_type))
-        case StringType():
-            return kind == "STRING"
-        case BooleanType():
-            return kind == "BOOLEAN"
-        case IntegralType():
-            in_range = F.try_variant_get(value, "$", data_type.simpleString()).isNotNull()
-            return (kind == "BIGINT") & in_range
-        case FractionalType():
-            return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        case _:
-            raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+    seal = F.xxhash64(column)
+    listed = F.concat(F.lit("["), column, F.lit(","), seal.cast("string"), F.lit("]"))
+    whole = F.try_variant_get("_listed", "$[1]", "bigint") == seal
+    parsed = with_once(df, "_listed", F.try_parse_json(listed))
+    checked = parsed.withColumn("_listed", F.when(whole, F.col("_listed")))
+    return checked, JsonValue(F.col("_listed"), "$[0]")

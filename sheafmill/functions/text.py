@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 # Unicode White_Space plus the separators U+001C to U+001F: what Python's str.split() splits at.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Any other character, as a regular expression.
-WORD_CHARACTER = (
-    r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
+# Any other character, as a regular expression. Java looks single characters up in one bitmap
+# but tests ranges one after another, which makes the same class ten times slower.
+WORD_CHARACTER = r"[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 
 
 def strip(text: Column | str) -> Column:

@@ -1,11 +1,19 @@
-"""Expressions on numbers and instants."""
+"""Expressions on numbers and instants, and a way to compute a costly one only once."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    With `withColumn` alone, Spark copies the expression into every later filter that uses it.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def fits_int(value: Column) -> Column:
     """Whether a whole number is null or fits in a signed 32-bit integer; never null."""
     return value.isNull() | value.between(-(2**31), 2**31 - 1)
@@ -16,6 +24,11 @@ def period_no(instant: Column | str, period: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / period.total_seconds())
 
 
+def later_by(instant: Column | str, span: timedelta) -> Column:
+    """The instant exactly `span` later; an interval's days would follow daylight saving time."""
+    return F.timestamp_micros(F.unix_micros(instant) + span // timedelta(microseconds=1))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of the instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(period_no(instant, timedelta(days=1)).cast("int"))

@@ -16,6 +16,7 @@ from sheafmill.operators.quality import (
 )
 from sheafmill.operators.reloads import latest_loads
 from sheafmill.session import cached, materialize
+from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
@@ -85,7 +86,7 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> Non
     last delivery's rows without a source are kept in `<table>_unsourced`.
     """
     source = F.col("source")
-    warehouse.publish(delivery.where(source.isNull()).hint("rebalance"), f"{table}_unsourced")
+    warehouse.publish(delivery.where(source.isNull()), f"{table}_unsourced", GATHERED)
 
     is_new = not warehouse.exists(table)
     stored = delivery.limit(0) if is_new else warehouse.read(table)

@@ -9,6 +9,7 @@ from sheafmill.operators.chunking import chunk_naturally
 from sheafmill.operators.documents import extract_text, placeholder
 from sheafmill.session import cached
 from sheafmill.sources.drop_folder import read_files
+from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ def ingest_pdfs(
     with cached(extract_text(read_files(warehouse.spark, folder), reader)) as extracted:
         write = publish_chunks(warehouse, extracted, table, limits)
         unreadable = extracted.where(~F.col("readable")).select("source")
-        warehouse.publish(unreadable.hint("rebalance"), f"{table}_unreadable")
+        warehouse.publish(unreadable, f"{table}_unreadable", GATHERED)
     if use_placeholder and write.rows_written == 0:
         return publish_chunks(warehouse, placeholder(warehouse.spark), table, limits)
     return write

@@ -13,7 +13,7 @@ from sheafmill.operators.events import (
     summarise_departments,
 )
 from sheafmill.session import cached
-from sheafmill.sources.folders import Layout
+from sheafmill.sources.folders import GATHERED, Layout
 from sheafmill.sources.history import Write
 from sheafmill.sources.json_lines import read_json_lines
 from sheafmill.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def load_events(warehouse: Warehouse, lines: DataFrame, table: str) -> Write:
     """
     with cached(decode_lines(lines)) as decoded:
         write = warehouse.publish(accepted_events(decoded), table)
-        warehouse.publish(rejected_lines(decoded).hint("rebalance"), f"{table}_rejected")
+        warehouse.publish(rejected_lines(decoded), f"{table}_rejected", GATHERED)
     return write
 
 
@@ -48,7 +48,7 @@ def narrow_events(
     Returns the rows that fit and the number of those that don't, which replace `overflow_table`.
     """
     fitting, overflowing = narrow(flatten(events), ["event_id", "duration_seconds"])
-    set_aside = warehouse.publish(overflowing.hint("rebalance"), overflow_table)
+    set_aside = warehouse.publish(overflowing, overflow_table, GATHERED)
     return fitting, set_aside.rows_written
 
 

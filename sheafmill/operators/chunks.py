@@ -56,15 +56,6 @@ def for_retrieval(chunks: DataFrame, min_length: int = MIN_RETRIEVAL_LENGTH) ->
     return with_search_columns(long_enough(chunks, min_length).select(chunk_key(), *KEY, "text"))
 
 
-def one_per_position(chunks: DataFrame) -> DataFrame:
-    """Reduce each loaded document, a (source, load_no), to the greatest text per `chunk_id`.
-
-    Rows without a key or a text have no position and are left out.
-    """
-    placed = chunks.where(has_key() & F.col("text").isNotNull())
-    return placed.groupBy("source", "load_no", "chunk_id").agg(F.max("text").alias("text"))
-
-
 def summarise_sources(chunks: DataFrame) -> DataFrame:
     """Return each source's chunk counts and the sum, least and greatest of its text lengths."""
     length = F.length("text")

@@ -1,10 +1,9 @@
-"""Finding the tags that share enough of their events, without listing an event's tag pairs.
+"""Finding the tags that share enough of their events, without pairing up a crowded event's tags.
 
 Two linked tags must meet early in any fixed order of their events (the prefix filter of
-Chaudhuri, Ganti and Kaushik, ICDE 2006). Here ordinary events come first and crowded ones, with
-very many tags, last. Pairs are counted only in ordinary events, where they are few. A crowded
-event adds to the count of a pair that is already known, and proposes a pair itself only for tags
-that crowded events alone could link.
+Chaudhuri, Ganti and Kaushik, ICDE 2006). Here ordinary events, with a bounded number of tags, come
+first, and only they are searched for pairs. A crowded event adds to the count of a pair that is
+already known, and proposes partners only to the tags that crowded events alone could link.
 """
 
 from dataclasses import dataclass
@@ -25,7 +24,7 @@ class LinkRule:
 
     min_shared: int
     min_share: Fraction
-    crowded_above: int = 16
+    crowded_above: int = 24
 
     def holds(self, shared: Column, events_a: Column, events_b: Column) -> Column:
         either = events_a + events_b - shared
@@ -33,50 +32,58 @@ class LinkRule:
         return (shared >= self.min_shared) & large_share
 
 
-def linking_pairs(uses: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
-    """From (event_id, tag) rows, return the distinct tags and pairs (a, b) of linked tags.
+def linking_pairs(events: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
+    """From rows of (event_id, tags), return the distinct tags and pairs (a, b) of linked tags.
 
-    The pairs connect exactly the tags that all links connect; redundant ones may be left out.
+    An event may span several rows. The pairs connect exactly the tags that all links connect;
+    redundant ones may be left out.
     """
-    uses = materialize(uses.distinct())
-    crowded_ids = materialize(
-        uses.groupBy("event_id").count().where(F.col("count") > rule.crowded_above)
+    sizes = events.groupBy("event_id").agg(F.sum(F.array_size("tags")).alias("size"))
+    crowded_ids = materialize(sizes.where(F.col("size") > rule.crowded_above).select("event_id"))
+    pairs = materialize(_count_pairs(events.join(crowded_ids, "event_id", "left_anti")))
+    crowded = materialize(
+        events.join(crowded_ids, "event_id", "left_semi")
+        .select("event_id", F.explode("tags").alias("tag"))
+        .distinct()
     )
-    uses = uses.join(crowded_ids, "event_id", "left").select(
-        "event_id", "tag", F.col("count").isNotNull().alias("crowded")
-    )
-    tags = materialize(_tag_profiles(uses))
-    ordinary, crowded = uses.where(~F.col("crowded")), uses.where("crowded")
-    links = _links_through_ordinary(ordinary, crowded, tags, rule).union(
-        _links_within_crowded(crowded, tags, rule)
+    tags = materialize(_tag_profiles(pairs, crowded))
+    through_ordinary = _links_through_ordinary(pairs, crowded, tags, rule)
+    return tags.select("tag"), through_ordinary.union(_links_within_crowded(crowded, tags, rule))
+
+
+def _count_pairs(ordinary: DataFrame) -> DataFrame:
+    """Count the ordinary events `shared` by tags a <= b; where a = b, these are the tag's own."""
+    return (
+        ordinary.groupBy("event_id")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"))
+        .select("tags", F.posexplode("tags").alias("index", "b"))
+        .select(F.explode(F.slice("tags", 1, F.col("index") + 1)).alias("a"), "b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
     )
-    return tags.select("tag"), links
 
 
-def _tag_profiles(uses: DataFrame) -> DataFrame:
+def _tag_profiles(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Count each tag's events and fingerprint the set of its crowded ones in 128 bits."""
-    halves = (
-        F.bit_xor(F.when(F.col("crowded"), F.xxhash64(F.lit(seed), "event_id"))) for seed in (1, 2)
-    )
-    return uses.groupBy("tag").agg(
-        F.count("*").alias("events"),
-        F.count_if("crowded").alias("crowded_events"),
-        F.array(*halves).alias("fingerprint"),
+    own = pairs.where(F.col("a") == F.col("b")).select(F.col("a").alias("tag"), "shared")
+    halves = (F.xxhash64(F.lit(seed), "event_id") for seed in (1, 2))
+    hashed = crowded.select("tag", F.lit(1).alias("shared"), F.array(*halves).alias("hash"))
+    return (
+        own.unionByName(hashed, allowMissingColumns=True)
+        .groupBy("tag")
+        .agg(
+            F.sum("shared").alias("events"),
+            F.count("hash").alias("crowded_events"),
+            F.array(*(F.bit_xor(F.col("hash")[half]) for half in (0, 1))).alias("fingerprint"),
+        )
     )
 
 
 def _links_through_ordinary(
-    ordinary: DataFrame, crowded: DataFrame, tags: DataFrame, rule: LinkRule
+    pairs: DataFrame, crowded: DataFrame, tags: DataFrame, rule: LinkRule
 ) -> DataFrame:
     """Return all links between tags that share at least one ordinary event."""
-    pairs = (
-        ordinary.groupBy("event_id")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-        .select("tags", F.posexplode("tags").alias("index", "b"))
-        .select(F.explode(F.slice("tags", 1, F.col("index"))).alias("a"), "b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-    )
+    pairs = pairs.where(F.col("a") != F.col("b"))
     for side in "ab":
         profile = tags.select("tag", "events", "crowded_events")
         pairs = pairs.join(profile.toDF(side, f"events_{side}", f"crowded_{side}"), side)
@@ -86,12 +93,12 @@ def _links_through_ordinary(
     possible = rule.holds(shared + F.least("crowded_a", "crowded_b"), *sizes)
     # Starting from the tag with fewer crowded events keeps the lookups few.
     a_first = F.col("crowded_a") <= F.col("crowded_b")
-    start, other = (F.when(a_first, F.col(x)).otherwise(F.col(y)) for x, y in ("ab", "ba"))
+    ends = F.when(a_first, F.array("a", "b")).otherwise(F.array("b", "a"))
     confirmed = (
         pairs.where(possible & ~certain)
-        .withColumns({"start": start, "other": other})
-        .join(crowded.select("event_id", F.col("tag").alias("start")), "start")
-        .join(crowded.select("event_id", F.col("tag").alias("other")), ["event_id", "other"])
+        .withColumns({"start": ends[0], "other": ends[1]})
+        .join(crowded.toDF("event_id", "start"), "start")
+        .join(crowded.toDF("event_id", "other"), ["event_id", "other"])
         .groupBy("a", "b", shared, *sizes)
         .count()
         .where(rule.holds(shared + F.col("count"), *sizes))
@@ -107,9 +114,7 @@ def _links_within_crowded(crowded: DataFrame, tags: DataFrame, rule: LinkRule) -
     """
     in_crowds = F.col("crowded_events")
     eligible = tags.where(rule.holds(in_crowds, F.col("events"), in_crowds))
-    partners = (
-        eligible.groupBy("fingerprint").agg(F.min(F.struct("events", "tag")).alias("least"))
-    ).select("least.*")
+    rarest = eligible.groupBy("fingerprint").agg(F.min(F.struct("events", "tag")).alias("rarest"))
 
     def events_of(chosen: DataFrame, side: str) -> DataFrame:
         found = crowded.join(chosen, "tag").select("event_id", "tag", "events")
@@ -118,7 +123,7 @@ def _links_within_crowded(crowded: DataFrame, tags: DataFrame, rule: LinkRule) -
     sizes = F.col("events_a"), F.col("events_b")
     return (
         events_of(eligible, "a")
-        .join(events_of(partners, "b"), "event_id")
+        .join(events_of(rarest.select("rarest.*"), "b"), "event_id")
         .where((F.col("a") != F.col("b")) & rule.holds(F.least(*sizes), *sizes))
         .groupBy("a", "b", *sizes)
         .count()

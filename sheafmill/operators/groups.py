@@ -73,8 +73,11 @@ def with_offsets(
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     whole_key = Window.partitionBy(*keys)
-    summed = df.withColumn("_block", block_of(position, block_bits)).withColumn(
-        "_end", F.sum(width).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    summed = (
+        df.withColumn("_block", block_of(position, block_bits))
+        # The join would add this filter to one side only, and the two could not share a shuffle.
+        .where(F.col("_block").isNotNull())
+        .withColumn("_end", F.sum(width).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     )
     blocks = (
         summed.groupBy(*keys, "_block")

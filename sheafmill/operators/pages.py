@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafmill.functions.splitter import STANDARD_SIZE, ChunkSize
 from sheafmill.functions.text import is_blank, sliding_windows
+from sheafmill.functions.values import with_once
 from sheafmill.operators.documents import nonempty
 from sheafmill.operators.groups import BLOCK_BITS, with_offsets
 
@@ -17,8 +18,8 @@ def assemble_documents(pages: DataFrame) -> DataFrame:
     """
     page = F.struct("page_no", F.coalesce("text", F.lit("")).alias("text"))
     files = pages.groupBy("source").agg(F.collect_set(page).alias("pages"))
-    page_count = F.size("pages").cast("bigint").alias("page_count")
-    return nonempty(files.select("source", page_count, _in_page_order("pages", "\n")))
+    documents = nonempty(with_once(files, "text", _in_page_order("pages", "\n")))
+    return documents.select("source", F.size("pages").cast("bigint").alias("page_count"), "text")
 
 
 def coverage(pages: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def chunk_pages(
     return parts.groupBy("source", "chunk_id").agg(
         F.min("page_no").alias("first_page"),
         F.max("page_no").alias("last_page"),
-        _in_page_order(F.collect_list(F.struct("page_no", "text")), ""),
+        _in_page_order(F.collect_list(F.struct("page_no", "text")), "").alias("text"),
     )
 
 
@@ -85,4 +86,4 @@ def _window_parts(placed_pages: DataFrame, limits: ChunkSize) -> DataFrame:
 
 
 def _in_page_order(parts: Column | str, separator: str) -> Column:
-    return F.array_join(F.sort_array(parts)["text"], separator).alias("text")
+    return F.array_join(F.sort_array(parts)["text"], separator)

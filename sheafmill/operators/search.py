@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.functions.text import mentions, preview
-from sheafmill.operators.chunks import KEY, has_key, long_enough, one_per_position
+from sheafmill.operators.chunks import KEY, has_key, long_enough
 from sheafmill.operators.groups import first_rows_per_key
 from sheafmill.operators.matching import term_matcher
-from sheafmill.operators.sequences import DOCUMENT, POSITION, shifted_id
+from sheafmill.operators.sequences import with_neighbours
 
 HIT_PREVIEW_LENGTH = 160
 
@@ -19,20 +19,8 @@ def search(retrieval_chunks: DataFrame, keyword: str) -> DataFrame:
 
 
 def hits_in_context(chunks: DataFrame, keyword: str) -> DataFrame:
-    """Return each hit with the texts before and after it in its load of the document.
-
-    Neighbours are joined on their full position, so a large document is spread like any other.
-    A missing neighbour is null; gaps are not bridged.
-    """
-    kept = one_per_position(long_enough(chunks))
-    before = kept.select(*DOCUMENT, shifted_id(1), F.col("text").alias("text_before"))
-    after = kept.select(*DOCUMENT, shifted_id(-1), F.col("text").alias("text_after"))
-    return (
-        kept.where(mentions(F.lower("text"), keyword))
-        .join(before, POSITION, "left")
-        .join(after, POSITION, "left")
-        .select(*POSITION, "text_before", "text", "text_after")
-    )
+    """Return each retrievable hit with the texts before and after it in its document."""
+    return with_neighbours(long_enough(chunks)).where(mentions(F.lower("text"), keyword))
 
 
 def count_term_hits(chunks: DataFrame, terms: DataFrame) -> DataFrame:

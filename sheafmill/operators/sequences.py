@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.functions.splitter import STANDARD_SIZE
-from sheafmill.operators.chunks import one_per_position
+from sheafmill.functions.values import with_once
+from sheafmill.operators.chunks import has_key
 from sheafmill.operators.groups import BLOCK_BITS, block_of, with_offsets
 
 DOCUMENT = ["source", "load_no"]
 POSITION = [*DOCUMENT, "chunk_id"]
+_RUN_BITS = 4
+_OPENING_LENGTH = 6
 
 
 def id_gaps(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -43,35 +46,57 @@ def id_gaps(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     )
 
 
+def with_neighbours(chunks: DataFrame) -> DataFrame:
+    """Return (source, load_no, chunk_id, text_before, text, text_after) for every position.
+
+    A document is one load of a source. Where it repeats an id, the greatest text counts; rows
+    without a key or text are left out, and gaps are not bridged. Each short run of ids, with the
+    ids on either side, is aggregated into one row. So the text is shuffled once, repeats are
+    merged before that, and a large document is spread like any other.
+    """
+    chunk_id, run_start = F.col("chunk_id"), F.shiftleft("run", _RUN_BITS)
+    runs = (block_of(F.try_add(chunk_id, F.lit(step)), _RUN_BITS) for step in (-1, 0, 1))
+    slots = range(-1, 2**_RUN_BITS + 1)
+    greatest = (F.max(F.when(F.col("slot") == slot, F.col("text"))) for slot in slots)
+    texts, slot = F.col("texts"), F.col("slot")
+    return (
+        chunks.where(has_key() & F.col("text").isNotNull())
+        .withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
+        .withColumn("slot", chunk_id - run_start)
+        .groupBy(*DOCUMENT, "run")
+        .agg(F.array(*greatest).alias("texts"))
+        .withColumn("slot", F.explode(F.lit(list(slots[1:-1]))))
+        .select(*DOCUMENT, run_start + slot, texts[slot], texts[slot + 1], texts[slot + 2])
+        .toDF(*POSITION, "text_before", "text", "text_after")
+        .where(F.col("text").isNotNull())
+    )
+
+
 def offsets(
     chunks: DataFrame, max_overlap: int = STANDARD_SIZE.overlap, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Place each chunk in its reassembled document.
 
     Returns (source, load_no, chunk_id, overlap_length, start_offset). The overlap is the longest
-    start of the chunk that ends the chunk with the id before it. After the first shuffle only
-    the two ends of each text travel on.
+    start of the chunk that ends the chunk with the id before it.
     """
-    kept = one_per_position(chunks)
-    edge = F.lit(max_overlap)
-    heads = kept.select(*POSITION, F.length("text").alias("length"), F.left("text", edge).alias("head"))
-    tails = kept.select(*DOCUMENT, shifted_id(1), F.right("text", edge).alias("tail"))
-    measured = (
-        heads.join(tails, POSITION, "left")
-        .withColumn("overlap_length", _overlap(F.col("tail"), F.col("head")))
-        .select(*POSITION, "overlap_length", (F.col("length") - F.col("overlap_length")).alias("new"))
+    ends = with_once(with_neighbours(chunks), "tail", F.right("text_before", F.lit(max_overlap)))
+    overlap = F.col("overlap_length")
+    measured = ends.withColumn("overlap_length", _overlap(F.col("tail"), F.col("text"))).select(
+        *POSITION, overlap, (F.length("text") - overlap).alias("new_length")
     )
-    placed = with_offsets(measured, DOCUMENT, "chunk_id", "new", block_bits)
-    start = F.col("offset") - F.col("overlap_length")
-    return placed.select(*POSITION, "overlap_length", start.alias("start_offset"))
+    placed = with_offsets(measured, DOCUMENT, "chunk_id", "new_length", block_bits)
+    return placed.select(*POSITION, overlap, (F.col("offset") - overlap).alias("start_offset"))
 
 
-def shifted_id(steps: int) -> Column:
-    """The id of the chunk `steps` further on, as `chunk_id`, to join a chunk to its neighbour."""
-    return F.try_add("chunk_id", F.lit(steps)).alias("chunk_id")
+def _overlap(tail: Column, text: Column) -> Column:
+    def fits(length: Column) -> Column:
+        return text.startswith(F.right(tail, length))
 
-
-def _overlap(tail: Column, head: Column) -> Column:
-    lengths = F.sequence(F.lit(0), F.length(head))
-    fitting = F.filter(lengths, lambda length: tail.endswith(F.left(head, length)))
-    return F.coalesce(F.array_max(fitting), F.lit(0))
+    # No overlap starts before the text's opening first shows in the tail, and most start there.
+    opening_at = F.instr(tail, F.substring(text, 1, _OPENING_LENGTH))
+    longest = F.when(opening_at > 0, F.length(tail) - opening_at + 1).otherwise(
+        F.least(F.length(tail), F.lit(_OPENING_LENGTH - 1))
+    )
+    shorter = F.array_max(F.filter(F.sequence(F.lit(0), longest), fits))
+    return F.when(tail.isNull(), 0).when(fits(longest), longest).otherwise(shorter)

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafmill.functions.values import period_no
+from sheafmill.functions.values import later_by, period_no
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_COLUMNS = ("user_id", "first_at", "last_at", "event_count")
@@ -46,7 +46,7 @@ def update_sessions(
 def reopened_by(sessions: DataFrame, new_sightings: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """Return (user_id, since): the instant from which new sightings can change a user's sessions."""
     earliest = new_sightings.groupBy("user_id").agg(F.min("event_time").alias("earliest"))
-    reached = F.when(F.col("last_at") + F.lit(gap) >= F.col("earliest"), F.col("first_at"))
+    reached = F.when(later_by("last_at", gap) >= F.col("earliest"), F.col("first_at"))
     return (
         earliest.join(sessions, "user_id", "left")
         .groupBy("user_id")
@@ -62,7 +62,7 @@ def _slots(sightings: DataFrame, gap: timedelta) -> DataFrame:
 
 def _sessions(sightings: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("slot_start") <= F.lag("slot_end").over(in_order) + F.lit(gap)
+    continues = F.col("slot_start") <= later_by(F.lag("slot_end").over(in_order), gap)
     opening = F.when(continues, None).otherwise(F.col("slot_start"))
     labelled = slots.withColumn("opening", opening).select(
         "user_id", "slot", F.max("opening").over(in_order).alias("first_at")

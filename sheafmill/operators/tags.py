@@ -19,9 +19,8 @@ def one_row_per_tag(events: DataFrame) -> DataFrame:
 
 def top_tags(events: DataFrame, n: int = 5) -> DataFrame:
     """Rank each action's `n` tags by the number of distinct events that carry them."""
-    counts = _named_tags(events).groupBy("action", "tag").agg(
-        F.count_distinct("event_id").alias("event_count")
-    )
+    uses = one_row_per_tag(events).where(F.col("tag") != "")
+    counts = uses.groupBy("action", "tag").agg(F.count_distinct("event_id").alias("event_count"))
     ranked = first_rows_per_key(counts, ["action"], [F.desc("event_count"), "tag"], n)
     return ranked.select("action", "row_no", "tag", "event_count")
 
@@ -32,8 +31,8 @@ def group_tags(events: DataFrame, rule: LinkRule = USED_TOGETHER) -> DataFrame:
     Returns (tag, group_tag, group_size); a group is named after its least tag, and a tag without
     links is a group of its own.
     """
-    uses = _named_tags(events).select("event_id", "tag")
-    tags, links = linking_pairs(uses, rule)
+    named = events.select("event_id", F.filter("tags", lambda tag: tag != "").alias("tags"))
+    tags, links = linking_pairs(named, rule)
     members = connected_components(links).toDF("tag", "group_tag")
     sized = with_key_count(members, ["group_tag"], "tag", "group_size")
     return tags.join(sized, "tag", "left").select(
@@ -41,7 +40,3 @@ def group_tags(events: DataFrame, rule: LinkRule = USED_TOGETHER) -> DataFrame:
         F.coalesce("group_tag", "tag").alias("group_tag"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def _named_tags(events: DataFrame) -> DataFrame:
-    return one_row_per_tag(events).where(F.col("tag") != "")

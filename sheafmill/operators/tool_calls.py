@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from sheafmill.functions.catalog import CatalogFunction
-from sheafmill.functions.strict_json import field, field_count, has_type, with_json
+from sheafmill.functions.strict_json import JsonValue, parse_column
 from sheafmill.functions.text import ascii_lower
 
 
@@ -21,34 +21,31 @@ def apply_calls(calls: DataFrame, functions: Sequence[CatalogFunction]) -> DataF
     with exactly the function's parameters, rightly typed, or the outcome is "bad_arguments".
     `result` is null unless the outcome is "ok", and is text if the functions' types differ.
     """
+    rows, arguments = parse_column(calls, "arguments")
     mixed_types = len({function.returns for function in functions}) > 1
     outcome, result = F.lit("unknown_function"), F.lit(None)
-    for function in reversed(functions):
+    for number, function in enumerate(reversed(functions)):
+        values = f"_values_{number}"
+        rows = rows.withColumn(values, _typed_values(arguments, function))
+        answer = function.call(**{p.name: f"{values}.`{p.name}`" for p in function.parameters})
+        verdict = F.when(_fit(arguments, function), "ok").otherwise("bad_arguments")
+
         chosen = ascii_lower("function_name").isin(function.name.spellings())
-        verdict = F.when(_arguments_fit(function), "ok").otherwise("bad_arguments")
-        value = _call(function).cast("string") if mixed_types else _call(function)
         outcome = F.when(chosen, verdict).otherwise(outcome)
-        result = F.when(chosen, value).otherwise(result)
-    return (
-        with_json(calls, "arguments", "_arguments")
-        .withColumn("outcome", outcome)
-        .withColumn("result", F.when(F.col("outcome") == "ok", result))
-        .drop("_arguments")
+        result = F.when(chosen, answer.cast("string") if mixed_types else answer).otherwise(result)
+    return rows.withColumn("outcome", outcome).select(
+        *calls.columns, "outcome", F.when(F.col("outcome") == "ok", result).alias("result")
     )
 
 
-def _arguments_fit(function: CatalogFunction) -> Column:
-    arguments = F.col("_arguments")
-    typed = (
-        has_type(field(arguments, parameter.name), DataType.fromDDL(parameter.data_type))
-        for parameter in function.parameters
+def _typed_values(arguments: JsonValue, function: CatalogFunction) -> Column:
+    return F.struct(
+        *(arguments.field(p.name).get(p.data_type).alias(p.name) for p in function.parameters)
     )
-    return reduce(and_, typed, field_count(arguments) == len(function.parameters))
 
 
-def _call(function: CatalogFunction) -> Column:
-    values = {
-        name: f"try_variant_get(_arguments, '$.{name}', '{data_type}')"
-        for name, data_type, _ in function.parameters
-    }
-    return function.call(**values)
+def _fit(arguments: JsonValue, function: CatalogFunction) -> Column:
+    typed = (
+        arguments.field(p.name).has_type(DataType.fromDDL(p.data_type)) for p in function.parameters
+    )
+    return reduce(and_, typed, arguments.field_count() == len(function.parameters))

@@ -112,7 +112,7 @@ def write_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = events.withColumns(
         {"event_date": utc_date("event_time"), "action": F.nullif("action", F.lit(""))}
     )
-    warehouse.publish(dated, "events", Layout(partition_by=["event_date", "action"]))
+    warehouse.publish(dated, "events", Layout(partition_by=["event_date", "action"], gather=True))
     return warehouse.read("events")
 
 

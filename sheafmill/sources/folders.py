@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheafmill.session import settings
 from sheafmill.sources.names import quote_name
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -17,13 +18,22 @@ _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Opening a file costs more than writing a few rows, so small partitions are not piled on one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """File format, partition columns, order within files, and catalog properties of a table."""
+    """File format, partition columns, order within files, and catalog properties of a table.
+
+    Without `gather`, nothing is shuffled and each task writes a file for every partition that it
+    meets, which suits few partitions. With it, rows are first brought together by partition, so
+    that many partitions each get a few full files; a hot one is still written by many tasks.
+    """
 
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    gather: bool = False
     sort_by: Sequence[str] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
 
@@ -39,18 +49,20 @@ class Layout:
 
 PLAIN = Layout()
 
+# For the few rows that a job sets aside, which would otherwise leave a tiny file per task.
+GATHERED = Layout(gather=True)
+
 
 def folder_writer(
     df: DataFrame, layout: Layout = PLAIN, counter: Observation | None = None
 ) -> DataFrameWriter:
     """Return a writer for `layout`; the caller adds the mode and the path.
 
-    Partitioned output is rebalanced first, so a partition gets a few full files instead of one
-    from every task, and a hot partition is still written by many tasks. Overwrite mode replaces
-    all partitions, whatever the session's default. `counter` receives the number of `rows`.
+    Its overwrite mode replaces all partitions, whatever the session's default. `counter`
+    receives the number of `rows`.
     """
     partitions = [F.col(quote_name(name)) for name in layout.partition_by]
-    if partitions:
+    if layout.gather:
         df = df.hint("rebalance", *partitions)
     if counter is not None:
         df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
@@ -64,6 +76,14 @@ def folder_writer(
     )
 
 
+def add_files(df: DataFrame, folder: str, layout: Layout = PLAIN) -> int:
+    """Append `df` to a folder, creating it if need be; return the rows, counted while writing."""
+    counter = Observation()
+    with settings(df.sparkSession, _SMALL_TASKS if layout.gather and layout.partition_by else {}):
+        folder_writer(df, layout, counter).mode("append").save(folder)
+    return counter.get["rows"]
+
+
 def read_folder(
     spark: SparkSession,
     folder: str,

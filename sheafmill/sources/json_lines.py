@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafmill.functions.strict_json import has_type, with_json, with_once
+from sheafmill.functions.strict_json import parse_column
+from sheafmill.functions.values import with_once
 
 CORRUPT_LINE = "corrupt_line"
 
@@ -35,10 +36,9 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     missing, null or of their declared type. Other fields are ignored.
     """
     fields = StructType.fromDDL(schema)
-    filled = lines.where(F.col("line").rlike(r"[^ \t]"))
-    value = F.col("record")
-    record = F.when(has_type(value, fields), value.try_cast(fields))
-    return with_once(with_json(filled, "line", "record"), "record", record)
+    parsed, value = parse_column(lines.where(F.col("line").rlike(r"[^ \t]")), "line")
+    record = F.when(value.has_type(fields), value.get(f"struct<{fields.toDDL()}>"))
+    return with_once(parsed, "record", record).select(*lines.columns, "record")
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheafmill.session import scratch_folder, unique_name
 from sheafmill.sources.catalog import bind, external_entry, unbind
 from sheafmill.sources.evolution import evolve
 from sheafmill.sources.filesystem import FileSystem
-from sheafmill.sources.folders import PLAIN, Layout, folder_writer
+from sheafmill.sources.folders import PLAIN, Layout, add_files
 from sheafmill.sources.history import Contents, History, Write
 from sheafmill.sources.inputs import from_rows
 from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, QualifiedName
@@ -111,8 +111,7 @@ class Warehouse:
         if write_id is not None and not re.fullmatch(r"[\w-]+", write_id):
             raise ValueError(f"A write id holds only letters, digits, _ and -: {write_id!r}")
         if write_id and (done := self._history(name).latest(write_id)):
-            # A stateful stream saves its state only when the batch is computed.
-            df.write.format("noop").mode("append").save()
+            _compute(df)
             self.register(name)
             return done
         stored = self._contents(name)
@@ -125,10 +124,8 @@ class Warehouse:
         contents = Contents(stored.folder, evolve(stored.schema, df.schema), layout)
         aligned = df.to(contents.schema)
         if write_id:
-            rows = self._add_files_once(aligned, name, contents, write_id)
-        else:
-            rows = _add_files(aligned, contents.folder, layout)
-        return self._finish(name, "append", rows, contents, write_id)
+            return self._append_staged(aligned, name, contents, write_id)
+        return self._finish(name, "append", add_files(aligned, contents.folder, layout), contents)
 
     def drop(self, name: str, purge: bool = False) -> None:
         """Drop the table if it exists; `purge` also removes its files if this object made them.
@@ -152,39 +149,40 @@ class Warehouse:
             self._discard(superseded.folder)
         return write
 
-    def _add_files_once(self, df: DataFrame, name: str, contents: Contents, write_id: str) -> int:
-        """Stage the rows under the write's id, then move the staged files into the table.
+    def _append_staged(self, df: DataFrame, name: str, contents: Contents, write_id: str) -> Write:
+        """Stage the rows as `staged.<write id>.<rows>`, then move its files into the table.
 
         A retry that finds the staged folder moves only the files that are still in it.
         """
-        staged = f"{self._home(name)}/staged_{write_id}"
-        if self._files.exists(staged):
-            rows = df.count()
+        prefix = f"{self._home(name)}/staged.{write_id}."
+        if staged := self._files.last_match(f"{prefix}*"):
+            _compute(df)
+            rows = int(staged.removeprefix(prefix))
         else:
             draft, rows = self._fill_new_folder(df, name, contents.layout)
+            staged = f"{prefix}{rows}"
             self._files.move(draft, staged)
-            self._made.remove(draft)
-            self._made.add(staged)
-        if rows:
-            for file in self._files.data_files(staged):
-                self._files.move(f"{staged}/{file}", f"{contents.folder}/{file}")
-        return rows
+            self._made = self._made - {draft} | {staged}
+        for file in self._files.data_files(staged) if rows else ():
+            self._files.move(f"{staged}/{file}", f"{contents.folder}/{file}")
+        write = self._finish(name, "append", rows, contents, write_id)
+        self._discard(staged)
+        return write
 
     def _fill_new_folder(self, df: DataFrame, name: str, layout: Layout) -> tuple[str, int]:
         folder = f"{self._home(name)}/{unique_name('data')}"
         self._made.add(folder)
         try:
-            return folder, _add_files(df, folder, layout)
+            return folder, add_files(df, folder, layout)
         except Exception:
             self._discard(folder)
             raise
 
     def _finish(
-        self, name: str, mode: str, rows: int, contents: Contents, write_id: str | None
+        self, name: str, mode: str, rows: int, contents: Contents, write_id: str | None = None
     ) -> Write:
         write = self._history(name).record(mode, rows, contents, write_id)
         self._bind(name, contents)
-        self._discard(f"{self._home(name)}/staged_{write_id}")
         return write
 
     def _discard(self, folder: str) -> None:
@@ -223,8 +221,6 @@ class Warehouse:
             raise ValueError(f"The name {table} is taken")
 
 
-def _add_files(df: DataFrame, folder: str, layout: Layout) -> int:
-    """Write `df` into `folder` and return its rows, counted during the write itself."""
-    counter = Observation()
-    folder_writer(df, layout, counter).mode("append").save(folder)
-    return counter.get["rows"]
+def _compute(already_stored: DataFrame) -> None:
+    """Compute rows without writing them again: a stream saves its state only when that happens."""
+    already_stored.write.format("noop").mode("append").save()

@@ -15,6 +15,7 @@ from sheafmill.operators.matching import term_matcher
 from sheafmill.operators.search import HIT_PREVIEW_LENGTH
 from sheafmill.session import cached
 from sheafmill.sources.drop_folder import fetch_files, list_files
+from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import DEFAULT_FLOW, append_stream, drain, ensure_table
 
@@ -44,8 +45,8 @@ def watch_pdf_folder(
     def store(batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             warehouse.append(documents(batch), table, write_id=write_id)
-            unreadable = batch.where(~F.col("readable")).select("source").hint("rebalance")
-            warehouse.append(unreadable, f"{table}_unreadable", write_id=write_id)
+            unreadable = batch.where(~F.col("readable")).select("source")
+            warehouse.append(unreadable, f"{table}_unreadable", GATHERED, write_id)
 
     extracted = extract_text(fetch_files(warehouse.read_stream(arrivals), folder), reader)
     drain(extracted, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)

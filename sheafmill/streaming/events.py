@@ -1,13 +1,16 @@
 """Incremental event work: JSON logs, running counts, distinct events and closed hours."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.operators.events import accepted_events, decode_lines, rejected_lines
+from sheafmill.operators.hours import LATENESS, closed_hours, hourly_tallies
 from sheafmill.operators.quality import count_by
 from sheafmill.session import cached, settings
+from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.json_lines import stream_lines
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import (
@@ -44,8 +47,7 @@ def load_new_logs(
     def store(batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             warehouse.append(events(batch), table, write_id=write_id)
-            rejected = rejected_lines(batch).hint("rebalance")
-            warehouse.append(rejected, f"{table}_rejected", write_id=write_id)
+            warehouse.append(rejected_lines(batch), f"{table}_rejected", GATHERED, write_id)
 
     decoded = decode_lines(stream_lines(warehouse.spark, folder))
     drain(decoded, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
@@ -80,22 +82,25 @@ def keep_distinct(warehouse: Warehouse, stream: DataFrame, table: str) -> None:
 
 
 def append_closed_hours(
-    warehouse: Warehouse,
-    events: DataFrame,
-    table: str,
-    lateness: str = "24 hours",
-    state_partitions: int = 2,
+    warehouse: Warehouse, events: DataFrame, table: str, lateness: timedelta = LATENESS
 ) -> None:
-    """Append the final (hour_start, action, event_count) of the hours that this run closes.
+    """Append the final (hour_start, action, event_count) of the hours that new loads close.
 
-    An hour closes once an event at least `lateness` after its end has been seen; its later
-    events are dropped. Open hours wait in the checkpoint. Run it after each load.
+    Loads must arrive whole and in order, and are judged one at a time: an hour closes with the
+    first load that holds an event `lateness` after its end, and later events for it are dropped.
+    Spark's watermark moves per batch instead, so a run that catches up on several loads would
+    count other events than daily runs do. Open hours wait in `<table>_tallies`.
     """
-    hours = (
-        events.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "action")
-        .agg(F.count("*").alias("event_count"))
-        .select(F.col("window.start").alias("hour_start"), "action", "event_count")
-    )
-    with settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        append_stream(warehouse, hours, table)
+    log = f"{table}_tallies"
+
+    def store(batch: DataFrame, write_id: str) -> None:
+        warehouse.append(hourly_tallies(batch), log, write_id=write_id)
+        waiting = warehouse.read(log)
+        if warehouse.exists(table):
+            last_stored = warehouse.read(table).select(F.max("hour_start")).scalar()
+            waiting = waiting.where(F.coalesce(F.col("hour_start") > last_stored, F.lit(True)))
+        warehouse.append(closed_hours(waiting, lateness), table, write_id=write_id)
+
+    timed = events.select("load_no", "event_time", "action")
+    drain(timed, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
+    ensure_table(warehouse, table, closed_hours(hourly_tallies(timed)))
