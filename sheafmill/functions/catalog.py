@@ -1,57 +1,123 @@
-"""Named, documented functions that live in the catalog and can be called from any query."""
+"""Named, documented functions that any query can call."""
 
-from collections.abc import Sequence
+import inspect
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from sheafmill.functions.text import WORD_CHARACTER
 from sheafmill.sources.catalog import create_schema
 from sheafmill.sources.names import QualifiedName, quote_name, quote_text
 
+_SQL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
+
 
 class Parameter(NamedTuple):
     name: str
     data_type: str
-    description: str
+    description: str = ""
 
 
 @dataclass(frozen=True)
-class CatalogFunction:
-    """A function whose body is a SQL expression; Spark inlines it, so a call costs nothing."""
+class NamedFunction(ABC):
+    """What a caller needs to know of a function; types are SQL types."""
 
     name: QualifiedName
     parameters: Sequence[Parameter]
     returns: str
     description: str
+
+    @property
+    @abstractmethod
+    def identifier(self) -> str:
+        """The name by which SQL text calls the function."""
+
+    @abstractmethod
+    def register(self, spark: SparkSession) -> None:
+        """Make the function callable, replacing an earlier one of that name."""
+
+    @abstractmethod
+    def drop(self, spark: SparkSession) -> None:
+        """Remove the function if it is registered."""
+
+    def call(self, /, **arguments: str) -> Column:
+        """Call whatever is registered under this name; each argument is a SQL expression."""
+        named = ", ".join(f"{quote_name(name)} => {value}" for name, value in arguments.items())
+        return F.expr(f"{self.identifier}({named})")
+
+
+@dataclass(frozen=True)
+class SqlFunction(NamedFunction):
+    """A SQL expression stored in the catalog. Spark inlines it, so a call costs nothing."""
+
     body: str
 
-    def register(self, spark: SparkSession, replace: bool = True) -> None:
-        """Store the function in the catalog, creating its schema if that is missing."""
+    @property
+    def identifier(self) -> str:
+        return self.name.sql
+
+    def register(self, spark: SparkSession) -> None:
         create_schema(spark, self.name.catalog, self.name.schema)
         signature = ", ".join(
             f"{quote_name(name)} {data_type} COMMENT {quote_text(description)}"
             for name, data_type, description in self.parameters
         )
         spark.sql(
-            f"CREATE {'OR REPLACE ' if replace else ''}FUNCTION {self.name.sql}({signature}) "
-            f"RETURNS {self.returns} COMMENT {quote_text(self.description)} RETURN {self.body}"
+            f"CREATE OR REPLACE FUNCTION {self.identifier}({signature}) RETURNS {self.returns} "
+            f"COMMENT {quote_text(self.description)} RETURN {self.body}"
         )
 
     def drop(self, spark: SparkSession) -> None:
-        """Remove the function from the catalog if it is there."""
         if spark.catalog.databaseExists(quote_name(self.name.catalog, self.name.schema)):
-            spark.sql(f"DROP FUNCTION IF EXISTS {self.name.sql}")
+            spark.sql(f"DROP FUNCTION IF EXISTS {self.identifier}")
 
-    def call(self, **arguments: str) -> Column:
-        """Call whatever the catalog holds under this name; each argument is a SQL expression."""
-        named = ", ".join(f"{quote_name(name)} => {value}" for name, value in arguments.items())
-        return F.expr(f"{self.name.sql}({named})")
+
+@dataclass(frozen=True)
+class PythonFunction(NamedFunction):
+    """A Python function, run on Arrow batches; a null argument gives null.
+
+    Spark's catalog cannot store Python code, so it is known by its bare name, for one session.
+    """
+
+    body: Callable
+
+    @classmethod
+    def of(cls, body: Callable) -> "PythonFunction":
+        """Describe a function by its own name, type hints and docstring."""
+        types = {name: _SQL_TYPES.get(hint) for name, hint in get_type_hints(body).items()}
+        names = list(inspect.signature(body).parameters)
+        if not (names and body.__doc__ and all(types.get(name) for name in [*names, "return"])):
+            raise ValueError(f"{body.__name__} needs parameters, scalar type hints and a docstring")
+        parameters = [Parameter(name, types[name]) for name in names]
+        name = QualifiedName.parse(body.__name__)
+        return cls(name, parameters, types["return"], inspect.getdoc(body), body)
+
+    @property
+    def identifier(self) -> str:
+        return quote_name(self.name.name)
+
+    def register(self, spark: SparkSession) -> None:
+        body, result_type = self.body, to_arrow_type(DataType.fromDDL(self.returns))
+
+        def on_batch(*positional: pa.Array, **named: pa.Array) -> pa.Array:
+            calls = pa.table(inspect.signature(body).bind(*positional, **named).arguments)
+            results = [None if None in call.values() else body(**call) for call in calls.to_pylist()]
+            return pa.array(results, result_type)
+
+        spark.udf.register(self.name.name, F.arrow_udf(on_batch, self.returns))
+
+    def drop(self, spark: SparkSession) -> None:
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.identifier}")
 
 
-COUNT_WORDS = CatalogFunction(
+COUNT_WORDS = SqlFunction(
     name=QualifiedName.parse("count_words"),
     parameters=[Parameter("text", "string", "The text whose words are counted.")],
     returns="int",

@@ -82,11 +82,14 @@ def publish_checked(warehouse: Warehouse, chunks: DataFrame, table: str) -> None
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
     """Merge chunks into `table` so that each source keeps only the rows of its highest load.
 
-    A delivery without anything newer leaves the table untouched, so replays are harmless. The
-    last delivery's rows without a source are kept in `<table>_unsourced`.
+    A delivery without anything newer leaves the table untouched, so replays are harmless. Rows
+    without a source are set aside in `<table>_unsourced`, once for each load.
     """
-    source = F.col("source")
-    warehouse.publish(delivery.where(source.isNull()), f"{table}_unsourced", GATHERED)
+    source, aside = F.col("source"), f"{table}_unsourced"
+    unsourced = delivery.where(source.isNull())
+    if warehouse.exists(aside):
+        unsourced = unsourced.join(warehouse.read(aside).select("load_no").distinct(), "load_no", "anti")
+    warehouse.append(unsourced, aside, GATHERED)
 
     is_new = not warehouse.exists(table)
     stored = delivery.limit(0) if is_new else warehouse.read(table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.functions.values import fits_int
-from sheafmill.sources.json_lines import parse_lines
+from sheafmill.sources.json_lines import parse_lines, with_problem
 
 # One line of an activity log. Tables call the `user` field `user_info`, as USER is a SQL keyword.
 EVENT_SCHEMA = (
@@ -64,6 +64,14 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("line", "reason")
 
 
+def count_rejections(lines: DataFrame) -> DataFrame:
+    """Count the rejected lines per exact reason, with the least of them as an example."""
+    explained = with_problem(rejected_lines(decode_lines(lines)), EVENT_SCHEMA)
+    return explained.groupBy(F.coalesce("problem", "reason").alias("reason")).agg(
+        F.count("*").alias("line_count"), F.min("line").alias("example")
+    )
+
+
 def summarise_departments(flat_events: DataFrame) -> DataFrame:
     """Count events, distinct users and seconds for each department and action."""
     return flat_events.groupBy("department", "action").agg(

@@ -64,12 +64,13 @@ def with_key_count(df: DataFrame, keys: Sequence[str], row_id: str, name: str) -
 
 
 def with_offsets(
-    df: DataFrame, keys: Sequence[str], position: str, width: str, block_bits: int = BLOCK_BITS
+    df: DataFrame, keys: Sequence[str], position: str, width: Column, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Lay each non-null key's rows end to end, by their unique `position`.
 
     Adds `offset`, the sum of `width` over the key's earlier rows, and `total_width`, the sum over
-    all its rows. Sums run within blocks; only one total per block is gathered by key.
+    all its rows. Sums run within blocks; only one total per block is gathered by key. `df` is
+    computed once if it holds no more than the keys, the position and what `width` needs.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)
     whole_key = Window.partitionBy(*keys)
@@ -77,17 +78,13 @@ def with_offsets(
         df.withColumn("_block", block_of(position, block_bits))
         # The join would add this filter to one side only, and the two could not share a shuffle.
         .where(F.col("_block").isNotNull())
+        .repartition(*keys, "_block")
         .withColumn("_end", F.sum(width).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    blocks = (
-        summed.groupBy(*keys, "_block")
-        .agg(F.max_by("_end", position).alias("_width"))
-        .select(
-            *keys,
-            "_block",
-            (F.sum("_width").over(whole_key.orderBy("_block")) - F.col("_width")).alias("_base"),
-            F.sum("_width").over(whole_key).alias("total_width"),
-        )
+    block_width = F.max_by("_end", position)
+    blocks = summed.groupBy(*keys, "_block").agg(
+        (F.sum(block_width).over(whole_key.orderBy("_block")) - block_width).alias("_base"),
+        F.sum(block_width).over(whole_key).alias("total_width"),
     )
-    offset = (F.col("_base") + F.col("_end") - F.col(width)).alias("offset")
+    offset = (F.col("_base") + F.col("_end") - width).alias("offset")
     return summed.join(blocks, [*keys, "_block"]).select(*df.columns, offset, "total_width")

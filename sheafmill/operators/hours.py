@@ -45,3 +45,12 @@ def closed_hours(tallies: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     """Return (hour_start, action, event_count) of the closed hours, without their late events."""
     in_time = with_fate(tallies, lateness).where(F.col("fate") == "closed")
     return in_time.groupBy("hour_start", "action").agg(F.sum("event_count").alias("event_count"))
+
+
+def fates_per_load(tallies: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Count each load's events by fate, which shows what a choice of `lateness` costs."""
+    counts = (
+        F.sum(F.when(F.col("fate") == fate, F.col("event_count")).otherwise(0)).alias(f"{fate}_count")
+        for fate in ("closed", "open", "late")
+    )
+    return with_fate(tallies, lateness).groupBy("load_no").agg(*counts)

@@ -1,13 +1,16 @@
 """Discovering the fields of JSON logs without assuming a schema."""
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+_TALLY_COLUMNS = "field_path string, json_type string, value_count bigint"
 _TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -19,39 +22,54 @@ _TYPE_NAMES = {
 }
 
 
-def count_field_types(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Count the values per (field_path, json_type) in the lines that are one JSON object.
+def count_field_types(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the values per (*by, field_path, json_type) in each `line` that is one JSON object.
 
     Nested fields are joined by "." and array elements end in "[]". Numbers are told apart by
     how they are written, which Spark's JSON types do not keep, so Python walks the lines. Each
     batch is tallied where it lies, and only the tallies are shuffled.
     """
-    tallies = lines.select(column).mapInArrow(
-        _tally_batches, "field_path string, json_type string, value_count bigint"
+    schema = StructType([*lines.select(*by).schema, *StructType.fromDDL(_TALLY_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if rows := list(_tally(zip(*batch.to_pydict().values()))):
+                yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    tallies = lines.select("line", *by).dropna(subset="line").mapInArrow(tally_batches, schema)
+    total = F.sum("value_count").alias("value_count")
+    return tallies.groupBy(*by, "field_path", "json_type").agg(total)
+
+
+def field_lifetimes(lines: DataFrame) -> DataFrame:
+    """Return the first and last load, and the counts of loads and values, of each typed field."""
+    return (
+        count_field_types(lines, by=["load_no"])
+        .groupBy("field_path", "json_type")
+        .agg(
+            F.min("load_no").alias("first_load"),
+            F.max("load_no").alias("last_load"),
+            F.count("*").alias("load_count"),
+            F.sum("value_count").alias("value_count"),
+        )
     )
-    return tallies.groupBy("field_path", "json_type").agg(F.sum("value_count").alias("value_count"))
 
 
-def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(rows: Iterable[tuple]) -> Iterator[tuple]:
     # Values don't matter, so numbers are not converted: Python refuses very long integers.
     decoder = json.JSONDecoder(parse_int=len, parse_constant=_refuse)
-    for batch in batches:
-        tally = Counter()
-        for line in batch.column(0).drop_null().to_pylist():
-            try:
-                value = decoder.decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(value, dict):
-                tally.update(_typed_paths(value))
-        if tally:
-            yield pa.record_batch(
-                {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in tally],
-                    "json_type": [_TYPE_NAMES[kind] for _, kind in tally],
-                    "value_count": list(tally.values()),
-                }
-            )
+    tallies = defaultdict(Counter)
+    for row in rows:
+        try:
+            value = decoder.decode(row[0])
+        except (ValueError, RecursionError):
+            continue
+        if isinstance(value, dict):
+            tallies[row[1:]].update(_typed_paths(value))
+    for key, tally in tallies.items():
+        for (path, kind), count in tally.items():
+            yield *key, path.encode(errors="replace").decode(), _TYPE_NAMES[kind], count
 
 
 def _typed_paths(record: dict) -> Iterator[tuple[str, type]]:

@@ -50,7 +50,7 @@ def chunk_pages(
     widths = pages.groupBy("source", "page_no").agg(
         (F.coalesce(F.max(F.length("text")), F.lit(0)) + 1).alias("width")
     )
-    offsets = with_offsets(widths, ["source"], "page_no", "width", block_bits)
+    offsets = with_offsets(widths, ["source"], "page_no", F.col("width"), block_bits)
     parts = _window_parts(distinct.join(offsets, ["source", "page_no"]), limits)
     return parts.groupBy("source", "chunk_id").agg(
         F.min("page_no").alias("first_page"),

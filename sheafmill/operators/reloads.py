@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.chunks import KEY, has_key
 from sheafmill.operators.groups import BLOCK_BITS, block_of
+from sheafmill.session import materialize
 
 # Facts about a source are joined back per block of its chunks, which spreads a large source out.
 _LOAD_BLOCK = ["source", "load_no", "block"]
@@ -25,7 +26,9 @@ def last_reload_changes(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> Data
         "block", block_of("chunk_id", block_bits)
     )
     load, source = F.col("load_no"), Window.partitionBy("source")
-    compared_blocks = (
+    # Few files are reloaded. Stored, their list has a known size, so Spark can broadcast it when
+    # that is safe, and the text of all other files is then never shuffled.
+    compared_blocks = materialize(
         rows.select(*_LOAD_BLOCK)
         .distinct()
         .withColumn("new_load", F.max(load).over(source))

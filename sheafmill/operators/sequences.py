@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.functions.splitter import STANDARD_SIZE
-from sheafmill.functions.values import with_once
 from sheafmill.operators.chunks import has_key
 from sheafmill.operators.groups import BLOCK_BITS, block_of, with_offsets
 
@@ -80,23 +79,25 @@ def offsets(
     Returns (source, load_no, chunk_id, overlap_length, start_offset). The overlap is the longest
     start of the chunk that ends the chunk with the id before it.
     """
-    ends = with_once(with_neighbours(chunks), "tail", F.right("text_before", F.lit(max_overlap)))
     overlap = F.col("overlap_length")
-    measured = ends.withColumn("overlap_length", _overlap(F.col("tail"), F.col("text"))).select(
-        *POSITION, overlap, (F.length("text") - overlap).alias("new_length")
-    )
-    placed = with_offsets(measured, DOCUMENT, "chunk_id", "new_length", block_bits)
+    measured = _with_overlap(with_neighbours(chunks), max_overlap)
+    slim = measured.select(*POSITION, overlap, F.length("text").alias("length"))
+    placed = with_offsets(slim, DOCUMENT, "chunk_id", F.col("length") - overlap, block_bits)
     return placed.select(*POSITION, overlap, (F.col("offset") - overlap).alias("start_offset"))
 
 
-def _overlap(tail: Column, text: Column) -> Column:
+def _with_overlap(neighbours: DataFrame, max_overlap: int) -> DataFrame:
+    text, tail, opening_at, longest = map(F.col, ("text", "tail", "opening_at", "longest"))
+
     def fits(length: Column) -> Column:
         return text.startswith(F.right(tail, length))
 
     # No overlap starts before the text's opening first shows in the tail, and most start there.
-    opening_at = F.instr(tail, F.substring(text, 1, _OPENING_LENGTH))
-    longest = F.when(opening_at > 0, F.length(tail) - opening_at + 1).otherwise(
-        F.least(F.length(tail), F.lit(_OPENING_LENGTH - 1))
-    )
+    bound = F.when(opening_at > 0, F.length(tail) - opening_at + 1).otherwise(_OPENING_LENGTH - 1)
     shorter = F.array_max(F.filter(F.sequence(F.lit(0), longest), fits))
-    return F.when(tail.isNull(), 0).when(fits(longest), longest).otherwise(shorter)
+    return (
+        neighbours.withColumn("tail", F.right(F.nvl("text_before", F.lit("")), F.lit(max_overlap)))
+        .withColumn("opening_at", F.instr(tail, F.substring(text, 1, _OPENING_LENGTH)))
+        .withColumn("longest", F.least(bound, F.length(tail)))
+        .withColumn("overlap_length", F.when(fits(longest), longest).otherwise(shorter))
+    )

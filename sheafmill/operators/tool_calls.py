@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sheafmill.functions.catalog import CatalogFunction
+from sheafmill.functions.catalog import NamedFunction
 from sheafmill.functions.strict_json import JsonValue, parse_column
 from sheafmill.functions.text import ascii_lower
+from sheafmill.sources.names import quote_name
 
 
-def apply_calls(calls: DataFrame, functions: Sequence[CatalogFunction]) -> DataFrame:
+def apply_calls(calls: DataFrame, functions: Sequence[NamedFunction]) -> DataFrame:
     """Run each row's `function_name` on its JSON `arguments`, adding `outcome` and `result`.
 
     Only the given, registered functions can be called, by their full, schema-qualified or bare
@@ -23,28 +24,29 @@ def apply_calls(calls: DataFrame, functions: Sequence[CatalogFunction]) -> DataF
     """
     rows, arguments = parse_column(calls, "arguments")
     mixed_types = len({function.returns for function in functions}) > 1
-    outcome, result = F.lit("unknown_function"), F.lit(None)
-    for number, function in enumerate(reversed(functions)):
+    outcomes, results = [], []
+    for number, function in enumerate(functions):
+        # Spark runs a Python body for every row, so only accepted calls may bring it values.
+        named = ascii_lower("function_name").isin(function.name.spellings())
+        accepted = F.when(named & _fit(arguments, function), _typed_values(arguments, function))
         values = f"_values_{number}"
-        rows = rows.withColumn(values, _typed_values(arguments, function))
-        answer = function.call(**{p.name: f"{values}.`{p.name}`" for p in function.parameters})
-        verdict = F.when(_fit(arguments, function), "ok").otherwise("bad_arguments")
-
-        chosen = ascii_lower("function_name").isin(function.name.spellings())
-        outcome = F.when(chosen, verdict).otherwise(outcome)
-        result = F.when(chosen, answer.cast("string") if mixed_types else answer).otherwise(result)
-    return rows.withColumn("outcome", outcome).select(
-        *calls.columns, "outcome", F.when(F.col("outcome") == "ok", result).alias("result")
-    )
+        rows = rows.withColumn(values, accepted)
+
+        ok = F.col(values).isNotNull()
+        answer = function.call(**{p.name: quote_name(values, p.name) for p in function.parameters})
+        outcomes.append(F.when(ok, "ok").when(named, "bad_arguments"))
+        results.append(F.when(ok, answer.cast("string") if mixed_types else answer))
+    outcome = F.coalesce(*outcomes, F.lit("unknown_function")).alias("outcome")
+    return rows.select(*calls.columns, outcome, F.coalesce(*results).alias("result"))
 
 
-def _typed_values(arguments: JsonValue, function: CatalogFunction) -> Column:
+def _typed_values(arguments: JsonValue, function: NamedFunction) -> Column:
     return F.struct(
         *(arguments.field(p.name).get(p.data_type).alias(p.name) for p in function.parameters)
     )
 
 
-def _fit(arguments: JsonValue, function: CatalogFunction) -> Column:
+def _fit(arguments: JsonValue, function: NamedFunction) -> Column:
     typed = (
         arguments.field(p.name).has_type(DataType.fromDDL(p.data_type)) for p in function.parameters
     )

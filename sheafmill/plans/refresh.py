@@ -8,8 +8,6 @@
 | `append_flow` to a streaming table | appended again    | new input is appended   |
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.pipelines.flow import Flow
@@ -19,10 +17,8 @@ from pyspark.sql.types import StructType
 
 from sheafmill.plans.declarations import DeclarationError, Declarations
 from sheafmill.session import settings
-from sheafmill.sources.catalog import create_schema
 from sheafmill.sources.evolution import evolve
 from sheafmill.sources.folders import PLAIN, Layout
-from sheafmill.sources.names import quote_name
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import append_stream
 
@@ -48,7 +44,7 @@ def refresh(warehouse: Warehouse, declarations: Declarations) -> RefreshReport:
     own settings hold while its query is built and written, and for no other flow.
     """
     steps = declarations.steps(warehouse)
-    with _default_schema(warehouse):
+    with warehouse.as_default():
         for finished, (flow, dataset) in enumerate(steps):
             try:
                 with settings(warehouse.spark, flow.spark_conf):
@@ -92,15 +88,3 @@ def _layout(table: Table) -> Layout:
         sort_by=table.cluster_by or (),
         properties={**table.table_properties, **comment},
     )
-
-
-@contextmanager
-def _default_schema(warehouse: Warehouse) -> Iterator[None]:
-    spark = warehouse.spark
-    earlier = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
-    create_schema(spark, warehouse.catalog, warehouse.schema)
-    spark.sql(f"USE {quote_name(warehouse.catalog, warehouse.schema)}")
-    try:
-        yield
-    finally:
-        spark.sql(f"USE {quote_name(*earlier)}")

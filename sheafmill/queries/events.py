@@ -11,8 +11,9 @@ from sheafmill.jobs.events import (
 )
 from sheafmill.operators import tags
 from sheafmill.operators.durations import DurationModel
-from sheafmill.operators.events import EVENT_SCHEMA, flatten
-from sheafmill.operators.json_fields import count_field_types
+from sheafmill.operators.events import EVENT_SCHEMA, count_rejections, flatten
+from sheafmill.operators.hours import fates_per_load, hourly_tallies
+from sheafmill.operators.json_fields import count_field_types, field_lifetimes
 from sheafmill.sources.folders import read_folder
 from sheafmill.sources.inputs import read_input
 from sheafmill.sources.warehouse import Warehouse
@@ -22,14 +23,23 @@ LAST_TRAINING_LOAD = 10
 
 def infer_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the logs' schema: every field path, with the types found there and how often."""
-    return count_field_types(read_input(spark, data_dir, "event_lines"), "line_text")
+    return count_field_types(_log_lines(spark, data_dir))
+
+
+def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which loads each field and type of the logs occurs, to catch schema changes early."""
+    return field_lifetimes(_log_lines(spark, data_dir))
+
+
+def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count why log lines give no event, down to the mistyped field, with an example of each."""
+    return count_rejections(_log_lines(spark, data_dir))
 
 
 def department_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log lines into a flat table and publish its summary per department and action."""
     warehouse = Warehouse.scratch(spark)
-    lines = read_input(spark, data_dir, "event_lines").select(F.col("line_text").alias("line"))
-    load_events(warehouse, lines, "events")
+    load_events(warehouse, _log_lines(spark, data_dir), "events")
     publish_department_summary(warehouse, "events", "department_activity")
     return warehouse.read("department_activity")
 
@@ -149,6 +159,28 @@ FROM (SELECT tag, min(other) AS group_tag FROM reached GROUP BY tag)
 """
 
 
+def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events of each load the hourly counts include, still hold open, or drop."""
+    return fates_per_load(hourly_tallies(read_input(spark, data_dir, "activity_events")))
+
+
+EVENT_FATES_SQL = """
+WITH timed AS (
+    SELECT load_no, epoch_us(event_time) // 3600000000 AS hour_no
+    FROM activity_events WHERE event_time IS NOT NULL
+), judged AS (
+    SELECT load_no, CASE
+        WHEN hour_no + 25 <= (SELECT max(hour_no) FROM timed WHERE load_no < t.load_no) THEN 'late'
+        WHEN hour_no + 25 <= (SELECT max(hour_no) FROM timed) THEN 'closed'
+        ELSE 'open' END AS fate
+    FROM timed AS t
+)
+SELECT load_no, count(*) FILTER (fate = 'closed') AS closed_count,
+    count(*) FILTER (fate = 'open') AS open_count, count(*) FILTER (fate = 'late') AS late_count
+FROM judged GROUP BY load_no
+"""
+
+
 def event_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn usual durations from the earlier loads and give the later events their expected one."""
     events = read_input(spark, data_dir, "activity_events")
@@ -156,3 +188,7 @@ def event_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = DurationModel.fit(flatten(events.where(is_training)))
     later = flatten(events.where(~is_training))
     return model.predict(later.select("event_id", "action", "department", "duration_seconds"))
+
+
+def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "event_lines").withColumnRenamed("line_text", "line")

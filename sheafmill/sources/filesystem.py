@@ -27,9 +27,10 @@ class FileSystem:
         found = self._store.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def children(self, folder: str) -> list[str]:
-        """Return the names directly inside `folder`."""
-        return [entry.getPath().getName() for entry in self._store.listStatus(self._path(folder))]
+    def matches(self, pattern: str) -> list[str]:
+        """Return the paths that match a glob pattern, in order."""
+        found = self._store.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in found or ()]
 
     def data_files(self, folder: str) -> Iterator[str]:
         """Yield the paths, relative to `folder`, of the files that Spark would read there."""

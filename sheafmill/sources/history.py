@@ -48,15 +48,15 @@ class Write:
 
 
 class History:
-    """The writes of one table, kept in `folder` as `<version>.<write id>.json`."""
+    """The writes of one table, kept in `folder` as `<version>.<mode>.<write id>.json`."""
 
     def __init__(self, files: FileSystem, folder: str):
         self._files = files
         self._folder = folder
 
-    def latest(self, write_id: str = "*") -> Write | None:
-        """Return the last write, or the one made under `write_id`."""
-        path = self._files.last_match(f"{self._folder}/*.{write_id}.json")
+    def latest(self, mode: str = "*", write_id: str = "*") -> Write | None:
+        """Return the last write, or the last with this mode or id."""
+        path = self._files.last_match(f"{self._folder}/*.{mode}.{write_id}.json")
         return Write.from_json(self._files.read_text(path)) if path else None
 
     def record(
@@ -67,7 +67,7 @@ class History:
         if last := self.latest():
             version, now = last.version + 1, max(now, last.written_at)
         write = Write(version, mode, rows, now, write_id, contents)
-        path = f"{self._folder}/{version:010d}.{write_id or ''}.json"
+        path = f"{self._folder}/{version:010d}.{mode}.{write_id or ''}.json"
         self._files.write_text(path, write.to_json())
         return write
 

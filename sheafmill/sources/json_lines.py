@@ -41,6 +41,20 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     return with_once(parsed, "record", record).select(*lines.columns, "record")
 
 
+def with_problem(lines: DataFrame, schema: str) -> DataFrame:
+    """Add why `line` does not fit the schema, or null if it does.
+
+    `problem` is "not_json", "not_object", or "wrong_type:" and the first field that is mistyped.
+    """
+    parsed, value = parse_column(lines, "line")
+    problem = F.when(value.get("variant").isNull(), "not_json")
+    problem = problem.when(~value.has_type(StructType()), "not_object")
+    for field in StructType.fromDDL(schema):
+        fits = value.field(field.name).conforms(field.dataType)
+        problem = problem.when(~fits, f"wrong_type:{field.name}")
+    return parsed.select(*lines.columns, problem.alias("problem"))
+
+
 def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Read a folder of JSON lines as the schema's fields plus `corrupt_line`.
 

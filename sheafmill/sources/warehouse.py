@@ -1,18 +1,20 @@
 """Publishing DataFrames as named tables below one root folder."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheafmill.session import scratch_folder, unique_name
-from sheafmill.sources.catalog import bind, external_entry, unbind
+from sheafmill.sources.catalog import bind, create_schema, external_entry, unbind
 from sheafmill.sources.evolution import evolve
 from sheafmill.sources.filesystem import FileSystem
 from sheafmill.sources.folders import PLAIN, Layout, add_files
 from sheafmill.sources.history import Contents, History, Write
 from sheafmill.sources.inputs import from_rows
-from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, QualifiedName
+from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, QualifiedName, quote_name
 
 
 class Warehouse:
@@ -52,8 +54,10 @@ class Warehouse:
         return QualifiedName.parse(name, self.catalog, self.schema)
 
     def checkpoint_folder(self, name: str, flow: str) -> str:
-        """Return where one flow into a table keeps its streaming progress."""
+        """Return where a flow into a table keeps its progress; after a drop it starts anew."""
         escaped = re.sub(r"[^A-Za-z0-9_]", lambda found: f"-{ord(found[0]):x}-", flow)
+        if dropped := self._history(name).latest(mode="drop"):
+            escaped += f".since_{dropped.version}"
         return "/".join([self.checkpoint_root, *self.qualify(name), escaped])
 
     def exists(self, name: str) -> bool:
@@ -78,12 +82,30 @@ class Warehouse:
         """List the superseded or unfinished folders that earlier runs left for a table."""
         home, contents = self._home(name), self._contents(name)
         used = {f"{home}/history", contents and contents.folder}
-        return sorted({f"{home}/{child}" for child in self._files.children(home)} - used)
+        return [folder for folder in self._files.matches(f"{home}/*") if folder not in used]
 
     def register(self, name: str) -> None:
         """Make the catalog entry match the table's last write, as a new catalog needs."""
         self._bind(name, self._require(name))
 
+    def register_all(self) -> None:
+        """Register the stored tables that the catalog lacks, as an in-memory one does at first."""
+        for history in self._files.matches(f"{self.root}/{self.catalog}/*/*/history"):
+            name = ".".join(history.split("/")[-4:-1])
+            if self.exists(name):
+                self._registered(name)
+
+    @contextmanager
+    def as_default(self) -> Iterator[None]:
+        """Let queries inside the block find tables of the default schema by their bare names."""
+        earlier = self.spark.catalog.currentCatalog(), self.spark.catalog.currentDatabase()
+        create_schema(self.spark, self.catalog, self.schema)
+        self.spark.sql(f"USE {quote_name(self.catalog, self.schema)}")
+        try:
+            yield
+        finally:
+            self.spark.sql(f"USE {quote_name(*earlier)}")
+
     def attach(self, path: str, name: str, schema: str, layout: Layout = PLAIN) -> None:
         """Give a name to files that something else wrote, so that jobs can read them by name."""
         if self.exists(name):
@@ -110,7 +132,7 @@ class Warehouse:
         """
         if write_id is not None and not re.fullmatch(r"[\w-]+", write_id):
             raise ValueError(f"A write id holds only letters, digits, _ and -: {write_id!r}")
-        if write_id and (done := self._history(name).latest(write_id)):
+        if write_id and (done := self._history(name).latest(write_id=write_id)):
             _compute(df)
             self.register(name)
             return done

@@ -96,6 +96,34 @@ def json_fields(line: str) -> list[tuple[str, str]]:
     return [found for name, value in record.items() for found in walk(name, value)]
 
 
+def rejection(line: str) -> str | None:
+    """Return why a non-blank log line gives no event, or None if it gives one."""
+
+    def text(value: object) -> bool:
+        return value is None or isinstance(value, str)
+
+    def whole(value: object, bits: int = 64) -> bool:
+        return type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
+
+    checks = {
+        "event_id": whole,
+        "user": lambda v: isinstance(v, dict) and text(v.get("id")) and text(v.get("department")),
+        "action": text,
+        "tags": lambda v: isinstance(v, list) and all(map(text, v)),
+        "duration_seconds": whole,
+    }
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return "not_json"
+    if not isinstance(record, dict):
+        return "not_object"
+    for name, fits in checks.items():
+        if record.get(name) is not None and not fits(record[name]):
+            return f"wrong_type:{name}"
+    return None if whole(record.get("duration_seconds") or 0, 32) else "duration_overflow"
+
+
 def components(edges: list[tuple]) -> dict:
     """Label each node with the least node that it is connected to."""
     labels = {node: node for edge in edges for node in edge}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheafmill.sources.inputs import SCHEMAS, input_path
+from sheafmill.sources.warehouse import Warehouse
 
 
 def data_dir(size: str) -> str:
@@ -34,6 +35,12 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def next_run(warehouse: Warehouse) -> Warehouse:
+    """Return the warehouse as a new process sees it: with its files, but an empty catalog."""
+    warehouse.spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.schema} CASCADE")
+    return Warehouse(warehouse.spark, warehouse.root, schema=warehouse.schema)
+
+
 def input_rows(folder: str, name: str) -> list[dict]:
     """Read an input table without Spark."""
     return pq.read_table(input_path(folder, name)).to_pylist()

@@ -38,6 +38,7 @@ STATED_RESULTS = {
     events.event_tags: events.EVENT_TAGS_SQL,
     events.export_events_json: events.EXPORTED_EVENTS_SQL,
     events.flatten_and_narrow_events: events.NARROWED_EVENTS_SQL,
+    events.late_event_counts: events.EVENT_FATES_SQL,
     events.tag_groups: events.TAG_GROUPS_SQL,
     events.top_tags_by_action: events.TOP_TAGS_SQL,
     functions.apply_function_calls: functions.CALL_OUTCOMES_SQL,
