@@ -40,7 +40,7 @@ def preview(text: Column | str, length: int) -> Column:
 
 def mentions(search_text: Column | str, keyword: str) -> Column:
     """Whether lower-cased text holds the keyword, given in any case, as a literal substring."""
-    return F.contains(search_text, F.lit(keyword.lower()))
+    return F.contains(search_text, F.lower(F.lit(keyword)))
 
 
 def ascii_lower(text: Column | str) -> Column:

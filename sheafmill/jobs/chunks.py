@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.chunk_quality import PUBLISHED, with_outcome
 from sheafmill.operators.chunks import KEY, clean, for_retrieval
+from sheafmill.operators.joins import join_by_key
 from sheafmill.operators.quality import (
     count_by,
     duplicate_keys,
@@ -14,7 +15,7 @@ from sheafmill.operators.quality import (
     null_counts,
     side_by_side,
 )
-from sheafmill.operators.reloads import latest_loads
+from sheafmill.operators.reloads import newer_loads, replace_sources
 from sheafmill.session import cached, materialize
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write
@@ -85,24 +86,17 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> Non
     A delivery without anything newer leaves the table untouched, so replays are harmless. Rows
     without a source are set aside in `<table>_unsourced`, once for each load.
     """
-    source, aside = F.col("source"), f"{table}_unsourced"
-    unsourced = delivery.where(source.isNull())
-    if warehouse.exists(aside):
-        unsourced = unsourced.join(warehouse.read(aside).select("load_no").distinct(), "load_no", "anti")
-    warehouse.append(unsourced, aside, GATHERED)
-
+    _set_aside_unsourced(warehouse, delivery, f"{table}_unsourced")
     is_new = not warehouse.exists(table)
-    stored = delivery.limit(0) if is_new else warehouse.read(table)
-    stored_loads = latest_loads(stored).toDF("source", "stored_load")
-    # Stored, the winners have a known size: Spark broadcasts them if they are few, and otherwise
-    # has two plain inputs, which lets it split a large source's part of each join.
-    winners = materialize(
-        latest_loads(delivery.where(source.isNotNull()))
-        .join(stored_loads, "source", "left")
-        .where(F.col("stored_load").isNull() | (F.col("load_no") > F.col("stored_load")))
-        .drop("stored_load")
-    )
-    if is_new or not winners.isEmpty():
-        kept = stored.join(winners, "source", "left_anti")
-        arrived = delivery.join(winners, ["source", "load_no"], "left_semi")
-        warehouse.publish(kept.unionByName(arrived).select(*stored.columns), table)
+    stored = delivery.where(F.lit(False)) if is_new else warehouse.read(table)
+    loads = materialize(newer_loads(stored, delivery))
+    if is_new or not loads.isEmpty():
+        warehouse.publish(replace_sources(stored, delivery, loads), table)
+
+
+def _set_aside_unsourced(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
+    unsourced = delivery.where(F.col("source").isNull())
+    if warehouse.exists(table):
+        seen_loads = warehouse.read(table).select("load_no").distinct()
+        unsourced = join_by_key(unsourced, seen_loads, ["load_no"], "anti")
+    warehouse.append(unsourced, table, GATHERED)

@@ -6,13 +6,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.operators.joins import join_by_key
 from sheafmill.session import materialize
 
 # A graph of at most this many edges is small enough for one task to finish.
 MAX_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Return (node, component) for the nodes of undirected edges (a, b).
 
     A component is named after its least node. While the graph is large, each node merges into
@@ -30,12 +33,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     if not merges:
         return materialize(labels)
     for leaders in reversed(merges):
-        labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labelled = join_by_key(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = materialize(
             labelled.select("node", F.coalesce("component", "leader").alias("component"))
         )
     names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")))
-    return labels.join(names, "component").select("node", F.col("name").alias("component"))
+    return join_by_key(labels, names, ["component"]).select("node", "name").toDF(*labels.columns)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,14 +49,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their leaders; adaptive planning splits a hub's edges."""
-    return (
-        edges.join(leaders.toDF("a", "x"), "a")
-        .join(leaders.toDF("b", "y"), "b")
-        .where(F.col("x") != F.col("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
+    """Replace both ends of each edge by their leaders, dropping loops and repeats."""
+    for end in "ab":
+        edges = join_by_key(edges, leaders.toDF(end, f"leader_{end}"), [end])
+    a, b = F.col("leader_a"), F.col("leader_b")
+    return edges.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct()
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.operators.joins import join_by_key
 from sheafmill.session import materialize
 
 
@@ -40,9 +41,9 @@ def linking_pairs(events: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFra
     """
     sizes = events.groupBy("event_id").agg(F.sum(F.array_size("tags")).alias("size"))
     crowded_ids = materialize(sizes.where(F.col("size") > rule.crowded_above).select("event_id"))
-    pairs = materialize(_count_pairs(events.join(crowded_ids, "event_id", "left_anti")))
+    pairs = materialize(_count_pairs(join_by_key(events, crowded_ids, ["event_id"], "anti")))
     crowded = materialize(
-        events.join(crowded_ids, "event_id", "left_semi")
+        join_by_key(events, crowded_ids, ["event_id"], "semi")
         .select("event_id", F.explode("tags").alias("tag"))
         .distinct()
     )
@@ -84,9 +85,9 @@ def _links_through_ordinary(
 ) -> DataFrame:
     """Return all links between tags that share at least one ordinary event."""
     pairs = pairs.where(F.col("a") != F.col("b"))
+    profile = tags.select("tag", "events", "crowded_events")
     for side in "ab":
-        profile = tags.select("tag", "events", "crowded_events")
-        pairs = pairs.join(profile.toDF(side, f"events_{side}", f"crowded_{side}"), side)
+        pairs = join_by_key(pairs, profile.toDF(side, f"events_{side}", f"crowded_{side}"), [side])
 
     shared, sizes = F.col("shared"), (F.col("events_a"), F.col("events_b"))
     certain = rule.holds(shared, *sizes)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.operators.joins import join_by_key
 from sheafmill.session import materialize
 
 MAX_USABLE_SECONDS = 86_400
@@ -37,23 +38,19 @@ class DurationModel:
         return cls(pairs, overall_mean or 0.0)
 
     def predict(self, flat_events: DataFrame) -> DataFrame:
-        """Add `expected_seconds`, which is never null; null is a value like any other.
-
-        The model is a stored table, so Spark broadcasts it when its size allows.
-        """
-        pair_means = self.pairs.select("action", "department", F.col("log_sum") / F.col("events"))
-        action_means = self.pairs.groupBy("action").agg(
-            (F.sum("log_sum") + _PRIOR_EVENTS * self.overall_mean)
-            / (F.sum("events") + _PRIOR_EVENTS)
-        )
-        scored = _look_up(_look_up(flat_events, pair_means, "pair_mean"), action_means, "action_mean")
+        """Add `expected_seconds`, which is never null."""
+        # Within a struct, null equals null, so it is a key like any other.
+        pair = F.struct("action", "department").alias("pair_key")
+        action = F.struct("action").alias("action_key")
+        pair_mean = F.col("log_sum") / F.col("events")
+        prior_sum = _PRIOR_EVENTS * self.overall_mean
+        action_mean = (F.sum("log_sum") + prior_sum) / (F.sum("events") + _PRIOR_EVENTS)
+
+        scored = flat_events.select("*", pair, action)
+        for means in (
+            self.pairs.select(pair, pair_mean.alias("pair_mean")),
+            self.pairs.groupBy(action).agg(action_mean.alias("action_mean")),
+        ):
+            scored = join_by_key(scored, means, means.columns[:1], "left")
         mean = F.coalesce("pair_mean", "action_mean", F.lit(self.overall_mean))
         return scored.select(*flat_events.columns, F.expm1(mean).alias("expected_seconds"))
-
-
-def _look_up(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Add the table's last column as `name`, matching on its other columns with null = null."""
-    keys = table.columns[:-1]
-    renamed = table.toDF(*(f"_{key}" for key in keys), name)
-    matches = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(renamed, matches, "left").select(*rows.columns, name)

@@ -1,4 +1,4 @@
-"""Ranks, totals and running sums per key that never put one key's rows into one task.
+"""Ranks and running sums per key that never put one key's rows into one task.
 
 A plain window gathers each key in a single task, and one key may hold a third of a table.
 """
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # Ordered work on a key is cut into blocks of 2**BLOCK_BITS consecutive positions.
 BLOCK_BITS = 14
-SALTS = 1024
 
 Order = Sequence[Column | str]
 
@@ -21,7 +20,7 @@ def block_of(position: Column | str, block_bits: int = BLOCK_BITS) -> Column:
 
 
 def first_rows(df: DataFrame, order: Order, n: int) -> DataFrame:
-    """Return the first `n` rows with `row_no` from 1; each task passes on only its own first `n`."""
+    """Return the first `n` rows with `row_no` from 1; a task passes on only its own first `n`."""
     row_no = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(n).select(row_no.alias("row_no"), "*")
 
@@ -54,15 +53,6 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> D
     )
 
 
-def with_key_count(df: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
-    """Add the number of rows that share the row's non-null key; `row_id` spreads the key out."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(row_id), SALTS))
-    counts = salted.groupBy(*keys, "_salt").agg(
-        F.sum(F.count("*")).over(Window.partitionBy(*keys)).alias(name)
-    )
-    return salted.join(counts, [*keys, "_salt"]).select(*df.columns, name)
-
-
 def with_offsets(
     df: DataFrame, keys: Sequence[str], position: str, width: Column, block_bits: int = BLOCK_BITS
 ) -> DataFrame:

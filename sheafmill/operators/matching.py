@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sheafmill.operators.joins import join_by_key
+
 Matcher = Callable[[DataFrame], DataFrame]
 
 # Keywords are broadcast only up to this many, of this length: 4 million characters at most.
@@ -25,18 +27,19 @@ def term_matcher(terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERM
     match nothing. A short list is broadcast as an automaton that reads each text once, with no
     shuffle; any other list is joined, with the same result.
     """
-    usable = terms.where(F.col("keyword") != "").select("term_id", F.lower("keyword").alias("_keyword"))
-    if_short = F.when(F.length("_keyword") <= MAX_BROADCAST_KEYWORD_LENGTH, F.col("_keyword"))
+    keyword = F.col("keyword")
+    usable = terms.where(keyword != "")
+    if_short = F.when(F.length(keyword) <= MAX_BROADCAST_KEYWORD_LENGTH, keyword)
     probe = usable.select("term_id", if_short.alias("keyword")).take(max_broadcast_terms + 1)
     if 0 < len(probe) <= max_broadcast_terms and all(term.keyword for term in probe):
         return _automaton_matcher(terms.sparkSession, probe)
-    return partial(_match_by_join, usable)
+    return partial(_match_by_join, usable.select("term_id", F.lower(keyword).alias("_keyword")))
 
 
 def _automaton_matcher(spark: SparkSession, terms: list[Row]) -> Matcher:
     ids_by_keyword = defaultdict(list)
     for term in terms:
-        ids_by_keyword[term.keyword].append(term.term_id)
+        ids_by_keyword[term.keyword.lower()].append(term.term_id)
     automaton = ahocorasick.Automaton()
     for keyword, ids in ids_by_keyword.items():
         automaton.add_word(keyword, ids)
@@ -46,10 +49,11 @@ def _automaton_matcher(spark: SparkSession, terms: list[Row]) -> Matcher:
     @F.arrow_udf("array<bigint>")
     def matching_ids(texts: pa.Array) -> pa.Array:
         scan = shared.value.iter
-        found = [list({i for _, ids in scan(text or "") for i in ids}) for text in texts.to_pylist()]
+        scans = (scan(text.lower()) if text else () for text in texts.to_pylist())
+        found = [list({term_id for _, ids in hits for term_id in ids}) for hits in scans]
         return pa.array(found, pa.list_(pa.int64()))
 
-    return lambda rows: rows.withColumn("term_id", F.explode(matching_ids(F.lower("text"))))
+    return lambda rows: rows.withColumn("term_id", F.explode(matching_ids("text")))
 
 
 def _match_by_join(terms: DataFrame, rows: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def _match_by_join(terms: DataFrame, rows: DataFrame) -> DataFrame:
         .join(anchored, "_anchor")
     )
     return (
-        identified.join(candidates, "_text_id")
+        join_by_key(identified, candidates, ["_text_id"])
         .where(F.contains(F.lower("text"), "_keyword"))
         .select(*rows.columns, "term_id")
     )

@@ -1,46 +1,53 @@
 """Files that were loaded more than once: which load counts, and what it changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.operators.chunks import KEY, has_key
-from sheafmill.operators.groups import BLOCK_BITS, block_of
+from sheafmill.operators.joins import join_by_key
 from sheafmill.session import materialize
 
-# Facts about a source are joined back per block of its chunks, which spreads a large source out.
-_LOAD_BLOCK = ["source", "load_no", "block"]
 
+def newer_loads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Return (source, load_no) where a delivery's highest load is above any stored one."""
+    arrived = delivery.where(F.col("source").isNotNull()).select("source", "load_no")
+    known = stored.select("source", F.col("load_no").alias("stored_load"))
+    return (
+        arrived.unionByName(known, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(F.max("load_no").alias("load_no"), F.max("stored_load").alias("stored_load"))
+        .where(F.col("stored_load").isNull() | (F.col("load_no") > F.col("stored_load")))
+        .drop("stored_load")
+    )
 
-def latest_loads(chunks: DataFrame) -> DataFrame:
-    """Return (source, load_no) with the highest load of each source."""
-    return chunks.groupBy("source").agg(F.max("load_no").alias("load_no"))
 
+def replace_sources(stored: DataFrame, delivery: DataFrame, loads: DataFrame) -> DataFrame:
+    """Replace all stored chunks of each source in `loads` with the delivered ones of that load."""
+    kept = join_by_key(stored, loads, ["source"], "anti")
+    arrived = join_by_key(delivery, loads, ["source", "load_no"], "semi")
+    return kept.unionByName(arrived).select(*stored.columns)
 
-def last_reload_changes(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+
+def last_reload_changes(chunks: DataFrame) -> DataFrame:
     """Compare each source's last two loads, chunk by chunk.
 
     Returns (source, chunk_id, old_load, new_load, change_kind) for the chunks that were "added",
-    "removed" or "changed". Where a load repeats an id, its greatest text counts.
+    "removed" or "changed". Where a load repeats an id, its greatest text counts. The reloaded
+    sources are found first, so that the text of the others is not aggregated.
     """
-    rows = chunks.where(has_key() & F.col("text").isNotNull()).withColumn(
-        "block", block_of("chunk_id", block_bits)
-    )
-    load, source = F.col("load_no"), Window.partitionBy("source")
-    # Few files are reloaded. Stored, their list has a known size, so Spark can broadcast it when
-    # that is safe, and the text of all other files is then never shuffled.
-    compared_blocks = materialize(
-        rows.select(*_LOAD_BLOCK)
-        .distinct()
-        .withColumn("new_load", F.max(load).over(source))
-        .withColumn("old_load", F.max(F.when(load < F.col("new_load"), load)).over(source))
-        .where(load >= F.col("old_load"))
-    )
-    old, new = (
-        F.max(F.when(load == F.col(side), F.col("text"))) for side in ("old_load", "new_load")
+    rows = chunks.where(has_key() & F.col("text").isNotNull())
+    newest_first = F.sort_array(F.collect_set("load_no"), asc=False)
+    last_two = rows.groupBy("source").agg(
+        F.get(newest_first, 1).alias("old_load"), F.get(newest_first, 0).alias("new_load")
     )
+    reloaded = materialize(last_two.where(F.col("old_load").isNotNull()))
+
+    load, text = F.col("load_no"), F.col("text")
+    old, new = (F.max(F.when(load == F.col(side), text)) for side in ("old_load", "new_load"))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
     return (
-        rows.join(compared_blocks, _LOAD_BLOCK)
+        join_by_key(rows, reloaded, ["source"])
+        .where(load >= F.col("old_load"))
         .groupBy(*KEY, "old_load", "new_load")
         .agg(kind.alias("change_kind"))
         .where(F.col("change_kind").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.functions.values import later_by, period_no
+from sheafmill.operators.joins import join_by_key
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_COLUMNS = ("user_id", "first_at", "last_at", "event_count")
@@ -43,8 +44,10 @@ def update_sessions(
     return kept.select(*SESSION_COLUMNS).union(_sessions(sightings, slots, gap))
 
 
-def reopened_by(sessions: DataFrame, new_sightings: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """Return (user_id, since): the instant from which new sightings can change a user's sessions."""
+def reopened_by(
+    sessions: DataFrame, new_sightings: DataFrame, gap: timedelta = IDLE_GAP
+) -> DataFrame:
+    """Return (user_id, since): from when on the new sightings can change a user's sessions."""
     earliest = new_sightings.groupBy("user_id").agg(F.min("event_time").alias("earliest"))
     reached = F.when(later_by("last_at", gap) >= F.col("earliest"), F.col("first_at"))
     return (
@@ -67,9 +70,10 @@ def _sessions(sightings: DataFrame, slots: DataFrame, gap: timedelta) -> DataFra
     labelled = slots.withColumn("opening", opening).select(
         "user_id", "slot", F.max("opening").over(in_order).alias("first_at")
     )
+    slotted = sightings.withColumn("slot", period_no("event_time", gap))
+    event_count = F.count_distinct("event_id").alias("event_count")
     return (
-        sightings.withColumn("slot", period_no("event_time", gap))
-        .join(labelled, ["user_id", "slot"])
+        join_by_key(slotted, labelled, ["user_id", "slot"])
         .groupBy("user_id", "first_at")
-        .agg(F.max("event_time").alias("last_at"), F.count_distinct("event_id").alias("event_count"))
+        .agg(F.max("event_time").alias("last_at"), event_count)
     )

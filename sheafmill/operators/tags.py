@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.components import connected_components
 from sheafmill.operators.cooccurrence import LinkRule, linking_pairs
-from sheafmill.operators.groups import first_rows_per_key, with_key_count
+from sheafmill.operators.groups import first_rows_per_key
+from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.quality import count_by
 
 USED_TOGETHER = LinkRule(min_shared=2, min_share=Fraction(1, 10))
 
@@ -34,7 +36,7 @@ def group_tags(events: DataFrame, rule: LinkRule = USED_TOGETHER) -> DataFrame:
     named = events.select("event_id", F.filter("tags", lambda tag: tag != "").alias("tags"))
     tags, links = linking_pairs(named, rule)
     members = connected_components(links).toDF("tag", "group_tag")
-    sized = with_key_count(members, ["group_tag"], "tag", "group_size")
+    sized = join_by_key(members, count_by(members, "group_tag", name="group_size"), ["group_tag"])
     return tags.join(sized, "tag", "left").select(
         "tag",
         F.coalesce("group_tag", "tag").alias("group_tag"),

@@ -1,19 +1,26 @@
 """The few file operations that DataFrame writers lack, on any Hadoop-compatible store."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from sheafmill.session import unique_name
 
+_PARALLEL_MOVES = 16
+
 
 class FileSystem:
-    """The store that holds `root`, reached with the session's own Hadoop configuration."""
+    """The store that holds `root`, reached with the session's own Hadoop configuration.
+
+    It can remove only the folders that it handed out through `new_folder`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """Return the absolute form of `path`, with its scheme."""
@@ -32,15 +39,6 @@ class FileSystem:
         found = self._store.globStatus(self._path(pattern))
         return [entry.getPath().toString() for entry in found or ()]
 
-    def data_files(self, folder: str) -> Iterator[str]:
-        """Yield the paths, relative to `folder`, of the files that Spark would read there."""
-        for entry in self._store.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                yield from (f"{name}/{file}" for file in self.data_files(f"{folder}/{name}"))
-            elif not name.startswith(("_", ".")):
-                yield name
-
     def move(self, origin: str, destination: str) -> None:
         """Move a file or folder to a path that does not exist yet."""
         target = self._path(destination)
@@ -49,9 +47,30 @@ class FileSystem:
         self._store.mkdirs(target.getParent())
         if not self._store.rename(self._path(origin), target):
             raise OSError(f"Could not move {origin} to {destination}")
+        if origin in self._own_folders:
+            self._own_folders ^= {origin, destination}
 
-    def remove(self, folder: str) -> None:
-        self._store.delete(self._path(folder), True)
+    def move_data_files(self, origin: str, destination: str) -> None:
+        """Move a folder's data files into another, several at a time, keeping their subfolders."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [
+                pool.submit(self.move, f"{origin}/{file}", f"{destination}/{file}")
+                for file in self._data_files(origin)
+            ]
+        for move in moves:
+            move.result()
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """Return a path below `parent` that nothing has used yet."""
+        folder = f"{parent}/{unique_name(label)}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder if it came from this object's `new_folder`; leave any other alone."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._store.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         with closing(self._store.open(self._path(path))) as stream:
@@ -63,3 +82,11 @@ class FileSystem:
         with closing(self._store.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
         self.move(draft, path)
+
+    def _data_files(self, folder: str) -> Iterator[str]:
+        for entry in self._store.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                yield from (f"{name}/{file}" for file in self._data_files(f"{folder}/{name}"))
+            elif not name.startswith(("_", ".")):
+                yield name

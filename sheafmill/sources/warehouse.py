@@ -40,7 +40,6 @@ class Warehouse:
         self.catalog = catalog
         self.schema = schema
         self._files = FileSystem(spark, root)
-        self._made: set[str] = set()
         self.root = self._files.qualify(root)
         self.checkpoint_root = checkpoint_root or f"{self.root}/stream-checkpoints"
 
@@ -68,11 +67,11 @@ class Warehouse:
         return self._require(name).folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._registered(name))
+        return self.spark.table(self.register(name))
 
     def read_stream(self, name: str) -> DataFrame:
         """Read the rows appended to a table as a stream."""
-        return self.spark.readStream.table(self._registered(name))
+        return self.spark.readStream.table(self.register(name))
 
     def history(self, name: str) -> DataFrame:
         """List the table's writes: version, write_mode, rows_written, written_at, write_id."""
@@ -84,16 +83,19 @@ class Warehouse:
         used = {f"{home}/history", contents and contents.folder}
         return [folder for folder in self._files.matches(f"{home}/*") if folder not in used]
 
-    def register(self, name: str) -> None:
-        """Make the catalog entry match the table's last write, as a new catalog needs."""
-        self._bind(name, self._require(name))
+    def register(self, name: str) -> str:
+        """Register a stored table if the catalog lacks it, and return its quoted full name."""
+        table = self.qualify(name).sql
+        if not self.spark.catalog.tableExists(table):
+            self._bind(name, self._require(name))
+        return table
 
     def register_all(self) -> None:
         """Register the stored tables that the catalog lacks, as an in-memory one does at first."""
         for history in self._files.matches(f"{self.root}/{self.catalog}/*/*/history"):
             name = ".".join(history.split("/")[-4:-1])
             if self.exists(name):
-                self._registered(name)
+                self.register(name)
 
     @contextmanager
     def as_default(self) -> Iterator[None]:
@@ -134,7 +136,7 @@ class Warehouse:
             raise ValueError(f"A write id holds only letters, digits, _ and -: {write_id!r}")
         if write_id and (done := self._history(name).latest(write_id=write_id)):
             _compute(df)
-            self.register(name)
+            self._bind(name, self._require(name))
             return done
         stored = self._contents(name)
         if stored is None:
@@ -158,7 +160,7 @@ class Warehouse:
         if stored := self._contents(name):
             self._history(name).record("drop", 0, None)
             if purge:
-                self._discard(stored.folder)
+                self._files.discard(stored.folder)
 
     def _replace(
         self, df: DataFrame, name: str, layout: Layout, mode: str, write_id: str | None = None
@@ -168,7 +170,7 @@ class Warehouse:
         contents = Contents(folder, df.schema.toNullable(), layout)
         write = self._finish(name, mode, rows, contents, write_id)
         if superseded:
-            self._discard(superseded.folder)
+            self._files.discard(superseded.folder)
         return write
 
     def _append_staged(self, df: DataFrame, name: str, contents: Contents, write_id: str) -> Write:
@@ -184,20 +186,18 @@ class Warehouse:
             draft, rows = self._fill_new_folder(df, name, contents.layout)
             staged = f"{prefix}{rows}"
             self._files.move(draft, staged)
-            self._made = self._made - {draft} | {staged}
-        for file in self._files.data_files(staged) if rows else ():
-            self._files.move(f"{staged}/{file}", f"{contents.folder}/{file}")
+        if rows:
+            self._files.move_data_files(staged, contents.folder)
         write = self._finish(name, "append", rows, contents, write_id)
-        self._discard(staged)
+        self._files.discard(staged)
         return write
 
     def _fill_new_folder(self, df: DataFrame, name: str, layout: Layout) -> tuple[str, int]:
-        folder = f"{self._home(name)}/{unique_name('data')}"
-        self._made.add(folder)
+        folder = self._files.new_folder(self._home(name), "data")
         try:
             return folder, add_files(df, folder, layout)
         except Exception:
-            self._discard(folder)
+            self._files.discard(folder)
             raise
 
     def _finish(
@@ -207,20 +207,9 @@ class Warehouse:
         self._bind(name, contents)
         return write
 
-    def _discard(self, folder: str) -> None:
-        if folder in self._made:
-            self._made.remove(folder)
-            self._files.remove(folder)
-
     def _bind(self, name: str, contents: Contents) -> None:
         bind(self.spark, self.qualify(name), contents.folder, contents.schema, contents.layout)
 
-    def _registered(self, name: str) -> str:
-        table = self.qualify(name).sql
-        if not self.spark.catalog.tableExists(table):
-            self.register(name)
-        return table
-
     def _home(self, name: str) -> str:
         return "/".join([self.root, *self.qualify(name)])
 

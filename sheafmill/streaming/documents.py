@@ -17,7 +17,7 @@ from sheafmill.session import cached
 from sheafmill.sources.drop_folder import fetch_files, list_files
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.warehouse import Warehouse
-from sheafmill.streaming.sinks import DEFAULT_FLOW, append_stream, drain, ensure_table
+from sheafmill.streaming.sinks import append_stream, drain
 
 
 def watch_pdf_folder(
@@ -39,18 +39,15 @@ def watch_pdf_folder(
         listing = listing.join(warehouse.read(arrivals), "source", "left_anti")
     warehouse.append(listing, arrivals)
 
-    def documents(files: DataFrame) -> DataFrame:
-        return nonempty(files.select("source", "text")).withColumns(dict(stamps or {}))
-
-    def store(batch: DataFrame, write_id: str) -> None:
+    def store(batch: DataFrame, write_id: str | None) -> None:
         with cached(batch):
-            warehouse.append(documents(batch), table, write_id=write_id)
+            documents = nonempty(batch.select("source", "text")).withColumns(dict(stamps or {}))
+            warehouse.append(documents, table, write_id=write_id)
             unreadable = batch.where(~F.col("readable")).select("source")
             warehouse.append(unreadable, f"{table}_unreadable", GATHERED, write_id)
 
     extracted = extract_text(fetch_files(warehouse.read_stream(arrivals), folder), reader)
-    drain(extracted, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
-    ensure_table(warehouse, table, documents(extracted))
+    drain(warehouse, extracted, table, store)
 
 
 def index_arriving_texts(
@@ -72,11 +69,8 @@ def raise_keyword_alerts(
     """Append (term_id, source, chunk_id, load_no, preview) for each term a streamed chunk holds."""
     match = term_matcher(terms)
 
-    def alerts(rows: DataFrame) -> DataFrame:
-        return match(rows).select("term_id", *KEY, "load_no", preview("text", HIT_PREVIEW_LENGTH))
-
-    def store(batch: DataFrame, write_id: str) -> None:
-        warehouse.append(alerts(batch), table, write_id=write_id)
+    def store(batch: DataFrame, write_id: str | None) -> None:
+        hits = match(batch).select("term_id", *KEY, "load_no", preview("text", HIT_PREVIEW_LENGTH))
+        warehouse.append(hits, table, write_id=write_id)
 
-    drain(long_enough(chunks), warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
-    ensure_table(warehouse, table, alerts(chunks))
+    drain(warehouse, long_enough(chunks), table, store)

@@ -13,13 +13,7 @@ from sheafmill.session import cached, settings
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.json_lines import stream_lines
 from sheafmill.sources.warehouse import Warehouse
-from sheafmill.streaming.sinks import (
-    DEFAULT_FLOW,
-    append_stream,
-    drain,
-    ensure_table,
-    publish_stream,
-)
+from sheafmill.streaming.sinks import append_stream, drain, publish_stream
 
 # State that grows with the input belongs on disk, with only its changes saved after each batch.
 _STATE_ON_DISK = {
@@ -27,6 +21,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Identity must not depend on the session's time zone or lose microseconds.
@@ -41,17 +36,14 @@ def load_new_logs(
     Lines that give no event are appended unchanged, with the reason, to `<table>_rejected`.
     """
 
-    def events(lines: DataFrame) -> DataFrame:
-        return accepted_events(lines).withColumns(dict(stamps or {}))
-
-    def store(batch: DataFrame, write_id: str) -> None:
+    def store(batch: DataFrame, write_id: str | None) -> None:
         with cached(batch):
-            warehouse.append(events(batch), table, write_id=write_id)
+            events = accepted_events(batch).withColumns(dict(stamps or {}))
+            warehouse.append(events, table, write_id=write_id)
             warehouse.append(rejected_lines(batch), f"{table}_rejected", GATHERED, write_id)
 
     decoded = decode_lines(stream_lines(warehouse.spark, folder))
-    drain(decoded, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
-    ensure_table(warehouse, table, events(decoded))
+    drain(warehouse, decoded, table, store)
 
 
 def keep_counts(
@@ -93,7 +85,7 @@ def append_closed_hours(
     """
     log = f"{table}_tallies"
 
-    def store(batch: DataFrame, write_id: str) -> None:
+    def store(batch: DataFrame, write_id: str | None) -> None:
         warehouse.append(hourly_tallies(batch), log, write_id=write_id)
         waiting = warehouse.read(log)
         if warehouse.exists(table):
@@ -102,5 +94,4 @@ def append_closed_hours(
         warehouse.append(closed_hours(waiting, lateness), table, write_id=write_id)
 
     timed = events.select("load_no", "event_time", "action")
-    drain(timed, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
-    ensure_table(warehouse, table, closed_hours(hourly_tallies(timed)))
+    drain(warehouse, timed, table, store)

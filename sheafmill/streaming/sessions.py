@@ -14,7 +14,7 @@ from sheafmill.operators.sessions import (
 )
 from sheafmill.session import materialize, settings
 from sheafmill.sources.warehouse import Warehouse
-from sheafmill.streaming.sinks import DEFAULT_FLOW, drain, ensure_table
+from sheafmill.streaming.sinks import drain
 
 # Parquet keeps the statistics that let a reader skip old files only for this timestamp type.
 _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -31,7 +31,7 @@ def keep_sessions(
     """
     log = f"{table}_sightings"
 
-    def store(batch: DataFrame, write_id: str) -> None:
+    def store(batch: DataFrame, write_id: str | None) -> None:
         warehouse.append(batch, log, write_id=write_id)
         if not warehouse.exists(table):
             warehouse.publish(sessionize(warehouse.read(log), gap), table)
@@ -40,11 +40,9 @@ def keep_sessions(
         reopened = materialize(reopened_by(sessions, batch, gap))
         oldest = reopened.select(F.unix_micros(F.min("since"))).first()[0]
         if oldest is not None:
-            recent = warehouse.read(log).where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest)))
+            is_recent = F.col("event_time") >= F.timestamp_micros(F.lit(oldest))
+            recent = warehouse.read(log).where(is_recent)
             warehouse.publish(update_sessions(sessions, recent, reopened, gap), table)
 
-    sightings = sightings_of(events)
     with settings(warehouse.spark, _SKIPPABLE_TIMES):
-        drain(sightings, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store)
-    ensure_table(warehouse, log, sightings)
-    ensure_table(warehouse, table, sessionize(warehouse.read(log), gap))
+        drain(warehouse, sightings_of(events), table, store)

@@ -16,26 +16,35 @@ from sheafmill.sources.warehouse import Warehouse
 
 DEFAULT_FLOW = "default"
 
-BatchHandler = Callable[[DataFrame, str], None]
-
 
 def drain(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
+    warehouse: Warehouse,
+    stream: DataFrame,
+    table: str,
+    store: Callable[[DataFrame, str | None], None],
+    flow: str = DEFAULT_FLOW,
+    output_mode: str = "append",
 ) -> None:
-    """Pass the input that is new since the checkpoint to `handle`, batch by batch, then stop.
+    """Pass the input that is new since a flow's checkpoint to `store`, batch by batch, then stop.
 
-    `handle` receives each batch with a write id. A batch that is run again after a crash gets
-    the same id, and no other batch does, not even after the checkpoint has been reset.
+    `store` writes `table`. It receives each batch with a write id: a batch that is run again
+    after a crash gets the same id, and no other batch does, not even under a new checkpoint.
+    If there has never been any input, it receives one empty batch, so that the table exists.
     """
 
-    def handle_with_id(batch: DataFrame, batch_no: int) -> None:
+    def store_with_id(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("Streams need PySpark's pinned thread mode, which is the default")
-        handle(batch, f"{query_id}_{batch_no}")
+        store(batch, f"{query_id}_{batch_no}")
 
-    writer = stream.writeStream.foreachBatch(handle_with_id).trigger(availableNow=True)
-    writer.start(outputMode=output_mode, checkpointLocation=checkpoint).awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
+    checkpoint = warehouse.checkpoint_folder(table, flow)
+    writer.foreachBatch(store_with_id).start(checkpointLocation=checkpoint).awaitTermination()
+    if warehouse.exists(table):
+        warehouse.register(table)
+    else:
+        store(from_rows(warehouse.spark, [], stream.schema.toNullable().toDDL()), None)
 
 
 def append_stream(
@@ -51,30 +60,18 @@ def append_stream(
     `on_write` hears of each batch once its rows are stored, before its progress is recorded.
     """
 
-    def store(batch: DataFrame, write_id: str) -> None:
+    def store(batch: DataFrame, write_id: str | None) -> None:
         write = warehouse.append(batch, table, layout, write_id)
         if on_write:
             on_write(write)
 
-    drain(stream, warehouse.checkpoint_folder(table, flow), store)
-    ensure_table(warehouse, table, stream, layout)
+    drain(warehouse, stream, table, store, flow)
 
 
 def publish_stream(warehouse: Warehouse, aggregate: DataFrame, table: str) -> None:
     """Keep `table` equal to the complete result of a streaming aggregate with few groups."""
 
-    def store(batch: DataFrame, _: str) -> None:
-        warehouse.publish(batch, table)
-
-    drain(aggregate, warehouse.checkpoint_folder(table, DEFAULT_FLOW), store, "complete")
-    ensure_table(warehouse, table, aggregate)
+    def store(result: DataFrame, _: str | None) -> None:
+        warehouse.publish(result, table)
 
-
-def ensure_table(
-    warehouse: Warehouse, table: str, like: DataFrame, layout: Layout | None = None
-) -> None:
-    """Leave `table` readable by name after a run without input, empty if it never had any."""
-    if not warehouse.exists(table):
-        no_rows = from_rows(warehouse.spark, [], like.schema.toNullable().toDDL())
-        warehouse.append(no_rows, table, layout)
-    warehouse.read(table)
+    drain(warehouse, aggregate, table, store, output_mode="complete")

@@ -7,9 +7,8 @@ from sheafmill.jobs import chunks as jobs
 from sheafmill.jobs.upserts import upsert
 from sheafmill.operators.chunks import long_enough, sample_per_source
 from sheafmill.operators.matching import term_matcher
-from sheafmill.operators.reloads import last_reload_changes
 from sheafmill.operators.sequences import id_gaps, offsets, with_neighbours
-from sheafmill.queries.chunks import CHUNK_OFFSETS_SQL, RELOAD_CHANGES_SQL, sample_chunks_for_review
+from sheafmill.queries.chunks import CHUNK_OFFSETS_SQL, sample_chunks_for_review
 from sheafmill.queries.quality import ID_GAPS_SQL
 from sheafmill.queries.search import TERM_HITS_SQL
 from sheafmill.sources.inputs import SCHEMAS, read_input
@@ -19,12 +18,11 @@ CHUNKS = SCHEMAS["pdf_chunks"]
 
 
 @pytest.mark.parametrize(
-    "operator, sql",
-    [(id_gaps, ID_GAPS_SQL), (offsets, CHUNK_OFFSETS_SQL), (last_reload_changes, RELOAD_CHANGES_SQL)],
-    ids=["gaps", "offsets", "changes"],
+    "operator, sql", [(id_gaps, ID_GAPS_SQL), (offsets, CHUNK_OFFSETS_SQL)], ids=["gaps", "offsets"]
 )
 def test_block_size_does_not_change_results(spark, odd_dir, operator, sql):
-    assert_matches_sql(operator(read_input(spark, odd_dir, "pdf_chunks"), block_bits=1), sql, odd_dir)
+    chunks = read_input(spark, odd_dir, "pdf_chunks")
+    assert_matches_sql(operator(chunks, block_bits=1), sql, odd_dir)
 
 
 def test_the_extreme_ids_do_not_overflow(table):

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators import groups
 from sheafmill.operators.events import accepted_events, decode_lines
+from sheafmill.operators.joins import join_by_key
 from sheafmill.operators.pages import chunk_pages
 from sheafmill.operators.sequences import offsets, with_neighbours
-from sheafmill.queries import chunks, documents, estimates, events, functions, quality, search, training
+from sheafmill.queries import (
+    chunks,
+    documents,
+    estimates,
+    events,
+    functions,
+    quality,
+    search,
+    streams,
+    training,
+)
 from sheafmill.session import materialize, settings, shared_folder
-from tests.support import data_dir, plan_of
+from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
 # As on large data: nothing is small enough to broadcast, and no partitions are merged.
 LARGE_DATA = {
@@ -90,7 +101,7 @@ def test_a_log_line_is_parsed_once(spark):
 
 ONE_KEY_OPERATORS = {
     "flag_first": lambda rows: groups.flag_first(rows, ["source"], ["text"], "first"),
-    "with_key_count": lambda rows: groups.with_key_count(rows, ["source"], "chunk_id", "rows"),
+    "join_by_key": lambda rows: join_by_key(rows, rows.groupBy("source").count(), ["source"]),
     "with_neighbours": with_neighbours,
     "offsets": lambda rows: offsets(rows, block_bits=8),
     "chunk_pages": lambda rows: chunk_pages(rows.withColumnRenamed("chunk_id", "page_no")),
@@ -107,6 +118,37 @@ def test_a_single_key_is_spread_over_the_tasks(spark, name):
     assert busiest < result.num_rows / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 6).when(number % 5 == 0, 7).when(number % 7 > 0, number)
+    rows = spark.range(5000, numPartitions=7).withColumn("key", key)
+    per_key = spark.range(0, 5000, 2).select(number.cast("int").alias("key"), number.alias("fact"))
+    with settings(spark, LARGE_DATA):
+        assert_rows(join_by_key(rows, per_key, ["key"], how), rows.join(per_key, "key", how))
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (chunks.reloaded_source_changes, chunks.RELOAD_CHANGES_SQL),
+        (chunks.replace_reloaded_sources, chunks.LATEST_LOAD_CHUNKS_SQL),
+        (events.tag_groups, events.TAG_GROUPS_SQL),
+        (streams.stream_user_sessions, streams.USER_SESSIONS_SQL),
+    ],
+    ids=["changes", "merges", "tags", "sessions"],
+)
+def test_results_hold_when_nothing_can_be_broadcast(spark, odd_dir, query, sql):
+    with settings(spark, LARGE_DATA):
+        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_predictions_hold_when_the_model_cannot_be_broadcast(spark, odd_dir):
+    expected = events.event_duration_model(spark, odd_dir).toArrow()
+    with settings(spark, LARGE_DATA):
+        assert_rows(events.event_duration_model(spark, odd_dir), expected)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
