@@ -104,11 +104,12 @@ class PythonFunction(NamedFunction):
         return quote_name(self.name.name)
 
     def register(self, spark: SparkSession) -> None:
-        body, result_type = self.body, to_arrow_type(DataType.fromDDL(self.returns))
+        body, signature = self.body, inspect.signature(self.body)
+        result_type = to_arrow_type(DataType.fromDDL(self.returns))
 
         def on_batch(*positional: pa.Array, **named: pa.Array) -> pa.Array:
-            calls = pa.table(inspect.signature(body).bind(*positional, **named).arguments)
-            results = [None if None in call.values() else body(**call) for call in calls.to_pylist()]
+            calls = pa.table(signature.bind(*positional, **named).arguments).to_pylist()
+            results = [None if None in call.values() else body(**call) for call in calls]
             return pa.array(results, result_type)
 
         spark.udf.register(self.name.name, F.arrow_udf(on_batch, self.returns))

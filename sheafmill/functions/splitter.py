@@ -57,7 +57,8 @@ def split_text(text: str, limits: ChunkSize = STANDARD_SIZE) -> list[str]:
     before as fit the overlap and leave room for a new piece. A piece that is too long is split
     on its own by the lesser separators. Only white space is lost.
     """
-    return [chunk for packed in _pack(text.strip(), SEPARATORS, limits) if (chunk := packed.strip())]
+    chunks = map(str.strip, _pack(text.strip(), SEPARATORS, limits))
+    return [chunk for chunk in chunks if chunk]
 
 
 def _pack(text: str, separators: Sequence[str], limits: ChunkSize) -> Iterator[str]:

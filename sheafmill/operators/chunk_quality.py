@@ -75,6 +75,7 @@ def with_outcome(chunks: DataFrame, min_length: int = MIN_RETRIEVAL_LENGTH) -> D
         .when(F.length("text") < min_length, "too_short")
     )
     defective = chunks.where(defect.isNotNull()).withColumn("outcome", defect)
-    ranked = flag_first(chunks.where(defect.isNull()), KEY, [F.desc("load_no"), F.desc("text")], "best")
+    best_first = [F.desc("load_no"), F.desc("text")]
+    ranked = flag_first(chunks.where(defect.isNull()), KEY, best_first, "best")
     verdict = F.when(F.col("best"), PUBLISHED).otherwise("duplicate_key")
     return ranked.withColumn("outcome", verdict).drop("best").unionByName(defective)

@@ -44,11 +44,8 @@ def running_distinct(df: DataFrame, step: str, counted: Mapping[str, Sequence[st
         *(_sketch(columns).alias(name) for name, columns in counted.items()),
     )
     so_far = Window.orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    return sketches.select(
-        step,
-        F.sum("row_count").over(so_far).alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
-    )
+    merged = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
+    return sketches.withColumns({"row_count": F.sum("row_count").over(so_far), **merged})
 
 
 def heavy_values(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:

@@ -29,7 +29,7 @@ def flatten(events: DataFrame) -> DataFrame:
 
 
 def narrow(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Cast columns to 32-bit integers; return the rows that fit and, unchanged, those that don't."""
+    """Cast columns to 32-bit integers; return the rows that fit and, unchanged, the others."""
     fits = reduce(and_, (fits_int(F.col(name)) for name in columns))
     narrowed = df.where(fits).withColumns({name: F.col(name).cast("int") for name in columns})
     return narrowed, df.where(~fits)

@@ -49,8 +49,9 @@ def closed_hours(tallies: DataFrame, lateness: timedelta = LATENESS) -> DataFram
 
 def fates_per_load(tallies: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """Count each load's events by fate, which shows what a choice of `lateness` costs."""
+    events = F.col("event_count")
     counts = (
-        F.sum(F.when(F.col("fate") == fate, F.col("event_count")).otherwise(0)).alias(f"{fate}_count")
+        F.sum(F.when(F.col("fate") == fate, events).otherwise(0)).alias(f"{fate}_count")
         for fate in ("closed", "open", "late")
     )
     return with_fate(tallies, lateness).groupBy("load_no").agg(*counts)

@@ -46,8 +46,8 @@ class Declarations(graph_element_registry.GraphElementRegistry):
         datasets = {full(output.name): output for output in outputs}
         feeds = Counter(full(flow.target) for flow in flows)
 
-        problems = [f"SQL declarations are not supported: {path}" for path in self.of_kind(Path)]
-        problems += [f"external sinks are not supported: {sink.name}" for sink in self.of_kind(Sink)]
+        problems = [f"{path}: SQL declarations are unsupported" for path in self.of_kind(Path)]
+        problems += [f"{sink.name}: external sinks are unsupported" for sink in self.of_kind(Sink)]
         for name in _repeated(full(output.name) for output in outputs):
             problems.append(f"{name} is declared twice")
         for target, name in _repeated((full(flow.target), flow.name) for flow in flows):

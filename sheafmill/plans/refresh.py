@@ -67,8 +67,8 @@ def _run_flow(warehouse: Warehouse, flow: Flow, dataset: Output) -> None:
 
 
 def _store(warehouse: Warehouse, rows: DataFrame, flow: Flow, table: Table) -> None:
-    if table.schema:
-        declared = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
+    if declared := table.schema:
+        declared = StructType.fromDDL(declared) if isinstance(declared, str) else declared
         rows = rows.to(evolve(declared, rows.schema))
     layout = _layout(table)
     if not rows.isStreaming:

@@ -134,7 +134,8 @@ FROM pdf_chunks WHERE text <> '' QUALIFY row_no <= 20
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per file with its chunk counts and length statistics."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.publish(chunks.summarise_sources(read_input(spark, data_dir, "pdf_chunks")), "sources")
+    summary = chunks.summarise_sources(read_input(spark, data_dir, "pdf_chunks"))
+    warehouse.publish(summary, "sources")
     return warehouse.read("sources")
 
 

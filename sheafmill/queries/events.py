@@ -78,7 +78,8 @@ FLAT_LOG_EVENTS_SQL = f"""
 SELECT event_id, user_info.id AS user_id, user_info.department AS department, action,
     duration_seconds::INT AS duration_seconds, load_no
 FROM ({DECODED_LINES_SQL}) AS lines
-WHERE corrupt_line IS NULL AND coalesce(lines.duration_seconds, 0) BETWEEN -2147483648 AND 2147483647
+WHERE corrupt_line IS NULL
+    AND coalesce(lines.duration_seconds, 0) BETWEEN -2147483648 AND 2147483647
 """
 
 DEPARTMENT_ACTIVITY_SQL = f"""
@@ -128,8 +129,8 @@ def top_tags_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_TAGS_SQL = f"""
-SELECT action, row_number() OVER (PARTITION BY action ORDER BY event_count DESC, tag)::INT AS row_no,
-    tag, event_count
+SELECT action, row_number() OVER (PARTITION BY action ORDER BY event_count DESC, tag)::INT
+    AS row_no, tag, event_count
 FROM (
     SELECT action, tag, count(DISTINCT event_id) AS event_count
     FROM ({EVENT_TAGS_SQL}) WHERE tag <> '' GROUP BY action, tag

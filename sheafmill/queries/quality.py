@@ -55,7 +55,8 @@ def chunk_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ID_GAPS_SQL = """
-SELECT source, lag(chunk_id, 1, -1) OVER (PARTITION BY source ORDER BY chunk_id) + 1 AS first_missing,
+SELECT source,
+    lag(chunk_id, 1, -1) OVER (PARTITION BY source ORDER BY chunk_id) + 1 AS first_missing,
     chunk_id - 1 AS last_missing, chunk_id - first_missing AS missing_count
 FROM pdf_chunks WHERE source IS NOT NULL AND chunk_id >= 0 QUALIFY missing_count > 0
 """

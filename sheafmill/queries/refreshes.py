@@ -11,7 +11,7 @@ from sheafmill.operators.chunks import with_text
 from sheafmill.operators.quality import count_by
 from sheafmill.plans.declarations import Declarations, declare
 from sheafmill.plans.refresh import refresh
-from sheafmill.queries.workspace import split_deliveries, stack
+from sheafmill.queries.workspace import stack
 from sheafmill.session import materialize, settings
 from sheafmill.sources.inputs import from_rows, read_input, stream_input
 from sheafmill.sources.warehouse import Warehouse

@@ -82,7 +82,8 @@ WITH marked AS (
     FROM activity_events WHERE user_info.id IS NOT NULL AND event_time IS NOT NULL
     WINDOW w AS (PARTITION BY user_info.id ORDER BY event_time)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS pauses
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS pauses
     FROM marked
 )
 SELECT user_id, min(event_time) AS first_at, max(event_time) AS last_at,

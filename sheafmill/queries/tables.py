@@ -63,7 +63,8 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOG_LISTING_SQL = """
-SELECT 'documents' AS schema_label, 'pdf_chunks' AS table_name, count(*) AS row_count FROM pdf_chunks
+SELECT 'documents' AS schema_label, 'pdf_chunks' AS table_name, count(*) AS row_count
+FROM pdf_chunks
 UNION ALL SELECT 'documents', 'search_terms', count(*) FROM search_terms
 UNION ALL SELECT 'training', 'training_events', count(*) FROM training_events
 UNION ALL SELECT 'spare', NULL, NULL

@@ -122,5 +122,5 @@ def list_tables(
 
 def describe_columns(df: DataFrame) -> DataFrame:
     """List the top-level columns of `df` as (column_no, column_name, data_type)."""
-    rows = [(no, field.name, field.dataType.simpleString()) for no, field in enumerate(df.schema, 1)]
+    rows = [(no, name, data_type) for no, (name, data_type) in enumerate(df.dtypes, 1)]
     return from_rows(df.sparkSession, rows, "column_no int, column_name string, data_type string")

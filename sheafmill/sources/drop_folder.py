@@ -12,7 +12,6 @@ from fnmatch import fnmatchcase
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheafmill.sources.filesystem import FileSystem
 
@@ -51,7 +50,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) ->
         sizes = pa.array([file.size for file in files], pa.int64())
         yield from pa.table({"source": names, "size_bytes": sizes}).to_batches(100_000)
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_names, "source string, size_bytes bigint")
+    one_task = spark.range(1, numPartitions=1)
+    return one_task.mapInArrow(list_names, "source string, size_bytes bigint")
 
 
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:

@@ -78,10 +78,12 @@ class Warehouse:
         return self._history(name).read(self.spark)
 
     def unused_folders(self, name: str) -> list[str]:
-        """List the superseded or unfinished folders that earlier runs left for a table."""
-        home, contents = self._home(name), self._contents(name)
-        used = {f"{home}/history", contents and contents.folder}
-        return [folder for folder in self._files.matches(f"{home}/*") if folder not in used]
+        """List the folders that earlier runs left for a table and that nothing needs any more."""
+        home, contents, history = self._home(name), self._contents(name), self._history(name)
+        superseded = set(self._files.matches(f"{home}/data_*")) - {contents and contents.folder}
+        staged = self._files.matches(f"{home}/staged.*")
+        finished = {folder for folder in staged if history.latest(write_id=folder.split(".")[-2])}
+        return sorted(superseded | finished)
 
     def register(self, name: str) -> str:
         """Register a stored table if the catalog lacks it, and return its quoted full name."""

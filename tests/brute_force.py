@@ -37,7 +37,11 @@ def chunks(text: str | None, size: int = 500, overlap: int = 80) -> list[str]:
 
 
 def chunk_rows(documents: list[dict]) -> list[tuple[str, int, str]]:
-    return [(row["source"], *chunk) for row in documents for chunk in enumerate(chunks(row["text"]))]
+    return [
+        (document["source"], no, chunk)
+        for document in documents
+        for no, chunk in enumerate(chunks(document["text"]))
+    ]
 
 
 def pdf_pages(data: bytes) -> list[str] | None:

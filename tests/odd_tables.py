@@ -16,10 +16,18 @@ from tests.pdf_builder import text_pdf
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
 WORDS = ["a", "ab", "abab", "Spark", "SPARKLE", "50%", "a_b", "[x]", "\xdf", "\xc9t\xe9", "(x\\"]
-WIDE_WORDS = ["\U0001f4ce", "ﬁn", "é", "​", "￿", "\x00", "x" * 501, "y" * 499]
+WIDE_WORDS = ["\U0001f4ce", "\ufb01n", "e\u0301", "\u200b", "\uffff", "\x00", "x" * 501, "y" * 499]
 GAPS = [" "] * 30 + ["\n"] * 3 + ["\n\n", "\n\n\n", "  ", "\t", "\r\n", "\xa0"]
-WIDE_GAPS = [" ", "　", "\x1f", "\x85", "\x0b"]
+WIDE_GAPS = ["\u2028", "\u3000", "\x1f", "\x85", "\x0b"]
 EDGE_TEXTS = [None, "", " ", "\n\xa0\n", "x" * 19, "spark" * 4, " " * 20, "z" * 500, "z" * 501]
+ACTIONS = [None, "", " ", "007", "a/b=c%41", "..", "_x", "NULL", "caf\xe9", "Run", "run", "run "]
+KEYWORDS = [
+    None, "", " ", "a", "spark", "SPARK", "b a", "50%", "_", ".*", "[x]", "\xe9T\xc9", "qq",
+    "\U0001f4ce", "x" * 30,
+]
+FUNCTION_NAMES = [
+    None, "", "count_words", "Demo.COUNT_words", "spark_catalog.demo.count_words", "x.count_words",
+]
 
 # Deliberately broken or mistyped log lines.
 ODD_LINES = [
@@ -30,7 +38,8 @@ ODD_LINES = [
     '{"event_id": true}', '{"event_id": 9223372036854775807}', '{"event_id": 9223372036854775808}',
     '{"Event_Id": "other field"}', '{"event\\u005fid": 5}', '{"duration_seconds": 2147483647}',
     '{"duration_seconds": 2147483648}', '{"duration_seconds": -2147483649}', '{"action": 5}',
-    '{"action": {"a": 1}}', '{"action": ["a"]}', '{"action": "caf\\u00e9 \\ud83d\\udcce \\n\\" "}',
+    '{"action": {"a": 1}}', '{"action": ["a"]}',
+    '{"action": "caf\\u00e9 \\ud83d\\udcce \\n\\"\u2028"}',
     '{"user": null}', '{"user": {}}', '{"user": "u"}', '{"user": ""}', '{"user": []}',
     '{"user": {"id": 7}}', '{"user": {"id": null, "x": [1]}}', '{"tags": []}', '{"tags": [null]}',
     '{"tags": "a"}', '{"tags": {}}', '{"tags": ["a", 1]}', '{"tags": [["a"]]}',
@@ -55,23 +64,22 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
         target = Path(input_path(str(folder), name))
         target.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(records[part::3], schema), target / f"{part}.parquet")
+            rows = pa.Table.from_pylist(records[part::3], schema)
+            pq.write_table(rows, target / f"{part}.parquet")
     return str(folder)
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     texts = [*EDGE_TEXTS, "ab " * 400, "\U0001f4ce" * 921, *(prose(rng, 600) for _ in range(25))]
-    keywords = [None, "", " ", "a", "spark", "SPARK", "b a", "50%", "_", ".*", "[x]", "\xe9T\xc9", "qq"]
-    names = [None, "", "count_words", "Demo.COUNT_words", "spark_catalog.demo.count_words", "x.count_words"]
-    calls = [(name, arguments) for name in names for arguments in ODD_ARGUMENTS]
+    calls = [(name, arguments) for name in FUNCTION_NAMES for arguments in ODD_ARGUMENTS]
     events = _activity_events(rng)
     return {
         "pdf_files": _pdf_files(rng),
         "pdf_pages": _pdf_pages(rng),
         "pdf_texts": [(f"{no}.pdf", text, _load(rng)) for no, text in enumerate(texts)],
         "pdf_chunks": _pdf_chunks(rng),
-        "search_terms": list(enumerate([*keywords, "\U0001f4ce", "x" * 30])),
+        "search_terms": list(enumerate(KEYWORDS)),
         "event_lines": _event_lines(rng, events),
         "activity_events": events,
         "training_events": _training_events(rng),
@@ -131,7 +139,7 @@ def _pdf_pages(rng: random.Random) -> list[tuple]:
 
 def _pdf_chunks(rng: random.Random) -> list[tuple]:
     rows = []
-    for source in ["large"] * 4 + [None, "", "a:1", "A", "a", "￿", "\U0001f4ce"] * 3:
+    for source in ["large"] * 4 + [None, "", "a:1", "A", "a", "\uffff", "\U0001f4ce"] * 3:
         first, load, text = rng.choice([-2, 0, 0, 0, 16370, 2**62]), _load(rng), ""
         for chunk_id in range(first, first + (50 if source == "large" else rng.randint(1, 20))):
             text = text[-rng.choice([1, 5, 6, 40, 80, 81]) :] + prose(rng, 40)
@@ -145,19 +153,20 @@ def _pdf_chunks(rng: random.Random) -> list[tuple]:
 
 def _activity_events(rng: random.Random) -> list[tuple]:
     users = [None, (None, None), ("", ""), ("u", "r&d"), ("U", None), *[("busy", "ops")] * 3]
-    actions = [None, "", " ", "007", "a/b=c%41", "..", "_x", "NULL", "caf\xe9", "Run", "run", "run "]
     durations = [None, 0, 5, 60, -1, 86401, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1]
     crowd = [f"crowd {no}" for no in range(40)]
     rows = []
     for no in range(400):
         load, stage = _load(rng), rng.randrange(30)
         day = min(load // 4, rng.choice([0, 2, 9, 9]))
-        time = START + timedelta(day, minutes=30 * rng.randrange(48), microseconds=rng.randint(-1, 1))
-        tags = rng.choice([None, [], [None, ""], ["x", "x", "X"], *[[f"s{stage}", f"s{stage + 1}"]] * 4])
+        half_hour = START + timedelta(day, minutes=30 * rng.randrange(48))
+        time = half_hour + timedelta(microseconds=rng.randint(-1, 1))
+        stages = [f"s{stage}", f"s{stage + 1}"]
+        tags = rng.choice([None, [], [None, ""], ["x", "x", "X"], *[stages] * 4])
         if no % 100 == 0:
             tags = [*rng.sample(crowd, 30), "s1", "s9"]
         event_id = rng.choice([no, no, no, no // 2, 2**31 + no])
-        user, action, duration = rng.choice(users), rng.choice(actions), rng.choice(durations)
+        user, action, duration = rng.choice(users), rng.choice(ACTIONS), rng.choice(durations)
         rows.append((event_id, user, action, tags, duration, time if no % 20 else None, load))
     rows += [(*row[:-1], 14) for row in rows[:40]]
     return _with_repeats(rng, rows)
@@ -169,12 +178,12 @@ def _event_lines(rng: random.Random, events: list[tuple]) -> list[tuple]:
         person = user and {"id": user[0], "department": user[1]}
         fields = {"tags": tags, "user": person, "event_id": event_id, "action": action}
         lines.append(json.dumps({**fields, "duration_seconds": duration}, ensure_ascii=False))
-    loads = [_load(rng) for _ in lines]
-    return [(f"{load}.json", no, line, load) for no, (line, load) in enumerate(zip(lines, loads), 1)]
+    loaded = [(line, _load(rng)) for line in lines]
+    return [(f"{load}.json", no, line, load) for no, (line, load) in enumerate(loaded, 1)]
 
 
 def _training_events(rng: random.Random) -> list[tuple]:
-    topics = [None, "", "spark", "spark", "Spark", "stra\xdfe", "￿", "\U0001f4ce"]
+    topics = [None, "", "spark", "spark", "Spark", "stra\xdfe", "\uffff", "\U0001f4ce"]
     statuses = [None, "", "started", "started", "Started", "started ", "passed"]
     times = [None, START, START + timedelta(microseconds=1)]
     rows = [

@@ -1,5 +1,6 @@
 """Builds small made-up PDF files for the tests."""
 
+import re
 import zlib
 from collections.abc import Sequence
 
@@ -44,7 +45,5 @@ def build_pdf(streams: Sequence[bytes | None], compress: bool = False, font: byt
 
 
 def _escaped(line: str) -> bytes:
-    return b"".join(
-        b"\\%c" % byte if byte in b"()\\" else b"%c" % byte if 32 <= byte < 127 else b"\\%03o" % byte
-        for byte in line.encode("cp1252")
-    )
+    quoted = re.sub(rb"[()\\]", rb"\\\g<0>", line.encode("cp1252"))
+    return re.sub(rb"[^ -~]", lambda byte: b"\\%03o" % ord(byte[0]), quoted)

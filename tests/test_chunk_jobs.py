@@ -27,7 +27,8 @@ def test_block_size_does_not_change_results(spark, odd_dir, operator, sql):
 
 def test_the_extreme_ids_do_not_overflow(table):
     least, greatest = -(2**63), 2**63 - 1
-    chunks = table(CHUNKS, ("a", least, "x", 1), ("a", greatest - 1, "y", 1), ("a", greatest, "z", 1))
+    texts = {least: "x", greatest - 1: "y", greatest: "z"}
+    chunks = table(CHUNKS, *(("a", chunk_id, text, 1) for chunk_id, text in texts.items()))
     assert_rows(id_gaps(chunks), [("a", 0, greatest - 2, greatest - 1)])
     found = with_neighbours(chunks).select("text_before", "text", "text_after")
     assert_rows(found, [(None, "x", None), (None, "y", "z"), ("y", "z", None)])

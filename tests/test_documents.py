@@ -29,8 +29,8 @@ def drop(folder: Path, files: list[dict]) -> str:
 
 
 def unreadable_names(files: list[dict]) -> list[tuple]:
-    taken = (file for file in files if brute_force.is_taken(file["file_path"]))
-    return [(file["file_path"],) for file in taken if brute_force.pdf_pages(file["content"]) is None]
+    names = (file["file_path"] for file in files if brute_force.pdf_pages(file["content"]) is None)
+    return [(name,) for name in names if brute_force.is_taken(name)]
 
 
 def test_extraction_reads_every_whole_pdf_and_marks_the_rest(spark, tables_dir):
@@ -75,7 +75,8 @@ def test_texts_become_keyword_hits(spark, tables_dir):
 def test_size_comparison_equals_brute_force(spark, tables_dir):
     texts, expected = [row["text"] for row in input_rows(tables_dir, "pdf_texts")], []
     for size, overlap in [(250, 40), (500, 80), (1000, 160)]:
-        lengths = [len(chunk) for text in texts for chunk in brute_force.chunks(text, size, overlap)]
+        chunked = (brute_force.chunks(text, size, overlap) for text in texts)
+        lengths = [len(chunk) for chunks in chunked for chunk in chunks]
         expected.append((size, overlap, len(lengths), sum(n < 20 for n in lengths), sum(lengths)))
     assert_rows(documents.chunk_size_comparison(spark, tables_dir), expected)
 
@@ -97,7 +98,8 @@ def test_page_spans_hold_for_other_sizes_and_across_blocks(spark, odd_dir, limit
         for chunk_id, start in enumerate(starts):
             numbers, letters = zip(*marked[start : start + limits.size])
             expected.append((source, chunk_id, numbers[0], numbers[-1], "".join(letters)))
-    assert_rows(chunk_pages(read_input(spark, odd_dir, "pdf_pages"), limits, block_bits=1), expected)
+    found = chunk_pages(read_input(spark, odd_dir, "pdf_pages"), limits, block_bits=1)
+    assert_rows(found, expected)
 
 
 def test_another_reader_can_be_plugged_in(table):

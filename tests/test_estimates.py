@@ -1,6 +1,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -25,7 +26,7 @@ def test_length_percentiles_are_within_their_rank_error(spark, tables_dir):
         if row["text"] is not None:
             lengths[row["load_no"]].append(len(row["text"]))
     found = sorted(estimates.approx_length_quantiles(spark, tables_dir).collect())
-    assert [row[:2] for row in found] == [(n, p) for n in sorted(lengths) for p in estimates.PERCENTS]
+    assert [row[:2] for row in found] == sorted(product(lengths, estimates.PERCENTS))
     assert found == sorted(found, key=lambda row: (row.load_no, row.text_length))
     for load_no, percent, count, length in found:
         ordered, rank, error = sorted(lengths[load_no]), count * percent / 100, 0.005 * count + 1
@@ -60,7 +61,8 @@ def test_running_key_estimates_are_close(spark, tables_dir):
 def test_heavy_sources_are_found(spark, tables_dir):
     counts = Counter(row["source"] for row in input_rows(tables_dir, "pdf_chunks"))
     del counts[None]
-    found, slack = dict(estimates.approx_heavy_sources(spark, tables_dir).collect()), counts.total() / 200
+    slack = counts.total() / 200
+    found = dict(estimates.approx_heavy_sources(spark, tables_dir).collect())
     assert {source for source, count in counts.items() if count > 2 * slack} <= found.keys()
     assert all(counts[s] >= slack and abs(n - counts[s]) <= slack for s, n in found.items())
 

@@ -58,7 +58,7 @@ def test_calls_reach_the_function_that_they_name(spark, table, repeat_text):
         ("repeat_text", '{"times": "-2", "text": "a"}', "bad_arguments", None),
         ("repeat_text", '{"text": "a"}', "bad_arguments", None),
         ("count_words", '{"times": -1, "text": "a"}', "bad_arguments", None),
-        ("sparK_catalog.demo.count_words", '{"text": "a"}', "unknown_function", None),
+        ("spar\u212a_catalog.demo.count_words", '{"text": "a"}', "unknown_function", None),
         ("upper", '{"text": "a"}', "unknown_function", None),
     ]
     calls = table(CALLS, *(row[:2] for row in expected))

@@ -86,7 +86,8 @@ def test_query_matches_its_sql(spark, tables_dir, query):
 
 def test_cleaned_chunks_match_and_share_one_load_time(spark, tables_dir):
     cleaned = chunks.publish_cleaned_chunks(spark, tables_dir)
-    assert_matches_sql(cleaned.drop("loaded_at"), chunks.CLEANED_CHUNKS_WITHOUT_TIME_SQL, tables_dir)
+    without_time = cleaned.drop("loaded_at")
+    assert_matches_sql(without_time, chunks.CLEANED_CHUNKS_WITHOUT_TIME_SQL, tables_dir)
     [(loaded_at,)] = cleaned.select("loaded_at").distinct().collect()
     assert loaded_at is not None
 

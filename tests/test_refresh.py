@@ -97,7 +97,7 @@ def test_a_file_of_chained_streams_resumes_in_a_new_catalog(spark, warehouse, tm
     )
     progress = tmp_path / "progress"
     for _ in range(2):
-        run = Warehouse(spark, warehouse.root, schema=warehouse.schema, checkpoint_root=str(progress))
+        run = Warehouse(spark, warehouse.root, warehouse.catalog, warehouse.schema, str(progress))
         refresh(run, load_declarations(spark, [tmp_path / "chain.py"]))
         warehouse = next_run(warehouse)
     assert_rows(warehouse.read("kept"), [(1,), (1,)])
@@ -112,9 +112,10 @@ def test_the_command_line_goes_from_files_to_answers(warehouse, tmp_path, capsys
 
     (tmp_path / "guide.pdf").write_bytes(text_pdf("A short guide to Spark tables"))
     (tmp_path / "broken.pdf").write_bytes(b"")
-    (tmp_path / "log.json").write_text('{"event_id": 1}\ncut {\n')
+    log = tmp_path / "log.json"
+    log.write_text('{"event_id": 1}\ncut {\n')
     assert run("ingest-pdfs", tmp_path, "pdf_chunks") == "1 chunks written, 1 files unreadable\n"
-    assert run("load-events", tmp_path / "log.json", "log") == "1 events written, 1 lines rejected\n"
+    assert run("load-events", log, "log") == "1 events written, 1 lines rejected\n"
     assert run("refresh", EXAMPLE) == "4 datasets refreshed by 4 flows\n"
     assert "guide.pdf:0" in run("search", "pdf_chunks", "SPARK")
     assert "append" in run("history", "key_checks")

@@ -18,7 +18,9 @@ from tests import brute_force
 from tests.support import assert_rows, input_rows
 
 texts = st.lists(st.sampled_from(["a", "bc", "d" * 9, " ", " ", "\n", "\n\n", "\xa0"])).map("".join)
-sizes = st.integers(1, 25).flatmap(lambda n: st.builds(ChunkSize, st.just(n), st.integers(0, n - 1)))
+sizes = st.integers(1, 25).flatmap(
+    lambda size: st.builds(ChunkSize, st.just(size), st.integers(0, size - 1))
+)
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -56,14 +58,17 @@ def test_windows_restore_a_text_of_a_million_characters(table, limits):
 
 def test_white_space_is_the_same_in_spark_and_python(table):
     every = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
-    [(spaces,)] = table("t string", (every,)).select(F.regexp_replace("t", text.WORD_CHARACTER, "")).collect()
+    without_words = F.regexp_replace("t", text.WORD_CHARACTER, "")
+    [(spaces,)] = table("t string", (every,)).select(without_words).collect()
     assert spaces == text.WHITE_SPACE == "".join(filter(str.isspace, every))
 
 
 def test_stripping_and_counting_follow_python(table):
-    samples = ["", " a b ", "a\xa0b", "​", "\x1f　a\n\x85", "\U0001f4ce\x0b", text.WHITE_SPACE]
-    measures = (text.strip, text.is_blank, text.count_words, text.count_pieces)
-    found = table("t string", *zip([None, *samples])).select(*(measure("t") for measure in measures))
+    samples = ["", " a b ", "a\xa0b", "\u200b", "\x1f\u3000a\n\x85", "\U0001f4ce\x0b"]
+    samples.append(text.WHITE_SPACE)
+    found = table("t string", *zip([None, *samples])).select(
+        text.strip("t"), text.is_blank("t"), text.count_words("t"), text.count_pieces("t")
+    )
     expected = [
         (s.strip(), not s.strip(), len(s.split()), len(re.split(r"\s+", s, flags=re.ASCII)))
         for s in samples
@@ -72,7 +77,7 @@ def test_stripping_and_counting_follow_python(table):
 
 
 def test_search_text_uses_the_full_unicode_case_mapping(table):
-    sample = "İ ΟΔΟΣ SPARK"
+    sample = "\u0130 \u039f\u0394\u039f\u03a3 SPAR\u212a"
     found = with_metadata(table("text string", (sample,)), "Spark")
     assert_rows(found, [(sample, len(sample), sample.lower(), True)])
 

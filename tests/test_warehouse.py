@@ -1,4 +1,4 @@
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -54,9 +54,10 @@ def test_columns_are_described_as_stored(spark, tables_dir):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_keeps_every_type(warehouse, table, file_format):
+    instant = datetime(2025, 3, 3, 1, 2, 3, 456789, UTC)
     rows = table(
         "t timestamp, d date, m map<string,int>, n decimal(20,4), b binary, `a b` array<double>",
-        (datetime(2025, 3, 3, 1, 2, 3, 456789, UTC), date(2025, 3, 3), {"k": 1}, Decimal(5), b"\xff", []),
+        (instant, instant.date(), {"k": 1}, Decimal(5), b"\xff", []),
         (None,) * 6,
     )
     warehouse.publish(rows, "typed", Layout(file_format))
@@ -129,6 +130,7 @@ def test_a_write_id_takes_effect_once_wherever_it_crashed(
         raise KeyboardInterrupt
 
     restarted = next_run(warehouse)
+    assert not any("staged" in folder for folder in restarted.unused_folders("log"))
     restarted.append(rows, "log", write_id="delivery-1")
     assert_rows(restarted.read("log"), [(0, 1), (1, 1), (2, 2), (3, 3)])
     assert_rows(writes(restarted, "log"), [(0, "overwrite", 1), (1, "append", 3)])
@@ -143,7 +145,8 @@ def test_no_row_returns_after_a_drop(spark, warehouse, purge):
         warehouse.read("numbers")
     warehouse.append(spark.range(7, 8), "numbers")
     assert_rows(warehouse.read("numbers"), [(7,)])
-    assert_rows(writes(warehouse, "numbers"), [(0, "overwrite", 3), (1, "drop", 0), (2, "append", 1)])
+    expected = [(0, "overwrite", 3), (1, "drop", 0), (2, "append", 1)]
+    assert_rows(writes(warehouse, "numbers"), expected)
 
 
 def test_files_of_an_earlier_run_are_reported_but_never_removed(spark, warehouse):
