@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.session import fits_broadcast
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
@@ -29,8 +30,19 @@ def upsert(
 ) -> Write:
     """Insert a delivery's new keys into `table` and update those for which it has a later row.
 
-    Late, repeated and replayed rows never win over a later stored one.
+    Late, repeated and replayed rows never win over a later stored one. If the delivery's keys
+    are few enough to broadcast, the stored rows of all other keys are copied without a shuffle.
     """
-    if warehouse.exists(table):
-        delivery = warehouse.read(table).unionByName(delivery)
-    return warehouse.publish(latest_per_key(delivery, keys, recency), table)
+    if not warehouse.exists(table):
+        return warehouse.publish(latest_per_key(delivery, keys, recency), table)
+
+    # Within a struct, null equals null, as it does in the grouping.
+    key = F.struct(*keys).alias("_key")
+    stored, delivered_keys = warehouse.read(table), delivery.select(key)
+    contested, untouched = stored, stored.where(F.lit(False))
+    if fits_broadcast(delivered_keys):
+        keyed, shared = stored.select("*", key), F.broadcast(delivered_keys.distinct())
+        contested = keyed.join(shared, "_key", "semi").drop("_key")
+        untouched = keyed.join(shared, "_key", "anti").drop("_key")
+    merged = latest_per_key(contested.unionByName(delivery), keys, recency)
+    return warehouse.publish(untouched.unionByName(merged), table)

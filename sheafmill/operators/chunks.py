@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheafmill.functions.text import mentions
 from sheafmill.operators.groups import first_rows, first_rows_per_key
+from sheafmill.sources.names import quote_name
 
 KEY = ("source", "chunk_id")
 MIN_RETRIEVAL_LENGTH = 20
@@ -70,11 +71,9 @@ def summarise_sources(chunks: DataFrame) -> DataFrame:
 
 def longest(chunks: DataFrame, keyword: str, n: int = 20) -> DataFrame:
     """Rank the `n` longest chunks, each with its length and keyword flag."""
-    # As a last sort key, the flag is computed only for ties and for the rows that are returned.
-    flag = mentions(F.lower("text"), keyword)
-    measured = chunks.withColumn("text_length", F.length("text"))
-    ranked = first_rows(measured, [F.desc_nulls_last("text_length"), *KEY, flag], n)
-    return ranked.select("row_no", *KEY, "text_length", flag.alias(f"contains_{keyword}"))
+    flag = quote_name(f"contains_{keyword}")
+    measured = with_metadata(chunks, keyword).select(*KEY, "text_length", flag)
+    return first_rows(measured, [F.desc_nulls_last("text_length"), *KEY, flag], n)
 
 
 def shortest(chunks: DataFrame, n: int = 20) -> DataFrame:

@@ -1,71 +1,113 @@
-"""One-pass estimates from mergeable sketches: a task shuffles a sketch per group, not its rows."""
+"""Cheap one-pass profiles: a task shuffles a small summary for each group, not its rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheafmill.session import estimated_bytes
+
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
+# One task merges the sketches of at most about this much input, or some five hundred tasks.
+BYTES_PER_MERGE = 64 * 2**30
+
+Counted = Mapping[str, Sequence[str]]
+
 
 def percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 2000
+    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Estimate percentiles of the non-null values per key, as (*keys, percent, row_count, value).
+    """Return (*keys, percent, row_count, value) for the non-null values of each key.
 
-    Each estimate is a value that occurs, and its rank is off by `row_count / accuracy` at most.
+    The values must come from a small range, as lengths do. Their histogram is then smaller than
+    a quantile sketch, merges in parallel and has no error at all.
     """
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    return (
+    per_key = Window.partitionBy(*keys)
+    histogram = (
         df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), estimates.alias(value))
-        .withColumn("percent", F.lit(list(percents)))
-        .select(*keys, "row_count", F.inline(F.arrays_zip("percent", value)))
-        .select(*keys, "percent", "row_count", value)
+        .groupBy(*keys, value)
+        .agg(
+            F.sum(F.count("*")).over(per_key.orderBy(value)).alias("rank"),
+            F.sum(F.count("*")).over(per_key).alias("row_count"),
+        )
+    )
+    return (
+        histogram.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(F.col("rank") * 100 >= F.col("row_count") * F.col("percent"))
+        .groupBy(*keys, "percent", "row_count")
+        .agg(F.min(value).alias(value))
     )
 
 
-def distinct_estimate(*columns: Column | str) -> Column:
-    """An aggregate that estimates the distinct combinations of the columns without a null."""
-    return F.hll_sketch_estimate(_sketch(columns))
+def distinct_counts(df: DataFrame, keys: Sequence[str], counted: Counted) -> DataFrame:
+    """Return each key's exact `row_count` and an estimate under each name in `counted`.
+
+    The estimate is of the distinct combinations, without a null, of the columns given there.
+    """
+    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
+    return _distinct_sketches(df, keys, counted).withColumns(estimates)
 
 
-def running_distinct(df: DataFrame, step: str, counted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each value of `step`, describe all rows up to and including it.
+def running_distinct(df: DataFrame, step: str, counted: Counted) -> DataFrame:
+    """Like `distinct_counts`, but over all rows up to and including each value of `step`.
 
-    Returns the exact `row_count` and, under each name in `counted`, a distinct estimate of those
-    columns. The steps, such as daily loads, must be few: their sketches are merged in one task.
+    The steps, such as daily loads, must be few: one task holds a sketch for each.
     """
-    sketches = df.groupBy(step).agg(
-        F.count("*").alias("row_count"),
-        *(_sketch(columns).alias(name) for name, columns in counted.items()),
-    )
     so_far = Window.orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    merged = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
-    return sketches.withColumns({"row_count": F.sum("row_count").over(so_far), **merged})
+    totals = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
+    totals["row_count"] = F.sum("row_count").over(so_far)
+    return _distinct_sketches(df, [step], counted).withColumns(totals)
 
 
 def heavy_values(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:
     """Find the values held by more than `min_share` of the non-null rows, as (column, estimate).
 
-    None is missed, none with under half that share is reported, and estimates are off by well
-    under a quarter of that share.
+    Estimates are off by under a quarter of that share. So none is missed, and none with under
+    half that share is reported.
     """
-    wanted = math.ceil(2 / min_share)
-    frequent = F.call_function("approx_top_k", F.col(column), F.lit(wanted), F.lit(20 * wanted))
+    most = math.ceil(2 / min_share)
+    tracked = F.lit(10 * most)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+
+    def merge(name: str) -> Column:
+        return F.call_function("approx_top_k_combine", F.col(name), tracked)
+
     return (
-        df.where(F.col(column).isNotNull())
-        .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
-        .select("rows", F.inline("frequent"))
-        .where(F.col("count") > 0.75 * min_share * F.col("rows"))
+        _summarise(df.where(F.col(column).isNotNull()), [], {"sketch": sketch}, merge)
+        .select("row_count", F.inline(frequent))
+        .where(F.col("count") > 0.75 * min_share * F.col("row_count"))
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))
     )
 
 
-def _sketch(columns: Sequence[Column | str]) -> Column:
+def _distinct_sketches(df: DataFrame, keys: Sequence[str], counted: Counted) -> DataFrame:
+    sketches = {name: _sketch(columns) for name, columns in counted.items()}
+    return _summarise(df, keys, sketches, F.hll_union_agg)
+
+
+def _sketch(columns: Sequence[str]) -> Column:
     # Hashing first admits several columns, and the empty string, which the sketch would skip.
     complete = ~F.array_contains(F.array(*map(F.isnull, columns)), True)
     return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
+
+
+def _summarise(
+    df: DataFrame,
+    keys: Sequence[str],
+    sketches: Mapping[str, Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Return each key's `row_count` and sketches, merged in two steps if the table is large."""
+    measures = [F.count("*").alias("row_count"), *(s.alias(name) for name, s in sketches.items())]
+    lanes = estimated_bytes(df) // BYTES_PER_MERGE
+    if lanes < 2:
+        return df.groupBy(*keys).agg(*measures)
+    per_lane = df.withColumn("_lane", F.spark_partition_id() % lanes).groupBy(*keys, "_lane")
+    total = F.sum("row_count").alias("row_count")
+    merged = (merge(name).alias(name) for name in sketches)
+    # A constant key, unlike none, gives no row when there is no sketch to merge.
+    return per_lane.agg(*measures).groupBy(*keys or [F.lit(True)]).agg(total, *merged)

@@ -2,41 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators.estimates import heavy_values
+from sheafmill.session import fits_broadcast
 
-# A key with more than this share of the rows is hot, so there are at most a few thousand.
-HOT_SHARE = 0.001
 SALTS = 1024
 
+# A key is worth salting once it has more rows than that makes copies. Only the largest such keys
+# are salted; any other holds under a thousandth of the rows.
+_HOT_ROWS = 2 * SALTS
+_MAX_HOT_KEYS = 1000
+_SAMPLE_SHARE = 0.01
+
 
 def join_by_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is "inner", "left", "semi" or "anti".
 
-    `per_key` is broadcast if its size is within the session's broadcast threshold; Spark knows
-    that size best for stored tables. Otherwise a sketch of the key columns finds the hot keys.
-    Their rows are spread over many tasks, each of which gets a copy of their `per_key` rows.
+    `per_key` is broadcast if its size allows. Otherwise the rows of hot keys are spread over many
+    tasks, each of which gets a copy of their `per_key` rows. Which keys count as hot affects only
+    the balance of the work: the result is always that of a plain join.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would keep the copies that spreading a hot key makes")
-    if _fits_broadcast(per_key):
+    if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hot = heavy_values(rows.select(key_hash.alias("key")), "key", HOT_SHARE).collect()
-    is_hot = key_hash.isin([found.key for found in hot])
+    is_hot = _is_hot(rows, keys)
     salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    # Equal values hash alike only if their types agree.
-    typed = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copies = typed.withColumn("_salt", every_salt)
+    copies = per_key.withColumn("_salt", every_salt)
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Both sides must hash a key as the same type, or they would disagree on whether it is hot.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sampled = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    large = sampled.groupBy("key").count().where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE)
+    return key_hash.isin([hot.key for hot in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)])

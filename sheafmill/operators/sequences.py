@@ -24,9 +24,8 @@ def id_gaps(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         .groupBy("source", block_of("chunk_id", block_bits).alias("block"))
         .agg(F.sort_array(F.collect_set("chunk_id")).alias("ids"))
     )
-    inside = blocks.select("source", "ids", F.posexplode("ids").alias("index", "after")).select(
-        "source", F.get("ids", F.col("index") - 1).alias("before"), "after"
-    )
+    steps = F.arrays_zip("ids", F.slice("ids", 2, F.size("ids")))
+    inside = blocks.select("source", F.inline(steps).alias("before", "after"))
     in_order = Window.partitionBy("source").orderBy("least")
     between = blocks.select(
         "source", F.array_min("ids").alias("least"), F.array_max("ids").alias("greatest")

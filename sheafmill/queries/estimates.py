@@ -1,4 +1,4 @@
-"""Queries that trade a small, bounded error for a single cheap pass."""
+"""Profiles from a single cheap pass, at the price of at most a small, bounded error."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the chunk lengths in each load, to spot unusual loads."""
+    """Give percentiles of the chunk lengths in each load, to spot unusual loads."""
     lengths = read_input(spark, data_dir, "pdf_chunks").withColumn("text_length", F.length("text"))
     found = estimates.percentiles(lengths, ["load_no"], "text_length", PERCENTS)
     return found.withColumnRenamed("row_count", "chunk_count")
@@ -20,14 +20,10 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events and estimate the active users per department and UTC day."""
-    return (
-        read_input(spark, data_dir, "activity_events")
-        .groupBy("user_info.department", utc_date("event_time").alias("event_date"))
-        .agg(
-            F.count("*").alias("event_count"),
-            estimates.distinct_estimate("user_info.id").alias("user_estimate"),
-        )
-    )
+    events = read_input(spark, data_dir, "activity_events")
+    visits = events.select("user_info.*", utc_date("event_time").alias("event_date"))
+    found = estimates.distinct_counts(visits, ["department", "event_date"], {"users": ["id"]})
+    return found.withColumnsRenamed({"row_count": "event_count", "users": "user_estimate"})
 
 
 def approx_chunk_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

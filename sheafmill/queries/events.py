@@ -14,6 +14,7 @@ from sheafmill.operators.durations import DurationModel
 from sheafmill.operators.events import EVENT_SCHEMA, count_rejections, flatten
 from sheafmill.operators.hours import fates_per_load, hourly_tallies
 from sheafmill.operators.json_fields import count_field_types, field_lifetimes
+from sheafmill.session import materialize
 from sheafmill.sources.folders import read_folder
 from sheafmill.sources.inputs import read_input
 from sheafmill.sources.warehouse import Warehouse
@@ -162,7 +163,8 @@ FROM (SELECT tag, min(other) AS group_tag FROM reached GROUP BY tag)
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many events of each load the hourly counts include, still hold open, or drop."""
-    return fates_per_load(hourly_tallies(read_input(spark, data_dir, "activity_events")))
+    tallies = hourly_tallies(read_input(spark, data_dir, "activity_events"))
+    return fates_per_load(materialize(tallies))
 
 
 EVENT_FATES_SQL = """

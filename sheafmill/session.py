@@ -1,4 +1,4 @@
-"""Session settings and the shared folder that holds intermediate results."""
+"""Session settings, size checks, and the shared folder that holds intermediate results."""
 
 import tempfile
 import uuid
@@ -8,16 +8,23 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Also the least that a task reads. Spark's 4 MB of compressed text is seconds of work.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(app_name: str = "sheafmill") -> SparkSession:
-    """Return a session in UTC; master, memory and catalog come from the Spark configuration."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """Return a session with `DEFAULT_SETTINGS` wherever the Spark configuration says nothing."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -68,10 +75,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Return the size that Spark plans with, without computing anything.
+
+    It knows the size of stored rows. For a filter or an aggregate it assumes all input rows.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Tell whether `df` is within the session's broadcast threshold."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for the several writes of a block; lost partitions are recomputed."""
-    df.persist()
+    # Otherwise caching pins every shuffle partition, and each becomes a file, however small.
+    with settings(df.sparkSession, {_COALESCE_CACHED: "true"}):
+        df.persist()
     try:
         yield df
     finally:

@@ -12,11 +12,15 @@ from fnmatch import fnmatchcase
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheafmill.session import materialize
 from sheafmill.sources.filesystem import FileSystem
 
 PDF_PATTERN = "*.pdf"
+_TASK_BYTES = 128 * 2**20
 _BATCH_BYTES = 32 * 2**20
+_OPENING_COST_BYTES = 32 * 2**10
 
 
 def qualify(spark: SparkSession, folder: str) -> str:
@@ -55,10 +59,9 @@ def list_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) ->
 
 
 def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Spread the `source` names of a batch or streamed listing over the cluster and read them.
+    """Spread a stored listing of `folder` over the cluster and read it as (source, content).
 
-    Returns (source, content). A task holds one batch of bytes at a time, however many files
-    it was given.
+    The number of tasks follows the files' total size, and a task holds one batch at a time.
     """
     spark = listing.sparkSession
     folder_uri = qualify(spark, folder)
@@ -76,13 +79,15 @@ def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
         if files:
             yield pa.RecordBatch.from_pylist(files)
 
-    # The number is explicit because adaptive planning would size the tasks by the tiny names.
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    work = listing.select(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
     names = listing.select("source").repartition(tasks, "source")
     return names.mapInArrow(fetch, "source string, content binary")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) -> DataFrame:
-    """Read the matching files at the top of `folder` as (source, content)."""
-    return fetch_files(list_files(spark, folder, pattern), folder)
+    """Read the matching files at the top of `folder` as (source, content).
+
+    The listing is stored first, so a retried task reads the same files even if more have come.
+    """
+    return fetch_files(materialize(list_files(spark, folder, pattern)), folder)

@@ -39,15 +39,14 @@ def watch_pdf_folder(
         listing = listing.join(warehouse.read(arrivals), "source", "left_anti")
     warehouse.append(listing, arrivals)
 
-    def store(batch: DataFrame, write_id: str | None) -> None:
-        with cached(batch):
-            documents = nonempty(batch.select("source", "text")).withColumns(dict(stamps or {}))
+    def store(arrived: DataFrame, write_id: str | None) -> None:
+        with cached(extract_text(fetch_files(arrived, folder), reader)) as files:
+            documents = nonempty(files.select("source", "text")).withColumns(dict(stamps or {}))
             warehouse.append(documents, table, write_id=write_id)
-            unreadable = batch.where(~F.col("readable")).select("source")
+            unreadable = files.where(~F.col("readable")).select("source")
             warehouse.append(unreadable, f"{table}_unreadable", GATHERED, write_id)
 
-    extracted = extract_text(fetch_files(warehouse.read_stream(arrivals), folder), reader)
-    drain(warehouse, extracted, table, store)
+    drain(warehouse, warehouse.read_stream(arrivals), table, store)
 
 
 def index_arriving_texts(

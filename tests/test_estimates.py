@@ -67,12 +67,15 @@ def test_heavy_sources_are_found(spark, tables_dir):
     assert all(counts[s] >= slack and abs(n - counts[s]) <= slack for s, n in found.items())
 
 
-def test_estimates_hold_where_the_sketches_overflow(spark):
+@pytest.mark.parametrize("bytes_per_merge", [2**20, 2**40], ids=["in two steps", "at once"])
+def test_estimates_hold_where_the_sketches_overflow(spark, monkeypatch, bytes_per_merge):
+    monkeypatch.setattr("sheafmill.operators.estimates.BYTES_PER_MERGE", bytes_per_merge)
     number = F.col("id")
     value = F.when(number % 99 == 0, -1).when(number < 2400, -2).otherwise(number)
     rows = spark.range(500_000).select(value.alias("value"), (number % 2).alias("step"))
     [(heavy, estimate)] = heavy_values(rows, "value").collect()
     assert heavy == -1 and abs(estimate - 5051) <= 1250
+    assert heavy_values(rows.where("value = -3"), "value").isEmpty()
     last = running_distinct(rows, "step", {"values": ["value"]}).where("step = 1").first()
     assert last["values"] == pytest.approx(rows.select("value").distinct().count(), rel=0.03)
 

@@ -122,10 +122,12 @@ def test_a_single_key_is_spread_over_the_tasks(spark, name):
 def test_a_salted_join_equals_a_plain_one(spark, how):
     number = F.col("id")
     key = F.when(number % 3 == 0, 6).when(number % 5 == 0, 7).when(number % 7 > 0, number)
-    rows = spark.range(5000, numPartitions=7).withColumn("key", key)
+    rows = spark.range(30_000, numPartitions=7).withColumn("key", key)
     per_key = spark.range(0, 5000, 2).select(number.cast("int").alias("key"), number.alias("fact"))
     with settings(spark, LARGE_DATA):
-        assert_rows(join_by_key(rows, per_key, ["key"], how), rows.join(per_key, "key", how))
+        salted = join_by_key(rows, per_key, ["key"], how)
+        assert "SPARK_PARTITION_ID" in plan_of(salted)
+        assert_rows(salted, rows.join(per_key, "key", how))
 
 
 @pytest.mark.parametrize(
@@ -135,8 +137,9 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
         (chunks.replace_reloaded_sources, chunks.LATEST_LOAD_CHUNKS_SQL),
         (events.tag_groups, events.TAG_GROUPS_SQL),
         (streams.stream_user_sessions, streams.USER_SESSIONS_SQL),
+        (training.upsert_training_events, training.LATEST_CHANGES_SQL),
     ],
-    ids=["changes", "merges", "tags", "sessions"],
+    ids=["changes", "merges", "tags", "sessions", "upserts"],
 )
 def test_results_hold_when_nothing_can_be_broadcast(spark, odd_dir, query, sql):
     with settings(spark, LARGE_DATA):
