@@ -12,6 +12,7 @@ from sheafmill.operators.search import search
 from sheafmill.plans.declarations import load_declarations
 from sheafmill.plans.refresh import refresh
 from sheafmill.session import build_session
+from sheafmill.sources.catalog import list_tables
 from sheafmill.sources.json_lines import read_lines
 from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA
 from sheafmill.sources.warehouse import Warehouse
@@ -61,6 +62,17 @@ def _history(warehouse: Warehouse, options: Namespace) -> None:
     writes.show(options.rows, truncate=False)
 
 
+def _tables(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the catalog's schemas and tables, with their row counts."""
+    list_tables(warehouse.spark, catalog=warehouse.catalog).show(options.rows, truncate=False)
+
+
+def _unused(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders that earlier runs left for a table and that can be cleared."""
+    for folder in warehouse.unused_folders(options.table):
+        print(folder)
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Show the result of a SQL query on the warehouse's tables."""
     with warehouse.as_default():
@@ -91,5 +103,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh).add_argument("files", nargs="+")
     command("search", _search, "table", "keyword")
     command("history", _history, "table")
+    command("tables", _tables)
+    command("unused", _unused, "table")
     command("sql", _sql, "query")
     return parser

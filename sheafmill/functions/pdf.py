@@ -19,9 +19,14 @@ PdfReader = Callable[[bytes], list[str | None]]
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
-# A string, the start of one with inner brackets, a comment, a name, or a text operator.
 _TOKEN = re.compile(
-    rb"\((?:[^()\\]++|\\.)*+\)|\(|%[^\n]*|/[^\s()<>\[\]/%]*|T[jJ*]|'|\"", re.DOTALL
+    rb"""
+      \( (?P<line> (?:[^()\\]++ | \\.)*+ ) \) \s* Tj \s* T\*  # the usual line, in one step
+    | \(                                                      # the start of any other string
+    | %[^\n]* | /[^\s()<>\[\]/%]*                             # a comment or a name
+    | T[jJ*] | ' | "                                          # a text operator
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
 _BEYOND_PLAIN = re.compile(rb"/(?:Encrypt|Prev|ToUnicode|Differences|Type0|Form)\b")
@@ -107,9 +112,10 @@ def _linked(dictionary: bytes, key: bytes) -> list[int]:
 def _stream(found: re.Match) -> bytes:
     length = int(re.search(rb"/Length\s+(\d+)\s*[/>]", found[1])[1])
     stream = found.string[found.end() : found.end() + length]
-    for encoding in re.findall(rb"/(\w+)Decode\b", found[1]):
-        stream = {b"Flate": zlib.decompress}[encoding](stream)
-    return stream
+    encodings = re.findall(rb"/(\w+)Decode\b", found[1])
+    if encodings not in ([], [b"Flate"]):
+        raise ValueError("only plain and Flate streams are supported")
+    return zlib.decompress(stream) if encodings else stream
 
 
 def _shown_text(stream: bytes) -> str:
@@ -117,14 +123,16 @@ def _shown_text(stream: bytes) -> str:
     shown, literal, position = [], None, 0
     while token := _TOKEN.search(stream, position):
         word, position = token[0], token.end()
-        if word == b"T*":
+        if token["line"] is not None:
+            shown += _ESCAPE.sub(_unescape, token["line"]), b"\n"
+        elif word == b"T*":
             shown.append(b"\n")
         elif word == b"Tj" and literal is not None:
             shown.append(_ESCAPE.sub(_unescape, literal))
             literal = None
-        elif word.startswith(b"("):
-            position = _string_end(stream, position) if word == b"(" else position
-            literal = stream[token.start() + 1 : position - 1]
+        elif word == b"(":
+            position = _string_end(stream, position)
+            literal = stream[token.end() : position - 1]
         elif not word.startswith((b"%", b"/")):
             raise ValueError(f"text shown by {word.decode()} needs a full PDF reader")
     return b"".join(shown).decode("cp1252", errors="replace")

@@ -50,6 +50,17 @@ def natural_chunks(text: Column | str, limits: ChunkSize = STANDARD_SIZE) -> Col
     return split_texts(text)
 
 
+def natural_chunk_lengths(text: Column | str, limits: ChunkSize = STANDARD_SIZE) -> Column:
+    """The lengths of `natural_chunks`, without sending the chunks themselves back to Spark."""
+
+    @F.arrow_udf("array<int>")
+    def measure_texts(texts: pa.Array) -> pa.Array:
+        lengths = [list(map(len, split_text(text.as_py() or "", limits))) for text in texts]
+        return pa.array(lengths, pa.list_(pa.int32()))
+
+    return measure_texts(text)
+
+
 def split_text(text: str, limits: ChunkSize = STANDARD_SIZE) -> list[str]:
     """Cut a text at its best separator and pack the pieces greedily into stripped chunks.
 

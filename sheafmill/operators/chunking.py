@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.functions.splitter import STANDARD_SIZE, ChunkSize, natural_chunks
+from sheafmill.functions.splitter import (
+    STANDARD_SIZE,
+    ChunkSize,
+    natural_chunk_lengths,
+    natural_chunks,
+)
 from sheafmill.functions.text import sliding_windows
 from sheafmill.operators.chunks import MIN_RETRIEVAL_LENGTH
 
@@ -29,10 +34,7 @@ def compare_chunk_sizes(documents: DataFrame, candidates: Sequence[ChunkSize]) -
     """Count the chunks, short chunks and characters that each size would store, in one scan."""
     columns = {f"lengths_{no}": limits for no, limits in enumerate(candidates)}
     lengths = documents.select(
-        *(
-            F.transform(natural_chunks("text", limits), lambda chunk: F.length(chunk)).alias(name)
-            for name, limits in columns.items()
-        )
+        *(natural_chunk_lengths("text", limits).alias(name) for name, limits in columns.items())
     )
     totals = lengths.agg(*(_totals(name, limits).alias(name) for name, limits in columns.items()))
     return totals.select(F.inline(F.array(*columns)))

@@ -13,13 +13,14 @@ from sheafmill.operators.joins import join_by_key
 
 Matcher = Callable[[DataFrame], DataFrame]
 
-# Keywords are broadcast only up to this many, of this length: 4 million characters at most.
-MAX_BROADCAST_TERMS = 20_000
-MAX_BROADCAST_KEYWORD_LENGTH = 200
+# Keywords are broadcast only up to this total length, which makes an automaton of about 50 MB.
+MAX_BROADCAST_CHARACTERS = 1_000_000
+
+# A joined keyword is looked up by its start, of the greatest of these lengths that it has.
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
 
-def term_matcher(terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> Matcher:
+def term_matcher(terms: DataFrame) -> Matcher:
     """Prepare (term_id, keyword) rows for matching.
 
     The result maps a table with a `text` column to one row, with `term_id` added, for each term
@@ -27,13 +28,11 @@ def term_matcher(terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERM
     match nothing. A short list is broadcast as an automaton that reads each text once, with no
     shuffle; any other list is joined, with the same result.
     """
-    keyword = F.col("keyword")
-    usable = terms.where(keyword != "")
-    if_short = F.when(F.length(keyword) <= MAX_BROADCAST_KEYWORD_LENGTH, keyword)
-    probe = usable.select("term_id", if_short.alias("keyword")).take(max_broadcast_terms + 1)
-    if 0 < len(probe) <= max_broadcast_terms and all(term.keyword for term in probe):
-        return _automaton_matcher(terms.sparkSession, probe)
-    return partial(_match_by_join, usable.select("term_id", F.lower(keyword).alias("_keyword")))
+    usable = terms.where(F.col("keyword") != "").select("term_id", "keyword")
+    characters = usable.select(F.sum(F.length("keyword"))).first()[0]
+    if characters and characters <= MAX_BROADCAST_CHARACTERS:
+        return _automaton_matcher(terms.sparkSession, usable.collect())
+    return partial(_match_by_join, usable.select("term_id", F.lower("keyword").alias("_keyword")))
 
 
 def _automaton_matcher(spark: SparkSession, terms: list[Row]) -> Matcher:

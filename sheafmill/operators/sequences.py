@@ -52,20 +52,29 @@ def with_neighbours(chunks: DataFrame) -> DataFrame:
     ids on either side, is aggregated into one row. So the text is shuffled once, repeats are
     merged before that, and a large document is spread like any other.
     """
-    chunk_id, run_start = F.col("chunk_id"), F.shiftleft("run", _RUN_BITS)
-    runs = (block_of(F.try_add(chunk_id, F.lit(step)), _RUN_BITS) for step in (-1, 0, 1))
-    slots = range(-1, 2**_RUN_BITS + 1)
-    greatest = (F.max(F.when(F.col("slot") == slot, F.col("text"))) for slot in slots)
-    texts, slot = F.col("texts"), F.col("slot")
-    return (
+    # `slot` is a place in a run; -1 and the run's length hold the neighbours from outside it.
+    own_slots = list(range(2**_RUN_BITS))
+    all_slots = [-1, *own_slots, len(own_slots)]
+    slot, texts, run_start = F.col("slot"), F.col("texts"), F.shiftleft("run", _RUN_BITS)
+
+    nearby_runs = (block_of(F.try_add("chunk_id", F.lit(step)), _RUN_BITS) for step in (-1, 0, 1))
+    greatest_per_slot = (F.max(F.when(slot == place, F.col("text"))) for place in all_slots)
+    runs = (
         chunks.where(has_key() & F.col("text").isNotNull())
-        .withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
-        .withColumn("slot", chunk_id - run_start)
+        .withColumn("run", F.explode(F.array_distinct(F.array(*nearby_runs))))
+        .withColumn("slot", F.col("chunk_id") - run_start)
         .groupBy(*DOCUMENT, "run")
-        .agg(F.array(*greatest).alias("texts"))
-        .withColumn("slot", F.explode(F.lit(list(slots[1:-1]))))
-        .select(*DOCUMENT, run_start + slot, texts[slot], texts[slot + 1], texts[slot + 2])
-        .toDF(*POSITION, "text_before", "text", "text_after")
+        .agg(F.array(*greatest_per_slot).alias("texts"))
+    )
+    return (
+        runs.withColumn("slot", F.explode(F.lit(own_slots)))
+        .select(
+            *DOCUMENT,
+            (run_start + slot).alias("chunk_id"),
+            texts[slot].alias("text_before"),
+            texts[slot + 1].alias("text"),
+            texts[slot + 2].alias("text_after"),
+        )
         .where(F.col("text").isNotNull())
     )
 

@@ -21,15 +21,16 @@ PDF_PATTERN = "*.pdf"
 _TASK_BYTES = 128 * 2**20
 _BATCH_BYTES = 32 * 2**20
 _OPENING_COST_BYTES = 32 * 2**10
+_FILE_COLUMNS = pa.schema({"source": pa.string(), "content": pa.binary()})
 
 
-def qualify(spark: SparkSession, folder: str) -> str:
-    """Resolve `folder` as Spark would, to a URI that means the same on every machine."""
-    return FileSystem(spark, folder).qualify(folder)
+def locate(spark: SparkSession, folder: str) -> str:
+    """Find `folder` as Spark would, and return a URI that means the same on every machine."""
+    return FileSystem(spark, folder).resolve(folder)
 
 
 def open_store(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Return Arrow's file system for a qualified folder, and the folder's path in it."""
+    """Return Arrow's file system for a located folder, and the folder's path in it."""
     scheme, authority, path = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", folder_uri, re.DOTALL).groups()
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path
@@ -44,7 +45,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) ->
     Returns (source, size_bytes), where `source` is the file name. A store lists a folder as one
     sequence, so this is one task; it handles names only, never contents.
     """
-    folder_uri = qualify(spark, folder)
+    folder_uri = locate(spark, folder)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder_uri)
@@ -62,22 +63,23 @@ def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
     """Spread a stored listing of `folder` over the cluster and read it as (source, content).
 
     The number of tasks follows the files' total size, and a task holds one batch at a time.
+    A file that has left the folder since it was listed has null content.
     """
     spark = listing.sparkSession
-    folder_uri = qualify(spark, folder)
+    folder_uri = locate(spark, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder_uri)
         files, held = [], 0
         for name in (name for batch in batches for name in batch["source"].to_pylist()):
-            with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                files.append({"source": name, "content": stream.readall()})
-            held += len(files[-1]["content"])
+            content = _read_if_present(store, f"{path}/{name}")
+            files.append({"source": name, "content": content})
+            held += len(content or b"")
             if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(files)
+                yield pa.RecordBatch.from_pylist(files, _FILE_COLUMNS)
                 files, held = [], 0
         if files:
-            yield pa.RecordBatch.from_pylist(files)
+            yield pa.RecordBatch.from_pylist(files, _FILE_COLUMNS)
 
     work = listing.select(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
     tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
@@ -91,3 +93,11 @@ def read_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) ->
     The listing is stored first, so a retried task reads the same files even if more have come.
     """
     return fetch_files(materialize(list_files(spark, folder, pattern)), folder)
+
+
+def _read_if_present(store: arrow_fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
+    except FileNotFoundError:
+        return None

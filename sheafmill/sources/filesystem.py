@@ -26,6 +26,12 @@ class FileSystem:
         """Return the absolute form of `path`, with its scheme."""
         return self._store.makeQualified(self._path(path)).toString()
 
+    def resolve(self, path: str) -> str:
+        """Return where an existing path really lies, behind any mount table."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        return self._store.resolvePath(self._path(self.qualify(path))).toString()
+
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 

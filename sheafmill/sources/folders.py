@@ -18,6 +18,9 @@ _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Parquet keeps the statistics that let a reader skip old files only for this timestamp type.
+_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Opening a file costs more than writing a few rows, so small partitions are not piled on one task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -79,7 +82,8 @@ def folder_writer(
 def add_files(df: DataFrame, folder: str, layout: Layout = PLAIN) -> int:
     """Append `df` to a folder, creating it if need be; return the rows, counted while writing."""
     counter = Observation()
-    with settings(df.sparkSession, _SMALL_TASKS if layout.gather and layout.partition_by else {}):
+    task_sizes = _SMALL_TASKS if layout.gather and layout.partition_by else {}
+    with settings(df.sparkSession, _SKIPPABLE_TIMES | task_sizes):
         folder_writer(df, layout, counter).mode("append").save(folder)
     return counter.get["rows"]
 

@@ -3,6 +3,7 @@
 import json
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,25 +40,27 @@ class Write:
         return json.dumps(asdict(self), default=StructType.jsonValue)
 
     @classmethod
-    def from_json(cls, text: str) -> "Write":
+    def from_json(cls, text: str, home: str) -> "Write":
+        """Read a record, finding its folder below `home` even if the table was moved since."""
         fields = json.loads(text)
         if stored := fields["contents"]:
             schema, layout = StructType.fromJson(stored["schema"]), Layout(**stored["layout"])
-            fields["contents"] = Contents(stored["folder"], schema, layout)
+            fields["contents"] = Contents(f"{home}/{basename(stored['folder'])}", schema, layout)
         return cls(**fields)
 
 
 class History:
-    """The writes of one table, kept in `folder` as `<version>.<mode>.<write id>.json`."""
+    """The writes of one table, kept as `<home>/history/<version>.<mode>.<write id>.json`."""
 
-    def __init__(self, files: FileSystem, folder: str):
+    def __init__(self, files: FileSystem, home: str):
         self._files = files
-        self._folder = folder
+        self._home = home
+        self._folder = f"{home}/history"
 
     def latest(self, mode: str = "*", write_id: str = "*") -> Write | None:
         """Return the last write, or the last with this mode or id."""
         path = self._files.last_match(f"{self._folder}/*.{mode}.{write_id}.json")
-        return Write.from_json(self._files.read_text(path)) if path else None
+        return Write.from_json(self._files.read_text(path), self._home) if path else None
 
     def record(
         self, mode: str, rows: int, contents: Contents | None, write_id: str | None = None
@@ -72,4 +75,6 @@ class History:
         return write
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self._files.exists(self._folder):
+            raise LookupError(f"No write is recorded in {self._folder}")
         return spark.read.schema(HISTORY_COLUMNS).json(self._folder)

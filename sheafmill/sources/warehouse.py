@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,10 +81,11 @@ class Warehouse:
     def unused_folders(self, name: str) -> list[str]:
         """List the folders that earlier runs left for a table and that nothing needs any more."""
         home, contents, history = self._home(name), self._contents(name), self._history(name)
-        superseded = set(self._files.matches(f"{home}/data_*")) - {contents and contents.folder}
-        staged = self._files.matches(f"{home}/staged.*")
-        finished = {folder for folder in staged if history.latest(write_id=folder.split(".")[-2])}
-        return sorted(superseded | finished)
+        current = contents and basename(contents.folder)
+        data, staged = (self._files.matches(f"{home}/{kind}*") for kind in ("data_", "staged."))
+        superseded = [folder for folder in data if basename(folder) != current]
+        finished = [folder for folder in staged if history.latest(write_id=folder.split(".")[-2])]
+        return superseded + finished
 
     def register(self, name: str) -> str:
         """Register a stored table if the catalog lacks it, and return its quoted full name."""
@@ -183,7 +185,7 @@ class Warehouse:
         prefix = f"{self._home(name)}/staged.{write_id}."
         if staged := self._files.last_match(f"{prefix}*"):
             _compute(df)
-            rows = int(staged.removeprefix(prefix))
+            rows = int(staged.rpartition(".")[2])
         else:
             draft, rows = self._fill_new_folder(df, name, contents.layout)
             staged = f"{prefix}{rows}"
@@ -216,7 +218,7 @@ class Warehouse:
         return "/".join([self.root, *self.qualify(name)])
 
     def _history(self, name: str) -> History:
-        return History(self._files, f"{self._home(name)}/history")
+        return History(self._files, self._home(name))
 
     def _contents(self, name: str) -> Contents | None:
         last = self._history(name).latest()

@@ -13,19 +13,7 @@ from sheafmill.session import cached, settings
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.json_lines import stream_lines
 from sheafmill.sources.warehouse import Warehouse
-from sheafmill.streaming.sinks import append_stream, drain, publish_stream
-
-# State that grows with the input belongs on disk, with only its changes saved after each batch.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# Identity must not depend on the session's time zone or lose microseconds.
-_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+from sheafmill.streaming.sinks import drain, publish_stream
 
 
 def load_new_logs(
@@ -62,15 +50,31 @@ def keep_counts(
         publish_stream(warehouse, count_by(stream, *keys), table)
 
 
-def keep_distinct(warehouse: Warehouse, stream: DataFrame, table: str) -> None:
+def keep_distinct(
+    warehouse: Warehouse, stream: DataFrame, table: str, time_column: str | None = None
+) -> None:
     """Append each distinct row of the stream once, however late it comes again.
 
-    No watermark applies, so the state grows: by one SHA-256 for each distinct row, on disk.
+    The table itself remembers what was seen. Spark's streaming `dropDuplicates` would keep a
+    second copy of it on the executors, and send all copies of a hot row to one task unmerged.
+    With `time_column`, stored files that are older than a whole batch are not read.
     """
-    identity = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
-    first_sightings = stream.withColumn("_identity", identity).dropDuplicates(["_identity"])
-    with settings(warehouse.spark, _STATE_ON_DISK):
-        append_stream(warehouse, first_sightings.drop("_identity"), table)
+
+    def as_values(rows: DataFrame) -> DataFrame:
+        # Within a struct, null equals null.
+        return rows.select(F.struct(*stream.columns).alias("row"))
+
+    def store(batch: DataFrame, write_id: str | None) -> None:
+        new = as_values(batch).distinct()
+        if warehouse.exists(table):
+            seen = warehouse.read(table)
+            if time_column:
+                oldest = batch.select(F.min(time_column)).scalar()
+                seen = seen.where(F.isnull(time_column) | (F.col(time_column) >= oldest))
+            new = new.join(as_values(seen), "row", "anti")
+        warehouse.append(new.select("row.*"), table, write_id=write_id)
+
+    drain(warehouse, stream, table, store)
 
 
 def append_closed_hours(

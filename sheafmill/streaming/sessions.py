@@ -12,13 +12,10 @@ from sheafmill.operators.sessions import (
     sightings_of,
     update_sessions,
 )
-from sheafmill.session import materialize, settings
+from sheafmill.session import materialize
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import drain
 
-# Parquet keeps the statistics that let a reader skip old files only for this timestamp type.
-_SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 def keep_sessions(
     warehouse: Warehouse, events: DataFrame, table: str, gap: timedelta = IDLE_GAP
@@ -33,16 +30,14 @@ def keep_sessions(
 
     def store(batch: DataFrame, write_id: str | None) -> None:
         warehouse.append(batch, log, write_id=write_id)
-        if not warehouse.exists(table):
-            warehouse.publish(sessionize(warehouse.read(log), gap), table)
-            return
-        sessions = warehouse.read(table)
-        reopened = materialize(reopened_by(sessions, batch, gap))
-        oldest = reopened.select(F.unix_micros(F.min("since"))).first()[0]
-        if oldest is not None:
-            is_recent = F.col("event_time") >= F.timestamp_micros(F.lit(oldest))
-            recent = warehouse.read(log).where(is_recent)
-            warehouse.publish(update_sessions(sessions, recent, reopened, gap), table)
-
-    with settings(warehouse.spark, _SKIPPABLE_TIMES):
-        drain(warehouse, sightings_of(events), table, store)
+        sightings = warehouse.read(log)
+        if warehouse.exists(table):
+            stored = warehouse.read(table)
+            reopened = materialize(reopened_by(stored, batch, gap))
+            oldest = reopened.select(F.min("since")).scalar()
+            recent = sightings.where(F.col("event_time") >= oldest)
+            warehouse.publish(update_sessions(stored, recent, reopened, gap), table)
+        else:
+            warehouse.publish(sessionize(sightings, gap), table)
+
+    drain(warehouse, sightings_of(events), table, store)

@@ -34,8 +34,9 @@ def test_the_extreme_ids_do_not_overflow(table):
     assert_rows(found, [(None, "x", None), (None, "y", "z"), ("y", "z", None)])
 
 
-def test_joined_keywords_match_like_broadcast_ones(spark, tables_dir):
-    match = term_matcher(read_input(spark, tables_dir, "search_terms"), max_broadcast_terms=3)
+def test_joined_keywords_match_like_broadcast_ones(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr("sheafmill.operators.matching.MAX_BROADCAST_CHARACTERS", 3)
+    match = term_matcher(read_input(spark, tables_dir, "search_terms"))
     hits = match(long_enough(read_input(spark, tables_dir, "pdf_chunks")))
     expected = run_sql(TERM_HITS_SQL, tables_dir).drop_columns("preview")
     assert_rows(hits.select(*expected.column_names), expected)

@@ -12,7 +12,7 @@ from sheafmill.operators.documents import PLACEHOLDER, extract_text, fingerprint
 from sheafmill.operators.pages import chunk_pages
 from sheafmill.queries import documents
 from sheafmill.queries.search import texts_to_keyword_hits
-from sheafmill.sources.drop_folder import read_files
+from sheafmill.sources.drop_folder import fetch_files, read_files
 from sheafmill.sources.inputs import read_input
 from sheafmill.streaming.documents import watch_pdf_folder
 from tests import brute_force
@@ -118,6 +118,12 @@ def test_folder_listing_includes_empty_hidden_and_oddly_named_files(spark, odd_d
     assert_rows(fingerprints(read_files(spark, drop(tmp_path / "100% new", files))), expected)
 
 
+def test_a_file_that_vanished_after_the_listing_is_unreadable(table, tmp_path):
+    listing = table("source string, size_bytes bigint", ("gone.pdf", 10))
+    files = fetch_files(listing, str(tmp_path))
+    assert_rows(extract_text(files), [("gone.pdf", False, None, None)])
+
+
 def test_ingestion_publishes_chunks_and_a_rerun_changes_nothing(warehouse, tables_dir, tmp_path):
     files = input_rows(tables_dir, "pdf_files")
     folder = drop(tmp_path / "drop", files)

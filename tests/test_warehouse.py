@@ -1,6 +1,7 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -157,6 +158,15 @@ def test_files_of_an_earlier_run_are_reported_but_never_removed(spark, warehouse
     assert read_folder(spark, first).count() == 1
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, warehouse, tmp_path):
+    warehouse.publish(spark.range(1), "numbers")
+    copytree(local(next_run(warehouse).root), tmp_path / "copy")
+    copy = Warehouse(spark, str(tmp_path / "copy"), schema=warehouse.schema)
+    copy.append(spark.range(1), "numbers")
+    assert (copy.read("numbers").count(), copy.unused_folders("numbers")) == (2, [])
+    assert next_run(warehouse).read("numbers").count() == 1
+
+
 def test_attached_files_are_neither_changed_nor_removed(spark, warehouse, tmp_path):
     folder = str(tmp_path / "theirs")
     spark.range(2).write.parquet(folder)
