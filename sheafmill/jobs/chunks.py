@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.chunk_quality import PUBLISHED, with_outcome
 from sheafmill.operators.chunks import KEY, clean, for_retrieval
-from sheafmill.operators.joins import join_by_key
 from sheafmill.operators.quality import (
     count_by,
     duplicate_keys,
@@ -16,6 +15,7 @@ from sheafmill.operators.quality import (
     side_by_side,
 )
 from sheafmill.operators.reloads import newer_loads, replace_sources
+from sheafmill.operators.skew import join_by_key
 from sheafmill.session import cached, materialize
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write

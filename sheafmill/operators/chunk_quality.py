@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sheafmill.functions.splitter import STANDARD_SIZE
 from sheafmill.operators.chunks import KEY, MIN_RETRIEVAL_LENGTH, has_key, with_text
-from sheafmill.operators.groups import first_rows, flag_first
+from sheafmill.operators.groups import first_rows
 from sheafmill.operators.quality import duplicate_keys
+from sheafmill.operators.skew import flag_first
 
 PUBLISHED = "published"
 

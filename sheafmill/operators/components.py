@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.skew import join_by_key
 from sheafmill.session import materialize
 
 # A graph of at most this many edges is small enough for one task to finish.

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.skew import join_by_key
 from sheafmill.session import materialize
 
 

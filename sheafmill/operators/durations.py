@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.skew import join_by_key
 from sheafmill.session import materialize
 
 MAX_USABLE_SECONDS = 86_400

@@ -34,25 +34,6 @@ def first_rows_per_key(df: DataFrame, keys: Sequence[str], order: Order, n: int)
     return df.withColumn("row_no", row_no).where(F.col("row_no") <= n)
 
 
-def flag_first(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Keep all rows and add the flag `name`, which is true for exactly one first row per key.
-
-    A key's rows first compete within their input partition. Only those winners meet, while the
-    other rows stay spread out as they came.
-    """
-
-    def first_within(heat: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, heat).orderBy(*order)) == 1
-
-    heat, won = F.col("_heat"), F.col(name)
-    return (
-        df.withColumn("_heat", F.spark_partition_id())
-        .withColumn(name, first_within(heat))
-        .withColumn(name, won & first_within(F.when(~won, heat)))
-        .drop("_heat")
-    )
-
-
 def with_offsets(
     df: DataFrame, keys: Sequence[str], position: str, width: Column, block_bits: int = BLOCK_BITS
 ) -> DataFrame:

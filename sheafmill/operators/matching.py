@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.skew import join_by_key
 
 Matcher = Callable[[DataFrame], DataFrame]
 

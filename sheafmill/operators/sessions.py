@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.functions.values import later_by, period_no
-from sheafmill.operators.joins import join_by_key
+from sheafmill.operators.skew import join_by_key
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_COLUMNS = ("user_id", "first_at", "last_at", "event_count")

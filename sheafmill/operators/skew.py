@@ -1,8 +1,12 @@
-"""Joining facts about a key back to its rows, when one key may hold a third of them."""
+"""Joins and windows that must keep every row of a key, when one key may hold a third of them.
+
+A sample of the key columns finds the hot keys, and only their rows take the slower, spread-out
+way. The sample decides how the work is balanced, never what the result is.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.session import fits_broadcast
@@ -22,8 +26,7 @@ def join_by_key(
     """Join `rows` to a table with few rows per key; `how` is "inner", "left", "semi" or "anti".
 
     `per_key` is broadcast if its size allows. Otherwise the rows of hot keys are spread over many
-    tasks, each of which gets a copy of their `per_key` rows. Which keys count as hot affects only
-    the balance of the work: the result is always that of a plain join.
+    tasks, each of which gets a copy of their `per_key` rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would keep the copies that spreading a hot key makes")
@@ -37,6 +40,29 @@ def join_by_key(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add the flag `name`, which is true for exactly one first row per key.
+
+    A hot key's rows first compete within their input partition. Only those winners meet, while
+    the other rows stay spread out as they came.
+    """
+
+    def first_within(*heat: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *heat).orderBy(*order)) == 1
+
+    is_hot, heat, won = _is_hot(rows, keys), F.col("_heat"), F.col(name)
+    hot_rows = (
+        rows.where(is_hot)
+        .withColumn("_heat", F.spark_partition_id())
+        .withColumn(name, first_within(heat))
+        .withColumn(name, won & first_within(F.when(~won, heat)))
+        .drop("_heat")
+    )
+    return rows.where(~is_hot).withColumn(name, first_within()).unionByName(hot_rows)
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Both sides must hash a key as the same type, or they would disagree on whether it is hot.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

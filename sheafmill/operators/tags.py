@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sheafmill.operators.components import connected_components
 from sheafmill.operators.cooccurrence import LinkRule, linking_pairs
 from sheafmill.operators.groups import first_rows_per_key
-from sheafmill.operators.joins import join_by_key
 from sheafmill.operators.quality import count_by
+from sheafmill.operators.skew import join_by_key
 
 USED_TOGETHER = LinkRule(min_shared=2, min_share=Fraction(1, 10))
 

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators import groups
 from sheafmill.operators.events import accepted_events, decode_lines
-from sheafmill.operators.joins import join_by_key
 from sheafmill.operators.pages import chunk_pages
 from sheafmill.operators.sequences import offsets, with_neighbours
+from sheafmill.operators.skew import flag_first, join_by_key
 from sheafmill.queries import (
     chunks,
     documents,
@@ -100,7 +99,7 @@ def test_a_log_line_is_parsed_once(spark):
 
 
 ONE_KEY_OPERATORS = {
-    "flag_first": lambda rows: groups.flag_first(rows, ["source"], ["text"], "first"),
+    "flag_first": lambda rows: flag_first(rows, ["source"], ["text"], "first"),
     "join_by_key": lambda rows: join_by_key(rows, rows.groupBy("source").count(), ["source"]),
     "with_neighbours": with_neighbours,
     "offsets": lambda rows: offsets(rows, block_bits=8),
@@ -130,6 +129,16 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
         assert_rows(salted, rows.join(per_key, "key", how))
 
 
+def test_hot_and_ordinary_keys_each_get_one_first_row(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 3 == 1, number % 500).alias("key")
+    rows = spark.range(30_000, numPartitions=7).select(key, (number % 11).alias("rank"))
+    flagged = flag_first(rows, ["key"], ["rank"], "first")
+    assert "SPARK_PARTITION_ID" in plan_of(flagged)
+    assert_rows(flagged.drop("first"), rows)
+    assert_rows(flagged.where("first").drop("first"), rows.groupBy("key").min("rank"))
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
