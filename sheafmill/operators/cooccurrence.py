@@ -27,6 +27,10 @@ class LinkRule:
     min_share: Fraction
     crowded_above: int = 24
 
+    def __post_init__(self) -> None:
+        if self.min_shared < 2:
+            raise ValueError("Linking on a single shared event would need all of its pairs")
+
     def holds(self, shared: Column, events_a: Column, events_b: Column) -> Column:
         either = events_a + events_b - shared
         large_share = shared * self.min_share.denominator >= either * self.min_share.numerator
@@ -40,14 +44,15 @@ def linking_pairs(events: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFra
     redundant ones may be left out.
     """
     sizes = events.groupBy("event_id").agg(F.sum(F.array_size("tags")).alias("size"))
-    crowded_ids = materialize(sizes.where(F.col("size") > rule.crowded_above).select("event_id"))
-    pairs = materialize(_count_pairs(join_by_key(events, crowded_ids, ["event_id"], "anti")))
+    crowds = materialize(sizes.where(F.col("size") > rule.crowded_above))
+    pairs = materialize(_count_pairs(join_by_key(events, crowds, ["event_id"], "anti")))
     crowded = materialize(
-        join_by_key(events, crowded_ids, ["event_id"], "semi")
-        .select("event_id", F.explode("tags").alias("tag"))
+        join_by_key(events, crowds, ["event_id"])
+        .select("event_id", F.explode("tags").alias("tag"), "size")
         .distinct()
     )
     tags = materialize(_tag_profiles(pairs, crowded))
+    crowded = crowded.drop("size")
     through_ordinary = _links_through_ordinary(pairs, crowded, tags, rule)
     return tags.select("tag"), through_ordinary.union(_links_within_crowded(crowded, tags, rule))
 
@@ -65,16 +70,17 @@ def _count_pairs(ordinary: DataFrame) -> DataFrame:
 
 
 def _tag_profiles(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Count each tag's events and fingerprint the set of its crowded ones in 128 bits."""
+    """Count each tag's events; find the largest crowded one and hash their set to 128 bits."""
     own = pairs.where(F.col("a") == F.col("b")).select(F.col("a").alias("tag"), "shared")
     halves = (F.xxhash64(F.lit(seed), "event_id") for seed in (1, 2))
-    hashed = crowded.select("tag", F.lit(1).alias("shared"), F.array(*halves).alias("hash"))
+    hashed = crowded.withColumns({"shared": F.lit(1), "hash": F.array(*halves)})
     return (
         own.unionByName(hashed, allowMissingColumns=True)
         .groupBy("tag")
         .agg(
             F.sum("shared").alias("events"),
             F.count("hash").alias("crowded_events"),
+            F.max(F.struct("size", "event_id"))["event_id"].alias("largest"),
             F.array(*(F.bit_xor(F.col("hash")[half]) for half in (0, 1))).alias("fingerprint"),
         )
     )
@@ -111,23 +117,31 @@ def _links_within_crowded(crowded: DataFrame, tags: DataFrame, rule: LinkRule) -
     """Return links that connect all tags whose crowded events alone are enough to link them.
 
     Among tags with the same crowded events, the one with the fewest events overall is linked to
-    whatever any of them is linked to in this way. So only that one is offered as a partner.
+    whatever any of them is linked to in this way, so only that one is offered as a partner. And
+    as one shared event is too few, two tags need not meet in the event that is the largest of
+    both. So the largest event of all, however many tags it has, proposes no pair.
     """
     in_crowds = F.col("crowded_events")
     eligible = tags.where(rule.holds(in_crowds, F.col("events"), in_crowds))
-    rarest = eligible.groupBy("fingerprint").agg(F.min(F.struct("events", "tag")).alias("rarest"))
-
-    def events_of(chosen: DataFrame, side: str) -> DataFrame:
-        found = crowded.join(chosen, "tag").select("event_id", "tag", "events")
-        return found.toDF("event_id", side, f"events_{side}")
-
+    rarest = F.min(F.struct("events", "tag", "largest")).alias("rarest")
+    partners = eligible.groupBy("fingerprint").agg(rarest).select("rarest.*")
+
+    def seated(chosen: DataFrame, side: str, in_largest: list, elsewhere: list) -> DataFrame:
+        is_largest = F.col("event_id") == F.col("largest")
+        seat = F.explode(F.when(is_largest, F.lit(in_largest)).otherwise(F.lit(elsewhere)))
+        found = crowded.join(chosen, "tag").select("event_id", seat, "tag", "events", "largest")
+        return found.toDF("event_id", "seat", side, f"events_{side}", f"largest_{side}")
+
+    # Two tags share exactly one seat in an event, or none if it is the largest of both.
+    meetings = seated(eligible, "a", in_largest=[1], elsewhere=[0]).join(
+        seated(partners, "b", in_largest=[0], elsewhere=[0, 1]), ["event_id", "seat"]
+    )
     sizes = F.col("events_a"), F.col("events_b")
+    skipped = (F.col("largest_a") == F.col("largest_b")).cast("int").alias("skipped")
     return (
-        events_of(eligible, "a")
-        .join(events_of(rarest.select("rarest.*"), "b"), "event_id")
-        .where((F.col("a") != F.col("b")) & rule.holds(F.least(*sizes), *sizes))
-        .groupBy("a", "b", *sizes)
+        meetings.where((F.col("a") != F.col("b")) & rule.holds(F.least(*sizes), *sizes))
+        .groupBy("a", "b", *sizes, skipped)
         .count()
-        .where(rule.holds(F.col("count"), *sizes))
+        .where(rule.holds(F.col("count") + F.col("skipped"), *sizes))
         .select("a", "b")
     )

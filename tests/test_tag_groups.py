@@ -48,6 +48,14 @@ def test_events_with_very_many_tags_give_one_link_per_tag(table):
     assert links.count() == len(tags) - 1
 
 
+def test_one_event_with_every_tag_proposes_no_pairs(table):
+    # Pairing its tags with one partner per team would take three billion rows.
+    teams = [[f"{team}-{no}" for no in range(30)] for team in range(10_000)]
+    events = table(EVENTS, *enumerate(teams), *((-1, tags) for tags in teams))
+    _, links = linking_pairs(events, USED_TOGETHER)
+    assert links.count() == 29 * len(teams)
+
+
 @pytest.mark.parametrize("max_edges_per_task", [0, 20, 1000])
 def test_components_of_a_chain_a_star_and_scattered_edges(table, max_edges_per_task):
     rng = random.Random(0)
