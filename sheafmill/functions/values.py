@@ -1,6 +1,8 @@
-"""Expressions on numbers and instants, and a way to compute a costly one only once."""
+"""Expressions on nulls, numbers and instants, and a way to compute a costly one only once."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def any_null(*columns: Column | str) -> Column:
+    """Whether at least one of the columns is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def fits_int(value: Column) -> Column:
     """Whether a whole number is null or fits in a signed 32-bit integer; never null."""
     return value.isNull() | value.between(-(2**31), 2**31 - 1)

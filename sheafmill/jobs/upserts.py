@@ -5,20 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.session import fits_broadcast
+from sheafmill.operators.groups import latest_per_key
+from sheafmill.session import estimated_bytes, fits_broadcast
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Keep each key's greatest row by the `recency` columns, with null lowest.
-
-    The remaining columns break ties, so the result does not depend on the order of rows. As an
-    aggregate, it reduces a hot key to one row per task before the shuffle.
-    """
-    others = [name for name in df.columns if name not in (*keys, *recency)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*recency, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*df.columns)
+# Below this share of the table's size, reading the table twice is cheaper than shuffling it.
+_SMALL_DELIVERY_SHARE = 0.1
 
 
 def upsert(
@@ -30,19 +23,25 @@ def upsert(
 ) -> Write:
     """Insert a delivery's new keys into `table` and update those for which it has a later row.
 
-    Late, repeated and replayed rows never win over a later stored one. If the delivery's keys
-    are few enough to broadcast, the stored rows of all other keys are copied without a shuffle.
+    Late, repeated and replayed rows never win over a later stored one.
     """
-    if not warehouse.exists(table):
-        return warehouse.publish(latest_per_key(delivery, keys, recency), table)
-
-    # Within a struct, null equals null, as it does in the grouping.
-    key = F.struct(*keys).alias("_key")
-    stored, delivered_keys = warehouse.read(table), delivery.select(key)
-    contested, untouched = stored, stored.where(F.lit(False))
-    if fits_broadcast(delivered_keys):
-        keyed, shared = stored.select("*", key), F.broadcast(delivered_keys.distinct())
-        contested = keyed.join(shared, "_key", "semi").drop("_key")
-        untouched = keyed.join(shared, "_key", "anti").drop("_key")
+    stored = warehouse.read(table) if warehouse.exists(table) else delivery.where(F.lit(False))
+    contested, untouched = _split_by_delivery(stored, delivery, keys)
     merged = latest_per_key(contested.unionByName(delivery), keys, recency)
     return warehouse.publish(untouched.unionByName(merged), table)
+
+
+def _split_by_delivery(
+    stored: DataFrame, delivery: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the stored rows to compare with a delivery, and those that need not be shuffled."""
+    is_small = estimated_bytes(delivery) < _SMALL_DELIVERY_SHARE * estimated_bytes(stored)
+    if not (is_small and fits_broadcast(delivery)):
+        return stored, stored.where(F.lit(False))
+    # Within a struct, null equals null, as it does in a grouping.
+    key = F.struct(*keys).alias("_key")
+    keyed, delivered = stored.select("*", key), F.broadcast(delivery.select(key).distinct())
+    return (
+        keyed.join(delivered, "_key", "semi").drop("_key"),
+        keyed.join(delivered, "_key", "anti").drop("_key"),
+    )

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheafmill.functions.values import any_null
 from sheafmill.session import estimated_bytes
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
@@ -91,8 +92,7 @@ def _distinct_sketches(df: DataFrame, keys: Sequence[str], counted: Counted) ->
 
 def _sketch(columns: Sequence[str]) -> Column:
     # Hashing first admits several columns, and the empty string, which the sketch would skip.
-    complete = ~F.array_contains(F.array(*map(F.isnull, columns)), True)
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(~any_null(*columns), F.xxhash64(*columns)), _SKETCH_BITS)
 
 
 def _summarise(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.functions.values import any_null
+
 
 def count_by(df: DataFrame, *keys: Column | str, name: str = "row_count") -> DataFrame:
     """Count the rows per key, or all rows without one; null is a key like any other."""
@@ -13,7 +15,8 @@ def count_by(df: DataFrame, *keys: Column | str, name: str = "row_count") -> Dat
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return one row of `row_count` and a `missing_<column>` count of nulls for each column."""
-    return df.agg(F.count("*").alias("row_count"), *_missing(columns))
+    missing = (F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in columns)
+    return df.agg(F.count("*").alias("row_count"), *missing)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -24,10 +27,9 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
 
 def key_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return one row of `row_count`, `incomplete_keys` and `duplicate_keys`, from one scan."""
-    incomplete = F.array_contains(F.array(*map(F.isnull, keys)), True)
     return count_by(df, *keys).agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        F.count_if(incomplete).alias("incomplete_keys"),
+        F.count_if(any_null(*keys)).alias("incomplete_keys"),
         F.count_if(F.col("row_count") > 1).alias("duplicate_keys"),
     )
 
@@ -38,7 +40,3 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     for report in others:
         stacked = stacked.unionByName(report, allowMissingColumns=True)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-
-
-def _missing(columns: Sequence[str]) -> list[Column]:
-    return [F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in columns]

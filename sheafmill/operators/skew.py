@@ -13,8 +13,8 @@ from sheafmill.session import fits_broadcast
 
 SALTS = 1024
 
-# A key is worth salting once it has more rows than that makes copies. Only the largest such keys
-# are salted; any other holds under a thousandth of the rows.
+# Salting copies a key's facts SALTS times, which pays only if the key has more rows than that.
+# Of such keys the largest are salted; any other holds under a thousandth of the rows.
 _HOT_ROWS = 2 * SALTS
 _MAX_HOT_KEYS = 1000
 _SAMPLE_SHARE = 0.01
@@ -49,16 +49,16 @@ def flag_first(
     the other rows stay spread out as they came.
     """
 
-    def first_within(*heat: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *heat).orderBy(*order)) == 1
+    def first_within(*salt: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order)) == 1
 
-    is_hot, heat, won = _is_hot(rows, keys), F.col("_heat"), F.col(name)
+    is_hot, salt, won = _is_hot(rows, keys), F.col("_salt"), F.col(name)
     hot_rows = (
         rows.where(is_hot)
-        .withColumn("_heat", F.spark_partition_id())
-        .withColumn(name, first_within(heat))
-        .withColumn(name, won & first_within(F.when(~won, heat)))
-        .drop("_heat")
+        .withColumn("_salt", F.spark_partition_id())
+        .withColumn(name, first_within(salt))
+        .withColumn(name, won & first_within(F.when(~won, salt)))
+        .drop("_salt")
     )
     return rows.where(~is_hot).withColumn(name, first_within()).unionByName(hot_rows)
 

@@ -23,9 +23,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Read the text files that arrive in `folder`, however old, as a stream of `line` rows."""
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE).options(**options)
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 2**40) -> DataFrame:
+    """Read the text files that arrive in `folder`, however old, as a stream of `line` rows.
+
+    A backlog comes in batches of about `batch_bytes`, which bounds the work that a crash can lose.
+    """
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
     return reader.text(folder).select(F.col("value").alias("line"))
 
 

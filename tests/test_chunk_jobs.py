@@ -65,6 +65,14 @@ def test_upserts_do_not_depend_on_delivery_order(warehouse, table):
         assert_rows(warehouse.read(name), deliveries[0])
 
 
+def test_a_small_delivery_changes_only_its_own_keys(spark, warehouse, table):
+    stored = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(5).alias("at"))
+    warehouse.publish(stored, "current")
+    delivery = table("id bigint, at int", (None, 6), (1, 4), (2, 6), (-1, 1))
+    assert upsert(warehouse, delivery, "current", ["id"], ["at"]).rows_written == 20_001
+    assert_rows(warehouse.read("current").where("at <> 5"), [(None, 6), (2, 6), (-1, 1)])
+
+
 def test_validation_lists_repeated_keys_without_failing(warehouse, table):
     warehouse.publish(table(CHUNKS, *[(None, 0, "x", 1)] * 3, ("a", 0, "", 1)), "raw")
     jobs.publish_cleaned(warehouse, "raw", "cleaned")
