@@ -83,8 +83,8 @@ def publish_checked(warehouse: Warehouse, chunks: DataFrame, table: str) -> None
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
     """Merge chunks into `table` so that each source keeps only the rows of its highest load.
 
-    A delivery without anything newer leaves the table untouched, so replays are harmless. Rows
-    without a source are set aside in `<table>_unsourced`, once for each load.
+    A delivery holds whole loads. One without anything newer leaves the table untouched, so
+    replays are harmless. Rows without a source are set aside in `<table>_unsourced`, once.
     """
     _set_aside_unsourced(warehouse, delivery, f"{table}_unsourced")
     is_new = not warehouse.exists(table)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafmill.functions.values import utc_date
 from sheafmill.operators.events import (
     EVENT_SCHEMA,
     accepted_events,
@@ -13,11 +14,13 @@ from sheafmill.operators.events import (
     summarise_departments,
 )
 from sheafmill.session import cached
-from sheafmill.sources.folders import GATHERED, Layout
+from sheafmill.sources.folders import GATHERED, Layout, can_name_folder
 from sheafmill.sources.history import Write
 from sheafmill.sources.json_lines import read_json_lines
 from sheafmill.sources.warehouse import Warehouse
 
+OTHER_ACTION = "(other)"
+
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of JSON logs as nested events; a line that is none goes to `corrupt_line`."""
@@ -52,6 +55,31 @@ def narrow_events(
     return fitting, set_aside.rows_written
 
 
+def publish_by_day_and_action(warehouse: Warehouse, events: DataFrame, table: str) -> Write:
+    """Replace `table` with the events, partitioned by their UTC `event_date` and their action.
+
+    An empty action is stored as null. The rare action that cannot name a folder would fail the
+    whole write, so it is filed under `OTHER_ACTION` and kept in the column `other_action`.
+    """
+    action = F.nullif("action", F.lit(""))
+    fits = can_name_folder(action)
+    filed = events.withColumns(
+        {
+            "event_date": utc_date("event_time"),
+            "other_action": F.when(~fits, action),
+            "action": F.when(fits, action).otherwise(OTHER_ACTION),
+        }
+    )
+    layout = Layout(partition_by=["event_date", "action"], gather=True)
+    return warehouse.publish(filed, table, layout)
+
+
+def read_by_day_and_action(warehouse: Warehouse, table: str) -> DataFrame:
+    """Read what `publish_by_day_and_action` stored, with every action back in its place."""
+    restored = warehouse.read(table).withColumn("action", F.coalesce("other_action", "action"))
+    return restored.drop("other_action")
+
+
 def export_events(warehouse: Warehouse, events: DataFrame, table: str) -> str:
     """Replace `table` with the events as UTF-8 JSON log lines, and return the files' folder."""
     records = events.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafmill.functions.values import utc_date
+from sheafmill.jobs.events import publish_by_day_and_action, read_by_day_and_action
 from sheafmill.operators.chunks import chunk_key, with_text
 from sheafmill.queries.workspace import split_deliveries, stack
 from sheafmill.session import scratch_folder, unique_name
@@ -110,11 +110,8 @@ def write_partitioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nested events partitioned by UTC day and action; an empty action becomes null."""
     warehouse = Warehouse.scratch(spark)
     events = read_input(spark, data_dir, "activity_events").drop("load_no")
-    dated = events.withColumns(
-        {"event_date": utc_date("event_time"), "action": F.nullif("action", F.lit(""))}
-    )
-    warehouse.publish(dated, "events", Layout(partition_by=["event_date", "action"], gather=True))
-    return warehouse.read("events")
+    publish_by_day_and_action(warehouse, events, "events")
+    return read_by_day_and_action(warehouse, "events")
 
 
 PARTITIONED_EVENTS_SQL = """

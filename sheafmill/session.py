@@ -21,12 +21,16 @@ def build_session(app_name: str = "sheafmill") -> SparkSession:
     """Return a session with `DEFAULT_SETTINGS` wherever the Spark configuration says nothing."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in only_unset(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def only_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Return those defaults for which the user has chosen no value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block, then put each back as it was, set or unset."""

@@ -15,7 +15,9 @@ from sheafmill.sources.names import DEFAULT_CATALOG, QualifiedName, quote_name,
 
 def create_schema(spark: SparkSession, catalog: str, schema: str) -> None:
     """Create a schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(catalog, schema)}")
+    name = quote_name(catalog, schema)
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}")
 
 
 def external_entry(spark: SparkSession, table: QualifiedName) -> dict | None:

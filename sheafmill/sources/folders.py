@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafmill.session import settings
+from sheafmill.session import only_unset, settings
 from sheafmill.sources.names import quote_name
 
 FILE_FORMATS = ("parquet", "orc", "json")
+_MAX_PARTITION_VALUE_BYTES = 64
 
 # JSON keeps only milliseconds unless told otherwise.
 _JSON_OPTIONS = {
@@ -56,6 +57,15 @@ PLAIN = Layout()
 GATHERED = Layout(gather=True)
 
 
+def can_name_folder(value: Column) -> Column:
+    """Whether a string comes back unchanged from the name of a partition folder; null does.
+
+    A name has 255 bytes, escaping can triple a value, and one value is reserved for null.
+    """
+    plain = ~value.isin("", "__HIVE_DEFAULT_PARTITION__") & ~value.contains("\0")
+    return value.isNull() | (plain & (F.octet_length(value) <= _MAX_PARTITION_VALUE_BYTES))
+
+
 def folder_writer(
     df: DataFrame, layout: Layout = PLAIN, counter: Observation | None = None
 ) -> DataFrameWriter:
@@ -81,9 +91,9 @@ def folder_writer(
 
 def add_files(df: DataFrame, folder: str, layout: Layout = PLAIN) -> int:
     """Append `df` to a folder, creating it if need be; return the rows, counted while writing."""
-    counter = Observation()
+    spark, counter = df.sparkSession, Observation()
     task_sizes = _SMALL_TASKS if layout.gather and layout.partition_by else {}
-    with settings(df.sparkSession, _SKIPPABLE_TIMES | task_sizes):
+    with settings(spark, only_unset(spark, _SKIPPABLE_TIMES | task_sizes)):
         folder_writer(df, layout, counter).mode("append").save(folder)
     return counter.get["rows"]
 

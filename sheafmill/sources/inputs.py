@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,3 +57,9 @@ def from_rows(spark: SparkSession, rows: Sequence, schema: str | None = None) ->
         for row in rows
     ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Make an empty table with columns of any type."""
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
+    return spark.range(0).select(*nulls)

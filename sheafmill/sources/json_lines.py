@@ -19,7 +19,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the text files in `folder` as one `line` per row."""
+    """Read the text files in `folder` as one `line` per row; Spark skips `_*` and `.*` names."""
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 

@@ -14,7 +14,7 @@ from sheafmill.sources.evolution import evolve
 from sheafmill.sources.filesystem import FileSystem
 from sheafmill.sources.folders import PLAIN, Layout, add_files
 from sheafmill.sources.history import Contents, History, Write
-from sheafmill.sources.inputs import from_rows
+from sheafmill.sources.inputs import no_rows
 from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, QualifiedName, quote_name
 
 
@@ -121,11 +121,14 @@ class Warehouse:
     def create(self, name: str, schema: str, layout: Layout = PLAIN) -> Write:
         """Create an empty table with the columns of a DDL schema."""
         self._require_free(name)
-        return self._replace(from_rows(self.spark, [], schema), name, layout, "create")
+        empty = no_rows(self.spark, StructType.fromDDL(schema))
+        return self._replace(empty, name, layout, "create")
 
     def publish(self, df: DataFrame, name: str, layout: Layout = PLAIN) -> Write:
         """Replace the table's rows and columns with those of `df`."""
-        external_entry(self.spark, self.qualify(name))
+        if not self.exists(name):
+            # Refuses the name of a managed table or a view before anything is written.
+            external_entry(self.spark, self.qualify(name))
         return self._replace(df, name, layout, "overwrite")
 
     def append(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from sheafmill.sources.folders import Layout
 from sheafmill.sources.history import Write
-from sheafmill.sources.inputs import from_rows
+from sheafmill.sources.inputs import no_rows
 from sheafmill.sources.warehouse import Warehouse
 
 DEFAULT_FLOW = "default"
@@ -44,7 +44,7 @@ def drain(
     if warehouse.exists(table):
         warehouse.register(table)
     else:
-        store(from_rows(warehouse.spark, [], stream.schema.toNullable().toDDL()), None)
+        store(no_rows(warehouse.spark, stream.schema), None)
 
 
 def append_stream(

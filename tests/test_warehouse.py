@@ -3,11 +3,12 @@ from decimal import Decimal
 from pathlib import Path
 from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sheafmill.queries.tables import describe_columns, overwrite_folder
+from sheafmill.queries.tables import describe_columns, overwrite_folder, write_partitioned_events
 from sheafmill.session import settings
 from sheafmill.sources.catalog import create_schema
 from sheafmill.sources.filesystem import FileSystem
@@ -86,6 +87,25 @@ def test_an_overwrite_may_change_format_and_partitions(warehouse, table):
     assert warehouse.unused_folders("days") == []
 
 
+@pytest.mark.parametrize("gather", [False, True])
+def test_rows_are_sorted_within_the_files_of_each_partition(spark, warehouse, gather):
+    day = (F.col("id") % 3).cast("string")
+    rows = spark.range(300, 0, -1, numPartitions=2).withColumn("day", day)
+    warehouse.publish(rows, "sorted", Layout(partition_by=["day"], gather=gather, sort_by=["id"]))
+    files = list(local(warehouse.location("sorted")).glob("day=*/*.parquet"))
+    assert len(files) == (3 if gather else 6)
+    for file in files:
+        ids = pq.read_table(file)["id"].to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_actions_that_cannot_name_a_folder_come_back_exactly(spark, tmp_path):
+    actions = ["__HIVE_DEFAULT_PARTITION__", "x" * 300, "%" * 64, "a\0b", "(other)", "a:*{b}\n"]
+    events = [(no, None, action, None, None, None, 1) for no, action in enumerate(actions)]
+    stored = write_partitioned_events(spark, write_tables(tmp_path, {"activity_events": events}))
+    assert_rows(stored.select("event_id", "action"), enumerate(actions))
+
+
 def test_an_empty_overwrite_clears_all_partitions_whatever_the_session_says(spark, tmp_path):
     folder = write_tables(tmp_path, {"pdf_chunks": [("a", 0, "first week only", 1)]})
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -101,6 +121,13 @@ def test_appends_add_partitions_columns_and_nested_fields(spark, warehouse, tabl
     assert set(read_folder(spark, warehouse.location("log")).columns) == {"who", "n", "day"}
 
 
+def test_a_created_table_takes_rows_from_sql_and_from_code(spark, warehouse, table):
+    warehouse.create("steps", "id int, topic varchar(20) COMMENT 'what is studied'")
+    spark.sql(f"INSERT INTO {warehouse.qualify('steps').sql} VALUES (1, 'sql')")
+    warehouse.append(table("topic string, id int", ("code", 2)), "steps")
+    assert_rows(warehouse.read("steps"), [(1, "sql"), (2, "code")])
+
+
 def test_appends_that_would_corrupt_the_table_are_refused(warehouse, table):
     warehouse.create("log", "n int, day int")
     with pytest.raises(AnalysisException):
