@@ -29,6 +29,9 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.DOTALL)
+_LINKS = re.compile(rb"/(Root|Pages|Kids|Contents)\s*(\[[^\]]*\]|\d+\s+\d+\s+R)")
+_LENGTH = re.compile(rb"/Length\s+(\d+)\s*[/>]")
+_ENCODING = re.compile(rb"/(\w+)Decode\b")
 _BEYOND_PLAIN = re.compile(rb"/(?:Encrypt|Prev|ToUnicode|Differences|Type0|Form)\b")
 
 
@@ -81,7 +84,7 @@ def _page_streams(data: bytes) -> Iterator[bytes]:
     table_start = int(data.rpartition(b"startxref")[2].split()[0])
     table, _, trailer = data[table_start:].partition(b"trailer")
     objects = {number: _OBJECT.match(data, offset) for number, offset in _object_offsets(table)}
-    if any(map(_BEYOND_PLAIN.search, [trailer, *(found[1] for found in objects.values())])):
+    if _BEYOND_PLAIN.search(b" ".join([trailer, *(found[1] for found in objects.values())])):
         raise ValueError("needs a full PDF reader")
     [root] = _linked(trailer, b"Root")
     pending = _linked(objects[root][1], b"Pages")
@@ -104,15 +107,15 @@ def _object_offsets(table: bytes) -> Iterator[tuple[int, int]]:
 
 
 def _linked(dictionary: bytes, key: bytes) -> list[int]:
-    """Return the numbers of the objects that a dictionary's key points to."""
-    value = re.search(rb"/%b\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, dictionary)
-    return [int(number) for number in re.findall(rb"(\d+)\s+\d+\s+R", value[1])] if value else []
+    """Return the numbers of the objects that a key points to, each written `number 0 R`."""
+    links = dict(_LINKS.findall(dictionary)).get(key, b"")
+    return list(map(int, links.strip(b"[]").split()[::3]))
 
 
 def _stream(found: re.Match) -> bytes:
-    length = int(re.search(rb"/Length\s+(\d+)\s*[/>]", found[1])[1])
+    length = int(_LENGTH.search(found[1])[1])
     stream = found.string[found.end() : found.end() + length]
-    encodings = re.findall(rb"/(\w+)Decode\b", found[1])
+    encodings = _ENCODING.findall(found[1])
     if encodings not in ([], [b"Flate"]):
         raise ValueError("only plain and Flate streams are supported")
     return zlib.decompress(stream) if encodings else stream

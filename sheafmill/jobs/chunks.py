@@ -15,7 +15,6 @@ from sheafmill.operators.quality import (
     side_by_side,
 )
 from sheafmill.operators.reloads import newer_loads, replace_sources
-from sheafmill.operators.skew import join_by_key
 from sheafmill.session import cached, materialize
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write
@@ -97,6 +96,7 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> Non
 def _set_aside_unsourced(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
     unsourced = delivery.where(F.col("source").isNull())
     if warehouse.exists(table):
-        seen_loads = warehouse.read(table).select("load_no").distinct()
-        unsourced = join_by_key(unsourced, seen_loads, ["load_no"], "anti")
+        # There is one load a day, so the list stays short.
+        seen_loads = warehouse.read(table).select(F.collect_set("load_no")).scalar()
+        unsourced = unsourced.where(~F.array_contains(seen_loads, F.col("load_no")))
     warehouse.append(unsourced, table, GATHERED)

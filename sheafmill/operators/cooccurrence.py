@@ -60,7 +60,8 @@ def linking_pairs(events: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFra
 def _count_pairs(ordinary: DataFrame) -> DataFrame:
     """Count the ordinary events `shared` by tags a <= b; where a = b, these are the tag's own."""
     return (
-        ordinary.groupBy("event_id")
+        ordinary.where(F.array_size("tags") > 0)
+        .groupBy("event_id")
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"))
         .select("tags", F.posexplode("tags").alias("index", "b"))
         .select(F.explode(F.slice("tags", 1, F.col("index") + 1)).alias("a"), "b")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheafmill.functions.values import later_by, period_no
 from sheafmill.operators.skew import join_by_key
+from sheafmill.session import materialize
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_COLUMNS = ("user_id", "first_at", "last_at", "event_count")
@@ -73,7 +74,7 @@ def _sessions(sightings: DataFrame, slots: DataFrame, gap: timedelta) -> DataFra
     slotted = sightings.withColumn("slot", period_no("event_time", gap))
     event_count = F.count_distinct("event_id").alias("event_count")
     return (
-        join_by_key(slotted, labelled, ["user_id", "slot"])
+        join_by_key(slotted, materialize(labelled), ["user_id", "slot"])
         .groupBy("user_id", "first_at")
         .agg(F.max("event_time").alias("last_at"), event_count)
     )

@@ -25,8 +25,8 @@ def join_by_key(
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is "inner", "left", "semi" or "anti".
 
-    `per_key` is broadcast if its size allows. Otherwise the rows of hot keys are spread over many
-    tasks, each of which gets a copy of their `per_key` rows.
+    `per_key` is measured, so it should be cheap to read, and broadcast if it is small. Otherwise
+    the rows of hot keys are spread over many tasks, which each get a copy of their `per_key` rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would keep the copies that spreading a hot key makes")
@@ -36,7 +36,8 @@ def join_by_key(
     is_hot = _is_hot(rows, keys)
     salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    copies = per_key.withColumn("_salt", every_salt)
+    # The hint keeps Spark from broadcasting after all, on an estimate that proved too low.
+    copies = per_key.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

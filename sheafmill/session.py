@@ -6,7 +6,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -70,8 +72,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder and return the stored rows.
 
-    The result has no lineage, survives the loss of any executor, and has a known size, from
-    which Spark can tell whether it is safe to broadcast.
+    The result has no lineage, survives the loss of any executor, and has a known size.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
@@ -88,8 +89,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether `df` is within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Tell whether `df` is small enough to broadcast.
+
+    Anything that Spark estimates above the session's threshold is not. The rest is cheap to
+    read but may be tightly compressed, so its rows are measured.
+    """
+    if estimated_bytes(df) > df.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    measured = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (measured or 0) <= MAX_BROADCAST_BYTES
 
 
 @contextmanager

@@ -61,6 +61,7 @@ class Warehouse:
         return "/".join([self.checkpoint_root, *self.qualify(name), escaped])
 
     def exists(self, name: str) -> bool:
+        """Tell whether this warehouse stores the table, whatever the catalog knows."""
         return self._contents(name) is not None
 
     def location(self, name: str) -> str:
@@ -68,6 +69,7 @@ class Warehouse:
         return self._require(name).folder
 
     def read(self, name: str) -> DataFrame:
+        """Read a table by its name in the catalog."""
         return self.spark.table(self.register(name))
 
     def read_stream(self, name: str) -> DataFrame:

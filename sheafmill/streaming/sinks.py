@@ -5,10 +5,12 @@ stream into the folder loses batches. These sinks leave a plain table that any n
 batch or streaming, can feed in turn.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from sheafmill.sources.filesystem import FileSystem
 from sheafmill.sources.folders import Layout
 from sheafmill.sources.history import Write
 from sheafmill.sources.inputs import no_rows
@@ -31,15 +33,14 @@ def drain(
     after a crash gets the same id, and no other batch does, not even under a new checkpoint.
     If there has never been any input, it receives one empty batch, so that the table exists.
     """
+    checkpoint = warehouse.checkpoint_folder(table, flow)
+    files = FileSystem(warehouse.spark, checkpoint)
 
     def store_with_id(batch: DataFrame, batch_no: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query_id is None:
-            raise RuntimeError("Streams need PySpark's pinned thread mode, which is the default")
+        query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
         store(batch, f"{query_id}_{batch_no}")
 
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
-    checkpoint = warehouse.checkpoint_folder(table, flow)
     writer.foreachBatch(store_with_id).start(checkpointLocation=checkpoint).awaitTermination()
     if warehouse.exists(table):
         warehouse.register(table)

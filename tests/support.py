@@ -15,6 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sheafmill.sources.inputs import SCHEMAS, input_path
 from sheafmill.sources.warehouse import Warehouse
 
+# Less bookkeeping per query and more reuse of compiled code; none of it changes a plan.
+_MANY_SMALL_QUERIES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 def data_dir(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
@@ -29,6 +37,7 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_MANY_SMALL_QUERIES)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")

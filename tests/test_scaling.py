@@ -21,7 +21,7 @@ from sheafmill.queries import (
     streams,
     training,
 )
-from sheafmill.session import materialize, settings, shared_folder
+from sheafmill.session import estimated_bytes, materialize, settings, shared_folder
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
 # As on large data: nothing is small enough to broadcast, and no partitions are merged.
@@ -161,6 +161,13 @@ def test_predictions_hold_when_the_model_cannot_be_broadcast(spark, odd_dir):
         assert_rows(events.event_duration_model(spark, odd_dir), expected)
 
 
+def test_a_table_that_only_looks_small_is_not_broadcast(spark):
+    padded = materialize(spark.range(40_000).withColumn("padding", F.lit("x" * 1000)))
+    assert estimated_bytes(padded) < 2**20
+    assert "Broadcast" not in plan_of(join_by_key(spark.range(10**6), padded, ["id"]))
+    assert "Broadcast" in plan_of(join_by_key(spark.range(10**6), padded.select("id"), ["id"]))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
