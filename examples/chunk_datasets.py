@@ -29,10 +29,10 @@ def source_sizes():
     return summarise_sources(spark.table("retrieval_chunks"))
 
 
-dp.create_streaming_table("key_checks", comment="One row for every refresh", format="json")
+dp.create_streaming_table("key_reports", comment="One row for every refresh", format="json")
 
 
-@dp.append_flow(target="key_checks")
+@dp.append_flow(target="key_reports")
 def check_keys():
     report = key_report(spark.table("retrieval_chunks"), KEY)
     return report.withColumn("checked_at", F.current_timestamp())

@@ -68,7 +68,7 @@ def read_with_pypdf(data: bytes) -> list[str | None]:
 
 
 def read_plain_pdf(data: bytes) -> list[str | None]:
-    """Read a PDF with one classic cross-reference table and Windows-1252 text shown by `Tj`.
+    """Read a PDF with one classic xref table and Windows-1252 text shown by `Tj`.
 
     Files that need more, such as font maps or decryption, are refused rather than garbled.
     """

@@ -13,7 +13,7 @@ from sheafmill.operators.chunks import KEY, chunk_key, long_enough
 from sheafmill.operators.documents import extract_text, nonempty
 from sheafmill.operators.matching import term_matcher
 from sheafmill.operators.search import HIT_PREVIEW_LENGTH
-from sheafmill.session import cached
+from sheafmill.session import cached, unique_name
 from sheafmill.sources.drop_folder import fetch_files, list_files
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.warehouse import Warehouse
@@ -37,7 +37,8 @@ def watch_pdf_folder(
     listing = list_files(warehouse.spark, folder)
     if warehouse.exists(arrivals):
         listing = listing.join(warehouse.read(arrivals), "source", "left_anti")
-    warehouse.append(listing, arrivals)
+    # With an id, an empty listing adds no file, so an idle run starts no batch.
+    warehouse.append(listing, arrivals, write_id=unique_name("listing"))
 
     def store(arrived: DataFrame, write_id: str | None) -> None:
         with cached(extract_text(fetch_files(arrived, folder), reader)) as files:

@@ -45,7 +45,7 @@ def chunk_rows(documents: list[dict]) -> list[tuple[str, int, str]]:
 
 
 def pdf_pages(data: bytes) -> list[str] | None:
-    """Read page texts by searching for each object, without the cross-reference table."""
+    """Read page texts by searching for each object, without the xref table."""
     if not (data.startswith(b"%PDF-") and data.endswith(b"%%EOF\n")):
         return None
 

@@ -146,6 +146,8 @@ def test_a_watched_folder_reads_each_file_once_however_old(warehouse, odd_dir, t
     (folder / "_late.pdf").write_bytes(text_pdf(" late "))
     os.utime(folder / "_late.pdf", (0, 0))
     watch_pdf_folder(warehouse, str(folder), "documents", {"run": F.lit(2)})
+    watch_pdf_folder(warehouse, str(folder), "documents", {"run": F.lit(3)})
+    assert warehouse.history("documents").count() == 2
 
     texts = [(row["source"], row["text"].strip()) for row in brute_force.pdf_documents(files)]
     expected = [(source, text, 1) for source, text in texts if text]

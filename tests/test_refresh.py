@@ -118,6 +118,6 @@ def test_the_command_line_goes_from_files_to_answers(warehouse, tmp_path, capsys
     assert run("load-events", log, "log") == "1 events written, 1 lines rejected\n"
     assert run("refresh", EXAMPLE) == "4 datasets refreshed by 4 flows\n"
     assert "guide.pdf:0" in run("search", "pdf_chunks", "SPARK")
-    assert "append" in run("history", "key_checks")
+    assert "append" in run("history", "key_reports")
     assert run("unused", "pdf_chunks") == ""
     assert "guide.pdf" in run("sql", "SELECT source FROM source_sizes")

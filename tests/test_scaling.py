@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.events import accepted_events, decode_lines
 from sheafmill.operators.pages import chunk_pages
-from sheafmill.operators.sequences import offsets, with_neighbours
+from sheafmill.operators.sequences import id_gaps, offsets, with_neighbours
+from sheafmill.operators.sessions import sessionize
 from sheafmill.operators.skew import flag_first, join_by_key
 from sheafmill.queries import (
     chunks,
@@ -21,7 +22,7 @@ from sheafmill.queries import (
     streams,
     training,
 )
-from sheafmill.session import estimated_bytes, materialize, settings, shared_folder
+from sheafmill.session import build_session, estimated_bytes, materialize, settings, shared_folder
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
 # As on large data: nothing is small enough to broadcast, and no partitions are merged.
@@ -103,6 +104,12 @@ ONE_KEY_OPERATORS = {
     "join_by_key": lambda rows: join_by_key(rows, rows.groupBy("source").count(), ["source"]),
     "with_neighbours": with_neighbours,
     "offsets": lambda rows: offsets(rows, block_bits=8),
+    "id_gaps": lambda rows: id_gaps(rows.where("chunk_id % 2 = 0"), block_bits=8),
+    "sessionize": lambda rows: sessionize(
+        rows.selectExpr("source", "timestamp_seconds(chunk_id * 3600)", "chunk_id").toDF(
+            "user_id", "event_time", "event_id"
+        )
+    ),
     "chunk_pages": lambda rows: chunk_pages(rows.withColumnRenamed("chunk_id", "page_no")),
 }
 
@@ -173,6 +180,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_defaults_yield_to_the_settings_of_the_user(spark):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "8m"}):
+        assert build_session().conf.get("spark.sql.files.openCostInBytes") == "8m"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -67,6 +67,12 @@ def test_every_format_keeps_every_type(warehouse, table, file_format):
     assert_rows(warehouse.read("typed"), rows)
 
 
+def test_a_table_that_was_never_written_has_no_folder_or_history(warehouse):
+    for look_up in (warehouse.read, warehouse.location, warehouse.history):
+        with pytest.raises(LookupError):
+            look_up("absent")
+
+
 def test_unknown_formats_are_refused():
     with pytest.raises(ValueError, match="parquet"):
         Layout("csv")
