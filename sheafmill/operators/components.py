@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.operators.skew import join_by_key
-from sheafmill.session import materialize
+from sheafmill.session import interim_tables, materialize
 
 # A graph of at most this many edges is small enough for one task to finish.
 MAX_EDGES_PER_TASK = 500_000
@@ -23,22 +23,23 @@ def connected_components(
     its shape (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020). Every pass is
     stored in the shared folder, so plans stay short and lost executors cost one pass at most.
     """
-    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
-    merges = []
-    while edges.count() > max_edges_per_task:
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
-    if not merges:
-        return materialize(labels)
-    for leaders in reversed(merges):
-        labelled = join_by_key(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = materialize(
-            labelled.select("node", F.coalesce("component", "leader").alias("component"))
-        )
-    names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")))
-    return join_by_key(labels, names, ["component"]).select("node", "name").toDF(*labels.columns)
+    with interim_tables(edges.sparkSession) as store:
+        edges = store(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
+        merges = []
+        while edges.count() > max_edges_per_task:
+            merges.append(store(_choose_leaders(edges, seed=len(merges))))
+            edges = store(_contract(edges, merges[-1]))
+
+        labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
+        if not merges:
+            return materialize(labels)
+        for leaders in reversed(merges):
+            labelled = join_by_key(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+            component = F.coalesce("component", "leader").alias("component")
+            labels = store(labelled.select("node", component))
+        names = store(labels.groupBy("component").agg(F.min("node").alias("name")))
+        named = join_by_key(labels, names, ["component"])
+        return materialize(named.select("node", F.col("name").alias("component")))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

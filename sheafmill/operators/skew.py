@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheafmill.session import fits_broadcast
+from sheafmill.sources.names import free_column
 
 SALTS = 1024
 
@@ -33,12 +34,12 @@ def join_by_key(
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
 
-    is_hot = _is_hot(rows, keys)
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
+    is_hot, salt = _is_hot(rows, keys), free_column("salt", rows, per_key)
+    own_salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     # The hint keeps Spark from broadcasting after all, on an estimate that proved too low.
-    copies = per_key.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = per_key.withColumn(salt, every_salt).hint("merge")
+    return rows.withColumn(salt, own_salt).join(copies, [*keys, salt], how).drop(salt)
 
 
 def flag_first(

@@ -1,17 +1,24 @@
 """Session settings, size checks, and the shared folder that holds intermediate results."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafmill.sources.filesystem import FileSystem
+from sheafmill.sources.names import unique_name
+
+Store = Callable[[DataFrame], DataFrame]
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Also the least that a task reads. Spark's 4 MB of compressed text is seconds of work.
@@ -52,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
+        FileSystem(spark, folder).ensure_folder(folder)
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -59,11 +67,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_name(label: str) -> str:
-    """Return `label` with a suffix that no other run uses."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a path below the shared folder that does not exist yet."""
     return f"{shared_folder(spark)}/{unique_name(label)}"
@@ -74,9 +77,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The result has no lineage, survives the loss of any executor, and has a known size.
     """
+    return _store(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """Offer a `materialize` whose tables are removed when the block ends.
+
+    Whatever must outlive the block has to be materialized, or written, inside it.
+    """
+    root = shared_folder(spark)
+    files = FileSystem(spark, root)
+    folder = files.new_folder(root, "steps")
+    try:
+        yield lambda df: _store(df, f"{folder}/{unique_name('step')}")
+    finally:
+        files.discard(folder)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
     spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    df.write.parquet(folder)
+    with settings(spark, only_unset(spark, _FREE_SHUFFLES)):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -6,7 +6,7 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from sheafmill.session import unique_name
+from sheafmill.sources.names import unique_name
 
 _PARALLEL_MOVES = 16
 
@@ -35,6 +35,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def ensure_folder(self, path: str) -> None:
+        self._store.mkdirs(self._path(path))
+
     def last_match(self, pattern: str) -> str | None:
         """Return the greatest path that matches a glob pattern, if there is one."""
         found = self._store.globStatus(self._path(pattern))

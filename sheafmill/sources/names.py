@@ -1,12 +1,29 @@
-"""Three-part catalog names, and quoting for the SQL statements that mention them."""
+"""Three-part catalog names, quoting for the SQL that mentions them, and names that are unused."""
 
 import re
+import uuid
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 DEFAULT_CATALOG = "spark_catalog"
 DEFAULT_SCHEMA = "demo"
 
 
+def unique_name(label: str) -> str:
+    """Return `label` with a suffix that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def free_column(label: str, *tables: DataFrame) -> str:
+    """Return a name for a helper column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{label}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quote_name(*parts: str) -> str:
     """Return a dotted SQL identifier with every part quoted."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -13,9 +13,10 @@ from sheafmill.operators.chunks import KEY, chunk_key, long_enough
 from sheafmill.operators.documents import extract_text, nonempty
 from sheafmill.operators.matching import term_matcher
 from sheafmill.operators.search import HIT_PREVIEW_LENGTH
-from sheafmill.session import cached, unique_name
+from sheafmill.session import cached
 from sheafmill.sources.drop_folder import fetch_files, list_files
 from sheafmill.sources.folders import GATHERED
+from sheafmill.sources.names import unique_name
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import append_stream, drain
 

@@ -1,7 +1,7 @@
 import pytest
 
-from sheafmill.session import unique_name
 from sheafmill.sources.inputs import from_rows
+from sheafmill.sources.names import unique_name
 from sheafmill.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import data_dir, start_session
