@@ -1,8 +1,8 @@
 """Language identification with averaged hashed subword embeddings (Joulin et al., EACL 2017).
 
 The character n-grams of a text's words are hashed into rows of an embedding table. Their mean
-goes through a linear softmax. Training is stochastic gradient descent on a bounded sample, part
-of which is set aside to calibrate the probabilities, so that a threshold on them means what it says.
+goes through a linear softmax. Training is stochastic gradient descent on a bounded sample. Part
+of it is set aside to calibrate the probabilities, so that a threshold on them means what it says.
 """
 
 import unicodedata
@@ -32,11 +32,11 @@ class Training:
     """How a model is trained.
 
     The sample holds at most `max_examples` texts, shared equally among the languages, each as at
-    most `subwords_per_example` subwords drawn from the whole text: 32 MB with the defaults.
+    most `example_characters` of words drawn evenly from the whole text.
     """
 
     max_examples: int = 8000
-    subwords_per_example: int = 1024
+    example_characters: int = 512
     bucket_bits: int = 16
     dimensions: int = 16
     steps: int = 1500
@@ -61,15 +61,20 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Return the likeliest language of the whole text and its probability."""
-        total, count = np.zeros(self.embeddings.shape[1]), 0
-        for buckets in subwords(text or "", len(self.embeddings).bit_length() - 1):
-            total += np.einsum("ij->j", self.embeddings.take(buckets, axis=0))
-            count += len(buckets)
+        mean, count = self.embed(text or "")
         if not count or not self.languages:
             return UNDETERMINED, 0.0
-        chances = self.probabilities(total / count, count)
+        chances = self.probabilities(mean, count)
         return self.languages[chances.argmax()], float(chances.max())
 
+    def embed(self, text: str) -> tuple[np.ndarray, int]:
+        """Return the mean embedding of the text's subwords, and their number."""
+        total, count = np.zeros(self.embeddings.shape[1]), 0
+        for buckets in subwords(text, len(self.embeddings).bit_length() - 1):
+            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+            count += len(buckets)
+        return total / max(count, 1), count
+
     def probabilities(self, means: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         """Return the probability of each language, from mean embeddings of `counts` subwords."""
         return _softmax(means @ self.output * (self.sharpness * counts / (counts + self.doubt)))
@@ -83,7 +88,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     """
     sample = _sample(labelled, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    bags = [bag.values.to_numpy() for bag in sample["subwords"]]
+    texts = sample["text"].to_numpy()
     random = np.random.default_rng(training.seed)
     model = LanguageModel(
         languages.tolist(),
@@ -93,11 +98,9 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     # Ranks count from 1 within each language, so every language keeps examples to learn from.
     set_aside = sample["row_no"].to_numpy() % _EXAMPLES_PER_CALIBRATION == 0
     if len(languages) > 1:
-        learning = np.flatnonzero(~set_aside)
-        _descend(model, [bags[i] for i in learning], labels[learning], training, random)
+        _descend(model, texts[~set_aside], labels[~set_aside], training, random)
     if len(languages) > 1 and set_aside.any():
-        unseen = np.flatnonzero(set_aside)
-        model = _calibrate(model, [bags[i] for i in unseen], labels[unseen], random)
+        model = _calibrate(model, texts[set_aside], labels[set_aside])
     return model
 
 
@@ -124,7 +127,7 @@ def identify_languages(
 
 
 def subwords(text: str, bucket_bits: int) -> Iterator[np.ndarray]:
-    """Yield the buckets of the 2- to 4-grams of the lower-cased runs of letters, with their ends."""
+    """Yield the buckets of the 2- to 4-grams of each lower-cased run of letters and its ends."""
     padded = f" {unicodedata.normalize('NFC', text).lower()}{' ' * (_LONGEST_SUBWORD - 1)}"
     for start in range(0, len(padded) - _LONGEST_SUBWORD + 1, _CHARACTERS_AT_ONCE):
         stretch = padded[start : start + _CHARACTERS_AT_ONCE + _LONGEST_SUBWORD - 1]
@@ -141,32 +144,33 @@ def subwords(text: str, bucket_bits: int) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """Collect (lang, row_no, subwords) for a bounded number of texts of each language."""
+    """Collect (lang, row_no, text) for a bounded number of excerpts of each language."""
     usable = labelled.select("lang", "text").where(F.col("text").rlike(r"\p{L}")).dropna()
-    draw = uniform(training.seed, "text").alias("draw")
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(draw)).take(training.max_examples + 1)
-    if len(sizes) > training.max_examples:
+    draw, most = uniform(training.seed, "text").alias("draw"), training.max_examples
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(draw)).take(most + 1)
+    if len(sizes) > most:
         raise ValueError("There are more languages than max_examples")
-    quota = training.max_examples // max(len(sizes), 1)
+    quota = most // max(len(sizes), 1)
     shares = [F.lit(value) for lang, size in sizes for value in (lang, (1.2 * quota + 30) / size)]
     drawn = usable.select("lang", draw, F.make_valid_utf8("text"))
     if sizes:
         drawn = drawn.where(F.col("draw") < F.create_map(*shares)[F.col("lang")])
 
-    def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def excerpts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for lang, turn, text in rows:
-            bag = np.concatenate(list(subwords(text, training.bucket_bits))).astype(np.int32)
-            if len(bag):
-                yield lang, turn, bag[:: -(-len(bag) // training.subwords_per_example)]
+            stride = -(-len(text) // training.example_characters)
+            excerpt = " ".join(text.split()[::stride])[: training.example_characters]
+            if any(map(str.isalpha, excerpt)):
+                yield lang, turn, excerpt
 
-    found = map_rows(drawn, examples, "lang string, draw double, subwords array<int>")
+    found = map_rows(drawn, excerpts, "lang string, draw double, text string")
     chosen = first_rows_per_key(found.distinct(), ["lang"], ["draw"], quota)
     return chosen.toArrow().sort_by([("lang", "ascending"), ("row_no", "ascending")])
 
 
 def _descend(
     model: LanguageModel,
-    bags: Sequence[np.ndarray],
+    texts: Sequence[str],
     labels: np.ndarray,
     training: Training,
     random: np.random.Generator,
@@ -176,6 +180,7 @@ def _descend(
     Each step sees a few examples through a random handful of their subwords, which teaches the
     model to judge short texts as well. All languages are drawn equally often.
     """
+    bags = [np.concatenate(list(subwords(text, training.bucket_bits))) for text in texts]
     pool, sizes = np.concatenate(bags), np.array([len(bag) for bag in bags])
     starts, chance = sizes.cumsum() - sizes, 1 / np.bincount(labels)[labels]
     shape = training.steps, training.batch_size
@@ -193,22 +198,17 @@ def _descend(
         model.output[:] -= means.T @ error / len(batch)
 
 
-def _calibrate(
-    model: LanguageModel,
-    bags: Sequence[np.ndarray],
-    labels: np.ndarray,
-    random: np.random.Generator,
-) -> LanguageModel:
-    """Choose the scaling with the least log loss on unseen examples, whole and in small parts."""
-    parts = [random.permutation(bag)[:size] for bag in bags for size in (4, 16, 64, None)]
-    means = np.stack([model.embeddings[part].mean(axis=0) for part in parts])
-    counts = np.array([[len(part)] for part in parts])
-    truth = np.arange(len(parts)), labels.repeat(len(parts) // len(bags))
+def _calibrate(model: LanguageModel, texts: Sequence[str], labels: np.ndarray) -> LanguageModel:
+    """Choose the scaling with the least log loss on unseen texts, whole and cut to a few words."""
+    cuts = (1, 3, 9, None)
+    means, counts = zip(*(model.embed(" ".join(text.split()[:n])) for text in texts for n in cuts))
+    means, counts = np.stack(means), np.maximum(counts, 1)[:, None]
+    truth = np.arange(len(means)), labels.repeat(len(cuts))
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(means, counts)[truth] + 1e-6).mean()
 
-    grid = product(np.geomspace(0.25, 8, 16), (0, 2, 4, 8, 16, 32, 64))
+    grid = product(np.geomspace(0.125, 8, 19), (0, 4, 16, 64, 256))
     return min((replace(model, sharpness=s, doubt=doubt) for s, doubt in grid), key=loss)
 
 
