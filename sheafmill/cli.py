@@ -13,7 +13,7 @@ from sheafmill.plans.declarations import load_declarations
 from sheafmill.plans.refresh import refresh
 from sheafmill.session import build_session
 from sheafmill.sources.catalog import list_tables
-from sheafmill.sources.json_lines import read_lines
+from sheafmill.sources.json_lines import read_lines, skipped_logs
 from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA
 from sheafmill.sources.warehouse import Warehouse
 
@@ -32,9 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest_pdfs(warehouse: Warehouse, options: Namespace) -> None:
     """Replace a table with the chunks of the PDF files in a folder."""
     limits = ChunkSize(options.size, options.overlap)
-    write = ingest_pdfs(warehouse, options.folder, options.table, limits, _READERS[options.reader])
-    unreadable = warehouse.read(f"{options.table}_unreadable").count()
-    print(f"{write.rows_written} chunks written, {unreadable} files unreadable")
+    done = ingest_pdfs(warehouse, options.folder, options.table, limits, _READERS[options.reader])
+    print(f"{done.chunks} chunks written, {done.unreadable_files} files unreadable")
+    _report("left by an earlier run", done.folders_left)
 
 
 def _load_events(warehouse: Warehouse, options: Namespace) -> None:
@@ -42,6 +42,7 @@ def _load_events(warehouse: Warehouse, options: Namespace) -> None:
     write = load_events(warehouse, read_lines(warehouse.spark, options.folder), options.table)
     rejected = warehouse.read(f"{options.table}_rejected").count()
     print(f"{write.rows_written} events written, {rejected} lines rejected")
+    _report("skipped for its name", skipped_logs(warehouse.spark, options.folder))
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -73,6 +74,16 @@ def _unused(warehouse: Warehouse, options: Namespace) -> None:
         print(folder)
 
 
+def _drop(warehouse: Warehouse, options: Namespace) -> None:
+    """Drop a table, clear its folder, and list where its files now lie."""
+    _report("left by an earlier run", warehouse.drop(options.table, purge=True))
+
+
+def _report(reason: str, paths: Sequence[str]) -> None:
+    for path in paths:
+        print(f"{reason}: {path}")
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Show the result of a SQL query on the warehouse's tables."""
     with warehouse.as_default():
@@ -105,5 +116,6 @@ def _parser() -> ArgumentParser:
     command("history", _history, "table")
     command("tables", _tables)
     command("unused", _unused, "table")
+    command("drop", _drop, "table")
     command("sql", _sql, "query")
     return parser

@@ -14,7 +14,14 @@ from pyspark.sql.types import DataType
 
 from sheafmill.functions.text import WORD_CHARACTER
 from sheafmill.sources.catalog import create_schema
-from sheafmill.sources.names import QualifiedName, quote_name, quote_text
+from sheafmill.sources.names import (
+    DEFAULT_CATALOG,
+    DEFAULT_SCHEMA,
+    QualifiedName,
+    quote_name,
+    quote_text,
+    unique_name,
+)
 
 _SQL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
 
@@ -35,17 +42,18 @@ class NamedFunction(ABC):
     description: str
 
     @property
-    @abstractmethod
     def identifier(self) -> str:
         """The name by which SQL text calls the function."""
+        return self.name.sql
 
     @abstractmethod
     def register(self, spark: SparkSession) -> None:
         """Make the function callable, replacing an earlier one of that name."""
 
-    @abstractmethod
     def drop(self, spark: SparkSession) -> None:
         """Remove the function if it is registered."""
+        if spark.catalog.databaseExists(quote_name(self.name.catalog, self.name.schema)):
+            spark.sql(f"DROP FUNCTION IF EXISTS {self.identifier}")
 
     def call(self, /, **arguments: str) -> Column:
         """Call whatever is registered under this name; each argument is a SQL expression."""
@@ -59,10 +67,6 @@ class SqlFunction(NamedFunction):
 
     body: str
 
-    @property
-    def identifier(self) -> str:
-        return self.name.sql
-
     def register(self, spark: SparkSession) -> None:
         create_schema(spark, self.name.catalog, self.name.schema)
         signature = ", ".join(
@@ -83,26 +87,25 @@ class SqlFunction(NamedFunction):
 class PythonFunction(NamedFunction):
     """A Python function, run on Arrow batches; a null argument gives null.
 
-    Spark's catalog cannot store Python code, so it is known by its bare name, for one session.
+    The catalog keeps its name, parameters and description, but cannot store Python code. So each
+    session registers the body again, and until it does, a call fails with a message that says so.
     """
 
     body: Callable
 
     @classmethod
-    def of(cls, body: Callable) -> "PythonFunction":
+    def of(
+        cls, body: Callable, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA
+    ) -> "PythonFunction":
         """Describe a function by its own name, type hints and docstring."""
         types = {name: _SQL_TYPES.get(hint) for name, hint in get_type_hints(body).items()}
         names = list(inspect.signature(body).parameters)
         if not (names and body.__doc__ and all(types.get(name) for name in [*names, "return"])):
             raise ValueError(f"{body.__name__} needs parameters, scalar type hints and a docstring")
         parameters = [Parameter(name, types[name]) for name in names]
-        name = QualifiedName.parse(body.__name__)
+        name = QualifiedName.parse(body.__name__, catalog, schema)
         return cls(name, parameters, types["return"], inspect.getdoc(body), body)
 
-    @property
-    def identifier(self) -> str:
-        return quote_name(self.name.name)
-
     def register(self, spark: SparkSession) -> None:
         body, signature = self.body, inspect.signature(self.body)
         result_type = to_arrow_type(DataType.fromDDL(self.returns))
@@ -112,10 +115,24 @@ class PythonFunction(NamedFunction):
             results = [None if None in call.values() else body(**call) for call in calls]
             return pa.array(results, result_type)
 
-        spark.udf.register(self.name.name, F.arrow_udf(on_batch, self.returns))
-
-    def drop(self, spark: SparkSession) -> None:
-        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.identifier}")
+        missing = quote_text(f"The Python body of {self.name} is not registered in this session")
+        stub = f"CAST(raise_error({missing}) AS {self.returns})"
+        SqlFunction(self.name, self.parameters, self.returns, self.description, stub).register(spark)
+        spark.udf.register(temporary := unique_name("body"), F.arrow_udf(on_batch, self.returns))
+        _lend_body(spark, temporary, self.name)
+        spark.sql(f"DROP TEMPORARY FUNCTION {temporary}")
+
+
+def _lend_body(spark: SparkSession, temporary: str, name: QualifiedName) -> None:
+    """Make the session run a temporary function wherever the stored function `name` is called."""
+    # PySpark registers only bare names, though the session's registry also takes qualified ones.
+    state = spark._jsparkSession.sessionState()
+    registry, parser = state.functionRegistry(), state.sqlParser()
+    some = getattr(spark._jvm, "scala.Some")
+    identifier = getattr(spark._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")
+    stored = identifier(name.name, some(name.schema), some(name.catalog))
+    builder = registry.lookupFunctionBuilder(parser.parseFunctionIdentifier(temporary)).get()
+    registry.registerFunction(stored, state.catalog().lookupPersistentFunction(stored), builder)
 
 
 COUNT_WORDS = SqlFunction(

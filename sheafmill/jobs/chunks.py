@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.jobs.partitions import append_new_loads, rewrite_partitions
 from sheafmill.operators.chunk_quality import PUBLISHED, with_outcome
 from sheafmill.operators.chunks import KEY, clean, for_retrieval
 from sheafmill.operators.quality import (
@@ -15,8 +16,8 @@ from sheafmill.operators.quality import (
     side_by_side,
 )
 from sheafmill.operators.reloads import newer_loads, replace_sources
-from sheafmill.session import cached, materialize
-from sheafmill.sources.folders import GATHERED
+from sheafmill.session import cached, interim_tables, measure
+from sheafmill.sources.folders import GATHERED, Layout
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
@@ -82,21 +83,20 @@ def publish_checked(warehouse: Warehouse, chunks: DataFrame, table: str) -> None
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
     """Merge chunks into `table` so that each source keeps only the rows of its highest load.
 
-    A delivery holds whole loads. One without anything newer leaves the table untouched, so
-    replays are harmless. Rows without a source are set aside in `<table>_unsourced`, once.
+    A delivery holds whole loads, and the table has a partition for each. Only the partitions that
+    gain rows or hold replaced ones are written, so a replay writes nothing. Rows without a source
+    are set aside in `<table>_unsourced`, once.
     """
-    _set_aside_unsourced(warehouse, delivery, f"{table}_unsourced")
-    is_new = not warehouse.exists(table)
-    stored = delivery.where(F.lit(False)) if is_new else warehouse.read(table)
-    loads = materialize(newer_loads(stored, delivery))
-    if is_new or not loads.isEmpty():
-        warehouse.publish(replace_sources(stored, delivery, loads), table)
-
-
-def _set_aside_unsourced(warehouse: Warehouse, delivery: DataFrame, table: str) -> None:
-    unsourced = delivery.where(F.col("source").isNull())
-    if warehouse.exists(table):
-        # There is one load a day, so the list stays short.
-        seen_loads = warehouse.read(table).select(F.collect_set("load_no")).scalar()
-        unsourced = unsourced.where(~F.array_contains(seen_loads, F.col("load_no")))
-    warehouse.append(unsourced, table, GATHERED)
+    append_new_loads(warehouse, delivery.where(F.col("source").isNull()), f"{table}_unsourced")
+    stored, nothing = warehouse.read_for_update(table), delivery.where(F.lit(False))
+    with interim_tables(warehouse.spark) as store:
+        loads = measure(newer_loads(nothing if stored is None else stored, delivery), store)
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return replace_sources(rows, delivery, loads)
+
+        if stored is None:
+            warehouse.publish(merge(nothing), table, Layout(partition_by=["load_no"]))
+        elif loads.row_count:
+            both = F.explode(F.array_compact(F.array("load_no", "stored_load"))).alias("load_no")
+            rewrite_partitions(warehouse, table, loads.rows.select(both), merge)

@@ -1,5 +1,7 @@
 """Ingesting documents into a chunk table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,21 @@ from sheafmill.functions.pdf import PdfReader, read_plain_pdf
 from sheafmill.functions.splitter import STANDARD_SIZE, ChunkSize
 from sheafmill.operators.chunking import chunk_naturally
 from sheafmill.operators.documents import extract_text, placeholder
-from sheafmill.session import cached
-from sheafmill.sources.drop_folder import read_files
+from sheafmill.session import interim_tables
+from sheafmill.sources.drop_folder import fetch_files, list_files
 from sheafmill.sources.folders import GATHERED
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
 
+class Ingestion(NamedTuple):
+    """What a run stored, and the folders of earlier runs' chunks that it may not remove."""
+
+    chunks: int
+    unreadable_files: int
+    folders_left: list[str]
+
+
 def ingest_pdfs(
     warehouse: Warehouse,
     folder: str,
@@ -21,19 +31,28 @@ def ingest_pdfs(
     limits: ChunkSize = STANDARD_SIZE,
     reader: PdfReader = read_plain_pdf,
     use_placeholder: bool = False,
-) -> Write:
+) -> Ingestion:
     """Replace `table` with the chunks of the PDF files at the top of a drop folder.
 
-    Each file is read and parsed once. Those that cannot be read are listed in
-    `<table>_unreadable`. With `use_placeholder`, a folder without any text gives one sample chunk.
+    No text is cached or shuffled. Only the files that gave no chunk are read a second time, to list
+    those that cannot be read in `<table>_unreadable`. With `use_placeholder`, a folder without any
+    text gives one sample chunk.
     """
-    with cached(extract_text(read_files(warehouse.spark, folder), reader)) as extracted:
-        write = publish_chunks(warehouse, extracted, table, limits)
-        unreadable = extracted.where(~F.col("readable")).select("source")
-        warehouse.publish(unreadable, f"{table}_unreadable", GATHERED)
-    if use_placeholder and write.rows_written == 0:
-        return publish_chunks(warehouse, placeholder(warehouse.spark), table, limits)
-    return write
+    spark, aside = warehouse.spark, f"{table}_unreadable"
+
+    def extracted(listing: DataFrame) -> DataFrame:
+        return extract_text(fetch_files(listing, folder), reader)
+
+    with interim_tables(spark) as store:
+        listing = store(list_files(spark, folder))
+        chunks = publish_chunks(warehouse, extracted(listing), table, limits)
+        chunked = warehouse.read(table).where(F.col("chunk_id") == 0).select("source")
+        barren = extracted(store(listing.join(chunked, "source", "anti")))
+        failed = warehouse.publish(barren.where(~F.col("readable")).select("source"), aside, GATHERED)
+    if use_placeholder and chunks.rows_written == 0:
+        chunks = publish_chunks(warehouse, placeholder(spark), table, limits)
+    left = warehouse.purge_unused(table) + warehouse.purge_unused(aside)
+    return Ingestion(chunks.rows_written, failed.rows_written, left)
 
 
 def publish_chunks(

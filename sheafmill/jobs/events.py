@@ -1,6 +1,6 @@
 """Loading, narrowing, summarising and exporting activity events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafmill.functions.values import utc_date
@@ -14,13 +14,11 @@ from sheafmill.operators.events import (
     summarise_departments,
 )
 from sheafmill.session import cached
-from sheafmill.sources.folders import GATHERED, Layout, can_name_folder
+from sheafmill.sources.folders import GATHERED, NULL_PARTITION, Layout, alias_of
 from sheafmill.sources.history import Write
 from sheafmill.sources.json_lines import read_json_lines
 from sheafmill.sources.warehouse import Warehouse
 
-OTHER_ACTION = "(other)"
-
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of JSON logs as nested events; a line that is none goes to `corrupt_line`."""
@@ -58,26 +56,26 @@ def narrow_events(
 def publish_by_day_and_action(warehouse: Warehouse, events: DataFrame, table: str) -> Write:
     """Replace `table` with the events, partitioned by their UTC `event_date` and their action.
 
-    An empty action is stored as null. The rare action that cannot name a folder would fail the
-    whole write, so it is filed under `OTHER_ACTION` and kept in the column `other_action`.
+    An empty action is stored as null. Every other action has partitions of its own, and any
+    reader of the table's name sees it exactly, however long it is. The one exception is the word
+    by which Spark's catalog marks null: it is stored under its alias.
     """
     action = F.nullif("action", F.lit(""))
-    fits = can_name_folder(action)
-    filed = events.withColumns(
-        {
-            "event_date": utc_date("event_time"),
-            "other_action": F.when(~fits, action),
-            "action": F.when(fits, action).otherwise(OTHER_ACTION),
-        }
-    )
+    stored = F.when(action == NULL_PARTITION, _reserved_alias()).otherwise(action)
+    filed = events.withColumns({"event_date": utc_date("event_time"), "action": stored})
     layout = Layout(partition_by=["event_date", "action"], gather=True)
     return warehouse.publish(filed, table, layout)
 
 
 def read_by_day_and_action(warehouse: Warehouse, table: str) -> DataFrame:
-    """Read what `publish_by_day_and_action` stored, with every action back in its place."""
-    restored = warehouse.read(table).withColumn("action", F.coalesce("other_action", "action"))
-    return restored.drop("other_action")
+    """Read the table with that one word restored; a filter on `action` still prunes partitions."""
+    action = F.col("action")
+    restored = F.when(action == _reserved_alias(), NULL_PARTITION).otherwise(action)
+    return warehouse.read(table).withColumn("action", restored)
+
+
+def _reserved_alias() -> Column:
+    return F.concat(F.lit(NULL_PARTITION), alias_of(F.lit(NULL_PARTITION)))
 
 
 def export_events(warehouse: Warehouse, events: DataFrame, table: str) -> str:

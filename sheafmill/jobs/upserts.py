@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.jobs.partitions import rewrite_partitions
 from sheafmill.operators.groups import latest_per_key
-from sheafmill.session import estimated_bytes, fits_broadcast
+from sheafmill.operators.skew import join_by_key
+from sheafmill.session import estimated_bytes, fits_broadcast, interim_tables, measure
+from sheafmill.sources.folders import PLAIN, Layout
 from sheafmill.sources.history import Write
 from sheafmill.sources.warehouse import Warehouse
 
-# Below this share of the table's size, reading the table twice is cheaper than shuffling it.
+# Below this share of the table's size, it pays to pick the delivered keys before the shuffle.
 _SMALL_DELIVERY_SHARE = 0.1
 
 
@@ -20,28 +23,55 @@ def upsert(
     table: str,
     keys: Sequence[str],
     recency: Sequence[str],
-) -> Write:
+    partition_by: str | None = None,
+) -> Write | None:
     """Insert a delivery's new keys into `table` and update those for which it has a later row.
 
-    Late, repeated and replayed rows never win over a later stored one.
+    Late, repeated and replayed rows never win over a later stored one, and a delivery that changes
+    nothing writes nothing. With `partition_by`, a column of whole numbers or dates, only the
+    partitions that gain or lose a row are written; without it, the whole table is.
     """
-    stored = warehouse.read(table) if warehouse.exists(table) else delivery.where(F.lit(False))
-    contested, untouched = _split_by_delivery(stored, delivery, keys)
-    merged = latest_per_key(contested.unionByName(delivery), keys, recency)
-    return warehouse.publish(untouched.unionByName(merged), table)
+    if (stored := warehouse.read_for_update(table)) is None:
+        layout = Layout(partition_by=[partition_by], gather=True) if partition_by else PLAIN
+        return warehouse.publish(latest_per_key(delivery, keys, recency), table, layout)
 
+    with interim_tables(warehouse.spark) as store:
+        changes = measure(_changes(_contested(stored, delivery, keys), delivery, keys, recency), store)
 
-def _split_by_delivery(
-    stored: DataFrame, delivery: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Return the stored rows to compare with a delivery, and those that need not be shuffled."""
+        def revise(rows: DataFrame) -> DataFrame:
+            keyed = rows.withColumn("_key", F.struct(*keys))
+            kept = join_by_key(keyed, changes.rows.select("_key"), ["_key"], "anti", changes.is_small)
+            return kept.drop("_key").unionByName(changes.rows.select("winner.*"))
+
+        if not changes.row_count:
+            return None
+        if partition_by is None:
+            return warehouse.publish(revise(stored), table)
+        both = changes.rows.select(F.inline(F.array_compact(F.array("winner", "loser"))))
+        return rewrite_partitions(warehouse, table, both.select(partition_by), revise)
+
+
+def _contested(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return stored rows that include all whose key is delivered."""
     is_small = estimated_bytes(delivery) < _SMALL_DELIVERY_SHARE * estimated_bytes(stored)
     if not (is_small and fits_broadcast(delivery)):
-        return stored, stored.where(F.lit(False))
+        return stored
     # Within a struct, null equals null, as it does in a grouping.
     key = F.struct(*keys).alias("_key")
-    keyed, delivered = stored.select("*", key), F.broadcast(delivery.select(key).distinct())
+    delivered = F.broadcast(delivery.select(key).distinct())
+    return stored.select("*", key).join(delivered, "_key", "semi").drop("_key")
+
+
+def _changes(
+    stored: DataFrame, delivery: DataFrame, keys: Sequence[str], recency: Sequence[str]
+) -> DataFrame:
+    """Return (_key, winner, loser) for each delivered row that beats the stored one, if any."""
+    row = F.struct(*recency, *(name for name in delivery.columns if name not in recency))
+    flagged = stored.withColumn("_stored", F.lit(True))
+    both = flagged.unionByName(delivery.withColumn("_stored", F.lit(False)))
     return (
-        keyed.join(delivered, "_key", "semi").drop("_key"),
-        keyed.join(delivered, "_key", "anti").drop("_key"),
+        both.groupBy(*keys)
+        .agg(F.max(row).alias("winner"), F.max(F.when(F.col("_stored"), row)).alias("loser"))
+        .where(~F.col("winner").eqNullSafe(F.col("loser")))
+        .select(F.struct(*keys).alias("_key"), "winner", "loser")
     )

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.operators.skew import join_by_key
-from sheafmill.session import interim_tables, materialize
+from sheafmill.session import Store, interim_tables, materialize, measure
 
 # A graph of at most this many edges is small enough for one task to finish.
 MAX_EDGES_PER_TASK = 500_000
 
 
 def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK, store: Store = materialize
 ) -> DataFrame:
     """Return (node, component) for the nodes of undirected edges (a, b).
 
@@ -22,24 +22,25 @@ def connected_components(
     the neighbour with the lowest hash, which shrinks it by a constant factor per pass whatever
     its shape (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020). Every pass is
     stored in the shared folder, so plans stay short and lost executors cost one pass at most.
+    Only the result, which goes to `store`, is kept.
     """
-    with interim_tables(edges.sparkSession) as store:
-        edges = store(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
+    with interim_tables(edges.sparkSession) as briefly:
+        edges, count, _ = measure(edges.toDF("a", "b").where(F.col("a") != F.col("b")), briefly)
         merges = []
-        while edges.count() > max_edges_per_task:
-            merges.append(store(_choose_leaders(edges, seed=len(merges))))
-            edges = store(_contract(edges, merges[-1]))
+        while count > max_edges_per_task:
+            merges.append(briefly(_choose_leaders(edges, seed=len(merges))))
+            edges, count, _ = measure(_contract(edges, merges[-1]), briefly)
 
         labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
         if not merges:
-            return materialize(labels)
+            return store(labels)
         for leaders in reversed(merges):
             labelled = join_by_key(leaders, labels.toDF("leader", "component"), ["leader"], "left")
             component = F.coalesce("component", "leader").alias("component")
-            labels = store(labelled.select("node", component))
-        names = store(labels.groupBy("component").agg(F.min("node").alias("name")))
+            labels = briefly(labelled.select("node", component))
+        names = briefly(labels.groupBy("component").agg(F.min("node").alias("name")))
         named = join_by_key(labels, names, ["component"])
-        return materialize(named.select("node", F.col("name").alias("component")))
+        return store(named.select("node", F.col("name").alias("component")))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Two linked tags must meet early in any fixed order of their events (the prefix filter of
 Chaudhuri, Ganti and Kaushik, ICDE 2006). Here ordinary events, with a bounded number of tags, come
-first, and only they are searched for pairs. A crowded event adds to the count of a pair that is
-already known, and proposes partners only to the tags that crowded events alone could link.
+first, and only they are searched for all pairs. A crowded event adds to the count of a pair that
+is already known. Tags that crowded events alone could link are connected through a few partners
+each, and only those that are then still apart are compared with more.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafmill.operators.skew import join_by_key
-from sheafmill.session import materialize
+from sheafmill.operators.components import connected_components
+from sheafmill.operators.skew import join_by_key, join_in_blocks
+from sheafmill.session import Measured, Store, materialize, measure
+
+# A pass aims at this many meetings per use of a tag, and offers at least this many times the
+# partners of the pass before.
+_PASS_FACTOR = 8
+_SEAT = ["event_id", "seat"]
 
 
 @dataclass(frozen=True)
@@ -37,24 +44,31 @@ class LinkRule:
         return (shared >= self.min_shared) & large_share
 
 
-def linking_pairs(events: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
-    """From rows of (event_id, tags), return the distinct tags and pairs (a, b) of linked tags.
+def linking_pairs(
+    events: DataFrame, rule: LinkRule, store: Store = materialize
+) -> tuple[Measured, DataFrame]:
+    """From rows of (event_id, tags), return a row per `tag` and pairs (a, b) of connected tags.
 
-    An event may span several rows. The pairs connect exactly the tags that all links connect;
-    redundant ones may be left out.
+    An event may span several rows. The pairs connect exactly the tags that all links connect.
     """
     sizes = events.groupBy("event_id").agg(F.sum(F.array_size("tags")).alias("size"))
-    crowds = materialize(sizes.where(F.col("size") > rule.crowded_above))
-    pairs = materialize(_count_pairs(join_by_key(events, crowds, ["event_id"], "anti")))
-    crowded = materialize(
-        join_by_key(events, crowds, ["event_id"])
-        .select("event_id", F.explode("tags").alias("tag"), "size")
-        .distinct()
+    crowds = measure(sizes.where(F.col("size") > rule.crowded_above), store)
+    ordinary, large = (
+        join_by_key(events, crowds.rows, ["event_id"], how, crowds.is_small)
+        for how in ("anti", "inner")
     )
-    tags = materialize(_tag_profiles(pairs, crowded))
+    pairs = store(_count_pairs(ordinary))
+    crowded = store(large.select("event_id", F.explode("tags").alias("tag"), "size").distinct())
+
+    in_crowds = F.col("crowded_events")
+    is_eligible = rule.holds(in_crowds, F.col("events"), in_crowds)
+    tags = measure(_tag_profiles(pairs, crowded), store, counting=is_eligible)
     crowded = crowded.drop("size")
-    through_ordinary = _links_through_ordinary(pairs, crowded, tags, rule)
-    return tags.select("tag"), through_ordinary.union(_links_within_crowded(crowded, tags, rule))
+    links = _links_through_ordinary(pairs, crowded, tags, rule, store)
+    if tags.row_count > 1:
+        eligible = tags._replace(rows=tags.rows.where(is_eligible))
+        links = links.union(_links_within_crowded(crowded, eligible, rule, store))
+    return tags, links
 
 
 def _count_pairs(ordinary: DataFrame) -> DataFrame:
@@ -88,61 +102,114 @@ def _tag_profiles(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _links_through_ordinary(
-    pairs: DataFrame, crowded: DataFrame, tags: DataFrame, rule: LinkRule
+    pairs: DataFrame, crowded: DataFrame, tags: Measured, rule: LinkRule, store: Store
 ) -> DataFrame:
     """Return all links between tags that share at least one ordinary event."""
     pairs = pairs.where(F.col("a") != F.col("b"))
-    profile = tags.select("tag", "events", "crowded_events")
+    profile = tags.rows.select("tag", "events", "crowded_events")
     for side in "ab":
-        pairs = join_by_key(pairs, profile.toDF(side, f"events_{side}", f"crowded_{side}"), [side])
+        own = profile.toDF(side, f"events_{side}", f"crowded_{side}")
+        pairs = join_by_key(pairs, own, [side], is_small=tags.is_small)
 
     shared, sizes = F.col("shared"), (F.col("events_a"), F.col("events_b"))
     certain = rule.holds(shared, *sizes)
     possible = rule.holds(shared + F.least("crowded_a", "crowded_b"), *sizes)
+    pairs, doubtful, _ = measure(pairs.where(possible), store, counting=~certain)
+    links = pairs.where(certain).select("a", "b")
+    if not doubtful:
+        return links
     # Starting from the tag with fewer crowded events keeps the lookups few.
     a_first = F.col("crowded_a") <= F.col("crowded_b")
     ends = F.when(a_first, F.array("a", "b")).otherwise(F.array("b", "a"))
+    asked = pairs.where(~certain).withColumns({"start": ends[0], "other": ends[1]})
+    lookups = join_in_blocks(asked, crowded.toDF("event_id", "start"), ["start"], store)
     confirmed = (
-        pairs.where(possible & ~certain)
-        .withColumns({"start": ends[0], "other": ends[1]})
-        .join(crowded.toDF("event_id", "start"), "start")
-        .join(crowded.toDF("event_id", "other"), ["event_id", "other"])
+        lookups.join(crowded.toDF("event_id", "other"), ["event_id", "other"])
         .groupBy("a", "b", shared, *sizes)
         .count()
         .where(rule.holds(shared + F.col("count"), *sizes))
     )
-    return pairs.where(certain).select("a", "b").union(confirmed.select("a", "b"))
+    return links.union(confirmed.select("a", "b"))
 
 
-def _links_within_crowded(crowded: DataFrame, tags: DataFrame, rule: LinkRule) -> DataFrame:
-    """Return links that connect all tags whose crowded events alone are enough to link them.
+def _links_within_crowded(
+    crowded: DataFrame, eligible: Measured, rule: LinkRule, store: Store
+) -> DataFrame:
+    """Return few pairs that connect all tags whose crowded events alone are enough to link them.
 
     Among tags with the same crowded events, the one with the fewest events overall is linked to
-    whatever any of them is linked to in this way, so only that one is offered as a partner. And
-    as one shared event is too few, two tags need not meet in the event that is the largest of
-    both. So the largest event of all, however many tags it has, proposes no pair.
+    whatever any of them is linked to in this way. So only that leader is offered as a partner, and
+    a tag that is linked to its own leader needs no other.
     """
-    in_crowds = F.col("crowded_events")
-    eligible = tags.where(rule.holds(in_crowds, F.col("events"), in_crowds))
-    rarest = F.min(F.struct("events", "tag", "largest")).alias("rarest")
-    partners = eligible.groupBy("fingerprint").agg(rarest).select("rarest.*")
-
-    def seated(chosen: DataFrame, side: str, in_largest: list, elsewhere: list) -> DataFrame:
-        is_largest = F.col("event_id") == F.col("largest")
-        seat = F.explode(F.when(is_largest, F.lit(in_largest)).otherwise(F.lit(elsewhere)))
-        found = crowded.join(chosen, "tag").select("event_id", seat, "tag", "events", "largest")
-        return found.toDF("event_id", "seat", side, f"events_{side}", f"largest_{side}")
-
-    # Two tags share exactly one seat in an event, or none if it is the largest of both.
-    meetings = seated(eligible, "a", in_largest=[1], elsewhere=[0]).join(
-        seated(partners, "b", in_largest=[0], elsewhere=[0, 1]), ["event_id", "seat"]
-    )
-    sizes = F.col("events_a"), F.col("events_b")
+    rarest = F.min(F.struct("events", "tag")).alias("leader")
+    leaders = eligible.rows.groupBy("fingerprint").agg(rarest)
+    led = join_by_key(eligible.rows, leaders, ["fingerprint"], is_small=eligible.is_small)
+    leads = F.col("tag") == F.col("leader.tag")
+    follows = ~leads & rule.holds(F.col("crowded_events"), F.col("events"), F.col("leader.events"))
+    open_tags = led.where(~follows).select("tag", "events", "largest", leads.alias("leads"))
+    uses = measure(join_by_key(crowded, open_tags, ["tag"], is_small=eligible.is_small), store)
+    return led.where(follows).select("tag", "leader.tag").union(_connect(uses, rule, store))
+
+
+def _connect(uses: Measured, rule: LinkRule, store: Store) -> DataFrame:
+    """Link groups of tags in passes; each offers a larger share of the leaders, and the last all."""
+    asking = grouped = uses.rows.withColumn("group", F.col("tag"))
+    groups, share = grouped.select("tag", "group").limit(0), 0.0
+    while True:
+        askers = _seated(asking, "a", in_largest=[1], elsewhere=[0])
+        partners = _seated(grouped.where("leads"), "b", in_largest=[0], elsewhere=[0, 1])
+        if not (meetings := _count_meetings(askers, partners)):
+            return groups
+        share = _PASS_FACTOR * max(share, uses.row_count / meetings)
+        offered = partners.where(F.pmod(F.xxhash64("b"), F.lit(2**40)) < share * 2**40)
+        links = groups.union(_joined_groups(join_in_blocks(askers, offered, _SEAT, store), rule))
+        if share >= 1:
+            return links
+        groups = connected_components(links, store=store).toDF("tag", "group")
+        known = join_by_key(uses.rows, groups, ["tag"], "left")
+        grouped = store(known.withColumn("group", F.coalesce("group", "tag")))
+        asking = store(_still_asking(grouped, store))
+
+
+def _still_asking(uses: DataFrame, store: Store) -> DataFrame:
+    """Drop the leaders that are in the largest group of each of their events.
+
+    Any link that such a tag still lacks is found from its other end.
+    """
+    sizes = uses.groupBy("event_id", "group").count()
+    main = store(sizes.groupBy("event_id").agg(F.max(F.struct("count", "group")).alias("main")))
+    must_ask = ~F.col("leads") | (F.col("group") != F.col("main.group"))
+    tags = store(join_by_key(uses, main, ["event_id"]).where(must_ask).select("tag").distinct())
+    return join_by_key(uses, tags, ["tag"], "semi")
+
+
+def _seated(uses: DataFrame, side: str, in_largest: list[int], elsewhere: list[int]) -> DataFrame:
+    """Seat one side so that two tags meet once in an event, or never if it is the largest of both.
+
+    One shared event is too few for a link, so the largest event of all proposes no pair.
+    """
+    is_largest = F.col("event_id") == F.col("largest")
+    seat = F.explode(F.when(is_largest, F.lit(in_largest)).otherwise(F.lit(elsewhere)))
+    facts = ("group", "events", "largest")
+    seated = uses.select("event_id", seat, "tag", *facts)
+    return seated.toDF(*_SEAT, side, *(f"{name}_{side}" for name in facts))
+
+
+def _count_meetings(askers: DataFrame, partners: DataFrame) -> float:
+    asking, offered = (rows.groupBy(_SEAT).count() for rows in (askers, partners))
+    both = asking.join(offered.toDF(*_SEAT, "partners"), _SEAT)
+    return both.select(F.sum(F.col("count").cast("double") * F.col("partners"))).first()[0] or 0
+
+
+def _joined_groups(meetings: DataFrame, rule: LinkRule) -> DataFrame:
+    """Return, once each, the pairs of different groups that two of the meeting tags link."""
+    sizes, groups = (F.col("events_a"), F.col("events_b")), ("group_a", "group_b")
     skipped = (F.col("largest_a") == F.col("largest_b")).cast("int").alias("skipped")
     return (
-        meetings.where((F.col("a") != F.col("b")) & rule.holds(F.least(*sizes), *sizes))
-        .groupBy("a", "b", *sizes, skipped)
+        meetings.where((F.col("group_a") != F.col("group_b")) & rule.holds(F.least(*sizes), *sizes))
+        .groupBy("a", "b", *groups, *sizes, skipped)
         .count()
         .where(rule.holds(F.col("count") + F.col("skipped"), *sizes))
-        .select("a", "b")
+        .select(F.least(*groups), F.greatest(*groups))
+        .distinct()
     )

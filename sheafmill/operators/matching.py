@@ -28,17 +28,19 @@ def term_matcher(terms: DataFrame) -> Matcher:
     match nothing. A short list is broadcast as an automaton that reads each text once, with no
     shuffle; any other list is joined, with the same result.
     """
-    usable = terms.where(F.col("keyword") != "").select("term_id", "keyword")
+    # Spark and Python follow different Unicode versions, so only Spark ever changes case.
+    keyword = F.lower("keyword").alias("keyword")
+    usable = terms.where(F.col("keyword") != "").select("term_id", keyword)
     characters = usable.select(F.sum(F.length("keyword"))).first()[0]
     if characters and characters <= MAX_BROADCAST_CHARACTERS:
         return _automaton_matcher(terms.sparkSession, usable.collect())
-    return partial(_match_by_join, usable.select("term_id", F.lower("keyword").alias("_keyword")))
+    return partial(_match_by_join, usable.withColumnRenamed("keyword", "_keyword"))
 
 
 def _automaton_matcher(spark: SparkSession, terms: list[Row]) -> Matcher:
     ids_by_keyword = defaultdict(list)
     for term in terms:
-        ids_by_keyword[term.keyword.lower()].append(term.term_id)
+        ids_by_keyword[term.keyword].append(term.term_id)
     automaton = ahocorasick.Automaton()
     for keyword, ids in ids_by_keyword.items():
         automaton.add_word(keyword, ids)
@@ -48,11 +50,11 @@ def _automaton_matcher(spark: SparkSession, terms: list[Row]) -> Matcher:
     @F.arrow_udf("array<bigint>")
     def matching_ids(texts: pa.Array) -> pa.Array:
         scan = shared.value.iter
-        scans = (scan(text.lower()) if text else () for text in texts.to_pylist())
+        scans = (scan(text) if text else () for text in texts.to_pylist())
         found = [list({term_id for _, ids in hits for term_id in ids}) for hits in scans]
         return pa.array(found, pa.list_(pa.int64()))
 
-    return lambda rows: rows.withColumn("term_id", F.explode(matching_ids("text")))
+    return lambda rows: rows.withColumn("term_id", F.explode(matching_ids(F.lower("text"))))
 
 
 def _match_by_join(terms: DataFrame, rows: DataFrame) -> DataFrame:
@@ -67,12 +69,13 @@ def _match_by_join(terms: DataFrame, rows: DataFrame) -> DataFrame:
         F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
         for length in _ANCHOR_LENGTHS
     )
-    candidates = (
+    offered = (
         identified.select("_text_id", "text")
         .dropDuplicates(["_text_id"])
         .select("_text_id", F.explode(F.array_distinct(F.concat(*substrings))).alias("_anchor"))
-        .join(anchored, "_anchor")
     )
+    # Nearly every text offers the commonest letters, so the anchors are hot keys.
+    candidates = join_by_key(offered, anchored, ["_anchor"])
     return (
         join_by_key(identified, candidates, ["_text_id"])
         .where(F.contains(F.lower("text"), "_keyword"))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from sheafmill.operators.chunks import KEY, has_key
 from sheafmill.operators.skew import join_by_key
-from sheafmill.session import materialize
+from sheafmill.session import Measured, materialize
 
 
 def newer_loads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Return (source, load_no) where a delivery's highest load is above any stored one."""
+    """Return (source, load_no, stored_load) where a delivered load is above all stored ones."""
     arrived = delivery.where(F.col("source").isNotNull()).select("source", "load_no")
     known = stored.select("source", F.col("load_no").alias("stored_load"))
     return (
@@ -17,14 +17,13 @@ def newer_loads(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.max("load_no").alias("load_no"), F.max("stored_load").alias("stored_load"))
         .where(F.col("stored_load").isNull() | (F.col("load_no") > F.col("stored_load")))
-        .drop("stored_load")
     )
 
 
-def replace_sources(stored: DataFrame, delivery: DataFrame, loads: DataFrame) -> DataFrame:
+def replace_sources(stored: DataFrame, delivery: DataFrame, loads: Measured) -> DataFrame:
     """Replace all stored chunks of each source in `loads` with the delivered ones of that load."""
-    kept = join_by_key(stored, loads, ["source"], "anti")
-    arrived = join_by_key(delivery, loads, ["source", "load_no"], "semi")
+    kept = join_by_key(stored, loads.rows, ["source"], "anti", loads.is_small)
+    arrived = join_by_key(delivery, loads.rows, ["source", "load_no"], "semi", loads.is_small)
     return kept.unionByName(arrived).select(*stored.columns)
 
 

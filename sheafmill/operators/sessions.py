@@ -7,12 +7,12 @@ day, and no task ever holds all sightings of a user.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafmill.functions.values import later_by, period_no
+from sheafmill.functions.values import later_by, period_no, utc_date
 from sheafmill.operators.skew import join_by_key
-from sheafmill.session import materialize
+from sheafmill.session import Store, materialize
 
 IDLE_GAP = timedelta(minutes=30)
 SESSION_COLUMNS = ("user_id", "first_at", "last_at", "event_count")
@@ -24,57 +24,65 @@ def sightings_of(events: DataFrame) -> DataFrame:
     return sightings.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def sessionize(sightings: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
+def sessionize(
+    sightings: DataFrame, gap: timedelta = IDLE_GAP, store: Store = materialize
+) -> DataFrame:
     """Return (user_id, first_at, last_at, event_count) for every session.
 
     A sighting at most `gap` after the one before continues its session; `event_count` counts
     distinct event ids.
     """
-    return _sessions(sightings, _slots(sightings, gap), gap)
-
-
-def update_sessions(
-    sessions: DataFrame, sightings: DataFrame, reopened: DataFrame, gap: timedelta = IDLE_GAP
-) -> DataFrame:
-    """Rebuild each reopened user's sessions from `since` on, and keep all other sessions."""
-    since = F.col("since")
-    kept = sessions.join(reopened, "user_id", "left").where(
-        since.isNull() | (F.col("last_at") < since)
-    )
-    slots = _slots(sightings, gap).join(reopened, "user_id").where(F.col("slot_end") >= since)
-    return kept.select(*SESSION_COLUMNS).union(_sessions(sightings, slots, gap))
-
-
-def reopened_by(
-    sessions: DataFrame, new_sightings: DataFrame, gap: timedelta = IDLE_GAP
-) -> DataFrame:
-    """Return (user_id, since): from when on the new sightings can change a user's sessions."""
-    earliest = new_sightings.groupBy("user_id").agg(F.min("event_time").alias("earliest"))
-    reached = F.when(later_by("last_at", gap) >= F.col("earliest"), F.col("first_at"))
-    return (
-        earliest.join(sessions, "user_id", "left")
-        .groupBy("user_id")
-        .agg(F.min(F.least("earliest", reached)).alias("since"))
-    )
-
-
-def _slots(sightings: DataFrame, gap: timedelta) -> DataFrame:
-    return sightings.groupBy("user_id", period_no("event_time", gap).alias("slot")).agg(
+    slotted = sightings.withColumn("slot", period_no("event_time", gap))
+    slots = slotted.groupBy("user_id", "slot").agg(
         F.min("event_time").alias("slot_start"), F.max("event_time").alias("slot_end")
     )
-
-
-def _sessions(sightings: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("slot_start") <= later_by(F.lag("slot_end").over(in_order), gap)
     opening = F.when(continues, None).otherwise(F.col("slot_start"))
     labelled = slots.withColumn("opening", opening).select(
         "user_id", "slot", F.max("opening").over(in_order).alias("first_at")
     )
-    slotted = sightings.withColumn("slot", period_no("event_time", gap))
     event_count = F.count_distinct("event_id").alias("event_count")
     return (
-        join_by_key(slotted, materialize(labelled), ["user_id", "slot"])
+        join_by_key(slotted, store(labelled), ["user_id", "slot"])
         .groupBy("user_id", "first_at")
         .agg(F.max("event_time").alias("last_at"), event_count)
     )
+
+
+def daily_spans(sightings: DataFrame) -> DataFrame:
+    """Return (user_id, day, first_at, last_at): when each user was seen on each UTC day."""
+    return sightings.groupBy("user_id", utc_date("event_time").alias("day")).agg(
+        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
+    )
+
+
+def reopened_by(sessions: DataFrame, arrived: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Return (user_id, first_at, last_at) of the sessions within `gap` of any `daily_spans`."""
+    opens, closes = later_by("first_at", -gap), later_by("last_at", gap)
+    new = arrived.withColumnsRenamed({"first_at": "new_from", "last_at": "new_to"})
+    return (
+        sessions.withColumn("day", _each_day(opens, closes))
+        .join(new, ["user_id", "day"])
+        .where((F.col("new_from") <= closes) & (F.col("new_to") >= opens))
+        .select("user_id", "first_at", "last_at")
+        .distinct()
+    )
+
+
+def spans_by_day(spans: DataFrame) -> DataFrame:
+    """Give each (user_id, day) the array `spans` of the (first_at, last_at) that touch it."""
+    days = spans.withColumn("day", _each_day(F.col("first_at"), F.col("last_at")))
+    return days.groupBy("user_id", "day").agg(
+        F.collect_list(F.struct("first_at", "last_at")).alias("spans")
+    )
+
+
+def sightings_within(sightings: DataFrame, spans: DataFrame) -> DataFrame:
+    """Keep the sightings, with their `day`, that lie in one of their user's `spans_by_day`."""
+    inside = F.exists("spans", lambda span: F.col("event_time").between(span.first_at, span.last_at))
+    return join_by_key(sightings, spans, ["user_id", "day"]).where(inside).drop("spans")
+
+
+def _each_day(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(utc_date(start), utc_date(end)))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafmill.session import fits_broadcast
+from sheafmill.session import Store, fits_broadcast, measure
 from sheafmill.sources.names import free_column
 
 SALTS = 1024
@@ -22,16 +22,21 @@ _SAMPLE_SHARE = 0.01
 
 
 def join_by_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is "inner", "left", "semi" or "anti".
 
-    `per_key` is measured, so it should be cheap to read, and broadcast if it is small. Otherwise
-    the rows of hot keys are spread over many tasks, which each get a copy of their `per_key` rows.
+    `per_key` is broadcast if it is small. Unless `is_small` passes on an earlier measurement, it is
+    measured here, so it should be cheap to read. Otherwise the rows of hot keys are spread over
+    many tasks, which each get a copy of their `per_key` rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would keep the copies that spreading a hot key makes")
-    if fits_broadcast(per_key):
+    if fits_broadcast(per_key) if is_small is None else is_small:
         return rows.join(F.broadcast(per_key), list(keys), how)
 
     is_hot, salt = _is_hot(rows, keys), free_column("salt", rows, per_key)
@@ -42,6 +47,34 @@ def join_by_key(
     return rows.withColumn(salt, own_salt).join(copies, [*keys, salt], how).drop(salt)
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], store: Store, block_rows: int = 1024
+) -> DataFrame:
+    """Inner-join two tables of distinct rows, which are cheap to read and may share hot keys.
+
+    A key's rows are dealt into blocks of about `block_rows` on each side, and every two blocks
+    meet on their own, so its pairs are spread over as many tasks as they need.
+    """
+    sides = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    counts = F.array(*(F.ceil(F.count_if(F.col("side") == side) / block_rows) for side in (0, 1)))
+    blocks, *cell = (free_column(label, left, right) for label in ("blocks", "left", "right"))
+    sized = sides.groupBy(*keys).agg(counts.alias(blocks))
+    hot = measure(sized.where(F.array_max(blocks) > 1), store)
+    if not hot.row_count:
+        return left.join(right, list(keys))
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.greatest(F.col(blocks)[of], F.lit(1)) for of in (side, 1 - side))
+        return (
+            join_by_key(rows, hot.rows, keys, "left", hot.is_small)
+            .withColumn(cell[side], F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(cell[1 - side], F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop(blocks)
+        )
+
+    return dealt(left, 0).join(dealt(right, 1).hint("merge"), [*keys, *cell]).drop(*cell)
+
+
 def flag_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from sheafmill.operators.cooccurrence import LinkRule, linking_pairs
 from sheafmill.operators.groups import first_rows_per_key
 from sheafmill.operators.quality import count_by
 from sheafmill.operators.skew import join_by_key
+from sheafmill.session import interim_tables, materialize
 
 USED_TOGETHER = LinkRule(min_shared=2, min_share=Fraction(1, 10))
 
@@ -34,11 +35,15 @@ def group_tags(events: DataFrame, rule: LinkRule = USED_TOGETHER) -> DataFrame:
     links is a group of its own.
     """
     named = events.select("event_id", F.filter("tags", lambda tag: tag != "").alias("tags"))
-    tags, links = linking_pairs(named, rule)
-    members = connected_components(links).toDF("tag", "group_tag")
-    sized = join_by_key(members, count_by(members, "group_tag", name="group_size"), ["group_tag"])
-    return tags.join(sized, "tag", "left").select(
-        "tag",
-        F.coalesce("group_tag", "tag").alias("group_tag"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    with interim_tables(events.sparkSession) as store:
+        tags, links = linking_pairs(named, rule, store)
+        members = connected_components(links, store=store).toDF("tag", "group_tag")
+        sizes = count_by(members, "group_tag", name="group_size")
+        sized = join_by_key(members, sizes, ["group_tag"], is_small=tags.is_small)
+        return materialize(
+            tags.rows.join(sized, "tag", "left").select(
+                "tag",
+                F.coalesce("group_tag", "tag").alias("group_tag"),
+                F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            )
+        )

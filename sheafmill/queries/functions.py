@@ -1,13 +1,15 @@
 """Queries that register a catalog function and call it by name."""
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafmill.functions.catalog import COUNT_WORDS
+from sheafmill.functions.catalog import COUNT_WORDS, PythonFunction
 from sheafmill.operators.tool_calls import apply_calls
 from sheafmill.sources.inputs import read_input
+from sheafmill.sources.names import unique_name
 
 
 def register_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,35 @@ WITH judged AS (
 )
 SELECT call_id, outcome, CASE WHEN outcome = 'ok' THEN {_WORD_COUNT} END AS word_count FROM judged
 """
+
+
+def schema_scoped_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call, replace and drop Python functions of one name in two schemas, each on its own."""
+
+    def count_words(text: str) -> int:
+        """The number of runs of characters other than white space."""
+        return len(text.split())
+
+    words, pieces = (
+        replace(PythonFunction.of(count_words, schema=unique_name(label)), returns="int")
+        for label in ("words", "pieces")
+    )
+    pieces = replace(
+        pieces,
+        description="The number of pieces between runs of ASCII white space.",
+        body=lambda text: len(re.findall(r"\s+", text, re.ASCII)) + 1,
+    )
+    for function in (words, replace(pieces, body=lambda text: -1), pieces):
+        function.register(spark)
+    both = {"word_count": words.call(text="text"), "piece_count": pieces.call(text="text")}
+    counted = read_input(spark, data_dir, "pdf_texts").withColumns(both)
+    pieces.drop(spark)
+    return counted.select("source", *both, words.call(text="text").alias("count_after_drop"))
+
+
+COUNTS_PER_SCHEMA_SQL = rf"""
+SELECT source, {_WORD_COUNT} AS word_count,
+    len(regexp_extract_all(text, '[ \t-\r]+'))::INT + 1 AS piece_count,
+    word_count AS count_after_drop
+FROM pdf_texts
+"""

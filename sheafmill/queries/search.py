@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sheafmill.jobs.chunks import publish_for_retrieval
 from sheafmill.jobs.documents import publish_chunks
 from sheafmill.operators import search
-from sheafmill.operators.chunks import for_retrieval
+from sheafmill.operators.chunks import KEY, for_retrieval, has_key, long_enough
+from sheafmill.operators.groups import latest_per_key
+from sheafmill.operators.ranking import rank_chunks
 from sheafmill.queries.workspace import KEYWORD
 from sheafmill.sources.inputs import read_input
 from sheafmill.sources.warehouse import Warehouse
@@ -81,3 +83,35 @@ FROM (
 )
 QUALIFY row_no <= 5
 """
+
+
+def rank_chunks_for_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrieve, by BM25, the 20 most relevant current chunks for every saved search."""
+    usable = long_enough(read_input(spark, data_dir, "pdf_chunks")).where(has_key())
+    current = latest_per_key(usable, KEY, ["load_no", "text"])
+    return rank_chunks(current, read_input(spark, data_dir, "search_terms"))
+
+
+BM25_RANKING_SQL = r"""
+WITH kept AS (
+    SELECT source, chunk_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    FROM pdf_chunks WHERE source IS NOT NULL AND chunk_id IS NOT NULL AND length(text) >= 20
+    QUALIFY row_number() OVER (PARTITION BY source, chunk_id ORDER BY load_no DESC, text DESC) = 1
+), postings AS (
+    SELECT source, chunk_id, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+    FROM (SELECT source, chunk_id, len(words) AS size, unnest(words) AS word FROM kept)
+    GROUP BY source, chunk_id, size, word
+), wanted AS (
+    SELECT DISTINCT term_id, unnest(regexp_extract_all(lower(keyword), '[\pL\pM\pN]+')) AS word
+    FROM search_terms
+), scores AS (
+    SELECT term_id, source, chunk_id, sum(
+        ln(1 + ((SELECT count(*) FROM kept) - n + 0.5) / (n + 0.5)) * 2.2 * f
+        / (f + 1.2 * (0.25 + 0.75 * size / (SELECT avg(len(words)) FROM kept)))) AS score
+    FROM postings JOIN wanted USING (word) GROUP BY ALL
+)
+SELECT term_id, row_number() OVER (
+    PARTITION BY term_id ORDER BY round(score, 6) DESC, source, chunk_id)::INT AS row_no,
+    source, chunk_id, score
+FROM scores QUALIFY row_no <= 20
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafmill.functions.values import utc_date
+from sheafmill.operators.sessions import SESSION_COLUMNS
 from sheafmill.plans.declarations import declare
 from sheafmill.plans.refresh import refresh
 from sheafmill.sources.folders import Layout
@@ -20,7 +21,8 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events = stream_input(spark, data_dir, "activity_events")
     dated = events.withColumn("event_date", utc_date("event_time"))
-    append_stream(warehouse, dated, "events", layout=Layout(partition_by=["event_date"]))
+    by_day = Layout(partition_by=["event_date"], gather=True)
+    append_stream(warehouse, dated, "events", layout=by_day)
     return warehouse.read("events")
 
 
@@ -72,7 +74,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's streamed events into sessions that end after 30 idle minutes."""
     warehouse = Warehouse.scratch(spark)
     keep_sessions(warehouse, stream_input(spark, data_dir, "activity_events"), "sessions")
-    return warehouse.read("sessions")
+    return warehouse.read("sessions").select(*SESSION_COLUMNS)
 
 
 USER_SESSIONS_SQL = """

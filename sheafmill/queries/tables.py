@@ -1,17 +1,21 @@
 """Queries that write, replace, evolve and list tables, and read back what is stored."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafmill.jobs.events import publish_by_day_and_action, read_by_day_and_action
 from sheafmill.operators.chunks import chunk_key, with_text
 from sheafmill.queries.workspace import split_deliveries, stack
-from sheafmill.session import scratch_folder, unique_name
+from sheafmill.session import scratch_folder
 from sheafmill.sources import catalog
-from sheafmill.sources.folders import FILE_FORMATS, Layout, folder_writer, read_folder
-from sheafmill.sources.inputs import input_path, read_input
+from sheafmill.sources.folders import PLAIN, Layout, folder_writer, read_folder
+from sheafmill.sources.inputs import from_rows, input_path, read_input
+from sheafmill.sources.names import unique_name
 from sheafmill.sources.warehouse import Warehouse
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
 
 def scan_by_name_and_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a published table by each form of its name and by its folder, and total each read."""
@@ -122,7 +126,7 @@ FROM activity_events
 
 
 def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the pages in every supported file format and read each table back by name."""
+    """Publish the pages in three file formats and read each table back by name."""
     warehouse = Warehouse.scratch(spark)
     pages = read_input(spark, data_dir, "pdf_pages")
     for name in FILE_FORMATS:
@@ -186,3 +190,56 @@ SELECT unnest(range(4)) AS version,
         count(*) FILTER (text <> '')]) AS rows_written
 FROM pdf_chunks
 """
+
+
+def refresh_at_stable_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite and append to three tables, and total each by name and by a path saved earlier."""
+    warehouse, chosen = Warehouse.scratch(spark), scratch_folder(spark, "chosen")
+    chunks, load = read_input(spark, data_dir, "pdf_chunks"), F.col("load_no")
+    tables = {
+        "raw": (chunks, "chunks", PLAIN, None),
+        "clean": (with_text(chunks), f"{unique_name('clean')}.chunks", PLAIN, None),
+        "chosen": (chunks, "by_load", Layout(partition_by=["load_no"]), chosen),
+    }
+    saved = {name: folder or warehouse.location(name) for _, name, _, folder in tables.values()}
+    totals = []
+    for run_no, loads in enumerate([load <= 7, load.between(5, 11), load > 11], 1):
+        reads = {}
+        for label, (rows, name, layout, folder) in tables.items():
+            if run_no < 3:
+                warehouse.publish(rows.where(loads), name, layout, folder)
+            else:
+                warehouse.append(rows.where(loads), name)
+            ways = {"name": warehouse.read(name), "path": _read_saved_path(spark, saved[name])}
+            reads[label] = stack("read_by", {way: _totals(found) for way, found in ways.items()})
+        totals += [(run_no, *row) for row in stack("table_label", reads).collect()]
+    columns = "run_no int, table_label string, read_by string, row_count bigint, total_length bigint"
+    return from_rows(spark, totals, columns)
+
+
+def _read_saved_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder without the catalog or a schema; one without any file has no rows."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return from_rows(spark, [], "text string")
+
+
+def _totals(chunks: DataFrame) -> DataFrame:
+    total_length = F.coalesce(F.sum(F.length("text")), F.lit(0))
+    return chunks.agg(F.count("*").alias("row_count"), total_length.alias("total_length"))
+
+
+TOTALS_PER_RUN_SQL = """
+SELECT run_no, table_label, unnest(['name', 'path']) AS read_by, count(load_no) AS row_count,
+    coalesce(sum(length(text)), 0)::BIGINT AS total_length
+FROM (
+    SELECT *, unnest(['raw', 'clean', 'chosen']) AS table_label
+    FROM (VALUES (1, NULL, 7), (2, 5, 11), (3, 5, NULL)) AS runs(run_no, low, high)
+)
+LEFT JOIN pdf_chunks ON load_no BETWEEN coalesce(low, load_no) AND coalesce(high, load_no)
+    AND (table_label <> 'clean' OR text <> '')
+GROUP BY run_no, table_label
+"""

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafmill.jobs.periods import merge_status_changes
 from sheafmill.jobs.upserts import upsert
+from sheafmill.operators.periods import PERIOD_COLUMNS
 from sheafmill.operators.quality import count_by
 from sheafmill.queries.workspace import split_deliveries, warehouse_over
+from sheafmill.session import scratch_folder
 from sheafmill.sources.inputs import from_rows, read_input
 from sheafmill.sources.warehouse import Warehouse
 
@@ -37,11 +40,11 @@ def stamp_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a typed table up from scratch and fill it, twice: a rerun keeps nothing of the first."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "training_events")
     events = read_input(spark, data_dir, "training_events").select("id", "topic", "status")
     for _ in range(2):
         warehouse.drop("training_events", purge=True)
-        warehouse.create("training_events", "id bigint, topic string, status string")
+        warehouse.create("training_events", "id bigint, topic string, status string", folder=folder)
         warehouse.append(events, "training_events")
     return warehouse.read("training_events")
 
@@ -93,7 +96,7 @@ def upsert_training_events(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = split_deliveries(read_input(spark, data_dir, "training_events"))
     recency = ["changed_at", "load_no", "status", "topic"]
     for delivery in (earlier, later, earlier):
-        upsert(warehouse, delivery, "enrolments", ["id"], recency)
+        upsert(warehouse, delivery, "enrolments", ["id"], recency, partition_by="load_no")
     return warehouse.read("enrolments")
 
 
@@ -103,3 +106,26 @@ FROM training_events QUALIFY row_number() OVER (
     ORDER BY changed_at DESC NULLS LAST, load_no DESC, status DESC NULLS LAST, topic DESC NULLS LAST
 ) = 1
 """
+
+
+def enrolment_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge two deliveries and replay the first; show each status of an enrolment with its times."""
+    warehouse = Warehouse.scratch(spark)
+    earlier, later = split_deliveries(read_input(spark, data_dir, "training_events"))
+    for delivery in (earlier, later, earlier):
+        merge_status_changes(warehouse, delivery, "periods")
+    return warehouse.read("periods").select(*PERIOD_COLUMNS)
+
+
+STATUS_PERIODS_SQL = """
+WITH counted AS (
+    FROM training_events WHERE changed_at IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY id, changed_at ORDER BY load_no DESC, status DESC NULLS LAST) = 1
+), starts AS (
+    FROM counted WINDOW w AS (PARTITION BY id ORDER BY changed_at)
+    QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w
+)
+SELECT id, status, changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at) AS valid_to
+FROM starts
+"""

@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheafmill.sources.filesystem import FileSystem
@@ -59,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        FileSystem(spark, folder).ensure_folder(folder)
+        FileSystem(spark).ensure_folder(folder)
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
@@ -86,9 +87,8 @@ def interim_tables(spark: SparkSession) -> Iterator[Store]:
 
     Whatever must outlive the block has to be materialized, or written, inside it.
     """
-    root = shared_folder(spark)
-    files = FileSystem(spark, root)
-    folder = files.new_folder(root, "steps")
+    files = FileSystem(spark)
+    folder = files.new_folder(f"{shared_folder(spark)}/steps")
     try:
         yield lambda df: _store(df, f"{folder}/{unique_name('step')}")
     finally:
@@ -110,16 +110,40 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame, measured_bytes: int | None = None) -> bool:
     """Tell whether `df` is small enough to broadcast.
 
     Anything that Spark estimates above the session's threshold is not. The rest is cheap to
-    read but may be tightly compressed, so its rows are measured.
+    read but may be tightly compressed, so its rows are measured unless they already were.
     """
     if estimated_bytes(df) > df.sparkSession._jconf.autoBroadcastJoinThreshold():
         return False
-    measured = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= MAX_BROADCAST_BYTES
+    if measured_bytes is None:
+        measured_bytes = df.select(_total_bytes()).first()[0]
+    return measured_bytes <= MAX_BROADCAST_BYTES
+
+
+class Measured(NamedTuple):
+    """Stored rows, their number, and whether they can be broadcast."""
+
+    rows: DataFrame
+    row_count: int
+    is_small: bool
+
+
+def measure(df: DataFrame, store: Store = materialize, counting: Column | None = None) -> Measured:
+    """Store `df` and take its measures while it is written, which spares later scans.
+
+    With `counting`, the row count is that of the rows which meet this condition.
+    """
+    seen, count = Observation(), F.count(F.lit(1) if counting is None else F.when(counting, 1))
+    rows = store(df.observe(seen, count.alias("rows"), _total_bytes().alias("bytes")))
+    noted = seen.get
+    return Measured(rows, noted["rows"], fits_broadcast(rows, noted["bytes"]))
+
+
+def _total_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
 @contextmanager

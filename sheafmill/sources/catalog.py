@@ -1,14 +1,14 @@
 """Binding names to folders in Spark's catalog, and listing what the catalog holds."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafmill.sources.folders import PLAIN, Layout
+from sheafmill.sources.folders import Contents, Partition
 from sheafmill.sources.inputs import from_rows
 from sheafmill.sources.names import DEFAULT_CATALOG, QualifiedName, quote_name, quote_text
 
@@ -42,62 +42,82 @@ def unbind(spark: SparkSession, table: QualifiedName) -> None:
 def bind(
     spark: SparkSession,
     table: QualifiedName,
-    folder: str,
-    schema: StructType,
-    layout: Layout = PLAIN,
+    contents: Contents,
+    added: Sequence[Partition] | None = None,
 ) -> None:
-    """Make `table` an external table over `folder`, with all its partitions visible.
+    """Make `table` an external table over `contents`, with all its partitions visible.
 
-    An existing entry is altered in place where that is enough, so readers never miss the name.
+    An existing entry is kept where it can be, so readers miss the name only for a moment in which
+    the table's format, partitioning or existing columns change. `added` is as for `show_files`.
     """
     entry = external_entry(spark, table)
-    if entry is None:
+    if entry is None or not _alter(spark, table, entry, contents):
         create_schema(spark, table.catalog, table.schema)
-        _create(spark, table, folder, schema, layout)
-    elif not _alter(spark, table, entry, folder, schema, layout):
-        spark.sql(f"DROP TABLE {table.sql}")
-        _create(spark, table, folder, schema, layout)
-    if layout.properties:
-        pairs = (f"{quote_text(key)} = {quote_text(v)}" for key, v in layout.properties.items())
-        spark.sql(f"ALTER TABLE {table.sql} SET TBLPROPERTIES ({', '.join(pairs)})")
-    if layout.partition_by:
-        spark.catalog.recoverPartitions(table.sql)
+        if entry:
+            spark.sql(f"DROP TABLE {table.sql}")
+        _create(spark, table, contents)
+        added = None
+    if properties := contents.layout.properties:
+        spark.sql(f"ALTER TABLE {table.sql} SET TBLPROPERTIES {_pairs(properties)}")
+    if entry or contents.layout.partition_by:
+        show_files(spark, table, contents, added)
+
+
+def show_files(
+    spark: SparkSession, table: QualifiedName, contents: Contents, added: Sequence[Partition] | None
+) -> None:
+    """Let readers see a table's current files.
 
+    If the partitions that a write `added` to are known, the table's folder is not listed.
+    """
 
-def _create(
-    spark: SparkSession, table: QualifiedName, folder: str, schema: StructType, layout: Layout
-) -> None:
-    clauses = [f"CREATE TABLE {table.sql} ({schema.toDDL()})", f"USING {layout.file_format}"]
+    def spec(values: Sequence[str | None]) -> str:
+        literals = ("NULL" if value is None else quote_text(value) for value in values)
+        columns = map(quote_name, contents.layout.partition_by)
+        return f"PARTITION ({', '.join(map(' = '.join, zip(columns, literals)))})"
+
+    alter = f"ALTER TABLE {table.sql}"
+    if added:
+        spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(spec(own.names) for own in added)}")
+    elif added is None and contents.layout.partition_by:
+        spark.sql(f"REPAIR TABLE {table.sql} SYNC PARTITIONS")
+    else:
+        spark.catalog.refreshTable(table.sql)
+    # In an external table, neither statement touches a partition's folder.
+    for values, names in contents.aliased if added is None else added:
+        if values != names:
+            spark.sql(f"{alter} DROP IF EXISTS {spec(values)}")
+            spark.sql(f"{alter} {spec(names)} RENAME TO {spec(values)}")
+
+
+def _pairs(values: Mapping[str, str]) -> str:
+    return f"({', '.join(' = '.join(map(quote_text, pair)) for pair in values.items())})"
+
+
+def _create(spark: SparkSession, table: QualifiedName, contents: Contents) -> None:
+    layout = contents.layout
+    clauses = [f"CREATE TABLE {table.sql} ({contents.schema.toDDL()}) USING {layout.file_format}"]
+    if layout.options:
+        clauses.append(f"OPTIONS {_pairs(layout.options)}")
     if layout.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, layout.partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {quote_text(folder)}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {quote_text(contents.folder)}"]))
 
 
-def _alter(
-    spark: SparkSession,
-    table: QualifiedName,
-    entry: dict,
-    folder: str,
-    schema: StructType,
-    layout: Layout,
-) -> bool:
-    """Move the entry or add trailing columns to it; return False if more than that differs."""
+def _alter(spark: SparkSession, table: QualifiedName, entry: dict, contents: Contents) -> bool:
+    """Add trailing columns to the entry; return False if more than that differs."""
     partitions = entry.get("partition_columns", [])
     known = [field for field in spark.table(table.sql).schema if field.name not in partitions]
-    wanted = [field for field in schema if field.name not in partitions]
-    moved = entry["location"] != folder
+    wanted = [field for field in contents.schema if field.name not in partitions]
     if (
-        entry["provider"] != layout.file_format
-        or partitions != list(layout.partition_by)
+        entry["provider"] != contents.layout.file_format
+        or partitions != list(contents.layout.partition_by)
         or wanted[: len(known)] != known
-        or (moved and partitions)
+        or entry["location"] != contents.folder
     ):
         return False
     if added := wanted[len(known) :]:
         spark.sql(f"ALTER TABLE {table.sql} ADD COLUMNS ({StructType(added).toDDL()})")
-    if moved:
-        spark.sql(f"ALTER TABLE {table.sql} SET LOCATION {quote_text(folder)}")
-    spark.catalog.refreshTable(table.sql)
     return True
 
 

@@ -5,9 +5,12 @@ People drop such files too and each must be accounted for, so the folder is read
 file systems instead: local, HDFS, S3, GCS or Azure.
 """
 
+import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from fnmatch import fnmatchcase
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,12 +24,13 @@ PDF_PATTERN = "*.pdf"
 _TASK_BYTES = 128 * 2**20
 _BATCH_BYTES = 32 * 2**20
 _OPENING_COST_BYTES = 32 * 2**10
+_NAMES_PER_PAGE = 10_000
 _FILE_COLUMNS = pa.schema({"source": pa.string(), "content": pa.binary()})
 
 
 def locate(spark: SparkSession, folder: str) -> str:
     """Find `folder` as Spark would, and return a URI that means the same on every machine."""
-    return FileSystem(spark, folder).resolve(folder)
+    return FileSystem(spark).resolve(folder)
 
 
 def open_store(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -39,21 +43,34 @@ def open_store(folder_uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return store, top.rstrip("/") + path
 
 
+def scan_folder(folder_uri: str) -> Iterator[tuple[str, int]]:
+    """Yield the name and size of each file at the top of a located folder.
+
+    A local or mounted folder is read as it is consumed. Arrow lists other stores only whole.
+    """
+    store, path = open_store(folder_uri)
+    if isinstance(store, arrow_fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_size
+    else:
+        listed = store.get_file_info(arrow_fs.FileSelector(path))
+        yield from ((entry.base_name, entry.size) for entry in listed if entry.is_file)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str = PDF_PATTERN) -> DataFrame:
     """List the files at the top of `folder` whose names match a case-sensitive glob pattern.
 
     Returns (source, size_bytes), where `source` is the file name. A store lists a folder as one
-    sequence, so this is one task; it handles names only, never contents.
+    sequence, so this is one task; it handles a page of names at a time, and never contents.
     """
     folder_uri = locate(spark, folder)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = open_store(folder_uri)
-        entries = store.get_file_info(arrow_fs.FileSelector(path))
-        files = [e for e in entries if e.is_file and fnmatchcase(e.base_name, pattern)]
-        names = pa.array([file.base_name for file in files], pa.string())
-        sizes = pa.array([file.size for file in files], pa.int64())
-        yield from pa.table({"source": names, "size_bytes": sizes}).to_batches(100_000)
+        files = (file for file in scan_folder(folder_uri) if fnmatchcase(file[0], pattern))
+        while page := list(islice(files, _NAMES_PER_PAGE)):
+            yield pa.record_batch(list(map(pa.array, zip(*page))), names=["source", "size_bytes"])
 
     one_task = spark.range(1, numPartitions=1)
     return one_task.mapInArrow(list_names, "source string, size_bytes bigint")

@@ -1,26 +1,61 @@
-"""Schema evolution: a table gains the columns and nested fields that appended rows bring."""
+"""Schema evolution: a table gains the columns that appended rows bring, and loses no value."""
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql import types as T
 
+_NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
-def evolve(stored: DataType, incoming: DataType) -> DataType:
-    """Return `stored` plus the fields that only `incoming` has, at any depth.
+# For each type, the other types all of whose values it holds exactly.
+_ALSO_HOLDS = {
+    "smallint": _NUMBERS[:1],
+    "int": _NUMBERS[:2],
+    "bigint": _NUMBERS[:3],
+    "float": _NUMBERS[:2],
+    "double": (*_NUMBERS[:3], "float"),
+    "timestamp_ntz": ("date",),
+    "string": (*_NUMBERS, "boolean", "date"),
+}
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+_TEXT = T.StringType | T.VarcharType | T.CharType
+
+
+class LossyWrite(ValueError):
+    """A stored column cannot hold every value of the type that was offered for it."""
+
+
+def evolve(stored: T.DataType, offered: T.DataType, path: tuple[str, ...] = ()) -> T.DataType:
+    """Return `stored` plus the fields that only `offered` has, at any depth.
 
     Fields match by name, ignoring case. Stored fields keep their place and type, so that the
-    files already written stay readable.
+    files already written stay readable. Raises `LossyWrite` where that type would lose values.
     """
-    match stored, incoming:
-        case StructType(), StructType():
-            unmatched = {field.name.lower(): field for field in incoming}
+    match stored, offered:
+        case T.StructType(), T.StructType():
+            unmatched = {field.name.lower(): field for field in offered}
             kept = []
             for field in stored:
                 other = unmatched.pop(field.name.lower(), field)
-                data_type = evolve(field.dataType, other.dataType)
-                kept.append(StructField(field.name, data_type, metadata=field.metadata))
-            return StructType([*kept, *unmatched.values()]).toNullable()
-        case ArrayType(), ArrayType():
-            return ArrayType(evolve(stored.elementType, incoming.elementType))
-        case MapType(), MapType():
-            return MapType(stored.keyType, evolve(stored.valueType, incoming.valueType))
-        case _:
-            return stored
+                data_type = evolve(field.dataType, other.dataType, (*path, field.name))
+                kept.append(T.StructField(field.name, data_type, metadata=field.metadata))
+            return T.StructType([*kept, *unmatched.values()]).toNullable()
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(evolve(stored.elementType, offered.elementType, (*path, "element")))
+        case T.MapType(), T.MapType():
+            keys = evolve(stored.keyType, offered.keyType, (*path, "key"))
+            return T.MapType(keys, evolve(stored.valueType, offered.valueType, (*path, "value")))
+    if not _holds(stored, offered):
+        kept, lost = stored.simpleString(), offered.simpleString()
+        raise LossyWrite(f"Column {'.'.join(path)} is {kept} and cannot hold every {lost}")
+    return stored
+
+
+def _holds(stored: T.DataType, offered: T.DataType) -> bool:
+    if stored == offered or isinstance(offered, T.NullType):
+        return True
+    if isinstance(stored, T.DecimalType):
+        whole_digits = stored.precision - stored.scale
+        if isinstance(offered, T.DecimalType):
+            return stored.scale >= offered.scale >= offered.precision - whole_digits
+        return whole_digits >= _DIGITS.get(offered.simpleString(), whole_digits + 1)
+    if isinstance(stored, _TEXT) and isinstance(offered, _TEXT):
+        return True
+    return offered.simpleString() in _ALSO_HOLDS.get(stored.simpleString(), ())

@@ -1,101 +1,89 @@
 """The few file operations that DataFrame writers lack, on any Hadoop-compatible store."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from sheafmill.sources.names import unique_name
 
-_PARALLEL_MOVES = 16
-
 
 class FileSystem:
-    """The store that holds `root`, reached with the session's own Hadoop configuration.
+    """Files as the session's own Hadoop configuration sees them.
 
-    It can remove only the folders that it handed out through `new_folder`.
+    It can remove only the folders that it handed out through `new_folder`, and their subfolders,
+    wherever it has moved them since.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._store = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
         self._own_folders: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """Return the absolute form of `path`, with its scheme."""
-        return self._store.makeQualified(self._path(path)).toString()
+        return self._call("makeQualified", path).toString()
 
     def resolve(self, path: str) -> str:
         """Return where an existing path really lies, behind any mount table."""
         if not self.exists(path):
             raise FileNotFoundError(path)
-        return self._store.resolvePath(self._path(self.qualify(path))).toString()
+        return self._call("resolvePath", self.qualify(path)).toString()
 
     def exists(self, path: str) -> bool:
-        return self._store.exists(self._path(path))
+        return self._call("exists", path)
 
     def ensure_folder(self, path: str) -> None:
-        self._store.mkdirs(self._path(path))
-
-    def last_match(self, pattern: str) -> str | None:
-        """Return the greatest path that matches a glob pattern, if there is one."""
-        found = self._store.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
+        self._call("mkdirs", path)
 
-    def matches(self, pattern: str) -> list[str]:
-        """Return the paths that match a glob pattern, in order."""
-        found = self._store.globStatus(self._path(pattern))
+    def matches(self, start: str, pattern: str) -> list[str]:
+        """Return, in order, the paths that are the literal `start` followed by a glob pattern."""
+        found = self._call("globStatus", re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", start) + pattern)
         return [entry.getPath().toString() for entry in found or ()]
 
     def move(self, origin: str, destination: str) -> None:
         """Move a file or folder to a path that does not exist yet."""
-        target = self._path(destination)
-        if self._store.exists(target):
+        if self.exists(destination):
             raise FileExistsError(destination)
-        self._store.mkdirs(target.getParent())
-        if not self._store.rename(self._path(origin), target):
+        self.ensure_folder(destination.rpartition("/")[0])
+        if not self._call("rename", origin, self._path(destination)):
             raise OSError(f"Could not move {origin} to {destination}")
-        if origin in self._own_folders:
-            self._own_folders ^= {origin, destination}
-
-    def move_data_files(self, origin: str, destination: str) -> None:
-        """Move a folder's data files into another, several at a time, keeping their subfolders."""
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moves = [
-                pool.submit(self.move, f"{origin}/{file}", f"{destination}/{file}")
-                for file in self._data_files(origin)
-            ]
-        for move in moves:
-            move.result()
-
-    def new_folder(self, parent: str, label: str) -> str:
-        """Return a path below `parent` that nothing has used yet."""
-        folder = f"{parent}/{unique_name(label)}"
+        if any(_lies_in(origin, own) for own in self._own_folders):
+            self._own_folders.add(destination)
+        self.disown(origin)
+
+    def new_folder(self, start: str) -> str:
+        """Return a path that begins with `start` and that nothing has used yet."""
+        folder = unique_name(start)
         self._own_folders.add(folder)
         return folder
 
-    def discard(self, folder: str) -> None:
-        """Remove a folder if it came from this object's `new_folder`; leave any other alone."""
-        if folder in self._own_folders:
-            self._own_folders.remove(folder)
-            self._store.delete(self._path(folder), True)
+    def disown(self, folder: str) -> None:
+        """Never remove this folder or any part of it."""
+        self._own_folders = {own for own in self._own_folders if not _lies_in(own, folder)}
+
+    def discard(self, folder: str) -> bool:
+        """Remove a folder if it is this object's own, and tell whether it was."""
+        if is_own := folder in self._own_folders:
+            self.disown(folder)
+            self._call("delete", folder, True)
+        return is_own
 
-    def read_text(self, path: str) -> str:
-        with closing(self._store.open(self._path(path))) as stream:
+    def read_text(self, path: str) -> str | None:
+        """Return a small file's text, or None if there is no such file."""
+        if not self.exists(path):
+            return None
+        with closing(self._call("open", path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
-        with closing(self._store.create(self._path(draft), False)) as stream:
+        with closing(self._call("create", path)) as stream:
             stream.write(text.encode())
-        self.move(draft, path)
-
-    def _data_files(self, folder: str) -> Iterator[str]:
-        for entry in self._store.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                yield from (f"{name}/{file}" for file in self._data_files(f"{folder}/{name}"))
-            elif not name.startswith(("_", ".")):
-                yield name
+
+    def _call(self, operation: str, path: str, *arguments):
+        target = self._path(path)
+        return getattr(target.getFileSystem(self._configuration), operation)(target, *arguments)
+
+
+def _lies_in(path: str, folder: str) -> bool:
+    return f"{path}/".startswith(f"{folder}/")

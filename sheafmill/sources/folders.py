@@ -1,24 +1,44 @@
 """How rows are laid out in a folder of files."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sheafmill.session import only_unset, settings
 from sheafmill.sources.names import quote_name
 
-FILE_FORMATS = ("parquet", "orc", "json")
-_MAX_PARTITION_VALUE_BYTES = 64
+# What Spark calls the partition of null values, in folders and in the catalog.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# JSON keeps only milliseconds unless told otherwise.
-_JSON_OPTIONS = {
+_MAX_NAME_BYTES = 255
+_ESCAPED_IN_NAMES = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
+# Text formats keep only milliseconds unless told otherwise.
+_EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default, CSV trims values, ends rows at quoted line breaks and reads "" as null. Null is
+# marked with U+FFFF, which Unicode sets aside for such uses.
+_EXACT_CSV = {
+    "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "nullValue": "\uffffNULL",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_FORMAT_OPTIONS = {"json": _EXACT_TIMES, "csv": _EXACT_TIMES | _EXACT_CSV}
+
 # Parquet keeps the statistics that let a reader skip old files only for this timestamp type.
 _SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -30,9 +50,10 @@ _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 class Layout:
     """File format, partition columns, order within files, and catalog properties of a table.
 
-    Without `gather`, nothing is shuffled and each task writes a file for every partition that it
-    meets, which suits few partitions. With it, rows are first brought together by partition, so
-    that many partitions each get a few full files; a hot one is still written by many tasks.
+    The format is any that the session can write. Without `gather`, nothing is shuffled and each
+    task writes a file for every partition that it meets, which suits few partitions. With it, rows
+    are first brought together by partition, so that many partitions each get a few full files; a
+    hot one is still written by many tasks.
     """
 
     file_format: str = "parquet"
@@ -42,13 +63,18 @@ class Layout:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.file_format not in FILE_FORMATS:
-            raise ValueError(f"File format must be one of {FILE_FORMATS}: {self.file_format!r}")
+        if not re.fullmatch(r"\w+(\.\w+)*", self.file_format, re.ASCII):
+            raise ValueError(f"Not the name of a format: {self.file_format!r}")
+
+    @property
+    def options(self) -> Mapping[str, str]:
+        """The options with which the format gives back exactly what was written."""
+        return _FORMAT_OPTIONS.get(self.file_format.lower(), {})
 
     def shares_folder_with(self, other: "Layout") -> bool:
         """Tell whether files of both layouts can be read as one table."""
         same_partitions = list(self.partition_by) == list(other.partition_by)
-        return same_partitions and self.file_format == other.file_format
+        return same_partitions and self.file_format.lower() == other.file_format.lower()
 
 
 PLAIN = Layout()
@@ -57,45 +83,80 @@ PLAIN = Layout()
 GATHERED = Layout(gather=True)
 
 
-def can_name_folder(value: Column) -> Column:
-    """Whether a string comes back unchanged from the name of a partition folder; null does.
+class Partition(NamedTuple):
+    """A partition's values as text, and what stands for them in the names of its folders."""
 
-    A name has 255 bytes, escaping can triple a value, and one value is reserved for null.
-    """
-    plain = ~value.isin("", "__HIVE_DEFAULT_PARTITION__") & ~value.contains("\0")
-    return value.isNull() | (plain & (F.octet_length(value) <= _MAX_PARTITION_VALUE_BYTES))
+    values: tuple[str | None, ...]
+    names: tuple[str | None, ...]
+
+    @property
+    def is_aliased(self) -> bool:
+        return self.values != self.names
+
+
+@dataclass(frozen=True)
+class Contents:
+    """Where a table's rows lie and how to read them."""
+
+    folder: str
+    schema: StructType
+    layout: Layout = PLAIN
+    aliased: Sequence[Partition] = ()
 
+    def including(self, partitions: Sequence[Partition]) -> "Contents":
+        aliased = [*self.aliased, *(new for new in partitions if new.is_aliased)]
+        return replace(self, aliased=list(dict.fromkeys(aliased)))
 
-def folder_writer(
-    df: DataFrame, layout: Layout = PLAIN, counter: Observation | None = None
-) -> DataFrameWriter:
+
+def alias_of(value: Column) -> Column:
+    """What stands in a folder's name for a string that cannot."""
+    return F.concat(F.lit("~"), F.sha2(value, 256))
+
+
+def folder_writer(df: DataFrame, layout: Layout = PLAIN) -> DataFrameWriter:
     """Return a writer for `layout`; the caller adds the mode and the path.
 
-    Its overwrite mode replaces all partitions, whatever the session's default. `counter`
-    receives the number of `rows`.
+    Its overwrite mode replaces all partitions, whatever the session's default.
     """
-    partitions = [F.col(quote_name(name)) for name in layout.partition_by]
-    if layout.gather:
-        df = df.hint("rebalance", *partitions)
-    if counter is not None:
-        df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
+    df = _gathered(df, layout)
     if layout.sort_by:
-        df = df.sortWithinPartitions(*partitions, *layout.sort_by)
+        df = df.sortWithinPartitions(*map(quote_name, layout.partition_by), *layout.sort_by)
     return (
         df.write.format(layout.file_format)
-        .options(**(_JSON_OPTIONS if layout.file_format == "json" else {}))
-        .option("partitionOverwriteMode", "static")
+        .options(**layout.options, partitionOverwriteMode="static")
         .partitionBy(*layout.partition_by)
     )
 
 
-def add_files(df: DataFrame, folder: str, layout: Layout = PLAIN) -> int:
-    """Append `df` to a folder, creating it if need be; return the rows, counted while writing."""
-    spark, counter = df.sparkSession, Observation()
+def add_files(
+    df: DataFrame, folder: str, layout: Layout = PLAIN, prefix: str = "part"
+) -> tuple[int, list[Partition]]:
+    """Append `df` to a folder in files named `<prefix>-*`; return its row count and partitions.
+
+    Both are noted while writing. A string that is too long for a folder's name, or holds a NUL,
+    gets a folder of its own under an alias, which the catalog maps back.
+    """
+    spark, seen = df.sparkSession, Observation()
+    values = {name: F.col(quote_name(name)).cast("string") for name in layout.partition_by}
+    strings = [own.name for own in df.schema if own.name in values and own.dataType == StringType()]
+    names = {name: _folder_name(name, values[name]) for name in strings}
+    notes = [F.count(F.lit(1)).alias("rows")]
+    if values:
+        both = F.array(*(F.array(*own.values()) for own in (values, values | names)))
+        notes.append(F.to_json(F.collect_set(both)).alias("partitions"))
+
+    rows = _gathered(df, layout).observe(seen, *notes).withColumns(names)
     task_sizes = _SMALL_TASKS if layout.gather and layout.partition_by else {}
     with settings(spark, only_unset(spark, _SKIPPABLE_TIMES | task_sizes)):
-        folder_writer(df, layout, counter).mode("append").save(folder)
-    return counter.get["rows"]
+        writer = folder_writer(rows, replace(layout, gather=False))
+        writer.option("mapreduce.output.basename", prefix).mode("append").save(folder)
+    noted = seen.get
+    # Spark files an empty string under null.
+    partitions = {
+        Partition(*(tuple(text or None for text in side) for side in sides))
+        for sides in json.loads(noted.get("partitions", "[]"))
+    }
+    return noted["rows"], list(partitions)
 
 
 def read_folder(
@@ -109,6 +170,18 @@ def read_folder(
     A schema keeps the types of partition columns and lets an empty folder be read. Without one,
     the schemas of all files are merged, so that columns added by later appends are not missed.
     """
-    reader = spark.read.format(file_format)
+    reader = spark.read.format(file_format).options(**Layout(file_format).options)
     reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
     return reader.load(folder)
+
+
+def _gathered(df: DataFrame, layout: Layout) -> DataFrame:
+    partitions = (F.col(quote_name(name)) for name in layout.partition_by)
+    return df.hint("rebalance", *partitions) if layout.gather else df
+
+
+def _folder_name(column: str, value: Column) -> Column:
+    room, size = _MAX_NAME_BYTES - len(f"{column}=".encode()), F.octet_length(value)
+    # Escaping turns a byte into three, so short values need no closer look.
+    fits = (3 * size <= room) | (size + 2 * F.regexp_count(value, F.lit(_ESCAPED_IN_NAMES)) <= room)
+    return F.when(fits & ~value.rlike(r"\x00|^~[0-9a-f]{64}\z"), value).otherwise(alias_of(value))

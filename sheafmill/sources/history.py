@@ -1,80 +1,111 @@
 """The audit trail of a table: one small JSON file for each finished write."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheafmill.sources.filesystem import FileSystem
-from sheafmill.sources.folders import Layout
+from sheafmill.sources.folders import Contents, Layout, Partition
 
 HISTORY_COLUMNS = (
     "version bigint, write_mode string, rows_written bigint, written_at timestamp, write_id string"
 )
 
 
-@dataclass(frozen=True)
-class Contents:
-    """Where a table's rows lie and how to read them."""
-
-    folder: str
-    schema: StructType
-    layout: Layout
-
-
 @dataclass(frozen=True)
 class Write:
-    """One finished write; `contents` is the table as it then stood, or None after a drop."""
+    """One write, and the table as it then stood.
+
+    `since` is the version of the last drop. `draft` ends the name of the folder that was filled
+    beside the table's own, if one was.
+    """
 
     version: int
     write_mode: str
     rows_written: int
     written_at: str
-    write_id: str | None
-    contents: Contents | None
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=StructType.jsonValue)
+    contents: Contents
+    since: int
+    write_id: str | None = None
+    draft: str | None = None
 
     @classmethod
-    def from_json(cls, text: str, home: str) -> "Write":
-        """Read a record, finding its folder below `home` even if the table was moved since."""
-        fields = json.loads(text)
-        if stored := fields["contents"]:
-            schema, layout = StructType.fromJson(stored["schema"]), Layout(**stored["layout"])
-            fields["contents"] = Contents(f"{home}/{basename(stored['folder'])}", schema, layout)
-        return cls(**fields)
+    def after(cls, last: "Write | None", mode: str, rows: int, contents: Contents, **more) -> "Write":
+        """Describe the next version, whose time never precedes the last one's."""
+        now = datetime.now(UTC).isoformat(timespec="microseconds")
+        if last is None:
+            return cls(0, mode, rows, now, contents, 0, **more)
+        since = last.version + 1 if mode == "drop" else last.since
+        return cls(last.version + 1, mode, rows, max(now, last.written_at), contents, since, **more)
 
 
 class History:
-    """The writes of one table, kept as `<home>/history/<version>.<mode>.<write id>.json`."""
-
-    def __init__(self, files: FileSystem, home: str):
-        self._files = files
-        self._home = home
-        self._folder = f"{home}/history"
-
-    def latest(self, mode: str = "*", write_id: str = "*") -> Write | None:
-        """Return the last write, or the last with this mode or id."""
-        path = self._files.last_match(f"{self._folder}/*.{mode}.{write_id}.json")
-        return Write.from_json(self._files.read_text(path), self._home) if path else None
-
-    def record(
-        self, mode: str, rows: int, contents: Contents | None, write_id: str | None = None
-    ) -> Write:
-        """Add the next version; its time never precedes the last one's, whatever the clock says."""
-        version, now = 0, datetime.now(UTC).isoformat(timespec="microseconds")
-        if last := self.latest():
-            version, now = last.version + 1, max(now, last.written_at)
-        write = Write(version, mode, rows, now, write_id, contents)
-        path = f"{self._folder}/{version:010d}.{mode}.{write_id or ''}.json"
-        self._files.write_text(path, write.to_json())
-        return write
+    """The writes of one table, as `<home>/history/<version>.json`. No lookup lists them all.
+
+    Folders below `root` are recorded relative to it, so that a copy of the root stands alone.
+    """
+
+    def __init__(self, files: FileSystem, home: str, root: str):
+        self._files, self._home, self._root = files, home, f"{root}/"
+        self._pending = f"{home}/pending.json"
+
+    def latest(self) -> Write | None:
+        beyond = 0
+        while not self._is_missing(beyond):
+            beyond = 2 * beyond + 1
+        count = bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=self._is_missing)
+        return self._load(self._record(count - 1)) if count else None
+
+    def with_id(self, write_id: str) -> Write | None:
+        version = self._files.read_text(f"{self._home}/ids/{write_id}")
+        write = self._load(self._record(int(version))) if version else None
+        return write if write and write.write_id == write_id else None
+
+    def is_interrupted(self) -> bool:
+        """Tell whether a write has begun to change the table and was not confirmed."""
+        return self._files.exists(self._pending)
+
+    def announced(self) -> Write | None:
+        """Return the interrupted write, if all its rows were written."""
+        return self._load(self._pending)
+
+    def begin(self) -> None:
+        self._files.write_text(self._pending, "")
+
+    def announce(self, write: Write) -> None:
+        if write.write_id:
+            self._files.write_text(f"{self._home}/ids/{write.write_id}", str(write.version))
+        fields = asdict(write)
+        fields["contents"]["folder"] = write.contents.folder.replace(self._root, "./", 1)
+        self._files.write_text(self._pending, json.dumps(fields, default=StructType.jsonValue))
+
+    def confirm(self, write: Write) -> None:
+        self._files.move(self._pending, self._record(write.version))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self._files.exists(self._folder):
-            raise LookupError(f"No write is recorded in {self._folder}")
-        return spark.read.schema(HISTORY_COLUMNS).json(self._folder)
+        if self._is_missing(0):
+            raise LookupError(f"No write is recorded in {self._home}")
+        return spark.read.schema(HISTORY_COLUMNS).json(f"{self._home}/history")
+
+    def _record(self, version: int) -> str:
+        return f"{self._home}/history/{version:010d}.json"
+
+    def _is_missing(self, version: int) -> bool:
+        return not self._files.exists(self._record(version))
+
+    def _load(self, path: str) -> Write | None:
+        if not (text := self._files.read_text(path)):
+            return None
+        fields = json.loads(text)
+        folder, schema, layout, aliased = fields["contents"].values()
+        fields["contents"] = Contents(
+            self._root + folder[2:] if folder.startswith("./") else folder,
+            StructType.fromJson(schema),
+            Layout(**layout),
+            [Partition(*map(tuple, partition)) for partition in aliased],
+        )
+        return Write(**fields)

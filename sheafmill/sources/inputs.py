@@ -25,6 +25,9 @@ SCHEMAS = {
     "tool_calls": "call_id bigint, function_name string, arguments string, called_at timestamp",
 }
 
+# A stream takes its backlog in batches of about this size, which bounds what a crash can lose.
+BATCH_BYTES = 128 * 2**30
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Return where an input table lies; it may be one file or a folder of files."""
@@ -40,7 +43,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream with its declared schema."""
     # A file stream takes a folder or a pattern, and only a pattern also fits a single file.
     pattern = re.sub(r"(.)$", r"[\1]", input_path(data_dir, name))
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def from_rows(spark: SparkSession, rows: Sequence, schema: str | None = None) -> DataFrame:

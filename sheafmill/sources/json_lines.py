@@ -5,29 +5,48 @@ and ignores whatever follows the first value. Such lines would pass for good dat
 read as text and checked against the schema instead.
 """
 
+import warnings
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafmill.functions.strict_json import parse_column
 from sheafmill.functions.values import with_once
+from sheafmill.sources.filesystem import FileSystem
+from sheafmill.sources.inputs import BATCH_BYTES
 
 CORRUPT_LINE = "corrupt_line"
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
+_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata")
+
+
+class SkippedLogs(UserWarning):
+    """A folder holds files that Spark's readers pass over because of their names."""
+
+
+def skipped_logs(spark: SparkSession, folder: str) -> list[str]:
+    """List the `_*` and `.*` names in a folder, other than Spark's own markers and checksums."""
+    names = map(basename, FileSystem(spark).matches(folder, "/[_.]*"))
+    return [name for name in names if name not in _MARKERS and not name.endswith(".crc")]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the text files in `folder` as one `line` per row; Spark skips `_*` and `.*` names."""
+    """Read the text files in `folder` as one `line` per row; warn of any `skipped_logs`."""
+    _warn_of_skipped(spark, folder)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 2**40) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the text files that arrive in `folder`, however old, as a stream of `line` rows.
 
     A backlog comes in batches of about `batch_bytes`, which bounds the work that a crash can lose.
+    Warns of any `skipped_logs`.
     """
+    _warn_of_skipped(spark, folder)
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
     return reader.text(folder).select(F.col("value").alias("line"))
 
@@ -65,6 +84,13 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None)
     Without a schema, Spark infers one in an extra pass and applies its own lenient rules.
     """
     if schema is None:
+        _warn_of_skipped(spark, folder)
         return spark.read.json(folder, columnNameOfCorruptRecord=CORRUPT_LINE)
     corrupt = F.when(F.col("record").isNull(), F.col("line")).alias(CORRUPT_LINE)
     return parse_lines(read_lines(spark, folder), schema).select("record.*", corrupt)
+
+
+def _warn_of_skipped(spark: SparkSession, folder: str) -> None:
+    if names := skipped_logs(spark, folder):
+        message = f"{len(names)} files in {folder} are not loaded until renamed: {names[:10]}"
+        warnings.warn(message, SkippedLogs, stacklevel=3)

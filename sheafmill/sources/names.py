@@ -30,8 +30,8 @@ def quote_name(*parts: str) -> str:
 
 
 def quote_text(text: str) -> str:
-    """Return `text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Return `text` as a SQL string literal, in which Spark substitutes no `${variable}`."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 class QualifiedName(NamedTuple):

@@ -1,32 +1,42 @@
-"""Publishing DataFrames as named tables below one root folder."""
+"""Publishing DataFrames as named tables, each at a folder that never changes."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import date
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sheafmill.session import scratch_folder, unique_name
-from sheafmill.sources.catalog import bind, create_schema, external_entry, unbind
+from sheafmill.session import scratch_folder
+from sheafmill.sources.catalog import bind, create_schema, external_entry, show_files, unbind
 from sheafmill.sources.evolution import evolve
 from sheafmill.sources.filesystem import FileSystem
-from sheafmill.sources.folders import PLAIN, Layout, add_files
-from sheafmill.sources.history import Contents, History, Write
-from sheafmill.sources.inputs import no_rows
-from sheafmill.sources.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, QualifiedName, quote_name
+from sheafmill.sources.folders import NULL_PARTITION, PLAIN, Contents, Layout, Partition, add_files
+from sheafmill.sources.history import History, Write
+from sheafmill.sources.inputs import BATCH_BYTES, no_rows
+from sheafmill.sources.names import (
+    DEFAULT_CATALOG,
+    DEFAULT_SCHEMA,
+    QualifiedName,
+    quote_name,
+    unique_name,
+)
 
 
 class Warehouse:
-    """External tables stored below `<root>/<catalog>/<schema>/<table>`.
+    """External tables, each at `<root>/<schema>/<table>` or at a folder that the caller picks.
 
     A table is a plain folder of files that any Spark reader understands. An overwrite fills a
-    new folder and then points the name at it, so a failed write leaves the old rows readable and
-    a query may replace the table it reads. Each table has one writer at a time.
+    draft beside it and then swaps the two, so a failed write leaves the old rows readable and a
+    query may replace the table it reads. Each table has one writer at a time, which first settles
+    whatever a crashed one left half done.
 
-    Only folders that this very object made are ever removed. Those left by earlier runs are
-    reported by `unused_folders`, for whoever owns the storage to clear.
+    Replaced files stay beside the table as `<folder>.old_*`. Only those that this very object made
+    are ever removed, at the next overwrite or purge. `unused_folders` reports all others, for
+    whoever owns the storage to clear.
     """
 
     def __init__(
@@ -40,7 +50,8 @@ class Warehouse:
         self.spark = spark
         self.catalog = catalog
         self.schema = schema
-        self._files = FileSystem(spark, root)
+        self._files = FileSystem(spark)
+        self._own_versions: dict[QualifiedName, int] = {}
         self.root = self._files.qualify(root)
         self.checkpoint_root = checkpoint_root or f"{self.root}/stream-checkpoints"
 
@@ -56,52 +67,61 @@ class Warehouse:
     def checkpoint_folder(self, name: str, flow: str) -> str:
         """Return where a flow into a table keeps its progress; after a drop it starts anew."""
         escaped = re.sub(r"[^A-Za-z0-9_]", lambda found: f"-{ord(found[0]):x}-", flow)
-        if dropped := self._history(name).latest(mode="drop"):
-            escaped += f".since_{dropped.version}"
+        if (last := self._history(name).latest()) and last.since:
+            escaped += f".since_{last.since}"
         return "/".join([self.checkpoint_root, *self.qualify(name), escaped])
 
     def exists(self, name: str) -> bool:
         """Tell whether this warehouse stores the table, whatever the catalog knows."""
-        return self._contents(name) is not None
+        return _is_live(self._history(name).latest())
 
     def location(self, name: str) -> str:
-        """Return the folder that holds the table's current files."""
-        return self._require(name).folder
+        """Return the table's folder, or the one that it will get unless another is chosen."""
+        return self._folder(name, self._history(name).latest())
 
     def read(self, name: str) -> DataFrame:
         """Read a table by its name in the catalog."""
         return self.spark.table(self.register(name))
 
+    def read_for_update(self, name: str) -> DataFrame | None:
+        """Read a table in order to write to it, or return None if there is none yet."""
+        return self.read(name) if _is_live(self._settle(name)) else None
+
     def read_stream(self, name: str) -> DataFrame:
         """Read the rows appended to a table as a stream."""
-        return self.spark.readStream.table(self.register(name))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.table(self.register(name))
 
     def history(self, name: str) -> DataFrame:
         """List the table's writes: version, write_mode, rows_written, written_at, write_id."""
         return self._history(name).read(self.spark)
 
     def unused_folders(self, name: str) -> list[str]:
-        """List the folders that earlier runs left for a table and that nothing needs any more."""
-        home, contents, history = self._home(name), self._contents(name), self._history(name)
-        current = contents and basename(contents.folder)
-        data, staged = (self._files.matches(f"{home}/{kind}*") for kind in ("data_", "staged."))
-        superseded = [folder for folder in data if basename(folder) != current]
-        finished = [folder for folder in staged if history.latest(write_id=folder.split(".")[-2])]
-        return superseded + finished
+        """List the folders of replaced files and failed drafts that lie beside a table."""
+        needed = self._history(name).announced()
+        spare = self._files.matches(self.location(name), ".{old,new}_*")
+        return [own for own in spare if not (needed and needed.draft and own.endswith(needed.draft))]
+
+    def purge_unused(self, name: str) -> list[str]:
+        """Remove the unused folders that this object made, and return those that are left."""
+        return [folder for folder in self.unused_folders(name) if not self._files.discard(folder)]
 
     def register(self, name: str) -> str:
         """Register a stored table if the catalog lacks it, and return its quoted full name."""
-        table = self.qualify(name).sql
-        if not self.spark.catalog.tableExists(table):
-            self._bind(name, self._require(name))
-        return table
-
-    def register_all(self) -> None:
-        """Register the stored tables that the catalog lacks, as an in-memory one does at first."""
-        for history in self._files.matches(f"{self.root}/{self.catalog}/*/*/history"):
-            name = ".".join(history.split("/")[-4:-1])
-            if self.exists(name):
-                self.register(name)
+        table = self.qualify(name)
+        if not self.spark.catalog.tableExists(table.sql):
+            if not _is_live(last := self._history(name).latest()):
+                raise LookupError(f"No table {table} below {self.root}")
+            bind(self.spark, table, last.contents)
+        return table.sql
+
+    def register_all(self) -> list[str]:
+        """Find the stored tables from the root alone, register them, and return their names."""
+        histories = self._files.matches(f"{self.root}/table-logs/{self.catalog}", "/*/*/history")
+        names = list(filter(self.exists, (".".join(own.split("/")[-4:-1]) for own in histories)))
+        for name in names:
+            self.register(name)
+        return names
 
     @contextmanager
     def as_default(self) -> Iterator[None]:
@@ -118,129 +138,197 @@ class Warehouse:
         """Give a name to files that something else wrote, so that jobs can read them by name."""
         if self.exists(name):
             raise ValueError(f"{self.qualify(name)} already names a table of this warehouse")
-        self._bind(name, Contents(self._files.qualify(path), StructType.fromDDL(schema), layout))
+        contents = Contents(self._files.qualify(path), StructType.fromDDL(schema), layout)
+        bind(self.spark, self.qualify(name), contents)
 
-    def create(self, name: str, schema: str, layout: Layout = PLAIN) -> Write:
-        """Create an empty table with the columns of a DDL schema."""
-        self._require_free(name)
-        empty = no_rows(self.spark, StructType.fromDDL(schema))
-        return self._replace(empty, name, layout, "create")
+    def create(
+        self, name: str, schema: str, layout: Layout = PLAIN, folder: str | None = None
+    ) -> Write:
+        """Create an empty table with the columns of a DDL schema, at `folder` if one is given."""
+        last = self._require_free(name, self._settle(name))
+        contents = Contents(self._folder(name, last, folder), StructType.fromDDL(schema), layout)
+        return self._replace(no_rows(self.spark, contents.schema), name, last, "create", contents)
 
-    def publish(self, df: DataFrame, name: str, layout: Layout = PLAIN) -> Write:
-        """Replace the table's rows and columns with those of `df`."""
-        if not self.exists(name):
+    def publish(
+        self, df: DataFrame, name: str, layout: Layout = PLAIN, folder: str | None = None
+    ) -> Write:
+        """Replace the table's rows and columns with those of `df`; a new one goes to `folder`."""
+        if not _is_live(last := self._settle(name)):
             # Refuses the name of a managed table or a view before anything is written.
             external_entry(self.spark, self.qualify(name))
-        return self._replace(df, name, layout, "overwrite")
+        contents = Contents(self._folder(name, last, folder), df.schema, layout)
+        return self._replace(df, name, last, "overwrite", contents)
+
+    def replace_partitions(
+        self, df: DataFrame, name: str, values: Collection[int | date | None]
+    ) -> Write:
+        """Replace the partitions that `df` has rows for, and empty those of the other `values`.
+
+        The table has one partition column. All other partitions keep their files.
+        """
+        last = self._settle(name)
+        if not _is_live(last) or len(last.contents.layout.partition_by) != 1:
+            raise ValueError(f"{name} is not a table with one partition column")
+        if not all(isinstance(value, int | date | None) for value in values):
+            raise ValueError("Partitions are replaced by whole numbers or dates")
+        [column] = last.contents.layout.partition_by
+        parts = [f"{column}={NULL_PARTITION if value is None else value}" for value in values]
+        contents = replace(last.contents, schema=evolve(last.contents.schema, df.schema))
+        return self._replace(df.to(contents.schema), name, last, "merge", contents, parts)
 
     def append(
         self, df: DataFrame, name: str, layout: Layout | None = None, write_id: str | None = None
     ) -> Write:
         """Add the rows of `df` to the table, creating it with `layout` if it is new.
 
-        Columns match by name. New ones are added to the table and missing ones read null.
-        Appends with the same `write_id` take effect once, wherever an earlier attempt stopped.
+        Columns match by name. New ones are added to the table and missing ones read null. A type
+        that the stored column cannot hold is refused before anything is written. Appends with the
+        same `write_id` take effect once, wherever an earlier attempt stopped.
         """
         if write_id is not None and not re.fullmatch(r"[\w-]+", write_id):
             raise ValueError(f"A write id holds only letters, digits, _ and -: {write_id!r}")
-        if write_id and (done := self._history(name).latest(write_id=write_id)):
-            _compute(df)
-            self._bind(name, self._require(name))
+        last, history = self._settle(name), self._history(name)
+        if not _is_live(last):
+            self._require_free(name, last)
+            contents = Contents(self._folder(name, last), df.schema, layout or PLAIN)
+            return self._replace(df, name, last, "append", contents, write_id=write_id)
+        stored = last.contents
+        if write_id and (done := history.with_id(write_id)):
+            # A stream saves its state only if its batch is computed.
+            df.write.format("noop").mode("append").save()
+            bind(self.spark, self.qualify(name), stored)
             return done
-        stored = self._contents(name)
-        if stored is None:
-            self._require_free(name)
-            return self._replace(df, name, layout or PLAIN, "append", write_id)
         layout = layout or stored.layout
         if not layout.shares_folder_with(stored.layout):
             raise ValueError(f"Appending cannot change the format or partitions of {name}")
-        contents = Contents(stored.folder, evolve(stored.schema, df.schema), layout)
-        aligned = df.to(contents.schema)
-        if write_id:
-            return self._append_staged(aligned, name, contents, write_id)
-        return self._finish(name, "append", add_files(aligned, contents.folder, layout), contents)
+        contents = replace(stored, schema=evolve(stored.schema, df.schema), layout=layout)
+        history.begin()
+        rows, added = add_files(df.to(contents.schema), stored.folder, layout, _file_prefix(last))
+        write = Write.after(last, "append", rows, contents.including(added), write_id=write_id)
+        return self._commit(name, last, write, added)
 
-    def drop(self, name: str, purge: bool = False) -> None:
-        """Drop the table if it exists; `purge` also removes its files if this object made them.
+    def drop(self, name: str, purge: bool = False) -> list[str]:
+        """Drop the table if it exists, and return the folders in which its files are left.
 
-        Either way, a later table of the same name starts without any of its rows.
+        `purge` clears the table's folder, and removes the files if this object made them. Either
+        way, a later table of the same name starts without any of its rows.
         """
+        last, history = self._settle(name), self._history(name)
         unbind(self.spark, self.qualify(name))
-        if stored := self._contents(name):
-            self._history(name).record("drop", 0, None)
-            if purge:
-                self._files.discard(stored.folder)
+        if last is None:
+            return []
+        if _is_live(last):
+            history.announce(dropped := Write.after(last, "drop", 0, last.contents))
+            self._carry_out(name, dropped)
+        if purge:
+            self._retire(last.contents.folder, last.contents.folder)
+            return self.purge_unused(name)
+        return self._files.matches(last.contents.folder, "") + self.unused_folders(name)
 
     def _replace(
-        self, df: DataFrame, name: str, layout: Layout, mode: str, write_id: str | None = None
+        self,
+        df: DataFrame,
+        name: str,
+        last: Write | None,
+        mode: str,
+        contents: Contents,
+        parts: Sequence[str] = (),
+        write_id: str | None = None,
     ) -> Write:
-        superseded = self._contents(name)
-        folder, rows = self._fill_new_folder(df, name, layout)
-        contents = Contents(folder, df.schema.toNullable(), layout)
-        write = self._finish(name, mode, rows, contents, write_id)
-        if superseded:
-            self._files.discard(superseded.folder)
-        return write
-
-    def _append_staged(self, df: DataFrame, name: str, contents: Contents, write_id: str) -> Write:
-        """Stage the rows as `staged.<write id>.<rows>`, then move its files into the table.
-
-        A retry that finds the staged folder moves only the files that are still in it.
-        """
-        prefix = f"{self._home(name)}/staged.{write_id}."
-        if staged := self._files.last_match(f"{prefix}*"):
-            _compute(df)
-            rows = int(staged.rpartition(".")[2])
-        else:
-            draft, rows = self._fill_new_folder(df, name, contents.layout)
-            staged = f"{prefix}{rows}"
-            self._files.move(draft, staged)
-        if rows:
-            self._files.move_data_files(staged, contents.folder)
-        write = self._finish(name, "append", rows, contents, write_id)
-        self._files.discard(staged)
-        return write
-
-    def _fill_new_folder(self, df: DataFrame, name: str, layout: Layout) -> tuple[str, int]:
-        folder = self._files.new_folder(self._home(name), "data")
+        draft = self._files.new_folder(f"{contents.folder}.new")
         try:
-            return folder, add_files(df, folder, layout)
+            rows, added = add_files(df, draft, contents.layout)
         except Exception:
-            self._files.discard(folder)
+            self._files.discard(draft)
             raise
-
-    def _finish(
-        self, name: str, mode: str, rows: int, contents: Contents, write_id: str | None = None
+        for part in parts:
+            self._files.ensure_folder(f"{draft}/{part}")
+        contents = replace(contents, schema=df.schema.toNullable()).including(added)
+        suffix = draft.removeprefix(contents.folder)
+        write = Write.after(last, mode, rows, contents, write_id=write_id, draft=suffix)
+        return self._commit(name, last, write, added if mode == "merge" else None)
+
+    def _commit(
+        self, name: str, last: Write | None, write: Write, added: Sequence[Partition] | None
     ) -> Write:
-        write = self._history(name).record(mode, rows, contents, write_id)
-        self._bind(name, contents)
+        """Make a write whose files are complete take effect; `added` is None for all partitions."""
+        table = self.qualify(name)
+        is_described = _is_live(last) and self._own_versions.get(table) == last.version
+        self._history(name).announce(write)
+        self._carry_out(name, write)
+        if is_described and _same_entry(last.contents, write.contents):
+            self.register(name)
+            show_files(self.spark, table, write.contents, added)
+        else:
+            bind(self.spark, table, write.contents, added)
         return write
 
-    def _bind(self, name: str, contents: Contents) -> None:
-        bind(self.spark, self.qualify(name), contents.folder, contents.schema, contents.layout)
-
-    def _home(self, name: str) -> str:
-        return "/".join([self.root, *self.qualify(name)])
+    def _carry_out(self, name: str, write: Write) -> None:
+        """Swap an announced write's draft into place, whole or by partition. It can be repeated."""
+        folder = write.contents.folder
+        if write.draft and self._files.exists(draft := folder + write.draft):
+            self.purge_unused(name)
+            for part in self._files.matches(draft, "/*=*") if write.write_mode == "merge" else [""]:
+                inner = part and f"/{basename(part)}"
+                self._retire(folder + inner, folder)
+                self._files.move(draft + inner, folder + inner)
+            self._files.discard(draft)
+        self._history(name).confirm(write)
+        self._own_versions[self.qualify(name)] = write.version
+
+    def _settle(self, name: str) -> Write | None:
+        """Return the last write, once an interrupted one is finished or its files are set aside."""
+        table, history = self.qualify(name), self._history(name)
+        last, is_interrupted = history.latest(), history.is_interrupted()
+        if last and (is_interrupted or self._own_versions.get(table) != last.version):
+            self._files.disown(last.contents.folder)
+        if is_interrupted and (write := history.announced()):
+            self._carry_out(name, write)
+            if _is_live(write):
+                bind(self.spark, table, write.contents)
+            return write
+        if is_interrupted and _is_live(last):
+            folder, depth = last.contents.folder, len(last.contents.layout.partition_by)
+            for file in self._files.matches(folder, f"{'/*' * depth}/{_file_prefix(last)}-*"):
+                self._retire(file, folder)
+            bind(self.spark, table, last.contents)
+        return last
+
+    def _retire(self, path: str, folder: str) -> None:
+        if self._files.exists(path):
+            self._files.move(path, unique_name(f"{folder}.old"))
+
+    def _folder(self, name: str, last: Write | None, chosen: str | None = None) -> str:
+        catalog, schema, table = self.qualify(name)
+        parent = schema if catalog == DEFAULT_CATALOG else f"{catalog}.{schema}"
+        known = last.contents.folder if last else f"{self.root}/{parent}/{table}"
+        folder = self._files.qualify(chosen) if chosen else known
+        if folder != known and _is_live(last):
+            raise ValueError(f"{name} lies at {known}; drop it before choosing another folder")
+        if (folder != known or last is None) and chosen and self._files.matches(folder, "/*"):
+            raise ValueError(f"{folder} holds files that are not those of {name}")
+        return folder
 
     def _history(self, name: str) -> History:
-        return History(self._files, self._home(name))
+        home = "/".join([self.root, "table-logs", *self.qualify(name)])
+        return History(self._files, home, self.root)
 
-    def _contents(self, name: str) -> Contents | None:
-        last = self._history(name).latest()
-        return last.contents if last else None
-
-    def _require(self, name: str) -> Contents:
-        contents = self._contents(name)
-        if contents is None:
-            raise LookupError(f"No table {self.qualify(name)} below {self.root}")
-        return contents
-
-    def _require_free(self, name: str) -> None:
+    def _require_free(self, name: str, last: Write | None) -> Write | None:
         table = self.qualify(name)
-        if self.spark.catalog.tableExists(table.sql) or self.exists(name):
+        if _is_live(last) or self.spark.catalog.tableExists(table.sql):
             raise ValueError(f"The name {table} is taken")
+        return last
+
+
+def _is_live(last: Write | None) -> bool:
+    return last is not None and last.write_mode != "drop"
+
+
+def _file_prefix(last: Write) -> str:
+    """How the files of the append after `last` begin, so that those of a crashed one are found."""
+    return f"v{last.version + 1}"
 
 
-def _compute(already_stored: DataFrame) -> None:
-    """Compute rows without writing them again: a stream saves its state only when that happens."""
-    already_stored.write.format("noop").mode("append").save()
+def _same_entry(before: Contents, after: Contents) -> bool:
+    same_columns = (before.schema, before.layout.properties) == (after.schema, after.layout.properties)
+    return same_columns and before.layout.shares_folder_with(after.layout)

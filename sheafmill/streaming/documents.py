@@ -13,10 +13,9 @@ from sheafmill.operators.chunks import KEY, chunk_key, long_enough
 from sheafmill.operators.documents import extract_text, nonempty
 from sheafmill.operators.matching import term_matcher
 from sheafmill.operators.search import HIT_PREVIEW_LENGTH
-from sheafmill.session import cached
+from sheafmill.session import cached, interim_tables, measure
 from sheafmill.sources.drop_folder import fetch_files, list_files
 from sheafmill.sources.folders import GATHERED
-from sheafmill.sources.names import unique_name
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import append_stream, drain
 
@@ -36,10 +35,14 @@ def watch_pdf_folder(
     """
     arrivals = f"{table}_arrivals"
     listing = list_files(warehouse.spark, folder)
-    if warehouse.exists(arrivals):
-        listing = listing.join(warehouse.read(arrivals), "source", "left_anti")
-    # With an id, an empty listing adds no file, so an idle run starts no batch.
-    warehouse.append(listing, arrivals, write_id=unique_name("listing"))
+    if (seen := warehouse.read_for_update(arrivals)) is None:
+        warehouse.append(listing, arrivals)
+    else:
+        with interim_tables(warehouse.spark) as briefly:
+            new = measure(listing.join(seen, "source", "left_anti"), briefly)
+            # An idle run adds no file to the log, and so starts no batch.
+            if new.row_count:
+                warehouse.append(new.rows, arrivals)
 
     def store(arrived: DataFrame, write_id: str | None) -> None:
         with cached(extract_text(fetch_files(arrived, folder), reader)) as files:

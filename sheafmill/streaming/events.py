@@ -6,11 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.functions.values import utc_date
+from sheafmill.jobs.partitions import in_partitions, partition_values
 from sheafmill.operators.events import accepted_events, decode_lines, rejected_lines
 from sheafmill.operators.hours import LATENESS, closed_hours, hourly_tallies
 from sheafmill.operators.quality import count_by
 from sheafmill.session import cached, settings
-from sheafmill.sources.folders import GATHERED
+from sheafmill.sources.folders import GATHERED, PLAIN, Layout
 from sheafmill.sources.json_lines import stream_lines
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import drain, publish_stream
@@ -57,8 +59,11 @@ def keep_distinct(
 
     The table itself remembers what was seen. Spark's streaming `dropDuplicates` would keep a
     second copy of it on the executors, and send all copies of a hot row to one task unmerged.
-    With `time_column`, stored files that are older than a whole batch are not read.
+    With `time_column`, the table is partitioned by its UTC `event_date`, and a batch reads only
+    the days that it has rows for.
     """
+    day = {"event_date": utc_date(time_column)} if time_column else {}
+    layout = Layout(partition_by=list(day), gather=True) if day else PLAIN
 
     def as_values(rows: DataFrame) -> DataFrame:
         # Within a struct, null equals null.
@@ -66,13 +71,11 @@ def keep_distinct(
 
     def store(batch: DataFrame, write_id: str | None) -> None:
         new = as_values(batch).distinct()
-        if warehouse.exists(table):
-            seen = warehouse.read(table)
-            if time_column:
-                oldest = batch.select(F.min(time_column)).scalar()
-                seen = seen.where(F.isnull(time_column) | (F.col(time_column) >= oldest))
+        if (seen := warehouse.read_for_update(table)) is not None:
+            for name, value in day.items():
+                seen = seen.where(in_partitions(name, partition_values(batch.select(value))))
             new = new.join(as_values(seen), "row", "anti")
-        warehouse.append(new.select("row.*"), table, write_id=write_id)
+        warehouse.append(new.select("row.*").withColumns(day), table, layout, write_id)
 
     drain(warehouse, stream, table, store)
 
@@ -92,8 +95,8 @@ def append_closed_hours(
     def store(batch: DataFrame, write_id: str | None) -> None:
         warehouse.append(hourly_tallies(batch), log, write_id=write_id)
         waiting = warehouse.read(log)
-        if warehouse.exists(table):
-            last_stored = warehouse.read(table).select(F.max("hour_start")).scalar()
+        if (stored := warehouse.read_for_update(table)) is not None:
+            last_stored = stored.select(F.max("hour_start")).scalar()
             waiting = waiting.where(F.coalesce(F.col("hour_start") > last_stored, F.lit(True)))
         warehouse.append(closed_hours(waiting, lateness), table, write_id=write_id)
 

@@ -5,17 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafmill.functions.values import utc_date
+from sheafmill.jobs.partitions import in_partitions, partition_values, rewrite_partitions
 from sheafmill.operators.sessions import (
     IDLE_GAP,
+    daily_spans,
     reopened_by,
     sessionize,
     sightings_of,
-    update_sessions,
+    sightings_within,
+    spans_by_day,
 )
-from sheafmill.session import materialize
+from sheafmill.session import interim_tables
+from sheafmill.sources.folders import Layout
 from sheafmill.sources.warehouse import Warehouse
 from sheafmill.streaming.sinks import drain
 
+_SIGHTINGS = Layout(partition_by=["day"], gather=True)
+_SESSIONS = Layout(partition_by=["last_date"], gather=True)
+
 
 def keep_sessions(
     warehouse: Warehouse, events: DataFrame, table: str, gap: timedelta = IDLE_GAP
@@ -23,21 +31,43 @@ def keep_sessions(
     """Keep `table` at every user's sessions, open ones included, however late events come.
 
     Spark's session windows need a watermark, which drops late events, and hold a user in one
-    task. Instead, sightings are logged in `<table>_sightings`, and each batch rebuilds only the
-    sessions that it can change, skipping the files that are older than all of those.
+    task. Instead, sightings are logged by UTC day in `<table>_sightings`, and sessions are
+    partitioned by their `last_date`. A batch rebuilds only the sessions that it reaches, reads
+    only their days of the log, and rewrites only the days on which they end.
     """
     log = f"{table}_sightings"
 
     def store(batch: DataFrame, write_id: str | None) -> None:
-        warehouse.append(batch, log, write_id=write_id)
-        sightings = warehouse.read(log)
-        if warehouse.exists(table):
-            stored = warehouse.read(table)
-            reopened = materialize(reopened_by(stored, batch, gap))
-            oldest = reopened.select(F.min("since")).scalar()
-            recent = sightings.where(F.col("event_time") >= oldest)
-            warehouse.publish(update_sessions(stored, recent, reopened, gap), table)
-        else:
-            warehouse.publish(sessionize(sightings, gap), table)
+        warehouse.append(batch.withColumn("day", utc_date("event_time")), log, _SIGHTINGS, write_id)
+        if warehouse.read_for_update(table) is not None:
+            _revise(warehouse, table, batch, warehouse.read(log), gap)
+            return
+        with interim_tables(warehouse.spark) as briefly:
+            sessions = sessionize(warehouse.read(log), gap, briefly)
+            warehouse.publish(_dated(sessions), table, _SESSIONS)
 
     drain(warehouse, sightings_of(events), table, store)
+
+
+def _revise(
+    warehouse: Warehouse, table: str, batch: DataFrame, sightings: DataFrame, gap: timedelta
+) -> None:
+    with interim_tables(warehouse.spark) as store:
+        arrived = store(daily_spans(batch))
+        if not (days := partition_values(arrived.select("day"))):
+            return
+        recent = F.col("last_date") >= F.date_sub(F.lit(min(days)), gap.days + 1)
+        reopened = store(reopened_by(warehouse.read(table).where(recent), arrived, gap))
+        spans = store(spans_by_day(reopened.unionByName(arrived.drop("day"))))
+        logged = sightings.where(in_partitions("day", partition_values(spans.select("day"))))
+        rebuilt = store(_dated(sessionize(store(sightings_within(logged, spans)), gap, store)))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.join(reopened, ["user_id", "first_at"], "anti").unionByName(rebuilt)
+
+        touched = rebuilt.select("last_date").union(_dated(reopened).select("last_date"))
+        rewrite_partitions(warehouse, table, touched, merge)
+
+
+def _dated(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("last_date", utc_date("last_at"))

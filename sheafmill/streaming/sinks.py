@@ -34,7 +34,7 @@ def drain(
     If there has never been any input, it receives one empty batch, so that the table exists.
     """
     checkpoint = warehouse.checkpoint_folder(table, flow)
-    files = FileSystem(warehouse.spark, checkpoint)
+    files = FileSystem(warehouse.spark)
 
     def store_with_id(batch: DataFrame, batch_no: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]

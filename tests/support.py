@@ -25,6 +25,8 @@ _MANY_SMALL_QUERIES = {
 
 
 def data_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -50,6 +52,20 @@ def next_run(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root, schema=warehouse.schema)
 
 
+def local(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
+def files_by_partition(warehouse: Warehouse, table: str) -> dict[str, set[Path]]:
+    """Return the data files of a table with one partition column, by that column's value."""
+    folders = local(warehouse.location(table)).glob("*=*")
+    return {own.name.partition("=")[2]: set(own.glob("*.parquet")) for own in folders}
+
+
+def changed_partitions(before: dict[str, set[Path]], after: dict[str, set[Path]]) -> list[str]:
+    return sorted(value for value in before | after if before.get(value) != after.get(value))
+
+
 def input_rows(folder: str, name: str) -> list[dict]:
     """Read an input table without Spark."""
     return pq.read_table(input_path(folder, name)).to_pylist()

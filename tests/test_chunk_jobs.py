@@ -1,18 +1,32 @@
+import random
 from collections import defaultdict
+from datetime import timedelta
+from itertools import groupby, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheafmill.jobs import chunks as jobs
+from sheafmill.jobs.periods import merge_status_changes
 from sheafmill.jobs.upserts import upsert
 from sheafmill.operators.chunks import long_enough, sample_per_source
 from sheafmill.operators.matching import term_matcher
+from sheafmill.operators.periods import status_periods
 from sheafmill.operators.sequences import id_gaps, offsets, with_neighbours
 from sheafmill.queries.chunks import CHUNK_OFFSETS_SQL, sample_chunks_for_review
 from sheafmill.queries.quality import ID_GAPS_SQL
 from sheafmill.queries.search import TERM_HITS_SQL
 from sheafmill.sources.inputs import SCHEMAS, read_input
-from tests.support import assert_matches_sql, assert_rows, input_rows, plan_of, run_sql
+from tests.odd_tables import START
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    changed_partitions,
+    files_by_partition,
+    input_rows,
+    plan_of,
+    run_sql,
+)
 
 CHUNKS = SCHEMAS["pdf_chunks"]
 
@@ -43,6 +57,14 @@ def test_joined_keywords_match_like_broadcast_ones(spark, tables_dir, monkeypatc
     assert "Python" not in plan_of(hits) and "NestedLoop" not in plan_of(hits)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_both_matchers_change_case_as_spark_does(table, monkeypatch, max_broadcast):
+    monkeypatch.setattr("sheafmill.operators.matching.MAX_BROADCAST_CHARACTERS", max_broadcast)
+    match = term_matcher(table(SCHEMAS["search_terms"], (1, "\u0264"), (2, "\ua7cb")))
+    hits = match(table("text string", ("a \ua7cb",), ("a \u0264",)))
+    assert_rows(hits.select("term_id"), [(1,), (2,)] * 2)
+
+
 def test_no_keywords_match_nothing(table):
     match = term_matcher(table(SCHEMAS["search_terms"], (1, None), (2, "")))
     assert match(table("text string", ("",), ("a",))).isEmpty()
@@ -57,6 +79,57 @@ def test_a_reloaded_file_replaces_its_chunks_and_a_replay_writes_nothing(warehou
     assert warehouse.history("chunks").count() == 2
 
 
+def test_a_reload_rewrites_only_the_loads_that_it_touches(warehouse, table):
+    jobs.merge_delivery(warehouse, table(CHUNKS, ("a", 0, "x", 1), ("b", 0, "y", 2)), "chunks")
+    before = files_by_partition(warehouse, "chunks")
+    jobs.merge_delivery(warehouse, table(CHUNKS, ("b", 0, "new", 3)), "chunks")
+    assert changed_partitions(before, files_by_partition(warehouse, "chunks")) == ["2", "3"]
+    assert_rows(warehouse.read("chunks"), [("a", 0, "x", 1), ("b", 0, "new", 3)])
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_a_replay_nothing(warehouse, table):
+    def deliver(*rows):
+        return upsert(warehouse, table("id int, at int", *rows), "current", ["id"], ["at"], "at")
+
+    deliver((1, 1), (2, 2), (3, 2), (4, None))
+    before = files_by_partition(warehouse, "current")
+    deliver((1, 0), (2, 3), (5, 3))
+    assert deliver((1, 1), (2, 2), (2, 3)) is None
+    assert changed_partitions(before, files_by_partition(warehouse, "current")) == ["2", "3"]
+    deliver((4, 1))
+    assert_rows(warehouse.read("current"), [(1, 1), (2, 3), (3, 2), (4, 1), (5, 3)])
+
+
+def test_late_changes_split_and_join_periods_and_a_replay_writes_nothing(warehouse, table):
+    def day(no):
+        return None if no is None else START + timedelta(days=no)
+
+    def merge(load, *changes):
+        rows = ((who, None, status, day(no), load) for who, status, no in changes)
+        merge_status_changes(warehouse, table(SCHEMAS["training_events"], *rows), "periods")
+
+    first = [(1, "a", 0), (1, "a", 2), (2, "a", 0), (2, "b", 3), (2, "a", 4), (3, None, 9)]
+    merge(1, *first, (4, "a", None))
+    before = files_by_partition(warehouse, "periods")
+    merge(2, (1, "b", 1), (2, "a", 3), (3, None, 10))
+    merge(1, *first, (4, "a", None))
+    periods = [(1, "a", 0, 1), (1, "b", 1, 2), (1, "a", 2, None), (2, "a", 0, None)]
+    expected = [(*own, day(start), day(end)) for *own, start, end in [*periods, (3, None, 9, None)]]
+    assert_rows(warehouse.read("periods").drop("from_date"), expected)
+    assert "2025-03-12" not in changed_partitions(before, files_by_partition(warehouse, "periods"))
+    assert (warehouse.history("periods").count(), warehouse.read("periods_undated").count()) == (2, 1)
+
+
+def test_periods_run_across_slots_of_time(table):
+    rng = random.Random(0)
+    times = [START + timedelta(minutes=no) for no in sorted(rng.sample(range(5000), 400))]
+    changes = [(1, time, rng.choice([None, None, "a", "a", "b"])) for time in times]
+    starts = [next(run) for _, run in groupby(changes, key=lambda change: change[2])]
+    expected = [(1, own[2], own[1], after and after[1]) for own, after in zip_longest(starts, starts[1:])]
+    found = status_periods(table("id int, changed_at timestamp, status string", *changes))
+    assert_rows(found, expected)
+
+
 def test_upserts_do_not_depend_on_delivery_order(warehouse, table):
     deliveries = [[(1, 2, "new"), (2, None, "only")], [(1, 1, "late"), (1, None, "undated")]]
     for name, ordered in (("forwards", deliveries), ("backwards", deliveries[::-1])):

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
@@ -12,12 +13,12 @@ from sheafmill.operators.documents import PLACEHOLDER, extract_text, fingerprint
 from sheafmill.operators.pages import chunk_pages
 from sheafmill.queries import documents
 from sheafmill.queries.search import texts_to_keyword_hits
-from sheafmill.sources.drop_folder import fetch_files, read_files
+from sheafmill.sources.drop_folder import fetch_files, read_files, scan_folder
 from sheafmill.sources.inputs import read_input
 from sheafmill.streaming.documents import watch_pdf_folder
 from tests import brute_force
 from tests.pdf_builder import text_pdf
-from tests.support import assert_rows, input_rows
+from tests.support import assert_rows, input_rows, next_run
 
 
 def drop(folder: Path, files: list[dict]) -> str:
@@ -127,10 +128,27 @@ def test_a_file_that_vanished_after_the_listing_is_unreadable(table, tmp_path):
 def test_ingestion_publishes_chunks_and_a_rerun_changes_nothing(warehouse, tables_dir, tmp_path):
     files = input_rows(tables_dir, "pdf_files")
     folder = drop(tmp_path / "drop", files)
-    first, _ = (ingest_pdfs(warehouse, folder, "chunks") for _ in range(2))
+    assert [ingest_pdfs(warehouse, folder, "chunks").folders_left for _ in range(2)] == [[], []]
     assert_rows(warehouse.read("chunks"), brute_force.chunk_rows(brute_force.pdf_documents(files)))
     assert_rows(warehouse.read("chunks_unreadable"), unreadable_names(files))
-    assert not Path(first.contents.folder.removeprefix("file:")).exists()
+    assert warehouse.unused_folders("chunks") == []
+
+
+def test_ingestion_reports_the_files_of_an_earlier_run(spark, warehouse, tmp_path):
+    (tmp_path / "one.pdf").write_bytes(text_pdf("text"))
+    ingest_pdfs(warehouse, str(tmp_path), "chunks")
+    chunks, _ = ingest_pdfs(next_run(warehouse), str(tmp_path), "chunks").folders_left
+    assert_rows(spark.read.parquet(chunks), [("one.pdf", 0, "text")])
+
+
+def test_a_large_folder_is_scanned_in_constant_memory(tmp_path):
+    for no in range(5000):
+        (tmp_path / f"_{no:0100d}.pdf").touch()
+    tracemalloc.start()
+    count = sum(1 for _ in scan_folder(f"file:{tmp_path}"))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 5000 and peak_bytes < 100 * count
 
 
 @pytest.mark.parametrize("use_placeholder", [False, True])

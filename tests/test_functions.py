@@ -39,12 +39,27 @@ def test_a_function_is_stored_with_its_description_and_can_be_dropped(spark, war
 
 def test_a_python_function_is_callable_from_sql(spark, repeat_text):
     found = spark.sql(
-        "SELECT repeat_text('a', 2) AS a, repeat_text(times => 3, text => 'b') AS b,"
-        " repeat_text(string(NULL), 1) AS c"
+        "SELECT demo.repeat_text('a', 2) AS a, demo.repeat_text(times => 3, text => 'b') AS b,"
+        " spark_catalog.demo.repeat_text(string(NULL), 1) AS c"
     )
     assert_rows(found, [("aa", "bbb", None)])
 
 
+def test_two_schemas_each_hold_a_python_function_of_one_name(spark, warehouse, repeat_text):
+    other = replace(repeat_text, name=warehouse.qualify("repeat_text"), body=lambda text, times: "")
+    other.register(spark)
+    calls = [function.call(text="'a'", times="2") for function in (repeat_text, other)]
+    assert spark.range(1).select(*calls).collect() == [("aa", "")]
+    described = spark.sql(f"DESCRIBE FUNCTION EXTENDED {other.identifier}").collect()
+    assert "Repeat a text." in str(described) and "times BIGINT" in str(described)
+    with pytest.raises(Exception, match="not registered in this session"):
+        spark.newSession().range(1).select(calls[1]).collect()
+    other.drop(spark)
+    assert_rows(spark.range(1).select(calls[0]), [("aa",)])
+    with pytest.raises(AnalysisException):
+        spark.range(1).select(calls[1])
+
+
 def test_a_python_function_needs_hints_and_a_description():
     with pytest.raises(ValueError, match="type hints"):
         PythonFunction.of(lambda text: text)

@@ -43,6 +43,7 @@ STATED_RESULTS = {
     events.top_tags_by_action: events.TOP_TAGS_SQL,
     functions.apply_function_calls: functions.CALL_OUTCOMES_SQL,
     functions.register_word_count: functions.DOCUMENT_WORD_COUNTS_SQL,
+    functions.schema_scoped_functions: functions.COUNTS_PER_SCHEMA_SQL,
     quality.chunk_id_gaps: quality.ID_GAPS_SQL,
     quality.duplicate_chunk_keys: quality.DUPLICATE_KEYS_SQL,
     quality.null_profile: quality.NULL_PROFILE_SQL,
@@ -59,6 +60,7 @@ STATED_RESULTS = {
     search.keyword_list_counts: search.TERM_HIT_COUNTS_SQL,
     search.keyword_search: search.KEYWORD_HITS_SQL,
     search.keyword_top_sources: search.TOP_SOURCES_SQL,
+    search.rank_chunks_for_searches: search.BM25_RANKING_SQL,
     streams.stream_append_flows: streams.TIMELINE_SQL,
     streams.stream_ingest_events: streams.DATED_EVENTS_SQL,
     streams.stream_keyword_alerts: search.TERM_HITS_SQL,
@@ -68,10 +70,12 @@ STATED_RESULTS = {
     tables.catalog_listing: tables.CATALOG_LISTING_SQL,
     tables.format_round_trip: tables.PAGES_PER_FORMAT_SQL,
     tables.overwrite_folder: tables.LATER_CHUNKS_SQL,
+    tables.refresh_at_stable_path: tables.TOTALS_PER_RUN_SQL,
     tables.republish_changed_columns: tables.CHUNK_LENGTHS_SQL,
     tables.scan_by_name_and_path: tables.TOTALS_PER_READ_SQL,
     tables.write_partitioned_events: tables.PARTITIONED_EVENTS_SQL,
     training.create_training_events: training.TYPED_EVENTS_SQL,
+    training.enrolment_status_periods: training.STATUS_PERIODS_SQL,
     training.literal_rows_table: training.STEP_COUNTS_SQL,
     training.sql_status_counts: training.TOPIC_STATUS_COUNTS_SQL,
     training.started_events: training.STARTED_EVENTS_SQL,

@@ -10,7 +10,7 @@ from sheafmill.operators.events import accepted_events, decode_lines
 from sheafmill.operators.pages import chunk_pages
 from sheafmill.operators.sequences import id_gaps, offsets, with_neighbours
 from sheafmill.operators.sessions import sessionize
-from sheafmill.operators.skew import flag_first, join_by_key
+from sheafmill.operators.skew import flag_first, join_by_key, join_in_blocks
 from sheafmill.queries import (
     chunks,
     documents,
@@ -22,7 +22,15 @@ from sheafmill.queries import (
     streams,
     training,
 )
-from sheafmill.session import build_session, estimated_bytes, materialize, settings, shared_folder
+from sheafmill.session import (
+    build_session,
+    estimated_bytes,
+    interim_tables,
+    materialize,
+    measure,
+    settings,
+    shared_folder,
+)
 from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of
 
 # As on large data: nothing is small enough to broadcast, and no partitions are merged.
@@ -102,6 +110,9 @@ def test_a_log_line_is_parsed_once(spark):
 ONE_KEY_OPERATORS = {
     "flag_first": lambda rows: flag_first(rows, ["source"], ["text"], "first"),
     "join_by_key": lambda rows: join_by_key(rows, rows.groupBy("source").count(), ["source"]),
+    "join_in_blocks": lambda rows: join_in_blocks(
+        rows, rows.where("chunk_id < 3").selectExpr("source", "chunk_id n"), ["source"], materialize
+    ),
     "with_neighbours": with_neighbours,
     "offsets": lambda rows: offsets(rows, block_bits=8),
     "id_gaps": lambda rows: id_gaps(rows.where("chunk_id % 2 = 0"), block_bits=8),
@@ -173,6 +184,21 @@ def test_a_table_that_only_looks_small_is_not_broadcast(spark):
     assert estimated_bytes(padded) < 2**20
     assert "Broadcast" not in plan_of(join_by_key(spark.range(10**6), padded, ["id"]))
     assert "Broadcast" in plan_of(join_by_key(spark.range(10**6), padded.select("id"), ["id"]))
+    assert (measure(padded)[1:], measure(padded.select("id")).is_small) == ((40_000, False), True)
+
+
+def test_a_join_in_blocks_equals_a_plain_one(spark):
+    left = spark.range(300).selectExpr("if(id < 100, 0, id % 50) AS key", "id AS a")
+    right = spark.range(200).selectExpr("if(id < 150, id % 2, id % 70) AS key", "id AS b")
+    assert_rows(join_in_blocks(left, right, ["key"], materialize, 16), left.join(right, "key"))
+
+
+def test_the_shared_folder_is_created_and_interim_tables_leave_it(spark, tmp_path):
+    shared = tmp_path / "not" / "there"
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(shared)}), interim_tables(spark) as store:
+            assert shared.is_dir() and store(spark.range(3)).count() == 3
+    assert list(shared.iterdir()) == []
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -25,9 +25,14 @@ def many_small_teams() -> list[tuple[int, list[str]]]:
     return list(enumerate(events))
 
 
-@pytest.mark.parametrize("crowded_above", [0, 2, 3, 100])
-def test_groups_equal_brute_force_wherever_crowding_starts(table, crowded_above):
-    events, events_of = many_small_teams(), defaultdict(set)
+def random_halves(tag_count: int) -> list[tuple[int, list[str]]]:
+    """A few crowded events in which most pairs of tags are linked."""
+    rng, tags = random.Random(tag_count), [str(no) for no in range(tag_count)]
+    return [(event_id, rng.sample(tags, tag_count // 2)) for event_id in range(16)]
+
+
+def brute_force_groups(events: list[tuple[int, list[str]]]) -> list[tuple]:
+    events_of = defaultdict(set)
     for event_id, tags in events:
         for tag in tags:
             events_of[tag].add(event_id)
@@ -38,8 +43,33 @@ def test_groups_equal_brute_force_wherever_crowding_starts(table, crowded_above)
     ]
     groups = brute_force.components(links)
     sizes = Counter(groups.values())
-    found = group_tags(table(EVENTS, *events), replace(USED_TOGETHER, crowded_above=crowded_above))
-    assert_rows(found, [(tag, group, sizes[group]) for tag, group in groups.items()])
+    return [(tag, group, sizes[group]) for tag, group in groups.items()]
+
+
+@pytest.mark.parametrize("crowded_above", [0, 2, 3, 100])
+def test_groups_equal_brute_force_wherever_crowding_starts(table, crowded_above):
+    events, rule = many_small_teams(), replace(USED_TOGETHER, crowded_above=crowded_above)
+    assert_rows(group_tags(table(EVENTS, *events), rule), brute_force_groups(events))
+
+
+def test_overlapping_crowded_events_equal_brute_force(table):
+    rng, events = random.Random(0), random_halves(500)
+    # Events of their own leave some tags with few links, or none.
+    solos = [[str(tag)] for tag in range(60) for _ in range(rng.randrange(100))]
+    events += enumerate(solos, 16)
+    assert_rows(group_tags(table(EVENTS, *events)), brute_force_groups(events))
+
+
+def test_links_of_overlapping_crowded_events_grow_with_the_tags(table, monkeypatch):
+    stored = []
+
+    def counted_components(links, store):
+        stored.append(links.count())
+        return connected_components(links, store=store)
+
+    monkeypatch.setattr("sheafmill.operators.cooccurrence.connected_components", counted_components)
+    _, links = linking_pairs(table(EVENTS, *random_halves(4000)), USED_TOGETHER)
+    assert sum(stored) + links.count() < 30 * 4000
 
 
 def test_events_with_very_many_tags_give_one_link_per_tag(table):

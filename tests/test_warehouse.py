@@ -1,29 +1,55 @@
+from contextlib import suppress
 from datetime import UTC, datetime
 from decimal import Decimal
-from pathlib import Path
 from shutil import copytree
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-
-from sheafmill.queries.tables import describe_columns, overwrite_folder, write_partitioned_events
+from pyspark.sql.types import DataType
+
+from sheafmill.jobs.events import publish_by_day_and_action
+from sheafmill.queries.tables import (
+    FILE_FORMATS,
+    describe_columns,
+    overwrite_folder,
+    write_partitioned_events,
+)
 from sheafmill.session import settings
 from sheafmill.sources.catalog import create_schema
+from sheafmill.sources.evolution import LossyWrite, evolve
 from sheafmill.sources.filesystem import FileSystem
-from sheafmill.sources.folders import FILE_FORMATS, Layout, read_folder
+from sheafmill.sources.folders import Layout, read_folder
 from sheafmill.sources.inputs import from_rows
 from sheafmill.sources.names import QualifiedName
 from sheafmill.sources.warehouse import Warehouse
-from tests.odd_tables import write_tables
-from tests.support import assert_rows, next_run
+from tests.odd_tables import START, write_tables
+from tests.support import assert_rows, local, next_run, plan_of
 
 BY_DAY = Layout(partition_by=["day"])
 
 
-def local(folder: str) -> Path:
-    return Path(folder.removeprefix("file:"))
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Run a write that dies once it has moved or written a number of files, or else at its end."""
+
+    def run(steps: int, write) -> None:
+        allowed = iter(range(steps))
+
+        def or_crash(operation):
+            def step(*arguments):
+                if next(allowed, None) is None:
+                    raise KeyboardInterrupt
+                operation(*arguments)
+
+            return step
+
+        with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+            for name in ("move", "write_text"):
+                patch.setattr(FileSystem, name, or_crash(getattr(FileSystem, name)))
+            write()
+
+    return run
 
 
 def writes(warehouse: Warehouse, name: str):
@@ -67,15 +93,52 @@ def test_every_format_keeps_every_type(warehouse, table, file_format):
     assert_rows(warehouse.read("typed"), rows)
 
 
-def test_a_table_that_was_never_written_has_no_folder_or_history(warehouse):
-    for look_up in (warehouse.read, warehouse.location, warehouse.history):
+def test_a_table_that_was_never_written_has_a_folder_but_no_rows_or_history(warehouse):
+    assert warehouse.location("absent") == f"{warehouse.root}/{warehouse.schema}/absent"
+    for look_up in (warehouse.read, warehouse.history):
         with pytest.raises(LookupError):
             look_up("absent")
 
 
-def test_unknown_formats_are_refused():
-    with pytest.raises(ValueError, match="parquet"):
-        Layout("csv")
+def test_formats_that_the_session_lacks_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="format"):
+        Layout("csv; DROP TABLE x")
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        warehouse.publish(spark.range(1), "numbers", Layout("papyrus"))
+    assert not warehouse.exists("numbers")
+
+
+def test_csv_gives_back_awkward_text_and_gains_columns(warehouse, table):
+    texts = ["\ufeff#", None, "", " a ", '"', "\\", "\\N", "NULL", 'a,"b"\\"', "\r", "a\r\nb\n", "\0"]
+    warehouse.publish(table("text string", *zip(texts)).coalesce(1), "notes", Layout("csv"))
+    warehouse.append(table("at timestamp", (START,)), "notes")
+    assert_rows(next_run(warehouse).read("notes"), [*((own, None) for own in texts), (None, START)])
+
+
+def test_one_path_reads_a_table_through_overwrites_by_later_runs(spark, warehouse, tmp_path):
+    saved = {"usual": warehouse.location("usual"), "chosen": str(tmp_path / "mine")}
+    warehouse.publish(spark.range(1), "usual")
+    warehouse.create("chosen", "id bigint", folder=saved["chosen"])
+    for name, folder in saved.items():
+        next_run(warehouse).publish(spark.range(5, 7), name)
+        next_run(warehouse).append(spark.range(1), name)
+        assert_rows(spark.read.parquet(folder), [(5,), (6,), (0,)])
+
+
+def test_a_chosen_folder_must_not_hold_other_files(spark, warehouse, tmp_path):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with pytest.raises(ValueError, match="holds files"):
+        warehouse.publish(spark.range(1), "numbers", folder=str(tmp_path))
+
+
+def test_a_partitioned_table_keeps_its_catalog_entry_through_an_overwrite(spark, warehouse, table):
+    warehouse.publish(table("n int, day int", (1, 1)), "log", BY_DAY)
+    name = warehouse.qualify("log").sql
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('set' = 'by hand')")
+    later = Warehouse(spark, warehouse.root, schema=warehouse.schema)
+    later.publish(table("n int, day int", (2, 2)), "log", BY_DAY)
+    assert ("set", "by hand") in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    assert_rows(spark.sql(f"SHOW PARTITIONS {name}"), [("day=2",)])
 
 
 def test_a_failed_overwrite_leaves_the_table_and_its_history_as_they_were(spark, warehouse):
@@ -90,7 +153,9 @@ def test_an_overwrite_may_change_format_and_partitions(warehouse, table):
     for layout in (BY_DAY, BY_DAY, Layout("orc"), Layout("json", ["day"], gather=True)):
         warehouse.publish(table("day string, n int", ("007", 1), (None, 2)), "days", layout)
         assert_rows(warehouse.read("days").select("day", "n"), [("007", 1), (None, 2)])
-    assert warehouse.unused_folders("days") == []
+    [earlier_version] = warehouse.unused_folders("days")
+    assert read_folder(warehouse.spark, earlier_version, file_format="orc").count() == 2
+    assert warehouse.purge_unused("days") == warehouse.unused_folders("days") == []
 
 
 @pytest.mark.parametrize("gather", [False, True])
@@ -110,6 +175,23 @@ def test_actions_that_cannot_name_a_folder_come_back_exactly(spark, tmp_path):
     events = [(no, None, action, None, None, None, 1) for no, action in enumerate(actions)]
     stored = write_partitioned_events(spark, write_tables(tmp_path, {"activity_events": events}))
     assert_rows(stored.select("event_id", "action"), enumerate(actions))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(stored.where("action = '(other)'"))
+    assert "(other)" in plan.partition("PartitionFilters")[2] and "DataFilters: []" in plan
+
+
+def test_long_actions_have_their_own_partitions_and_are_read_by_name(spark, warehouse, table):
+    fitting = ["a" * 65, "b" * 200, "\u8a9e" * 22, "c" * 248, "/" * 82]
+    actions = [*fitting, "c" * 249, "/" * 83, "${env:HOME}'" * 30, "a\0b", "~" + "0" * 64]
+    events = table("action string, event_time timestamp", *((own, START) for own in actions))
+    for run in (warehouse, warehouse):
+        publish_by_day_and_action(run, events, "events")
+    later = next_run(warehouse)
+    later.append(events.withColumn("event_date", F.lit(START.date())), "events")
+    assert_rows(spark.table(str(later.qualify("events"))).select("action"), zip(actions * 2))
+    folders = [own.name for own in local(later.location("events")).glob("*/action=*")]
+    assert len(folders) == len(actions)
+    assert sum(not name.startswith("action=~") for name in folders) == len(fitting)
 
 
 def test_an_empty_overwrite_clears_all_partitions_whatever_the_session_says(spark, tmp_path):
@@ -136,44 +218,85 @@ def test_a_created_table_takes_rows_from_sql_and_from_code(spark, warehouse, tab
 
 def test_appends_that_would_corrupt_the_table_are_refused(warehouse, table):
     warehouse.create("log", "n int, day int")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(LossyWrite):
         warehouse.append(table("n string", ("one",)), "log")
-    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+    with pytest.raises(LossyWrite):
         warehouse.append(table("n bigint", (2**31,)), "log")
     with pytest.raises(ValueError, match="partitions"):
         warehouse.append(table("n int, day int", (1, 1)), "log", BY_DAY)
     assert_rows(writes(warehouse, "log"), [(0, "create", 0)])
 
 
-@pytest.mark.parametrize("moves_before_crash", range(6))
-def test_a_write_id_takes_effect_once_wherever_it_crashed(
-    warehouse, table, monkeypatch, moves_before_crash
-):
+@pytest.mark.parametrize(
+    "offered, column",
+    [
+        ("n double", "n"),
+        ("day timestamp", "day"),
+        ("detail struct<sizes: array<double>>", "detail.sizes.element"),
+    ],
+)
+def test_a_lossy_append_is_refused_before_any_file_is_written(warehouse, table, offered, column):
+    warehouse.create("typed", "n int, day date, detail struct<sizes: array<bigint>>")
+    files = sorted(local(warehouse.root).rglob("*"))
+    with pytest.raises(LossyWrite, match=f"Column {column} is"):
+        warehouse.append(table(offered, (None,)), "typed")
+    assert sorted(local(warehouse.root).rglob("*")) == files
+
+
+def test_only_wider_types_take_an_append(spark):
+    for wide, narrow in [
+        ("bigint", "int"),
+        ("double", "int"),
+        ("decimal(12,2)", "int"),
+        ("decimal(9,3)", "decimal(8,2)"),
+        ("decimal(9,2)", "decimal(8,2)"),
+        ("map<bigint,string>", "map<int,date>"),
+    ]:
+        wide, narrow = DataType.fromDDL(wide), DataType.fromDDL(narrow)
+        assert evolve(wide, narrow) == wide
+        with pytest.raises(LossyWrite):
+            evolve(narrow, wide)
+
+
+@pytest.mark.parametrize("steps", range(5))
+def test_a_write_id_takes_effect_once_wherever_it_crashed(warehouse, table, crash_after, steps):
     warehouse.publish(table("n int, day int", (0, 1)), "log", BY_DAY)
     rows = table("n int, day int", (1, 1), (2, 2), (3, 3))
-    move, allowed = FileSystem.move, iter(range(moves_before_crash))
-
-    def move_or_crash(files, origin, destination):
-        if next(allowed, None) is None:
-            raise KeyboardInterrupt
-        move(files, origin, destination)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(FileSystem, "move", move_or_crash)
-        warehouse.append(rows, "log", write_id="delivery-1")
-        raise KeyboardInterrupt
+    crash_after(steps, lambda: warehouse.append(rows, "log", write_id="delivery-1"))
 
     restarted = next_run(warehouse)
-    assert not any("staged" in folder for folder in restarted.unused_folders("log"))
     restarted.append(rows, "log", write_id="delivery-1")
     assert_rows(restarted.read("log"), [(0, 1), (1, 1), (2, 2), (3, 3)])
     assert_rows(writes(restarted, "log"), [(0, "overwrite", 1), (1, "append", 3)])
 
 
+@pytest.mark.parametrize("steps", [1, 2, 4, 6])
+def test_the_next_writer_finishes_an_interrupted_swap(warehouse, table, crash_after, steps):
+    warehouse.publish(table("n int, day int", (0, 1), (0, 2), (0, 9)), "log", BY_DAY)
+    rows = table("n int, day int", (1, 1), (1, None))
+    crash_after(steps, lambda: warehouse.replace_partitions(rows, "log", [1, 2]))
+
+    restarted = next_run(warehouse)
+    assert not any(".new_" in folder for folder in restarted.unused_folders("log"))
+    assert_rows(restarted.read_for_update("log"), [(1, 1), (1, None), (0, 9)])
+    assert_rows(writes(restarted, "log"), [(0, "overwrite", 3), (1, "merge", 2)])
+
+
+def test_an_append_lists_nothing_and_moves_only_its_record(spark, warehouse, monkeypatch):
+    rows, calls = spark.range(12).withColumn("day", F.col("id") % 3), []
+    warehouse.publish(rows.limit(1), "log", BY_DAY)
+    call, sql = FileSystem._call, spark.sql
+    monkeypatch.setattr(FileSystem, "_call", lambda *given: calls.append(given[1]) or call(*given))
+    monkeypatch.setattr(spark, "sql", lambda text: calls.append(text.split()[0]) or sql(text))
+    warehouse.append(rows, "log", write_id="batch-1")
+    assert calls.count("rename") == 1 and not {"globStatus", "REPAIR"} & set(calls)
+    assert warehouse.read("log").count() == 13
+
+
 @pytest.mark.parametrize("purge", [False, True])
 def test_no_row_returns_after_a_drop(spark, warehouse, purge):
     folder = warehouse.publish(spark.range(3), "numbers").contents.folder
-    warehouse.drop("numbers", purge)
+    assert warehouse.drop("numbers", purge) == ([] if purge else [folder])
     assert local(folder).exists() != purge
     with pytest.raises(LookupError):
         warehouse.read("numbers")
@@ -184,11 +307,18 @@ def test_no_row_returns_after_a_drop(spark, warehouse, purge):
 
 
 def test_files_of_an_earlier_run_are_reported_but_never_removed(spark, warehouse):
-    first = warehouse.publish(spark.range(1), "numbers").contents.folder
-    second = next_run(warehouse).publish(spark.range(2), "numbers").contents.folder
-    next_run(warehouse).drop("numbers", purge=True)
-    assert warehouse.unused_folders("numbers") == sorted([first, second])
-    assert read_folder(spark, first).count() == 1
+    warehouse.publish(spark.range(1), "numbers")
+    next_run(warehouse).publish(spark.range(2), "numbers")
+    left = next_run(warehouse).drop("numbers", purge=True)
+    assert not local(warehouse.location("numbers")).exists()
+    assert sorted(read_folder(spark, folder).count() for folder in left) == [1, 2]
+
+
+def test_a_folder_that_another_run_added_to_is_never_removed(spark, warehouse):
+    warehouse.publish(spark.range(1), "numbers")
+    next_run(warehouse).append(spark.range(2), "numbers")
+    [left] = warehouse.drop("numbers", purge=True)
+    assert read_folder(spark, left).count() == 3
 
 
 def test_a_copied_warehouse_uses_its_own_files(spark, warehouse, tmp_path):
