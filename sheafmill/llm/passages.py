@@ -1,115 +1,118 @@
-"""Narrowing a corpus down to the stretches that may repeat, and to one copy of those that do.
+"""Narrowing a corpus down to the stretches that may repeat, and to one copy of what does.
 
-A window is a run of a fixed number of words, named by the position of its first. A stretch is a
-row of (doc, text_hash, start, words): the space-joined words of consecutive windows from `start`.
+A window is a run of a fixed number of words, named by the position of its first, and a stretch is
+the text of consecutive windows. Tables hold such text, as bytes, in a column named `words`.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sheafmill.llm.rows import map_rows
+from sheafmill.llm.rows import map_rows, slices
+from sheafmill.llm.words import word_bounds
 from sheafmill.operators.skew import join_by_key
 from sheafmill.session import Store
 
-DOCUMENT = ["doc", "text_hash"]
-STRETCH = "doc bigint, text_hash bigint, start int, words binary"
-
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.uint64(2**32 - 1)
 _MAX_PASSAGE_WINDOWS = 4096
 
 
 def suspect_stretches(texts: DataFrame, width: int, store: Store) -> DataFrame:
-    """Return stretches of (doc, text_hash, text) rows that hold every window that repeats.
+    """Turn rows of (*keys, words) into stretches, with their `start`, that hold all repeats.
 
-    A window's anchor is the least hash of its runs of a third of its width (winnowing: Schleimer,
-    Wilkerson and Aiken, SIGMOD 2003). Equal windows have equal anchors and neighbours mostly share
-    one, so counting about one anchor per dozen words clears all text that occurs only once.
+    Equal windows have equal anchors, so a window whose anchor occurs only once is cleared.
     """
-
-    def list_anchors(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text_hash, text in rows:
-            if len(words := text.split()) >= width:
-                yield doc, text_hash, *anchors_of(words, width)
+    keys = texts.drop("words").columns
+    runs = store(anchor_runs(texts, width))
+    shared = store(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    ranges = store(gather_ranges(join_by_key(runs, shared, ["anchor"], "semi"), keys))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text_hash, text, starts, ends in rows:
+        for *key, text, starts, ends in rows:
             words = text.split()
-            for start, end in merge_ranges(zip(starts, ends)):
-                yield doc, text_hash, start, windows_text(words, start, end, width)
-
-    listed = "doc bigint, text_hash bigint, anchor array<bigint>, start array<int>, end array<int>"
-    runs = F.inline(F.arrays_zip("anchor", "start", "end"))
-    anchors = store(map_rows(texts, list_anchors, listed).select(*DOCUMENT, runs))
-    shared = store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    ranges = store(
-        join_by_key(anchors, shared, ["anchor"], "semi")
-        .groupBy(DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        .select(*DOCUMENT, "ranges.start", "ranges.end")
-    )
-    return map_rows(join_by_key(texts, ranges, DOCUMENT), cut, STRETCH)
+            for start, end in merge_ranges(starts, ends):
+                yield *key, start, windows_text(words, start, end, width)
 
+    suspects = join_by_key(texts, ranges, keys).select(*keys, "words", "start", "end")
+    return map_rows(suspects, cut, f"{runs.select(keys).schema.toDDL()}, start int, words binary")
 
-def repeated_passages(stretches: DataFrame, width: int, store: Store) -> DataFrame:
+
+def repeated_passages(stretches: DataFrame, width: int) -> DataFrame:
     """Return (words, copies): passages that hold each repeated window once, and no other window.
 
-    `stretches` is stored with a unique `number`. Windows are told apart by 128-bit hashes.
-    `copies` is how often the commonest window of a passage occurs.
+    `stretches` has (number, words, copies), with a unique number. Windows are told apart by
+    128-bit hashes. A passage's `copies` is how often its commonest window occurs.
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, positions, counts in rows:
-            words, copies = text.split(), dict(zip(positions, counts))
+            words, copies = text.split(), np.bincount(positions, counts)
             for start, end in runs_of(positions):
                 for first in range(start, end, _MAX_PASSAGE_WINDOWS):
                     last = min(end, first + _MAX_PASSAGE_WINDOWS)
-                    most = max(map(copies.get, range(first, last)))
-                    yield windows_text(words, first, last, width), most
+                    yield windows_text(words, first, last, width), int(copies[first:last].max())
 
     first_copies = (
-        hashed_windows(stretches.select("number", "words"), width, lanes=2)
-        .groupBy("hash_0", "hash_1")
+        hashed_windows(stretches.select("number", "copies", "words"), width)
+        .groupBy("high", "low")
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
             F.min("number").alias("number"),
-            F.min_by("position", "number").alias("position"),
+            F.min_by("start", "number").alias("start"),
         )
         .where(F.col("copies") > 1)
         .groupBy("number")
-        .agg(F.collect_list(F.struct("position", "copies")).alias("own"))
+        .agg(F.collect_list(F.struct("start", "copies")).alias("own"))
     )
-    owners = stretches.join(first_copies, "number").select("words", "own.position", "own.copies")
+    owners = stretches.join(first_copies, "number").select("words", "own.start", "own.copies")
     return map_rows(owners, cut, "words binary, copies bigint")
 
 
-def hashed_windows(rows: DataFrame, width: int, lanes: int = 1) -> DataFrame:
-    """Turn rows of (key, words) into (key, position, hash_0, ...), with one or two 64-bit lanes."""
-    key, hashes = rows.columns[0], [f"hash_{lane}" for lane in range(lanes)]
+def anchor_runs(rows: DataFrame, width: int) -> DataFrame:
+    """Replace `words` with each `anchor`, and the `start` and `end` of the windows that have it.
+
+    A window's anchor is the least hash of its runs of a third of its width (winnowing: Schleimer,
+    Wilkerson and Aiken, SIGMOD 2003). Neighbours mostly share it, so there are few per text.
+    """
+    run_width = -(-width // 3)
+
+    def find(text: bytes, starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple:
+        hashes = _run_hashes(_sketch_words(text, starts, ends), run_width)
+        least = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
+        for step in _doubling_steps(width - run_width + 1):
+            least = np.minimum(least[:-step], least[step:])
+        chosen = np.where(places >= 0, (least & _POSITION).view(np.int64), -1)
+        cuts = np.flatnonzero(np.diff(chosen, prepend=-2, append=-2))
+        is_whole = places[cuts[:-1]] >= 0
+        first, last = cuts[:-1][is_whole], cuts[1:][is_whole] - 1
+        return first, hashes[chosen[first]].view(np.int64), places[first], places[last] + 1
+
+    return _map_windows(rows, width, find, "anchor bigint, start int, end int")
 
-    def hash_all(found: Iterator[tuple]) -> Iterator[tuple]:
-        for own_key, text in found:
-            yield own_key, *_run_hashes(text.split(), width, lanes).view(np.int64).T.copy()
 
-    schema = ", ".join([f"{key} bigint", *(f"{name} array<bigint>" for name in hashes)])
-    windows = F.posexplode(F.arrays_zip(*hashes)).alias("position", "lanes")
-    return map_rows(rows, hash_all, schema).select(key, windows).select(key, "position", "lanes.*")
+def hashed_windows(rows: DataFrame, width: int) -> DataFrame:
+    """Replace `words` with the `start` of each window and its hash, as `high` and `low`."""
 
+    def find(text: bytes, _starts: np.ndarray, _ends: np.ndarray, places: np.ndarray) -> tuple:
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, text.split())), "<u8")
+        whole = np.flatnonzero(places >= 0)
+        halves = (_run_hashes(digests[half::2], width)[whole].view(np.int64) for half in (0, 1))
+        return whole, places[whole], *halves
 
-def anchors_of(words: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the anchors of a text, each with the start and end of the windows that chose it."""
-    run_width = -(-width // 3)
-    hashes = _run_hashes(words, run_width, lanes=1)[:, 0]
-    least = (hashes & ~_POSITION) | np.arange(len(hashes), dtype=np.uint64)
-    for step in _doubling_steps(width - run_width + 1):
-        least = np.minimum(least[:-step], least[step:])
-    changes = np.flatnonzero(least[1:] != least[:-1]) + 1
-    cuts = np.concatenate([[0], changes, [len(least)]], dtype=np.int32)
-    return hashes[least[cuts[:-1]] & _POSITION].view(np.int64), cuts[:-1], cuts[1:]
+    return _map_windows(rows, width, find, "start int, high bigint, low bigint")
+
+
+def gather_ranges(ranges: DataFrame, keys: Sequence[str], *labels: str) -> DataFrame:
+    """Give each key its distinct ranges, as parallel arrays `start`, `end` and the labels."""
+    fields = ["start", "end", *labels]
+    gathered = ranges.groupBy(*keys).agg(F.collect_set(F.struct(*fields)).alias("own"))
+    return gathered.select(*keys, *(f"own.{name}" for name in fields))
 
 
 def windows_text(words: Sequence[bytes], start: int, end: int, width: int) -> bytes:
@@ -117,28 +120,54 @@ def windows_text(words: Sequence[bytes], start: int, end: int, width: int) -> by
     return b" ".join(words[start : end + width - 1])
 
 
-def runs_of(positions: Sequence[int]) -> list[tuple[int, int]]:
-    """Return the (start, end) of each run of consecutive numbers among distinct ones."""
-    ordered = np.sort(positions)
-    runs = np.split(ordered, np.flatnonzero(np.diff(ordered) > 1) + 1)
-    return [(int(run[0]), int(run[-1]) + 1) for run in runs if len(run)]
+def runs_of(positions: np.ndarray) -> list[tuple[int, int]]:
+    """Return the (start, end) of each run of consecutive numbers."""
+    return merge_ranges(positions, positions + 1)
 
 
-def merge_ranges(ranges: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Return the union of (start, end) ranges as ranges that neither overlap nor touch."""
-    merged = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Return the union of some ranges as (start, end) pairs that neither overlap nor touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = starts[1:] > ends[:-1]
+    opening = starts[:1].tolist() + starts[1:][is_gap].tolist()
+    return list(zip(opening, ends[:-1][is_gap].tolist() + ends[-1:].tolist()))
 
 
-def _run_hashes(words: Sequence[bytes], width: int, lanes: int) -> np.ndarray:
-    """Hash every run of `width` words, by combining the hashes of ever longer runs."""
-    digest = xxhash.xxh3_64_digest if lanes == 1 else xxhash.xxh3_128_digest
-    hashes = np.frombuffer(b"".join(map(digest, words)), "<u8").reshape(-1, lanes)
+def _map_windows(rows: DataFrame, width: int, find: Callable, columns: str) -> DataFrame:
+    """Replace `words` with the `columns` that `find` computes for many texts at once.
+
+    It gets the joined texts, their words' bounds, and each window's position in its own text, which
+    is -1 if it runs into the next. It returns the windows that it reports on, then the columns.
+    """
+    schema = StructType([*rows.drop("words").schema.toNullable(), *StructType.fromDDL(columns)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch["words"].to_pylist()
+            starts, ends = word_bounds(joined := b" ".join(texts))
+            if (count := len(starts) - width + 1) > 0:
+                firsts = starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in texts)]))
+                owners = np.arange(len(texts)).repeat(np.diff(firsts))
+                places = (np.arange(count) - firsts[owners[:count]]).astype(np.int32)
+                places[owners[:count] != owners[width - 1 :]] = -1
+                windows, *found = find(joined, starts, ends, places)
+                keys = batch.drop_columns("words").take(owners[windows])
+                yield pa.record_batch([*keys.columns, *found], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _sketch_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each word's length and its first and last eight bytes; a collision only costs time."""
+    eight_bytes = np.ndarray(len(text), "<u8", text + bytes(7), strides=(1,))
+    sizes = (ends - starts).astype(np.uint64)
+    mask = ~np.uint64(0) >> (64 - 8 * np.minimum(sizes, 8))
+    head, tail = eight_bytes[starts] & mask, eight_bytes[np.maximum(starts, ends - 8)] & mask
+    return (head * _MIXER + tail + sizes) * _MIXER
+
+
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Turn the hashes of words into those of all runs of `width`, through ever longer runs."""
     for step in _doubling_steps(width):
         hashes = hashes[:-step] * _MIXER + hashes[step:]
         hashes ^= hashes >> np.uint64(29)

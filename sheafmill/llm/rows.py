@@ -64,17 +64,31 @@ def map_rows(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = transform(tuples(batches))
-        while chunk := list(islice(results, _ROWS_AT_ONCE)):
-            columns = map(pa.array, zip(*chunk), arrow_schema.types)
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        return batches_of(transform(tuples(batches)), arrow_schema)
 
     return rows.mapInArrow(run, fields)
 
 
-def tuples(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
-    """Yield Arrow rows as tuples of Python values."""
+def slices(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch | pa.Table]:
+    """Yield Arrow rows a few at a time, so that what is computed from them stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            columns = batch.slice(start, _ROWS_AT_ONCE).columns
-            yield from zip(*(column.to_pylist() for column in columns))
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
+def tuples(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple]:
+    """Yield Arrow rows as tuples of Python values; lists of numbers come as arrays."""
+    for batch in slices(batches):
+        yield from zip(*map(_values, batch.columns))
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Yield tuples as Arrow batches."""
+    while chunk := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk), schema.types)), schema=schema)
+
+
+def _values(column: pa.Array | pa.ChunkedArray) -> list:
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return [numbers.values.to_numpy() for numbers in column]
+    return column.to_pylist()

@@ -1,26 +1,27 @@
 """Removing long repeated spans of words, by matching statistics against suffix automata.
 
 The reference is one copy of every passage that repeats in the corpus, cut into shards of bounded
-size with the most copied passages first. Text is streamed through the shards' suffix automata,
-and each maximal match of at least the threshold is removed.
+size with the most copied passages first. Each stretch of a document is streamed through the
+suffix automata of the shards that share an anchor with it, and every maximal match of at least
+the threshold is removed.
 
-The automata of the first shards are broadcast, which settles the hot passages without a shuffle.
-The reference grows with the corpus, so the other shards are not: each is built in the task that
-receives the stretches sharing a window with it. Either way the automaton decides on the words.
+The automata of the first shards are broadcast, so the text that meets hot passages stays where
+it is. The reference grows with the corpus, so the other shards are not: each is built in the
+tasks that receive its stretches. Either way the automaton decides, on the words themselves.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheafmill.llm.passages import (
-    DOCUMENT,
-    STRETCH,
+    anchor_runs,
+    gather_ranges,
     hashed_windows,
     merge_ranges,
     repeated_passages,
@@ -28,15 +29,20 @@ from sheafmill.llm.passages import (
     suspect_stretches,
     windows_text,
 )
-from sheafmill.llm.rows import attach, map_rows, tuples, with_total_before
+from sheafmill.llm.rows import attach, batches_of, map_rows, tuples, with_total_before
 from sheafmill.llm.suffix_automaton import SuffixAutomaton
-from sheafmill.llm.words import WORD, utf8
+from sheafmill.llm.words import utf8, word_bounds
 from sheafmill.operators.skew import join_by_key
 from sheafmill.session import Store, interim_tables, materialize
 
+_DOCUMENT = ["doc", "text_hash"]
 _SPANS = "array<struct<start: int, end: int>>"
 _BLOCKS_PER_POPULARITY = 256
 
+# A part of a distinct stretch is named by the stretch's digest and the word at which it starts.
+_PART = ["digest", "offset"]
+_MATCHES = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+
 
 @dataclass(frozen=True)
 class ReferenceShards:
@@ -60,24 +66,29 @@ def remove_repeated_spans(
     All copies go, within one document too, and runs are judged on the input. Adds `n_removed` and
     `removed_spans`, the maximal (start, end) ranges of words, from 0 and without the end. What is
     left keeps its white space, and texts without a repeat, null ones too, stay exactly as they are.
-    Each row is a document of its own, even if its `doc_id` is null or repeated.
+    Each row is a document of its own, even if its `doc_id` is null or repeated. Texts of any
+    length are read whole, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("A span needs at least one word")
-    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))
-    keys = dict(zip(DOCUMENT, (doc, F.xxhash64("text"))))
-    texts = documents.select(*keys.values(), utf8("text")).toDF(*DOCUMENT, "text")
-    with interim_tables(documents.sparkSession) as store:
-        stretches = store(_numbered(suspect_stretches(texts, min_words, store)))
-        passages = store(repeated_passages(stretches, min_words, store))
-        reference = store(_deal_into_shards(passages, shards.shard_bytes))
-
-        is_hot, is_open = F.col("shard") < shards.broadcast, F.col("words").isNotNull()
-        streamed = store(_numbered(_match_broadcast(stretches, reference.where(is_hot), min_words)))
-        routed = _match_routed(
-            streamed.where(is_open), reference.where(~is_hot), min_words, shards.stream_bytes, store
+    spark, doc = documents.sparkSession, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))
+    keys = dict(zip(_DOCUMENT, (doc, F.xxhash64("text"))))
+    texts = documents.select(*keys.values(), utf8("text")).toDF(*_DOCUMENT, "words")
+    with interim_tables(spark) as store:
+        with interim_tables(spark) as briefly:
+            stretches = store(suspect_stretches(texts, min_words, briefly).select("*", _digest()))
+        copies = stretches.groupBy("digest", "words").agg(F.count("*").alias("copies"))
+        distinct = store(copies.withColumn("number", F.monotonically_increasing_id()))
+        with interim_tables(spark) as briefly:
+            passages = briefly(repeated_passages(distinct, min_words))
+            reference = store(_deal_into_shards(passages, shards.shard_bytes))
+
+        visits = _route(distinct, reference, min_words, store)
+        is_hot = F.col("shard") < shards.broadcast
+        matches = _match_broadcast(visits.where(is_hot), reference.where(is_hot), min_words).union(
+            _match_joined(visits.where(~is_hot), reference, min_words, shards.stream_bytes, store)
         )
-        spans = materialize(_maximal(streamed.where(~is_open).select(routed.columns).union(routed)))
+        spans = materialize(_document_spans(stretches, store(gather_ranges(matches, ["digest"]))))
 
     found = F.col("removed_spans")
     removed = F.aggregate(found, F.lit(0).cast("bigint"), lambda n, at: n + at["end"] - at["start"])
@@ -89,122 +100,129 @@ def remove_repeated_spans(
     )
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("number", F.monotonically_increasing_id())
+def _digest() -> Column:
+    return F.unhex(F.sha2("words", 256)).substr(1, 16).alias("digest")
 
 
 def _deal_into_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Return (shard, words). A passage goes where it ends, so the first shards never overflow."""
-    digest, popularity = F.xxhash64("words"), F.floor(F.log2("copies"))
-    block = F.pmod(digest, F.lit(_BLOCKS_PER_POPULARITY)) - popularity * _BLOCKS_PER_POPULARITY
+    """Return (shard, digest, words). A passage goes where it ends, so no first shard overflows."""
+    draw, popularity = F.xxhash64("words"), F.floor(F.log2("copies"))
+    block = F.pmod(draw, F.lit(_BLOCKS_PER_POPULARITY)) - popularity * _BLOCKS_PER_POPULARITY
     sized = passages.withColumn("bytes", F.length("words") + 1)
     shard = F.floor((F.col("before") + F.col("bytes")) / shard_bytes).alias("shard")
-    return with_total_before(sized, [], block, [digest], "bytes").select(shard, "words")
+    return with_total_before(sized, [], block, [draw], "bytes").select(shard, _digest(), "words")
+
+
+def _route(stretches: DataFrame, reference: DataFrame, width: int, store: Store) -> DataFrame:
+    """Return (digest, offset, words, shard): the parts of the stretches that a shard may match.
+
+    Windows follow their anchor to its one or two shards. If the reference holds the anchor more
+    often than that, each window follows its own hash instead, so none visits many shards.
+    """
+    anchors = store(anchor_runs(reference, width).select("anchor", "shard", "digest"))
+    lowest, highest = F.min("shard"), F.max("shard")
+    few = F.when((F.count("*") <= 2) | (lowest == highest), F.array(lowest, highest))
+    homes = store(anchors.groupBy("anchor").agg(F.array_distinct(few).alias("shards")))
+    whole = stretches.select("digest", F.lit(0).alias("offset"), "words")
+    led = join_by_key(store(anchor_runs(whole, width)), homes, ["anchor"])
+    visits = store(_cut_parts(whole, led.withColumn("shard", F.explode_outer("shards")), width))
+
+    undecided = visits.where(F.isnull("shard")).drop("shard")
+    if undecided.isEmpty():
+        return visits
+    common = join_by_key(anchors, homes.where(F.isnull("shards")), ["anchor"], "semi")
+    holders = reference.join(common, "digest", "semi").select("shard", "words")
+    windows, held = (store(hashed_windows(rows, width)) for rows in (undecided, holders))
+    led = join_by_key(windows, held.drop("start"), ["high", "low"])
+    decided = store(_cut_parts(undecided, led.withColumn("end", F.col("start") + 1), width))
+    return visits.dropna(subset="shard").union(decided)
+
+
+def _cut_parts(parts: DataFrame, routes: DataFrame, width: int) -> DataFrame:
+    """Cut from each part the runs of windows that `routes` sends to one `shard`, or to null."""
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for digest, offset, text, starts, ends, shards in rows:
+            words = text.split()
+            for shard in set(shards.tolist()):
+                for start, end in merge_ranges(starts[shards == shard], ends[shards == shard]):
+                    part = windows_text(words, start, end, width)
+                    yield digest, offset + start, part, shard if shard >= 0 else None
+
+    routed = parts.join(gather_ranges(routes.fillna({"shard": -1}), _PART, "shard"), _PART)
+    return map_rows(routed, cut, "digest binary, offset int, words binary, shard bigint")
 
 
 def _automaton(passages: pa.Table) -> SuffixAutomaton:
     return SuffixAutomaton.of(words.split() for words in passages["words"].to_pylist())
 
 
-def _matched_windows(automaton: SuffixAutomaton, words: Sequence[bytes], width: int) -> np.ndarray:
-    return np.array(automaton.matching_statistics(words)[width - 1 :]) >= width
-
+def _long_matches(automaton: SuffixAutomaton, part: tuple, width: int) -> Iterator[tuple]:
+    """Yield (digest, start, end) for each maximal span of matches of at least `width` words."""
+    digest, offset, text = part
+    statistics = np.array(automaton.matching_statistics(text.split()))
+    for start, end in runs_of(np.flatnonzero(statistics >= width)):
+        yield digest, offset + start - width + 1, offset + end
 
-def _match_broadcast(stretches: DataFrame, reference: DataFrame, width: int) -> DataFrame:
-    """Split stretches into matched spans, which have an `end`, and the stretches still open."""
 
+def _match_broadcast(visits: DataFrame, reference: DataFrame, width: int) -> DataFrame:
     def build(passages: pa.Table) -> pa.Table:
-        return pa.table({"automaton": [_automaton(passages).to_bytes()]})
+        return pa.table({"shard": passages["shard"][:1], "data": [_automaton(passages).to_bytes()]})
 
-    built = reference.groupBy("shard").applyInArrow(build, "automaton binary").toArrow()
-    shared = stretches.sparkSession.sparkContext.broadcast(built["automaton"].to_pylist())
+    built = reference.groupBy("shard").applyInArrow(build, "shard bigint, data binary").toArrow()
+    shared = visits.sparkSession.sparkContext.broadcast(dict(tuples([built])))
 
     def stream(rows: Iterator[tuple]) -> Iterator[tuple]:
-        automata = [SuffixAutomaton.from_bytes(data) for data in shared.value]
-        for doc, text_hash, offset, text in rows:
-            words = text.split()
-            matched = np.zeros(len(words) - width + 1, bool)
-            for automaton in automata:
-                if not matched.all():
-                    matched |= _matched_windows(automaton, words, width)
-            for start, end in runs_of(np.flatnonzero(matched)):
-                yield doc, text_hash, offset + start, None, offset + end + width - 1
-            for start, end in runs_of(np.flatnonzero(~matched)):
-                yield doc, text_hash, offset + start, windows_text(words, start, end, width), None
+        automata = {}
+        for *part, shard in rows:
+            if shard not in automata:
+                automata[shard] = SuffixAutomaton.from_bytes(shared.value[shard])
+            yield from _long_matches(automata[shard], part, width)
 
-    return map_rows(stretches.drop("number"), stream, f"{STRETCH}, end int")
+    return map_rows(visits, stream, from_arrow_schema(_MATCHES).toDDL())
 
 
-def _match_routed(
-    stretches: DataFrame, reference: DataFrame, width: int, stream_bytes: int, store: Store
+def _match_joined(
+    visits: DataFrame, reference: DataFrame, width: int, stream_bytes: int, store: Store
 ) -> DataFrame:
-    """Return the spans (doc, text_hash, start, end) that match shards which are not broadcast."""
-
     def stream(visitors: pa.Table, passages: pa.Table) -> pa.Table:
-        automaton, rows, spans = _automaton(passages), [], []
-        for row, (offset, text) in enumerate(tuples([visitors.select(["start", "words"])])):
-            matched = _matched_windows(automaton, text.split(), width)
-            for start, end in runs_of(np.flatnonzero(matched)):
-                rows.append(row)
-                spans.append((offset + start, offset + end + width - 1))
-        starts, ends = np.array(spans, np.int32).reshape(-1, 2).T
-        owners = visitors.select(DOCUMENT).take(pa.array(rows, pa.int64()))
-        return pa.table([*owners.columns, starts, ends], names=[*DOCUMENT, "start", "end"])
-
-    visits = store(_route(stretches, reference, width, store))
+        automaton, parts = _automaton(passages), tuples([visitors.select([*_PART, "words"])])
+        matches = (match for part in parts for match in _long_matches(automaton, part, width))
+        return pa.Table.from_batches(batches_of(matches, _MATCHES), _MATCHES)
+
     demand = F.ceil(F.sum(F.length("words")) / stream_bytes).alias("lanes")
     lanes = store(visits.groupBy("shard").agg(demand))
-    own_lane = F.pmod(F.xxhash64("number"), "lanes")
+    own_lane = F.pmod(F.xxhash64(*_PART), "lanes")
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1))
     visitors, passages = (
         rows.join(lanes, "shard").withColumn("lane", lane).drop("lanes").groupBy("shard", "lane")
-        for rows, lane in ((visits, own_lane), (reference, every_lane))
-    )
-    schema = "doc bigint, text_hash bigint, start int, end int"
-    return visitors.cogroup(passages).applyInArrow(stream, schema)
-
-
-def _route(stretches: DataFrame, reference: DataFrame, width: int, store: Store) -> DataFrame:
-    """Cut from each stretch the parts that a shard may match. A window has at most one shard."""
-
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text_hash, offset, text, number, shards, positions in rows:
-            words, shards, positions = text.split(), np.array(shards), np.array(positions)
-            for shard in np.unique(shards).tolist():
-                for start, end in runs_of(positions[shards == shard]):
-                    part = windows_text(words, start, end, width)
-                    yield doc, text_hash, offset + start, part, number, shard
-
-    homes = store(hashed_windows(reference, width).select("hash_0", "shard"))
-    windows = store(hashed_windows(stretches.select("number", "words"), width))
-    routes = (
-        join_by_key(windows, homes, ["hash_0"])
-        .groupBy("number")
-        .agg(F.collect_list(F.struct("shard", "position")).alias("to"))
+        for rows, lane in ((visits, own_lane), (reference.drop("digest"), every_lane))
     )
-    columns = *DOCUMENT, "start", "words", "number", "to.shard", "to.position"
-    routed = stretches.join(routes, "number").select(*columns)
-    return map_rows(routed, cut, f"{STRETCH}, number bigint, shard bigint")
+    return visitors.cogroup(passages).applyInArrow(stream, from_arrow_schema(_MATCHES))
 
 
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Merge each document's spans into its `removed_spans`."""
+def _document_spans(stretches: DataFrame, matches: DataFrame) -> DataFrame:
+    """Give each distinct stretch's matches to all its copies, and merge them per document."""
 
     def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text_hash, starts, ends in rows:
-            yield doc, text_hash, merge_ranges(zip(starts, ends))
-
-    gathered = spans.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        for *document, starts, ends in rows:
+            yield *document, merge_ranges(starts, ends)
+
+    copies = stretches.select(*_DOCUMENT, "digest", F.col("start").alias("offset"))
+    spans = (
+        join_by_key(copies, matches, ["digest"])
+        .select(*_DOCUMENT, "offset", F.inline(F.arrays_zip("start", "end")))
+        .withColumns({side: F.col(side) + F.col("offset") for side in ("start", "end")})
+    )
     schema = f"doc bigint, text_hash bigint, removed_spans {_SPANS}"
-    return map_rows(gathered.select(*DOCUMENT, "spans.start", "spans.end"), merge, schema)
+    return map_rows(gather_ranges(spans, _DOCUMENT), merge, schema)
 
 
 def _without(spans: Column) -> Column:
     """The text less the spans and the white space after each; null, at no cost, without spans."""
-    word = re.compile(WORD.encode())
 
     def cut_one(text: bytes, ranges: list[dict]) -> bytes:
-        places = [*(found.start() for found in word.finditer(text)), len(text)]
+        places = np.append(word_bounds(text)[0], len(text))
         cuts = [0, *(places[own[side]] for own in ranges for side in ("start", "end")), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         return kept.rstrip() if cuts[-2] == len(text) else kept

@@ -1,9 +1,10 @@
 """Words as the operators see them. In Python, `bytes.split()` finds the same ones."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Both in Java and in Python's patterns for bytes, \s is the space and U+0009 to U+000D.
+# In Java's patterns, \s is the space and U+0009 to U+000D.
 WORD = r"\S+"
 
 
@@ -20,3 +21,11 @@ def word_count(text: Column | str) -> Column:
 def utf8(text: Column | str) -> Column:
     """The text's bytes; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Return the byte offsets at which the words of a text start and end."""
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[::2], edges[1::2]

@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sheafmill.llm.suffix_automaton import SuffixAutomaton
 from sheafmill.llm.substrings import ReferenceShards, remove_repeated_spans
+from sheafmill.llm.suffix_automaton import SuffixAutomaton
 from sheafmill.session import settings
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -57,11 +57,14 @@ def test_removal_equals_brute_force(spark, table, width, shards, broadcast_bytes
         part = rng.choice(passages)[rng.choice([0, 0, 1, 20]) :]
         documents.append(prose(rng, rng.choice([0, 3, 50])) + part + prose(rng, rng.choice([0, 9])))
     documents += [prose(rng, 80, vocabulary=3) for _ in range(10)]
+    documents += [prose(rng, 20) + passages[0] + prose(rng, 20) for _ in range(15)] * 2
+    documents += [[f"the-same-{middle}-at-both-ends"] * width for middle in "xy"]
     documents.append((long := prose(rng, 9000)) + prose(rng, 20_000) + long)
     texts = [*ODD_TEXTS, *(rng.choice([" ", "\n", " \t"]).join(words) for words in documents)]
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        cleaned = remove_repeated_spans(table(DOCUMENTS, *enumerate(texts)), width, shards).collect()
+        rows = table(DOCUMENTS, *enumerate(texts))
+        cleaned = remove_repeated_spans(rows, width, shards).collect()
     found = {row.doc_id: ((row.text or "").encode().split(), row.n_removed) for row in cleaned}
     sizes = [len((text or "").encode().split()) for text in texts]
     expected = kept_words(texts, width)
