@@ -64,7 +64,7 @@ def embedding_groups(
             .withColumns(content | {"dimensions": F.size("embedding")})
         )
         found = store(_search_shards(store(_build_graphs(nodes, search, store)), threshold, search))
-        components = connected_components(found.select("node", "root"))
+        components = connected_components(found.select("node", "root"), store=store)
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         facts = materialize(
             nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -93,7 +93,8 @@ class RangeSearch:
         self._near = np.cos(2 * np.arccos(threshold)) - 1e-4
         self._clump = np.arange(len(points))
         for others in layers[0].T:
-            close = (others != NO_NODE) & (np.einsum("ij,ij->i", points, points[others]) >= threshold)
+            cosines = np.einsum("ij,ij->i", points, points[others])
+            close = (others != NO_NODE) & (cosines >= threshold)
             _unite(self._clump, np.flatnonzero(close), others[close])
         self._members = dict(_grouped(self._clump, np.arange(len(points))))
 
@@ -103,7 +104,8 @@ class RangeSearch:
             batch = queries[start : start + self._graph.batch_size]
             askers, points = [np.zeros(0, int)], [np.zeros(0, int)]
             for asking, members in self._candidates(batch, beam):
-                rows, columns = np.nonzero(batch[asking] @ self._points[members].T >= self._threshold)
+                cosines = batch[asking] @ self._points[members].T
+                rows, columns = np.nonzero(cosines >= self._threshold)
                 askers.append(start + asking[rows])
                 points.append(members[columns])
             yield np.concatenate(askers), np.concatenate(points)
@@ -143,7 +145,8 @@ def _build_graphs(nodes: DataFrame, search: GraphSearch, store: Store) -> DataFr
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("hash_2")
-        graph = Graph.build(unit_rows(as_matrix(shard["embedding"])), search.degree, search.build_beam)
+        points = unit_rows(as_matrix(shard["embedding"]))
+        graph = Graph.build(points, search.degree, search.build_beam)
         places = range(len(shard))
         links = [np.concatenate([own[i] for own in graph.layers if i < len(own)]) for i in places]
         shard = shard.append_column("place", pa.array(places, pa.int32()))
@@ -178,7 +181,8 @@ def _search_shards(graphs: DataFrame, threshold: float, search: GraphSearch) ->
     earlier = F.explode(F.sequence(F.lit(0).cast("bigint"), shard))
     keys = [*_GROUP, "asking", "indexed"]
     asking = graphs.select(*_GROUP, shard, later, *payload).toDF(*keys, *payload)
-    indexed = graphs.select(*_GROUP, earlier, shard, *payload, "links").toDF(*keys, *payload, "links")
+    graph = [*payload, "links"]
+    indexed = graphs.select(*_GROUP, earlier, shard, *graph).toDF(*keys, *graph)
     meetings = asking.groupBy(keys).cogroup(indexed.groupBy(keys))
     return meetings.applyInArrow(meet, "node bigint, links bigint, root bigint")
 

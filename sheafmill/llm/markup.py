@@ -78,7 +78,7 @@ def _decode(text: str) -> str:
     try:
         return html.unescape(text)
     except ValueError:  # Python refuses to read a reference with thousands of digits.
-        return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))
 
 
 class _OpenElements:

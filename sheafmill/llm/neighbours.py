@@ -62,13 +62,15 @@ def nearest_neighbours(
     spark, length = queries.sparkSession, F.size("embedding")
     with interim_tables(spark) as store:
         candidates = _usable(candidates)
-        queries = store(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+        least = F.min("embedding").alias("embedding")
+        queries = store(_usable(queries).groupBy("vec_id").agg(least))
         hits = [
             _search(queries.where(length == n), candidates.where(length == n), n, k, search, store)
             for (n,) in queries.select(length).distinct().collect()
         ]
         best = _top(reduce(DataFrame.union, hits, no_rows(spark, StructType.fromDDL(_HITS))), k)
-        return materialize(best.select("query_id", F.col("row_no").alias("rank"), "vec_id", "score"))
+        rank = F.col("row_no").alias("rank")
+        return materialize(best.select("query_id", rank, "vec_id", "score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def _search(
     total, query_count, draw = candidates.count(), queries.count(), uniform(0, "vec_id")
     if not total:
         return no_rows(queries.sparkSession, StructType.fromDDL(_HITS))
-    sample = bounded_sample(candidates, max(1, search.sample_values // length), draw, total).toArrow()
+    sample_rows = max(1, search.sample_values // length)
+    sample = bounded_sample(candidates, sample_rows, draw, total).toArrow()
     vectors = as_matrix((sample if len(sample) else candidates.limit(1).toArrow())["embedding"])
     centroids = min(search.max_centroids, math.ceil(math.sqrt(total / search.rows_per_cell)))
     codebooks = Codebooks.fit(vectors, centroids)

@@ -95,7 +95,8 @@ def _pack_levels(
             return levels
         bins = levels[-1].groupBy(F.col("bin").alias("item"))
         filled = bins.agg(F.sum("length").alias("length"), F.min("group").alias("group"))
-        items = _able_to_merge(store(filled.where(F.col("length") < nearly_full * capacity)), capacity)
+        underfull = store(filled.where(F.col("length") < nearly_full * capacity))
+        items = _able_to_merge(underfull, capacity)
         merged = max(-(-groups // _FAN_IN), -(-(count := items.count()) // group_items))
         if count < 2 or merged >= groups:
             return levels

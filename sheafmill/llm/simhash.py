@@ -85,7 +85,7 @@ def _least_reachable(marked: DataFrame, name: Column, max_distance: int, store:
     """Give each distinct fingerprint the `least` name in its group; copies are merged first."""
     distinct = store(marked.groupBy("fingerprint").agg(F.min(name).alias("own")))
     links = close_pairs(distinct.select("fingerprint"), max_distance, store)
-    components = connected_components(links).toDF("fingerprint", "component")
+    components = connected_components(links, store=store).toDF("fingerprint", "component")
     labelled = store(distinct.join(components, "fingerprint", "left"))
     linked = labelled.where(F.col("component").isNotNull())
     names = store(linked.groupBy("component").agg(F.min("own").alias("least")))

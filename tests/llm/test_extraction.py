@@ -19,7 +19,9 @@ SENTENCE = "The mill stands by the river and grinds whatever the valley brings t
 
 STORY = f"""<h1>Mills &amp; rivers</h1><p><b>{SENTENCE}<br>Twice  a\nday.<p>A <a href="x>y">li</a>nk
     &#x41;&nbsp;{SENTENCE}</p><div class="ad-slot">Buy flour</div><ul><li>{SENTENCE}<li>Rye</ul>"""
-STORY_TEXT = f"Mills & rivers\n\n{SENTENCE} Twice a day.\n\nA link A {SENTENCE}\n\n{SENTENCE}\n\nRye"
+STORY_TEXT = "\n\n".join(
+    ["Mills & rivers", f"{SENTENCE} Twice a day.", f"A link A {SENTENCE}", SENTENCE, "Rye"]
+)
 
 
 def page(content: str) -> str:

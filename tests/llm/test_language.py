@@ -48,7 +48,8 @@ def test_scores_are_calibrated_and_rejection_removes_most_errors(model):
 
 def test_the_model_ignores_the_order_and_repeats_of_rows(table, model):
     rows = examples(0, 40)
-    again = train_language_model(table(LABELLED, *rows[::-1], *rows[:1] * 500).repartition(7), SMALL)
+    reordered = table(LABELLED, *rows[::-1], *rows[:1] * 500).repartition(7)
+    again = train_language_model(reordered, SMALL)
     assert np.array_equal(again.embeddings, model.embeddings)
 
 

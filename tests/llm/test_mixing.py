@@ -42,9 +42,11 @@ def test_tilted_rates_and_rounded_copies_meet_capped_targets(table, budget):
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-4)
         taken = sum(row.copies * row.size for row in own)
         assert abs(taken - target) <= max(row.size for row in own) / 2
-        tilts = [math.log(r.rate / budget.share) / r.size for r in own if r.rate < budget.max_copies]
+        uncapped = [row for row in own if row.rate < budget.max_copies]
+        tilts = [math.log(row.rate / budget.share) / row.size for row in uncapped]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
-    assert all(abs(row.copies - row.rate) < 1 and row.copies <= budget.max_copies for row in planned)
+    assert all(abs(row.copies - row.rate) < 1 for row in planned)
+    assert max(row.copies for row in planned) == budget.max_copies
 
     reordered = table(SIZED, *reversed(rows)).repartition(5)
     again = plan_mix(reordered, table(WEIGHTS, *weights.items()), budget)

@@ -24,7 +24,8 @@ def test_recall_against_brute_force_on_unaudited_queries(table, spread):
     rows = table(EMBEDDINGS, *((no, vector, 0) for no, vector in enumerate(vectors.tolist())))
     search = IndexSearch(audit_queries=60, sample_values=24_000, block_rows=700, lane_queries=100)
     found = defaultdict(list)
-    for row in sorted(nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 20, search).collect()):
+    neighbours = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 20, search)
+    for row in sorted(neighbours.collect()):
         found[row.query_id].append(row)
 
     assert sorted(found) == list(range(0, 3000, 10))
@@ -40,7 +41,8 @@ def test_recall_against_brute_force_on_unaudited_queries(table, spread):
 
 def test_ties_in_a_crowded_cell_go_to_the_smaller_id(table):
     rows = table(EMBEDDINGS, *((no, [0.1, 0.7, 0.3], 0) for no in range(500)))
-    found = nearest_neighbours(rows.where("vec_id IN (1, 400)"), rows, 3, IndexSearch(block_rows=50))
+    queries = rows.where("vec_id IN (1, 400)")
+    found = nearest_neighbours(queries, rows, 3, IndexSearch(block_rows=50))
     expected = [(1, 1, 0), (1, 2, 2), (1, 3, 3), (400, 1, 0), (400, 2, 1), (400, 3, 2)]
     assert_rows(found.drop("score"), expected)
 

@@ -41,7 +41,8 @@ def test_a_query_matches_its_sql(spark, folder, query, sql):
             connection.execute(f"CREATE VIEW {name} AS FROM '{input_path(folder, name)}'")
         expected = pa.table(connection.sql(sql))
     found = query(spark, folder).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 
@@ -80,8 +81,8 @@ def test_embedding_queries_agree_with_brute_force(spark, folder):
     assert_rows(groups.select("vec_id", "n_links"), zip(ids.tolist(), links.tolist()))
 
     asking = np.flatnonzero(ids % 20 == 0)
-    true = {(ids[query], other) for query in asking for other in ids[np.argsort(-products[query])[:20]]}
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, folder).collect()}
+    true = {(ids[at], other) for at in asking for other in ids[np.argsort(-products[at])[:20]]}
+    found = set(queries.nearest_embeddings(spark, folder).select("query_id", "vec_id").collect())
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
 
 
@@ -99,7 +100,8 @@ def test_pieces_hold_the_right_ids_and_waste_little(spark, folder, texts):
     rows, encode = queries.packed_pieces(spark, folder).collect(), plain_encoder(tokenizer_file())
     ids = {doc_id: np.array([*encode(text), 2], "<u4") for doc_id, text in texts.items()}
     tokens = sum(map(len, ids.values()))
-    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length]) for row in rows)
+    for row in rows:
+        assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length])
     assert sum(row.length for row in rows) == tokens
     assert assert_gapless(rows, 1024) <= 1.05 * tokens / 1024
 
