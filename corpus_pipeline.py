@@ -2,19 +2,23 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return the columns that they were given, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from argparse import ArgumentParser
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafmill.llm import queries as production
 from sheafmill.llm.language import identify_languages, train_language_model
 from sheafmill.llm.mixing import plan_mix, repeat_copies
-from sheafmill.llm.packing import pack
+from sheafmill.llm.packing import assemble_sequences, pack
 from sheafmill.llm.simhash import drop_near_duplicates
 from sheafmill.llm.substrings import remove_repeated_spans
 from sheafmill.llm.words import word_count
-from sheafmill.session import interim_tables, materialize
+from sheafmill.session import build_session, interim_tables, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def _wrapped(docs: DataFrame, *inputs) -> DataFrame:
+def _wrapped(docs: DataFrame, *inputs: Column | str) -> DataFrame:
     """Set each row aside as `document`, so that no result column can replace one of its own."""
     return docs.select(F.struct("*").alias("document"), *inputs)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder, which gets one row per sequence")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), options.data_dir)
+    assemble_sequences(pieces).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
