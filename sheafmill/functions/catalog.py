@@ -117,7 +117,8 @@ class PythonFunction(NamedFunction):
 
         missing = quote_text(f"The Python body of {self.name} is not registered in this session")
         stub = f"CAST(raise_error({missing}) AS {self.returns})"
-        SqlFunction(self.name, self.parameters, self.returns, self.description, stub).register(spark)
+        entry = SqlFunction(self.name, self.parameters, self.returns, self.description, stub)
+        entry.register(spark)
         spark.udf.register(temporary := unique_name("body"), F.arrow_udf(on_batch, self.returns))
         _lend_body(spark, temporary, self.name)
         spark.sql(f"DROP TEMPORARY FUNCTION {temporary}")

@@ -48,7 +48,8 @@ def ingest_pdfs(
         chunks = publish_chunks(warehouse, extracted(listing), table, limits)
         chunked = warehouse.read(table).where(F.col("chunk_id") == 0).select("source")
         barren = extracted(store(listing.join(chunked, "source", "anti")))
-        failed = warehouse.publish(barren.where(~F.col("readable")).select("source"), aside, GATHERED)
+        unreadable = barren.where(~F.col("readable")).select("source")
+        failed = warehouse.publish(unreadable, aside, GATHERED)
     if use_placeholder and chunks.rows_written == 0:
         chunks = publish_chunks(warehouse, placeholder(spark), table, limits)
     left = warehouse.purge_unused(table) + warehouse.purge_unused(aside)

@@ -36,11 +36,12 @@ def upsert(
         return warehouse.publish(latest_per_key(delivery, keys, recency), table, layout)
 
     with interim_tables(warehouse.spark) as store:
-        changes = measure(_changes(_contested(stored, delivery, keys), delivery, keys, recency), store)
+        contested = _contested(stored, delivery, keys)
+        changes = measure(_changes(contested, delivery, keys, recency), store)
 
         def revise(rows: DataFrame) -> DataFrame:
             keyed = rows.withColumn("_key", F.struct(*keys))
-            kept = join_by_key(keyed, changes.rows.select("_key"), ["_key"], "anti", changes.is_small)
+            kept = join_by_key(keyed, changes.rows, ["_key"], "anti", changes.is_small)
             return kept.drop("_key").unionByName(changes.rows.select("winner.*"))
 
         if not changes.row_count:

@@ -152,7 +152,7 @@ def _links_within_crowded(
 
 
 def _connect(uses: Measured, rule: LinkRule, store: Store) -> DataFrame:
-    """Link groups of tags in passes; each offers a larger share of the leaders, and the last all."""
+    """Link groups of tags in passes; each offers more of the leaders, and the last one all."""
     asking = grouped = uses.rows.withColumn("group", F.col("tag"))
     groups, share = grouped.select("tag", "group").limit(0), 0.0
     while True:

@@ -80,7 +80,8 @@ def spans_by_day(spans: DataFrame) -> DataFrame:
 
 def sightings_within(sightings: DataFrame, spans: DataFrame) -> DataFrame:
     """Keep the sightings, with their `day`, that lie in one of their user's `spans_by_day`."""
-    inside = F.exists("spans", lambda span: F.col("event_time").between(span.first_at, span.last_at))
+    time = F.col("event_time")
+    inside = F.exists("spans", lambda span: time.between(span.first_at, span.last_at))
     return join_by_key(sightings, spans, ["user_id", "day"]).where(inside).drop("spans")
 
 

@@ -213,7 +213,9 @@ def refresh_at_stable_path(spark: SparkSession, data_dir: str) -> DataFrame:
             ways = {"name": warehouse.read(name), "path": _read_saved_path(spark, saved[name])}
             reads[label] = stack("read_by", {way: _totals(found) for way, found in ways.items()})
         totals += [(run_no, *row) for row in stack("table_label", reads).collect()]
-    columns = "run_no int, table_label string, read_by string, row_count bigint, total_length bigint"
+    columns = (
+        "run_no int, table_label string, read_by string, row_count bigint, total_length bigint"
+    )
     return from_rows(spark, totals, columns)
 
 

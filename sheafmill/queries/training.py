@@ -109,7 +109,7 @@ FROM training_events QUALIFY row_number() OVER (
 
 
 def enrolment_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge two deliveries and replay the first; show each status of an enrolment with its times."""
+    """Merge two deliveries and replay the first; show when each enrolment had which status."""
     warehouse = Warehouse.scratch(spark)
     earlier, later = split_deliveries(read_input(spark, data_dir, "training_events"))
     for delivery in (earlier, later, earlier):

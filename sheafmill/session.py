@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheafmill.sources.filesystem import FileSystem
-from sheafmill.sources.names import unique_name
+from sheafmill.sources.names import quote_name, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -119,7 +120,7 @@ def fits_broadcast(df: DataFrame, measured_bytes: int | None = None) -> bool:
     if estimated_bytes(df) > df.sparkSession._jconf.autoBroadcastJoinThreshold():
         return False
     if measured_bytes is None:
-        measured_bytes = df.select(_total_bytes()).first()[0]
+        measured_bytes = df.select(_total_bytes(df)).first()[0]
     return measured_bytes <= MAX_BROADCAST_BYTES
 
 
@@ -137,13 +138,21 @@ def measure(df: DataFrame, store: Store = materialize, counting: Column | None =
     With `counting`, the row count is that of the rows which meet this condition.
     """
     seen, count = Observation(), F.count(F.lit(1) if counting is None else F.when(counting, 1))
-    rows = store(df.observe(seen, count.alias("rows"), _total_bytes().alias("bytes")))
+    rows = store(df.observe(seen, count.alias("rows"), _total_bytes(df).alias("bytes")))
     noted = seen.get
     return Measured(rows, noted["rows"], fits_broadcast(rows, noted["bytes"]))
 
 
-def _total_bytes() -> Column:
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+def _total_bytes(df: DataFrame) -> Column:
+    """About the bytes that all rows take in memory."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        value = F.col(quote_name(field.name))
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            size += F.coalesce(F.octet_length(value), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType | T.VariantType):
+            size += F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 @contextmanager

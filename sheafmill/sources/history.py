@@ -4,6 +4,7 @@ import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +35,7 @@ class Write:
     draft: str | None = None
 
     @classmethod
-    def after(cls, last: "Write | None", mode: str, rows: int, contents: Contents, **more) -> "Write":
+    def after(cls, last: Self | None, mode: str, rows: int, contents: Contents, **more) -> Self:
         """Describe the next version, whose time never precedes the last one's."""
         now = datetime.now(UTC).isoformat(timespec="microseconds")
         if last is None:

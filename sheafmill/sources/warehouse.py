@@ -100,7 +100,8 @@ class Warehouse:
         """List the folders of replaced files and failed drafts that lie beside a table."""
         needed = self._history(name).announced()
         spare = self._files.matches(self.location(name), ".{old,new}_*")
-        return [own for own in spare if not (needed and needed.draft and own.endswith(needed.draft))]
+        awaited = needed and needed.draft and needed.contents.folder + needed.draft
+        return [folder for folder in spare if folder != awaited]
 
     def purge_unused(self, name: str) -> list[str]:
         """Remove the unused folders that this object made, and return those that are left."""
@@ -330,5 +331,8 @@ def _file_prefix(last: Write) -> str:
 
 
 def _same_entry(before: Contents, after: Contents) -> bool:
-    same_columns = (before.schema, before.layout.properties) == (after.schema, after.layout.properties)
-    return same_columns and before.layout.shares_folder_with(after.layout)
+    return (
+        before.schema == after.schema
+        and before.layout.properties == after.layout.properties
+        and before.layout.shares_folder_with(after.layout)
+    )

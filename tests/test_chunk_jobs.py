@@ -117,7 +117,8 @@ def test_late_changes_split_and_join_periods_and_a_replay_writes_nothing(warehou
     expected = [(*own, day(start), day(end)) for *own, start, end in [*periods, (3, None, 9, None)]]
     assert_rows(warehouse.read("periods").drop("from_date"), expected)
     assert "2025-03-12" not in changed_partitions(before, files_by_partition(warehouse, "periods"))
-    assert (warehouse.history("periods").count(), warehouse.read("periods_undated").count()) == (2, 1)
+    assert warehouse.history("periods").count() == 2
+    assert warehouse.read("periods_undated").count() == 1
 
 
 def test_periods_run_across_slots_of_time(table):
@@ -125,7 +126,8 @@ def test_periods_run_across_slots_of_time(table):
     times = [START + timedelta(minutes=no) for no in sorted(rng.sample(range(5000), 400))]
     changes = [(1, time, rng.choice([None, None, "a", "a", "b"])) for time in times]
     starts = [next(run) for _, run in groupby(changes, key=lambda change: change[2])]
-    expected = [(1, own[2], own[1], after and after[1]) for own, after in zip_longest(starts, starts[1:])]
+    ends = [time for _, time, _ in starts[1:]]
+    expected = [(1, status, time, end) for (_, time, status), end in zip_longest(starts, ends)]
     found = status_periods(table("id int, changed_at timestamp, status string", *changes))
     assert_rows(found, expected)
 

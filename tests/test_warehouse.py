@@ -109,7 +109,8 @@ def test_formats_that_the_session_lacks_are_refused(spark, warehouse):
 
 
 def test_csv_gives_back_awkward_text_and_gains_columns(warehouse, table):
-    texts = ["\ufeff#", None, "", " a ", '"', "\\", "\\N", "NULL", 'a,"b"\\"', "\r", "a\r\nb\n", "\0"]
+    texts = ["\ufeff#", None, "", " a ", '"', "\\", "\\N", "NULL", 'a,"b"\\"']
+    texts += ["\r", "a\r\nb\n", "\0"]
     warehouse.publish(table("text string", *zip(texts)).coalesce(1), "notes", Layout("csv"))
     warehouse.append(table("at timestamp", (START,)), "notes")
     assert_rows(next_run(warehouse).read("notes"), [*((own, None) for own in texts), (None, START)])

@@ -29,12 +29,13 @@ def test_sources_to_inspect(run):
     rows = [("twins", 0, LONG, 1), ("twins", 0, "short", 1), ("twins", 0, LONG, 2)]
     rows += [("twins", 1, "x" * 500, 2), ("sizes", 0, "x" * 19, 1), ("sizes", 1, "x" * 501, 1)]
     rows += [("b", None, LONG, 1), ("a", 0, None, 1), ("sound", 0, LONG, 1), (None, 0, None, 1)]
-    expected = [(1, "sizes", 2, 2, 1), (2, "twins", 4, 2, 0.5), (3, "a", 1, 1, 1), (4, "b", 1, 1, 1)]
+    expected = [(1, "sizes", 2, 2, 1), (2, "twins", 4, 2, 0.5)]
+    expected += [(3, "a", 1, 1, 1), (4, "b", 1, 1, 1)]
     assert_rows(run(quality.sources_to_inspect, pdf_chunks=rows), expected)
 
 
 def test_reloaded_source_changes(run):
-    loads = {1: {9: "first"}, 3: {0: "same", 1: "old", 2: "gone"}, 8: {0: "same", 1: "Old", 3: "new"}}
+    loads = {1: {9: "x"}, 3: {0: "same", 1: "old", 2: "gone"}, 8: {0: "same", 1: "Old", 3: "new"}}
     rows = [("a", no, text, load) for load, texts in loads.items() for no, text in texts.items()]
     rows += [("a", 0, "lesser", 8), ("a", 0, None, 9), ("once", 0, "x", 1)]
     expected = [("a", 1, 3, 8, "changed"), ("a", 2, 3, 8, "removed"), ("a", 3, 3, 8, "added")]
@@ -62,11 +63,12 @@ def test_top_tags_by_action(run):
     tagged += [(3, None, ["a"]), (4, "idle", None)]
     rows = [(no, None, action, tags, None, None, 1) for no, action, tags in tagged]
     expected = [("run", 1, "f", 2), *(("run", no, tag, 1) for no, tag in enumerate("abcd", 2))]
-    assert_rows(run(events.top_tags_by_action, activity_events=rows), [*expected, (None, 1, "a", 1)])
+    expected.append((None, 1, "a", 1))
+    assert_rows(run(events.top_tags_by_action, activity_events=rows), expected)
 
 
 def test_page_coverage(run):
-    rows = [("a", 2, "text"), ("a", 5, "\x1c "), ("a", 5, "\x1c "), ("a", 3, None), ("b", 1, "​")]
+    rows = [("a", 2, "text"), ("a", 5, "\x1c "), ("a", 5, "\x1c "), ("a", 3, None), ("b", 1, "\u200b")]
     expected = [("a", 3, 5, 2, 1, 2), ("b", 1, 1, 0, 0, 0)]
     assert_rows(run(documents.page_coverage, pdf_pages=rows), expected)
 
@@ -85,7 +87,8 @@ def test_department_activity(run):
 
     lines = [line("u", 10), line("u", 10), line("v", -5), line(None, None), "{}"]
     lines += [line("w", "12"), line("w", 1.5), line("w", 2**31), "cut {"]
-    found = run(events.department_activity, event_lines=[("f", *own, 1) for own in enumerate(lines)])
+    rows = [("log.json", no, text, 1) for no, text in enumerate(lines, 1)]
+    found = run(events.department_activity, event_lines=rows)
     assert_rows(found, [("lab", "run", 4, 2, 15, 5.0), (None, None, 1, 0, None, None)])
 
 
