@@ -1,64 +1,79 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-import re
+import os
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from sheafmill.llm.rows import map_rows
+from sheafmill.llm.rows import batches_of
+from sheafmill.llm.words import utf8
 
 # Ids travel as bytes: unsigned 32-bit numbers, least significant byte first.
 ID_TYPE = np.dtype("<u4")
 
-# Byte-level BPE never merges across the start of a space that precedes a visible character.
-_SAFE_CUT = re.compile(r" (?=\S)")
-_MAX_REMEMBERED_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 120
-_WORDS_AT_ONCE = 2**14
+# The bytes with which a white space character beyond ASCII can start in UTF-8.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_BYTES_AT_ONCE = 2**24
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
     """A `tokenizers` tokenizer that, where it is safe, encodes each distinct word only once.
 
-    The strings of special tokens are ordinary text, so that no document can forge them.
+    Byte-level BPE never merges across the start of a space that precedes a visible character, so
+    texts can be cut there and the parts joined in any order. The strings of special tokens are
+    ordinary text, so that no document can forge them.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, text: str) -> bytes:
-        """Return the ids of the whole text, without special tokens."""
-        head, *words = _SAFE_CUT.split(text) if self._splits_at_spaces else [text]
-        ids = self._tokenizer.encode(head, add_special_tokens=False).ids
-        parts = [np.array(ids, ID_TYPE).tobytes()]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            self._learn(some)
-            parts.append(b"".join(map(self._known.__getitem__, some)))
-        return b"".join(parts)
-
-    def _learn(self, words: list[str]) -> None:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := list(set(words).difference(self._known)):
-            spaced = [f" {word}" for word in new]
-            found = self._tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, ID_TYPE).tobytes()
-            ends = (np.bincount(found.word_ids).cumsum() * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(new, (ids[a:b] for a, b in pairwise([0, *ends]))))
-            self._known_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(new)
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Return the ids of each whole text, without special tokens."""
+        data, bounds = _unpack(texts)
+        if self._token_bytes is None or not len(data):
+            return [self._ids(data[start:end]).tobytes() for start, end in pairwise(bounds)]
+        is_cut = _safe_cuts(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _pack(data, cuts).dictionary_encode()
+        ids, ends = _unpack(self._encode_words(words.dictionary).take(words.indices))
+        return [ids[a:b].tobytes() for a, b in pairwise(ends[cuts.searchsorted(bounds)])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, and tell their ids apart again by the tokens' lengths."""
+        data, bounds = _unpack(words)
+        starts_call = ~_safe_cuts(data, bounds)[bounds]
+        starts_call[::_WORDS_PER_CALL] = True
+        ids = np.concatenate([self._ids(data[a:b]) for a, b in pairwise(bounds[starts_call])])
+        tokens_before = self._token_bytes[ids].cumsum().searchsorted(bounds, side="right")
+        return _pack(ids, tokens_before * ID_TYPE.itemsize)
+
+    def _ids(self, text: np.ndarray) -> np.ndarray:
+        [found] = self._tokenizer.encode_batch_fast([str(text, "utf-8")], add_special_tokens=False)
+        return np.array(found.ids, ID_TYPE)
+
+
+def load_tokenizer(file: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """Read a tokenizer's JSON file as the arguments of an `Encoder`."""
+    definition = Path(file).read_text(encoding="utf-8")
+    return Tokenizer.from_str(definition), _token_bytes(json.loads(definition))
 
 
 def cut_into_pieces(
@@ -69,30 +84,67 @@ def cut_into_pieces(
     A document is its ids followed by `end_id`, so a null or empty text has one token. Only longer
     ones than `max_tokens` are cut: into a first piece with the remainder, then full pieces. Each
     row gets its own pieces, even if its doc_id is null or repeated. `tokenizer_file` is read where
-    this is called and sent along with the tasks.
+    this is called and broadcast, so each worker builds the tokenizer once.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = documents.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
+    schema = StructType.fromDDL("doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
-    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = None
-        for doc_id, text in rows:
-            encoder = encoder or Encoder(definition)
-            ids = encoder.encode(text or "") + end
-            cuts = [0, *reversed(range(len(ids) // width, 0, -max_tokens))]
-            for piece, (start, stop) in enumerate(pairwise(cuts)):
-                yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encoder = Encoder(*shared.value)
+        for batch in _of_bounded_size(batches):
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = own + end
+                cuts = [0, *reversed(range(len(ids) // width, 0, -max_tokens))]
+                for piece, (start, stop) in enumerate(pairwise(cuts)):
+                    yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_rows(documents.select("doc_id", F.make_valid_utf8("text")), pieces, schema)
+    texts = documents.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
+    return texts.mapInArrow(lambda rows: batches_of(pieces(rows), to_arrow_schema(schema)), schema)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+def _of_bounded_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        group = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
+        _, starts, sizes = np.unique(group, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """Return the bytes of text per token id of a plain byte-level BPE, and None for any other."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
+        and not (definition["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(token["special"] for token in definition["added_tokens"])
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
+    if not is_plain:
+        return None
+    return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(int)
+
+
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Flag the offsets of the spaces that a visible character follows within the same text."""
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_visible = np.arange(256) > 0x20
+    is_visible[list(_WIDE_SPACE_LEADS)] = False
+    flags = np.zeros(len(data) + 1, bool)
+    flags[spaces] = is_visible[data[1:][spaces]]
+    flags[bounds - 1] = False
+    return flags
+
+
+def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return all bytes of some strings, and the offsets of their starts and of the last end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _pack(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

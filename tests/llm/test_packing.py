@@ -5,13 +5,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sheafmill.llm.packing import assemble_sequences, best_fit, pack
-from sheafmill.llm.tokens import ID_TYPE, Encoder, cut_into_pieces
+from sheafmill.llm.tokens import ID_TYPE, Encoder, cut_into_pieces, load_tokenizer
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -45,14 +46,15 @@ def assert_gapless(rows, capacity: int) -> int:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_never_changes_the_ids(name):
+def test_encoding_each_word_once_never_changes_the_ids(name):
     file = tokenizer_file(name)
-    encoder, plain = Encoder(file.read_text(encoding="utf-8")), plain_encoder(file)
+    encoder, plain = Encoder(*load_tokenizer(file)), plain_encoder(file)
 
     @settings(max_examples=1000, deadline=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
-    def check(text):
-        assert np.frombuffer(encoder.encode(text), ID_TYPE).tolist() == plain(text)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=5))
+    def check(texts):
+        encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
+        assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == list(map(plain, texts))
 
     check()
 
@@ -67,7 +69,8 @@ def test_sequences_give_back_every_document(table):
     texts += [" ".join(prose(rng, rng.randrange(60))) for _ in range(100)]
     pieces = cut_into_pieces(table(DOCUMENTS, *enumerate(texts)), tokenizer_file(), 64, end_id=2)
     packed = pack(pieces, 64)
-    sequences = {row[0]: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
     rows, rebuilt = sorted(packed.drop("ids").collect()), defaultdict(list)
     for row in rows:
         assert row.start == len(rebuilt[row.doc_id]) and (row.piece == 0 or row.length == 64)
