@@ -82,8 +82,8 @@ def ask_with_tools(
     sends only the requests that have none without an error. Spark itself runs the tools.
     """
     log = f"{table}_answers"
-    if warehouse.exists(log):
-        answered = warehouse.read(log).where(F.col("answer.error").isNull())
+    if (logged := warehouse.read_for_update(log)) is not None:
+        answered = logged.where(F.col("answer.error").isNull())
         requests = requests.join(answered, "request_id", "left_anti")
     answer = _answers(connect, [describe_tool(tool) for tool in tools], pace or Pace())
     warehouse.append(requests.select("request_id", answer.alias("answer")), log)

@@ -290,8 +290,10 @@ class Warehouse:
             return write
         if is_interrupted and _is_live(last):
             folder, depth = last.contents.folder, len(last.contents.layout.partition_by)
-            for file in self._files.matches(folder, f"{'/*' * depth}/{_file_prefix(last)}-*"):
-                self._retire(file, folder)
+            strays = self._files.matches(folder, f"{'/*' * depth}/{_file_prefix(last)}-*")
+            # Spark would commit the finished tasks of the crashed job along with its next one.
+            for path in [*strays, f"{folder}/_temporary"]:
+                self._retire(path, folder)
             bind(self.spark, table, last.contents)
         return last
 
@@ -306,7 +308,7 @@ class Warehouse:
         folder = self._files.qualify(chosen) if chosen else known
         if folder != known and _is_live(last):
             raise ValueError(f"{name} lies at {known}; drop it before choosing another folder")
-        if (folder != known or last is None) and chosen and self._files.matches(folder, "/*"):
+        if (folder != known or last is None) and self._files.matches(folder, "/*"):
             raise ValueError(f"{folder} holds files that are not those of {name}")
         return folder
 

@@ -271,6 +271,15 @@ def test_a_write_id_takes_effect_once_wherever_it_crashed(warehouse, table, cras
     assert_rows(writes(restarted, "log"), [(0, "overwrite", 1), (1, "append", 3)])
 
 
+def test_finished_tasks_of_a_crashed_append_never_reach_the_table(spark, warehouse, crash_after):
+    warehouse.publish(spark.range(1), "numbers")
+    crash_after(1, lambda: warehouse.append(spark.range(1, 2), "numbers"))
+    task_folder = f"{warehouse.location('numbers')}/_temporary/0/task_1_0001_m_000000"
+    spark.range(1, 2).write.parquet(task_folder)
+    next_run(warehouse).append(spark.range(1, 2), "numbers")
+    assert_rows(warehouse.read("numbers"), [(0,), (1,)])
+
+
 @pytest.mark.parametrize("steps", [1, 2, 4, 6])
 def test_the_next_writer_finishes_an_interrupted_swap(warehouse, table, crash_after, steps):
     warehouse.publish(table("n int, day int", (0, 1), (0, 2), (0, 9)), "log", BY_DAY)
