@@ -3,6 +3,7 @@
 Nothing else in the library imports this subpackage. Its operators share these conventions:
 
 - A word is a run of characters other than space and U+0009 to U+000D, and null text has none.
+- Texts of any length are processed whole, and an empty table gives an empty result.
 - An operator that adds columns keeps all others, whatever their names. Only an input column
   that has the name of a documented result column is replaced.
 - Intermediate results go to the shared folder, so a lost executor costs only its running tasks.

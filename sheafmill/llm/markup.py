@@ -97,7 +97,9 @@ class _OpenElements:
             if self.place.block in _SIBLINGS.get(name, ()):
                 self.close(self.place.block)
         outer = self.place
-        in_furniture = outer.in_furniture or _is_furniture(name, attributes, outer.in_article)
+        # Whatever is still open around <main> wraps the whole page or was left unclosed.
+        inherited = outer.in_furniture and name != "main"
+        in_furniture = inherited or _is_furniture(name, attributes, outer.in_article)
         inner = Place(
             block=name if name in _BLOCKS else outer.block,
             in_link=outer.in_link or name == "a",
@@ -122,8 +124,8 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     said = {name} & _FURNITURE
     if attributes and name not in _CONTAINERS:
         values = " ".join(_NAMING.findall(attributes.lower()))
-        # Names such as "has-sidebar" describe what surrounds the content.
-        names = re.sub(r"\b(?:has|with|no)[-_][\w-]*", "", values)
+        # Names such as "has-sidebar" and "tag-social" describe the content's setting or subject.
+        names = re.sub(r"\b(?:has|with|no|tag|category)[-_][\w-]*", "", values)
         said |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
     # An article's own header holds its title.
     return bool(said - {"header"} if in_article else said)

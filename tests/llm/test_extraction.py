@@ -50,6 +50,7 @@ def test_weights_from_marked_pages_carry_over_to_unmarked_and_odd_ones(table):
         (None, None, ""),
         (None, None, ""),
         (35, "", ""),
+        (36, f'<form><nav>Home<main><article class="tag-social"><p>{SENTENCE}', SENTENCE),
     ]
     long_text = "\n\n".join(["On and on."] * 20_000)[:-1] + "!"
     pages = with_clashing_columns(table(PAGES, *(row[:2] for row in marked + others)))
