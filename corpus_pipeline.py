@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
-last return the columns that they were given, and an empty table stays empty.
+last return the columns that they were given, whatever their names. Texts of any length are
+processed whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -22,19 +23,28 @@ from sheafmill.session import build_session, interim_tables, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is uncertain, and those without any letter."""
+    """Drop the documents whose language is uncertain, and those whose text is null or letterless.
+
+    A row with a null `lang` or `doc_id` is judged but not learned from. Repeated rows share a fate.
+    """
     model = train_language_model(docs.where(~production.is_held_out()))
     judged = identify_languages(_wrapped(docs, "text"), model)
     return judged.where(~F.col("rejected")).select("document.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null ids come last, texts without words form one group, and one of any repeated rows stays.
+    """
     return drop_near_duplicates(docs, production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated spans from the texts, and drop the documents that had nothing else."""
+    """Cut long repeated spans from the texts, and drop the documents that had nothing else.
+
+    Documents without a repeat, null and empty ones too, stay unchanged. A repeated row is a repeat.
+    """
     cleaned = remove_repeated_spans(_wrapped(docs, "doc_id", "text"), production.MIN_REPEAT_WORDS)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
@@ -44,14 +54,20 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; copies keep the id."""
+    """Repeat or leave out documents so that the sources meet their weights; copies keep the id.
+
+    Null is a source like any other, texts without words are left out, and repeated rows each count.
+    """
     sized = _wrapped(docs, "doc_id", "source", word_count("text").alias("size"))
     planned = plan_mix(sized, production.rotating_weights(docs), production.MIX_BUDGET)
     return repeat_copies(planned).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of every row with its token `ids` and its place in a sequence."""
+    """Return each piece of every row with its token `ids` and its place in a sequence.
+
+    A null or empty text is just the end token, and each copy of a document is packed on its own.
+    """
     packed = pack(production.token_pieces(docs), production.SEQUENCE_TOKENS)
     return packed.select(*(name for name in packed.columns if name != "ids"), "ids")
 
