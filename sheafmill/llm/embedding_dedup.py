@@ -54,11 +54,12 @@ def embedding_groups(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     vec_id = F.col("vec_id")
+    takes_part = vec_id.isNotNull() & F.col("label").isNotNull() & is_usable("embedding")
     content = {f"hash_{no}": F.xxhash64(F.lit(no), "label", "embedding") for no in (1, 2)}
     with interim_tables(embeddings.sparkSession) as store:
         nodes = store(
             embeddings.select("vec_id", "label", "embedding")
-            .where(vec_id.isNotNull() & F.col("label").isNotNull() & is_usable("embedding"))
+            .where(takes_part)
             .groupBy("label", "embedding")
             .agg(F.min(vec_id).cast("bigint").alias("node"), F.count("*").alias("copies"))
             .withColumns(content | {"dimensions": F.size("embedding")})
@@ -72,7 +73,7 @@ def embedding_groups(
             .select(*content, n_links, F.coalesce("component", "node"))
             .toDF(*content, "n_links", "component_id")
         )
-    keys = {name: F.when(vec_id.isNotNull(), value) for name, value in content.items()}
+    keys = {name: F.when(takes_part, value) for name, value in content.items()}
     return (
         attach(embeddings, facts, keys)
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)))

@@ -7,7 +7,7 @@ those closest in relative entropy to one common rate. They are exponentially til
 
 The tilts minimise the convex dual. Its gradient is each source's expected tokens less its target
 and its Hessian is diagonal, so a Newton step for all sources is one aggregate over a histogram of
-document sizes. The driver sees only totals, however many sources there are.
+document sizes. Only totals leave the cluster, however many sources there are.
 """
 
 import math

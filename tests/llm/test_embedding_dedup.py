@@ -64,7 +64,7 @@ def test_odd_rows_link_with_nothing(table):
     unusable = [(no, vector, 1) for no, vector in enumerate(unusable_vectors(2) * 2, 100)]
     apart = [(1, [1.0, 1.0], None), (2, [1.0, 1.0], None), (3, [1.0, 1.0], 2), (4, [1.0] * 3, 1)]
     linked = [(5, [1.0, 1.0], 1), (5, [1.0, 1.0], 1), (6, [1e300] * 2, 1), (7, [1e-300] * 2, 1)]
-    alone = [*unusable, *apart, (None, [1.0, 1.0], 1)]
+    alone = [*unusable, *apart, (None, [1.0, 1.0], 1), (8, [1.0], 1)]
     groups = embedding_groups(with_clashing_columns(table(EMBEDDINGS, *alone, *linked)))
     expected = [(no, 0, no, True) for no, *_ in alone] + [(no, 3, 5, no == 5) for no, *_ in linked]
     assert_rows(groups.select(*RESULT), expected)
