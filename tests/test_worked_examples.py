@@ -68,7 +68,8 @@ def test_top_tags_by_action(run):
 
 
 def test_page_coverage(run):
-    rows = [("a", 2, "text"), ("a", 5, "\x1c "), ("a", 5, "\x1c "), ("a", 3, None), ("b", 1, "\u200b")]
+    rows = [("a", 2, "text"), ("a", 5, "\x1c "), ("a", 5, "\x1c "), ("a", 3, None)]
+    rows.append(("b", 1, "\u200b"))
     expected = [("a", 3, 5, 2, 1, 2), ("b", 1, 1, 0, 0, 0)]
     assert_rows(run(documents.page_coverage, pdf_pages=rows), expected)
 
