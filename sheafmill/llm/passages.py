@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafmill.llm.rows import map_rows, slices
+from sheafmill.llm.rows import map_rows, release_memory, slices
 from sheafmill.llm.words import word_bounds
 from sheafmill.operators.skew import join_by_key
 from sheafmill.session import Store
@@ -153,6 +153,7 @@ def _map_windows(rows: DataFrame, width: int, find: Callable, columns: str) -> D
                 windows, *found = find(joined, starts, ends, places)
                 keys = batch.drop_columns("words").take(owners[windows])
                 yield pa.record_batch([*keys.columns, *found], names=schema.names)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -1,5 +1,7 @@
 """Plumbing that the operators share: joining results back, samples, running totals, Python maps."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
@@ -64,11 +66,19 @@ def map_rows(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(transform(tuples(batches)), arrow_schema)
+        yield from batches_of(transform(tuples(batches)), arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch | pa.Table]:
     """Yield Arrow rows a few at a time, so that what is computed from them stays small."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from sheafmill.llm.rows import batches_of
+from sheafmill.llm.rows import batches_of, release_memory
 from sheafmill.llm.words import utf8
 
 # Ids travel as bytes: unsigned 32-bit numbers, least significant byte first.
@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The bytes with which a white space character beyond ASCII can start in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_BYTES_AT_ONCE = 2**24
+_BYTES_AT_ONCE = 2**23
 _WORDS_PER_CALL = 256
 
 
@@ -98,6 +98,7 @@ def cut_into_pieces(
                 cuts = [0, *reversed(range(len(ids) // width, 0, -max_tokens))]
                 for piece, (start, stop) in enumerate(pairwise(cuts)):
                     yield doc_id, piece, start, stop - start, ids[start * width : stop * width]
+            release_memory()
 
     texts = documents.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(lambda rows: batches_of(pieces(rows), to_arrow_schema(schema)), schema)
