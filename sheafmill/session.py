@@ -18,6 +18,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# Each task holds several copies of an Arrow batch outside the heap, and Spark allows 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Once rows are stored, nothing reads the shuffle files that led to them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -25,6 +28,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Also the least that a task reads. Spark's 4 MB of compressed text is seconds of work.
     "spark.sql.files.openCostInBytes": "256k",
+    **_SMALL_BATCHES,
 }
 
 
@@ -98,7 +102,7 @@ def interim_tables(spark: SparkSession) -> Iterator[Store]:
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
     spark = df.sparkSession
-    with settings(spark, only_unset(spark, _FREE_SHUFFLES)):
+    with settings(spark, only_unset(spark, _SMALL_BATCHES | _FREE_SHUFFLES)):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
