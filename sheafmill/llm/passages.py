@@ -30,7 +30,8 @@ def suspect_stretches(texts: DataFrame, width: int, store: Store) -> DataFrame:
     """
     keys = texts.drop("words").columns
     runs = store(anchor_runs(texts, width))
-    shared = store(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    is_shared = ((F.count("*") > 1) | F.bool_or("recurs")).alias("is_shared")
+    shared = store(runs.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor"))
     ranges = store(gather_ranges(join_by_key(runs, shared, ["anchor"], "semi"), keys))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -79,6 +80,7 @@ def anchor_runs(rows: DataFrame, width: int) -> DataFrame:
 
     A window's anchor is the least hash of its runs of a third of its width (winnowing: Schleimer,
     Wilkerson and Aiken, SIGMOD 2003). Neighbours mostly share it, so there are few per text.
+    Periodic text keeps one row too, in which the anchor `recurs`.
     """
     run_width = -(-width // 3)
 
@@ -91,9 +93,13 @@ def anchor_runs(rows: DataFrame, width: int) -> DataFrame:
         cuts = np.flatnonzero(np.diff(chosen, prepend=-2, append=-2))
         is_whole = places[cuts[:-1]] >= 0
         first, last = cuts[:-1][is_whole], cuts[1:][is_whole] - 1
-        return first, hashes[chosen[first]].view(np.int64), places[first], places[last] + 1
+        anchors = hashes[chosen[first]].view(np.int64)
+        opening = np.flatnonzero((anchors != np.roll(anchors, 1)) | (places[first] == 0))
+        times = np.diff(opening, append=len(first))
+        first, last = first[opening], last[opening + times - 1]
+        return first, anchors[opening], places[first], places[last] + 1, times > 1
 
-    return _map_windows(rows, width, find, "anchor bigint, start int, end int")
+    return _map_windows(rows, width, find, "anchor bigint, start int, end int, recurs boolean")
 
 
 def hashed_windows(rows: DataFrame, width: int) -> DataFrame:
