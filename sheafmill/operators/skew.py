@@ -100,7 +100,8 @@ def flag_first(
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Both sides must hash a key as the same type, or they would disagree on whether it is hot.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
     sampled = rows.select(key_hash.alias("key")).sample(_SAMPLE_SHARE, seed=0)
     large = sampled.groupBy("key").count().where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE)
     return key_hash.isin([hot.key for hot in large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)])

@@ -147,6 +147,12 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
         assert_rows(salted, rows.join(per_key, "key", how))
 
 
+def test_a_salted_join_takes_struct_keys_that_differ_in_nullability(spark):
+    rows = spark.range(10).select(F.struct("id").alias("key"))
+    with settings(spark, LARGE_DATA):
+        assert join_by_key(rows, materialize(rows.limit(3)), ["key"], "anti").count() == 7
+
+
 def test_hot_and_ordinary_keys_each_get_one_first_row(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, -1).when(number % 3 == 1, number % 500).alias("key")
