@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafmill.llm.multi_index import Codebooks
-from sheafmill.llm.rows import bounded_sample, map_rows, uniform
+from sheafmill.llm.rows import bounded_sample, map_rows, meet_in_lanes, uniform
 from sheafmill.llm.vectors import as_matrix, is_usable
 from sheafmill.operators.groups import first_rows_per_key
 from sheafmill.session import Store, interim_tables, materialize
@@ -111,16 +111,17 @@ def _search(
 
     audit = bounded_sample(queries, search.audit_queries, draw, query_count).toArrow()
     budget = max(k + 1, _measure_budget(audit, entries, codebooks, sizes, k, search.recall))
-    lanes = -(-query_count // search.lane_queries)
-    visits = _visit_blocks(queries, codebooks, sizes, budget, search.block_rows)
-    visits = visits.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes)))
-    blocks = _cut_into_blocks(entries, sizes, search.block_rows)
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    block_rows = math.ceil(total / math.ceil(total / search.block_rows))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    walkers = queries.repartition(max(cores, query_count // search.lane_queries), "vec_id")
+    visits = store(_visit_blocks(walkers, codebooks, sizes, budget, block_rows))
+    blocks = _cut_into_blocks(entries, sizes, block_rows)
 
     def rerank(visitors: pa.Table, block: pa.Table) -> pa.Table:
         return _best_hits(visitors, block.sort_by("cell"), k)
 
-    meetings = visits.groupBy("block", "lane").cogroup(blocks.groupBy("block", "lane"))
+    load = F.lit(1 / search.lane_queries)
+    meetings = meet_in_lanes(visits, blocks, "block", load, ["vec_id"], store)
     return meetings.applyInArrow(rerank, _HITS)
 
 
@@ -177,9 +178,8 @@ def _visit_blocks(
                     break
             yield from ((block, query_id, query, cells) for block, cells in wanted.items())
 
-    spread = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
     schema = "block bigint, vec_id bigint, embedding array<double>, cells array<int>"
-    return map_rows(spread, visits, schema)
+    return map_rows(queries, visits, schema)
 
 
 def _best_hits(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:

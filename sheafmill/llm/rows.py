@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheafmill.operators.skew import join_by_key
+from sheafmill.session import Store, measure
 from sheafmill.sources.names import free_column
 
 _ROWS_AT_ONCE = 256
@@ -58,6 +59,31 @@ def with_total_before(
     return joined.withColumn("before", F.col("base") + in_block).drop("block", "base")
 
 
+def meet_in_lanes(
+    visits: DataFrame,
+    hosts: DataFrame,
+    key: str,
+    load: Column,
+    visitor: Sequence[str],
+    store: Store,
+) -> PandasCogroupedOps:
+    """Cogroup stored `visits` with the `hosts` rows of their key, which are of bounded size.
+
+    `load` is the share of one task's work that a visit is. A key in greater demand gets several
+    lanes, each with a copy of its hosts, and the `visitor` columns pick a visit's lane. Hosts that
+    nobody visits are not sent.
+    """
+    lanes = measure(visits.groupBy(key).agg(F.ceil(F.sum(load)).alias("lanes")), store)
+    own_lane = F.pmod(F.xxhash64(*visitor), "lanes")
+    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1))
+
+    def grouped(rows: DataFrame, lane: Column) -> GroupedData:
+        counted = join_by_key(rows, lanes.rows, [key], is_small=lanes.is_small)
+        return counted.withColumn("lane", lane).drop("lanes").groupBy(key, "lane")
+
+    return grouped(visits, own_lane).cogroup(grouped(hosts, every_lane))
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:

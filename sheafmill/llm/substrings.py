@@ -29,7 +29,14 @@ from sheafmill.llm.passages import (
     suspect_stretches,
     windows_text,
 )
-from sheafmill.llm.rows import attach, batches_of, map_rows, tuples, with_total_before
+from sheafmill.llm.rows import (
+    attach,
+    batches_of,
+    map_rows,
+    meet_in_lanes,
+    tuples,
+    with_total_before,
+)
 from sheafmill.llm.suffix_automaton import SuffixAutomaton
 from sheafmill.llm.words import utf8, word_bounds
 from sheafmill.operators.skew import join_by_key
@@ -190,15 +197,10 @@ def _match_joined(
         matches = (match for part in parts for match in _long_matches(automaton, part, width))
         return pa.Table.from_batches(batches_of(matches, _MATCHES), _MATCHES)
 
-    demand = F.ceil(F.sum(F.length("words")) / stream_bytes).alias("lanes")
-    lanes = store(visits.groupBy("shard").agg(demand))
-    own_lane = F.pmod(F.xxhash64(*_PART), "lanes")
-    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("lanes") - 1))
-    visitors, passages = (
-        rows.join(lanes, "shard").withColumn("lane", lane).drop("lanes").groupBy("shard", "lane")
-        for rows, lane in ((visits, own_lane), (reference.drop("digest"), every_lane))
+    meetings = meet_in_lanes(
+        visits, reference.drop("digest"), "shard", F.length("words") / stream_bytes, _PART, store
     )
-    return visitors.cogroup(passages).applyInArrow(stream, from_arrow_schema(_MATCHES))
+    return meetings.applyInArrow(stream, from_arrow_schema(_MATCHES))
 
 
 def _document_spans(stretches: DataFrame, matches: DataFrame) -> DataFrame:
