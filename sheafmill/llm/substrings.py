@@ -234,4 +234,5 @@ def _without(spans: Column) -> Column:
         pairs = tuples([pa.table({"text": texts, "ranges": ranges})])
         return pa.array([own and cut_one(text, own) for text, own in pairs], pa.binary())
 
-    return cut(F.when(spans.isNotNull(), utf8("text")), spans).cast("string")
+    # Marked so, the function is not run a second time for a filter on its result.
+    return cut.asNondeterministic()(F.when(spans.isNotNull(), utf8("text")), spans).cast("string")

@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def kept_words(texts: list[str | None], width: int) -> list[list[bytes]]:
@@ -86,3 +86,4 @@ def test_texts_spans_and_odd_rows(table):
     expected = [(row[0], text, spans) for row, text, spans in cases]
     assert_rows(cleaned.select("doc_id", "text", "removed_spans"), expected)
     assert_clashing_columns_kept(cleaned)
+    assert plan_of(cleaned.where("text <> ''")).count("ArrowEvalPython") == 1
