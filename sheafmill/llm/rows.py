@@ -12,11 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheafmill.operators.skew import join_by_key
-from sheafmill.session import Store, measure
+from sheafmill.session import Store, fits_broadcast, measure
 from sheafmill.sources.names import free_column
 
 _ROWS_AT_ONCE = 256
 
+# A filter of this many bits is at most 2**20 rows of two numbers, whatever it describes.
+_FILTER_BITS = 2**26
+
 
 def attach(
     rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], how: str = "left"
@@ -32,6 +35,29 @@ def attach(
     return joined.drop(*private.values())
 
 
+def attach_to_few(
+    rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], how: str = "left"
+) -> DataFrame:
+    """Do a "left" or "anti" `attach` of wide rows, most of which have no facts.
+
+    If `facts` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only
+    the rows that pass it are shuffled. With more keys than the filter can tell apart, all are.
+    """
+    if fits_broadcast(facts) or facts.count() > _FILTER_BITS // 2:
+        return attach(rows, facts, keys, how)
+
+    def place(*key: Column | str) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(*key), F.lit(_FILTER_BITS)).cast("int")
+        return F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+
+    slot, bits = free_column("slot", rows), free_column("bits", rows)
+    (set_slot, set_bit), (own_slot, own_bit) = place(*keys), place(*keys.values())
+    bloom = F.broadcast(facts.groupBy(set_slot.alias(slot)).agg(F.bit_or(set_bit).alias(bits)))
+    passes = (own_slot == F.col(slot)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    joined = attach(rows.join(bloom, passes, "semi"), facts, keys, how)
+    return joined.unionByName(rows.join(bloom, passes, "anti"), allowMissingColumns=True)
+
+
 def uniform(seed: int, *values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the arguments."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafmill.llm.hamming import BITS, close_pairs
-from sheafmill.llm.rows import attach
+from sheafmill.llm.rows import attach, attach_to_few
 from sheafmill.llm.words import utf8
 from sheafmill.operators.components import connected_components
 from sheafmill.operators.skew import join_by_key
@@ -73,7 +73,7 @@ def drop_near_duplicates(
             .where(~stays | (F.col("count") > 1))
             .select("row", stays.alias(flag))
         )
-    untouched = attach(documents, changes.select("row"), {"row": identity}, "anti")
+    untouched = attach_to_few(documents, changes.select("row"), {"row": identity}, "anti")
     repeated = changes.where(F.col(flag)).select("row")
     if repeated.isEmpty():
         return untouched

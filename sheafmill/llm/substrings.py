@@ -30,7 +30,7 @@ from sheafmill.llm.passages import (
     windows_text,
 )
 from sheafmill.llm.rows import (
-    attach,
+    attach_to_few,
     batches_of,
     map_rows,
     meet_in_lanes,
@@ -100,7 +100,7 @@ def remove_repeated_spans(
     found = F.col("removed_spans")
     removed = F.aggregate(found, F.lit(0).cast("bigint"), lambda n, at: n + at["end"] - at["start"])
     return (
-        attach(documents, spans, keys)
+        attach_to_few(documents, spans, keys)
         .withColumn("text", F.coalesce(_without(found), "text"))
         .withColumn("removed_spans", F.coalesce(found, F.array().cast(_SPANS)))
         .withColumn("n_removed", removed)

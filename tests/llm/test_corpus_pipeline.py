@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from sheafmill.session import materialize
+from sheafmill.session import materialize, settings
 from tests.llm.test_language import sentence
 from tests.llm.test_packing import assert_gapless
 from tests.support import assert_rows
@@ -12,7 +14,8 @@ COLUMNS = """doc_id bigint, text string, lang string, source string, n_chars big
     score string, size string, document string"""
 
 
-def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, table):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["small", "nothing broadcast"])
+def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, table, broadcast_bytes):
     rng = random.Random(0)
     langs = dict(enumerate(["aa", "bb"] * 45))
     texts = {no: sentence(rng, lang, 80) for no, lang in langs.items()}
@@ -25,8 +28,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, table):
             yield no, text, langs.get(no), ["a", "b", None][no % 3], text and len(text), *"xyz"
 
     results = [table(COLUMNS, *rows(texts))]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1], "unused")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        for _, stage in corpus_pipeline.STAGES:
+            results.append(materialize(stage(spark, results[-1], "unused")))
     given, identified, distinct, cut, mixed, packed = results
 
     assert all(result.dtypes == given.dtypes for result in results[:-1])

@@ -12,7 +12,7 @@ from sheafmill.llm.hamming import (
     group_correlated_bits,
 )
 from sheafmill.llm.simhash import drop_near_duplicates, simhash_groups
-from sheafmill.session import materialize
+from sheafmill.session import materialize, settings
 from tests import brute_force
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -85,10 +85,12 @@ def test_partitions_widen_as_the_table_grows():
     assert [cheapest_partition_count(total, 2) for total in (10**5, 3 * 10**10)] == [3, 2]
 
 
-def test_exactly_one_row_of_each_group_stays(table):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_exactly_one_row_of_each_group_stays(spark, table, broadcast_bytes):
     kept = [(1, "a b c"), (2, None), (4, "twice"), (4, "same id"), (None, "alone")]
     dropped = [(7, "A  b C"), (None, "a b c"), (3, ""), (4, "twice")]
-    rows = drop_near_duplicates(with_clashing_columns(table(DOCUMENTS, *dropped, *kept)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        rows = drop_near_duplicates(with_clashing_columns(table(DOCUMENTS, *dropped, *kept)))
     assert_rows(rows.select("doc_id", "text"), kept)
     assert_clashing_columns_kept(rows)
 
