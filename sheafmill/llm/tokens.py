@@ -31,9 +31,10 @@ _WORDS_PER_CALL = 256
 class Encoder:
     """A `tokenizers` tokenizer that, where it is safe, encodes each distinct word only once.
 
-    Byte-level BPE never merges across the start of a space that precedes a visible character, so
-    texts can be cut there and the parts joined in any order. The strings of special tokens are
-    ordinary text, so that no document can forge them.
+    Byte-level BPE never merges across the start of the white space before a visible character, so
+    texts can be cut there and the parts joined in any order. Nor does it merge a letter with the
+    stop or comma after it. The strings of special tokens are ordinary text, so that no document
+    can forge them.
     """
 
     def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
@@ -50,7 +51,7 @@ class Encoder:
         if self._token_bytes is None or not len(data):
             return [self._ids(data[start:end]).tobytes() for start, end in pairwise(bounds)]
         is_cut = _safe_cuts(data, bounds)
-        is_cut[bounds] = True
+        is_cut[bounds] = is_cut[_stops_after_letters(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = _pack(data, cuts).dictionary_encode()
         ids, ends = _unpack(self._encode_words(words.dictionary).take(words.indices))
@@ -128,9 +129,9 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Flag the offsets of the spaces that a visible character follows within the same text."""
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_visible = np.arange(256) > 0x20
+    """Flag the spaces and line breaks that a visible character follows within the same text."""
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    is_visible = np.arange(256) > ord(" ")
     is_visible[list(_WIDE_SPACE_LEADS)] = False
     flags = np.zeros(len(data) + 1, bool)
     flags[spaces] = is_visible[data[1:][spaces]]
@@ -138,6 +139,11 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1
+
+
 def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return all bytes of some strings, and the offsets of their starts and of the last end."""
     values = values.cast(pa.large_binary())

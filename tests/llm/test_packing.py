@@ -22,7 +22,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 
-FRAGMENTS = [*"  \n\t\r\xa0\x1c\x85\u180e\u2003\u200b\u3000'sé1.語🙂", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\xa0\x1c\x85\u180e\u2003\u200b\u3000'sé1.,語🙂"]
+FRAGMENTS += ["the", "'ll", "\n", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
@@ -95,7 +96,7 @@ def test_groups_pack_nearly_as_well_as_one_global_best_fit(table):
     assert assert_gapless(packed, 1024) <= 1.01 * len(set(best_fit(lengths, 1024)[0]))
 
 
-def test_bins_that_can_never_merge_end_the_rounds(table):
+def test_bins_that_can_never_merge_end_the_climb(table):
     packed = pack(table("length bigint", *[(600,)] * 300), 1024, group_items=10).collect()
     assert assert_gapless(packed, 1024) == 300
 
