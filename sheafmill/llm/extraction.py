@@ -58,7 +58,7 @@ def fit_token_weights(
     def count_features(rows: Iterator[tuple]) -> Iterator[tuple]:
         inside, total = Counter(), Counter()
         for (page,) in rows:
-            tokens = list(tokenize(page))
+            tokens = tokenize(page)
             marked = [no for no, token in enumerate(tokens) if _is_marked_text(token)]
             for no, token in enumerate(tokens if marked else ()):
                 feature, size = _feature(token), 1 if token.tag else len(token.text.split())
@@ -83,8 +83,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line. Declared furniture within the region, such as an advert between two
-    paragraphs, is left out. Null, empty and textless pages give "". Unclosed and stray tags are
-    tolerated, and pages of any length are read whole.
+    paragraphs, is left out, and so are hidden elements. Null, empty and textless pages give "".
+    Unclosed and stray tags are tolerated, pages of any length are read whole, and repeated rows
+    each get the same text.
     """
 
     @F.arrow_udf("string")
@@ -96,7 +97,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 def main_text(page: str, weights: TokenWeights) -> str:
     """Return the text of the best-scoring region of one page."""
-    tokens = list(tokenize(page))
+    tokens = tokenize(page)
     region = tokens[best_region(map(weights.score, tokens))]
     blocks = (_render(block) for _, block in groupby(region, lambda token: token.breaks_block))
     return "\n\n".join(filter(None, blocks))
@@ -116,16 +117,16 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _render(block: Sequence[Token]) -> str:
-    return " ".join("".join(token.text for token in block if not token.place.in_furniture).split())
+    return " ".join("".join(token.text for token in block if not token.place.furniture).split())
 
 
 def _is_marked_text(token: Token) -> bool:
-    return token.place.in_article and not token.place.in_furniture and bool(token.text.strip())
+    return token.place.in_article and not token.place.furniture and bool(token.text.strip())
 
 
 def _feature(token: Token) -> Feature:
     place = token.place
-    if place.in_furniture:
+    if place.furniture:
         zone = "inset" if place.in_article else "furniture"
     else:
         zone = "link" if place.in_link else "plain"

@@ -24,7 +24,10 @@ _FURNITURE_WORDS = frozenset(
     consent contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter
     notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
 )
+# Furniture that pages also put around all their content: one big form, or "sidebar-left".
+_MAY_WRAP = frozenset("comments form menu sidebar".split())
 _CONTAINERS = frozenset(("html", "body", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -33,16 +36,19 @@ _MARKUP = re.compile(
             | (?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none")
+# Names such as "has-sidebar" and "tag-social" describe the content's setting or subject.
+_SETTING = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]*")
 
 
 class Place(NamedTuple):
-    """What the open elements say about a spot of the page."""
+    """What the open elements say about a spot of the page, and as which `furniture`, if any."""
 
     block: str = "body"
     in_link: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
 
 
 class Token(NamedTuple):
@@ -57,9 +63,21 @@ class Token(NamedTuple):
         return self.tag is not None and self.tag.lstrip("/") in _BLOCKS
 
 
-def tokenize(page: str) -> Iterator[Token]:
-    """Yield the tags and texts of a page, without its comments, scripts and styles."""
-    elements, done = _OpenElements(), 0
+def tokenize(page: str) -> list[Token]:
+    """Return the tags and texts of a page, without its comments, scripts and styles.
+
+    If all of its headlines and articles seem to lie in furniture, the page is read again, taking a
+    form or layout around its headline for a mere wrapper.
+    """
+    tokens = list(_scan(page, _OpenElements(unwrap=False)))
+    places = [token.place for token in tokens if token.tag in ("h1", "article")]
+    if places and all(place.furniture for place in places):
+        return list(_scan(page, _OpenElements(unwrap=True)))
+    return tokens
+
+
+def _scan(page: str, elements: "_OpenElements") -> Iterator[Token]:
+    done = 0
     for found in _MARKUP.finditer(page):
         if found.start() > done:
             yield Token(None, _decode(page[done : found.start()]), elements.place)
@@ -82,7 +100,8 @@ def _decode(text: str) -> str:
 
 
 class _OpenElements:
-    def __init__(self) -> None:
+    def __init__(self, unwrap: bool) -> None:
+        self._unwrap = unwrap
         self._stack = [("", Place())]
         self._counts: Counter[str] = Counter()
 
@@ -96,15 +115,18 @@ class _OpenElements:
             self.close("p")
             if self.place.block in _SIBLINGS.get(name, ()):
                 self.close(self.place.block)
+        if self._unwrap and name == "h1" and self.place.furniture <= _MAY_WRAP:
+            self._clear_furniture()
         outer = self.place
+        furniture = _declared_furniture(name, attributes, outer.block, self._counts["article"] > 0)
         # Whatever is still open around <main> wraps the whole page or was left unclosed.
-        inherited = outer.in_furniture and name != "main"
-        in_furniture = inherited or _is_furniture(name, attributes, outer.in_article)
+        if name != "main":
+            furniture |= outer.furniture
         inner = Place(
             block=name if name in _BLOCKS else outer.block,
             in_link=outer.in_link or name == "a",
-            in_article=outer.in_article or (name == "article" and not in_furniture),
-            in_furniture=in_furniture,
+            in_article=outer.in_article or (name == "article" and not furniture),
+            furniture=furniture,
         )
         if name not in _VOID and not attributes.endswith("/"):
             self._stack.append((name, inner))
@@ -119,13 +141,24 @@ class _OpenElements:
             self._counts[closed] -= 1
         return place
 
-
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    said = {name} & _FURNITURE
-    if attributes and name not in _CONTAINERS:
-        values = " ".join(_NAMING.findall(attributes.lower()))
-        # Names such as "has-sidebar" and "tag-social" describe the content's setting or subject.
-        names = re.sub(r"\b(?:has|with|no|tag|category)[-_][\w-]*", "", values)
-        said |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    def _clear_furniture(self) -> None:
+        """Take all open elements for wrappers. This happens at most once on a page."""
+        self._unwrap = in_article = False
+        for depth, (name, place) in enumerate(self._stack):
+            in_article |= name == "article"
+            self._stack[depth] = name, Place(place.block, place.in_link, in_article)
+
+
+def _declared_furniture(name: str, attributes: str, block: str, in_article: bool) -> frozenset[str]:
+    """Return the words by which an element says that it is not part of the main text."""
+    said = _FURNITURE & {name}
+    # Names within preformatted text are those of syntax highlighting, such as "comment".
+    if attributes and name not in _CONTAINERS and block != "pre":
+        for key, value in _ATTRIBUTE.findall(attributes.lower()):
+            if key == "hidden" or (key == "style" and _NOT_DISPLAYED.search(value)):
+                said |= {"hidden"}
+            # A heading's id repeats its words, as in "related-work".
+            elif key in ("class", "role") or (key == "id" and name not in _HEADINGS):
+                said |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _SETTING.sub("", value)))
     # An article's own header holds its title.
-    return bool(said - {"header"} if in_article else said)
+    return said - {"header"} if in_article else said

@@ -71,6 +71,35 @@ def test_labels_teach_it_to_leave_out_furniture_that_nothing_declares(table):
     assert SENTENCE in main_text(unmarked, TokenWeights())
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><nav>Home</nav><article>{}</article><footer>Bye</footer></form>",
+        "<form><header><h1>The Daily</h1></header><div>{}</div></form>",
+        "<div class='page sidebar-left'><div>{}</div><div class=sidebar><h1>Also</h1></div></div>",
+        "<main><article class='post comments-open'><header>{}</header></article></main>",
+        "<div class=sidebar><h1>Popular</h1></div><article>{}</article>",
+    ],
+)
+def test_a_wrapper_around_the_article_is_not_furniture(layout):
+    story = f"<h1>News from the mill</h1><p>{SENTENCE}</p>"
+    assert main_text(layout.format(story), TokenWeights()) == f"News from the mill\n\n{SENTENCE}"
+
+
+@pytest.mark.parametrize(
+    ("inset", "shown"),
+    [
+        ("<div hidden>Unseen</div><p style='color: red; DISPLAY: none'>Unseen</p>", []),
+        ("<p title='a hidden class=ad' class=overflow-hidden>Seen</p>", ["Seen"]),
+        ("<h2 id=related-work>Related work</h2><h2 class=related>More</h2>", ["Related work"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+    ],
+)
+def test_attributes_decide_what_a_reader_sees_of_the_article(inset, shown):
+    article = f"<article><p>{SENTENCE}</p>{inset}<p>{SENTENCE}</p></article>"
+    assert main_text(article, TokenWeights()).split("\n\n") == [SENTENCE, *shown, SENTENCE]
+
+
 @pytest.mark.parametrize(
     "junk", ["<", "<a b='", '<a b="" ', "<!--", "<script>", "<b>", "</i>", "<![x", "&#1", "&", "1"]
 )
