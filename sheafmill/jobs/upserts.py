@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sheafmill.jobs.partitions import rewrite_partitions
 from sheafmill.operators.groups import latest_per_key
@@ -52,10 +53,24 @@ def upsert(
         return rewrite_partitions(warehouse, table, both.select(partition_by), revise)
 
 
+def within_key_range(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Leave out the stored rows whose whole-number `key` lies outside the delivered range.
+
+    The bounds reach the scan, so where ids grow with time, the files of older ids are skipped by
+    their statistics. Null keys stay, and so do all rows if the key has another type.
+    """
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (stored, delivery)):
+        return stored
+    least, greatest = delivery.select(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(least, greatest) | F.isnull(key))
+
+
 def _contested(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return stored rows that include all whose key is delivered."""
-    is_small = estimated_bytes(delivery) < _SMALL_DELIVERY_SHARE * estimated_bytes(stored)
-    if not (is_small and fits_broadcast(delivery)):
+    if estimated_bytes(delivery) >= _SMALL_DELIVERY_SHARE * estimated_bytes(stored):
+        return stored
+    stored = within_key_range(stored, delivery, keys[0])
+    if not fits_broadcast(delivery):
         return stored
     # Within a struct, null equals null, as it does in a grouping.
     key = F.struct(*keys).alias("_key")
