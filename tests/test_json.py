@@ -1,6 +1,5 @@
 import json
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 
@@ -15,7 +14,7 @@ from sheafmill.queries.events import (
 from sheafmill.sources.inputs import read_input
 from sheafmill.sources.json_lines import parse_lines, read_json_lines
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, input_rows
+from tests.support import assert_matches_sql, assert_rows, input_rows, local
 
 # Deliberately malformed lines that lenient JSON readers accept.
 NOT_JSON = [
@@ -105,8 +104,10 @@ def test_narrowed_and_set_aside_rows_add_up(spark, warehouse, odd_dir):
 
 def test_an_export_is_plain_json_and_replaces_the_last(spark, warehouse, odd_dir):
     events = read_input(spark, odd_dir, "activity_events")
-    _, folder = (export_events(warehouse, events, "export") for _ in range(2))
-    files = Path(folder.removeprefix("file:")).parent.glob("data*/*.json")
+    first, folder = (export_events(warehouse, events, "export") for _ in range(2))
+    assert first == folder and warehouse.purge_unused("export") == []
+    files = set(local(folder).glob("*.json"))
+    assert files == set(local(folder).parent.glob("*/*.json"))
     records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert len(records) == events.count()
     assert set().union(*records) == {"event_id", "user", "action", "tags", "duration_seconds"}
