@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found with one small-world graph per shard of bounded size.
 
 Equal vectors are merged first. Each label's vectors are dealt into shards, every shard gets a
-graph, and every two shards of a label meet in one task, where one queries the other's graph. A
+graph, and every two shards of a label meet in one task, where each queries the other's graph. A
 task returns counts and a spanning forest, never the pairs themselves.
 """
 
@@ -21,6 +21,10 @@ from sheafmill.operators.skew import join_by_key
 from sheafmill.session import Store, interim_tables, materialize
 
 _GROUP = ["label", "dimensions"]
+_POINTS_AT_ONCE = 256
+
+# The graph's cosines are in single precision.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -87,11 +91,12 @@ class RangeSearch:
 
     Graph edges within the threshold join the points into clumps. A query whose beam gets near a
     clump is verified against the whole of it, so no beam has to be as wide as a group of copies.
+    A beam that holds nothing but links may hide more, so its query is verified against all points.
     """
 
     def __init__(self, points: np.ndarray, layers: list[np.ndarray], threshold: float):
         self._points, self._graph, self._threshold = points, Graph(points, layers), threshold
-        self._near = np.cos(2 * np.arccos(threshold)) - 1e-4
+        self._near = np.cos(2 * np.arccos(threshold)) - _ROUNDING
         self._clump = np.arange(len(points))
         for others in layers[0].T:
             cosines = np.einsum("ij,ij->i", points, points[others])
@@ -135,7 +140,10 @@ class RangeSearch:
             yield np.arange(len(batch)), np.arange(len(self._points))
             return
         nodes, cosines = self._graph.search(batch, beam)
-        rows, columns = np.nonzero(cosines >= self._near)
+        is_full = cosines.min(axis=1) >= self._threshold - _ROUNDING
+        if is_full.any():
+            yield np.flatnonzero(is_full), np.arange(len(self._points))
+        rows, columns = np.nonzero((cosines >= self._near) & ~is_full[:, None])
         meetings = np.unique(self._clump[nodes[rows, columns]] * len(batch) + rows)
         for clump, asking in _grouped(*np.divmod(meetings, len(batch))):
             yield asking, self._members[clump]
@@ -161,33 +169,52 @@ def _build_graphs(nodes: DataFrame, search: GraphSearch, store: Store) -> DataFr
 
 
 def _search_shards(graphs: DataFrame, threshold: float, search: GraphSearch) -> DataFrame:
-    """Return (node, links, root) from each meeting of two shards; a pair is judged only once."""
+    """Return (node, links, root) from each meeting of two shards; a pair is counted only once."""
 
-    def meet(key: tuple, asking: pa.Table, indexed: pa.Table) -> pa.Table:
+    def meet(key: tuple, first: pa.Table, second: pa.Table) -> pa.Table:
         same_shard = key[-2] == key[-1]
-        asking, indexed = asking.sort_by("place"), indexed.sort_by("place")
-        sides = [indexed] if same_shard else [indexed, asking]
+        sides = [side.sort_by("place") for side in ([first] if same_shard else [first, second])]
         both = pa.concat_tables(side.select(["node", "copies"]) for side in sides)
         nodes, copies = (column.to_numpy() for column in both.columns)
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for a, b in _links_between(asking, indexed, threshold, search):
-            a, b = (a[a > b], b[a > b]) if same_shard else (a + len(indexed), b)
+        for a, b in _links_from_either_end(sides, threshold, search):
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             _unite(roots, a, b)
         return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
-    shard, payload = F.col("shard"), ["place", "node", "copies", "embedding"]
+    shard, payload = F.col("shard"), ["place", "node", "copies", "embedding", "links"]
     later = F.explode(F.sequence(shard, F.col("shards") - 1))
     earlier = F.explode(F.sequence(F.lit(0).cast("bigint"), shard))
-    keys = [*_GROUP, "asking", "indexed"]
-    asking = graphs.select(*_GROUP, shard, later, *payload).toDF(*keys, *payload)
-    graph = [*payload, "links"]
-    indexed = graphs.select(*_GROUP, earlier, shard, *graph).toDF(*keys, *graph)
-    meetings = asking.groupBy(keys).cogroup(indexed.groupBy(keys))
+    keys = [*_GROUP, "first", "second"]
+    first = graphs.select(*_GROUP, shard, later, *payload).toDF(*keys, *payload)
+    second = graphs.select(*_GROUP, earlier, shard, *payload).toDF(*keys, *payload)
+    meetings = first.groupBy(keys).cogroup(second.groupBy(keys))
     return meetings.applyInArrow(meet, "node bigint, links bigint, root bigint")
 
 
+def _links_from_either_end(
+    sides: list[pa.Table], threshold: float, search: GraphSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield each link within one shard, or between two, once, as (lower, higher) rows of `sides`.
+
+    A graph search is not symmetric, so both ends look for a link and either may find it.
+    """
+    first, second, same_shard = sides[0], sides[-1], len(sides) == 1
+    linked = np.zeros((len(first), len(second)), bool)
+    if same_shard:
+        for a, b in _links_between(first, first, threshold, search):
+            linked[np.minimum(a, b), np.maximum(a, b)] = a != b
+    else:
+        for a, b in _links_between(first, second, threshold, search):
+            linked[a, b] = True
+        for b, a in _links_between(second, first, threshold, search):
+            linked[a, b] = True
+    for start in range(0, len(first), _POINTS_AT_ONCE):
+        a, b = np.nonzero(linked[start : start + _POINTS_AT_ONCE])
+        yield start + a, b if same_shard else len(first) + b
+
+
 def _links_between(
     asking: pa.Table, indexed: pa.Table, threshold: float, search: GraphSearch
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

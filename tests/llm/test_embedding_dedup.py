@@ -41,6 +41,32 @@ def test_groups_equal_brute_force(table, shard_rows):
     assert_rows(embedding_groups(rows, 0.98, GraphSearch(shard_rows)).select(*RESULT), expected)
 
 
+def crowd_with_a_fringe() -> np.ndarray:
+    """Far more near copies than a beam holds, and outliers that each link with just one of them."""
+    rng = np.random.default_rng(3)
+    outward = unit_rows(rng.normal(size=(1200, 63)))
+    angles = np.repeat([0.05, 0.248], [1200, 80])[:, None]
+    return np.hstack([np.cos(angles), np.sin(angles) * np.vstack([outward, outward[:80]])])
+
+
+def touching_crowds() -> np.ndarray:
+    """Six crowds in a row, each joined to the next by one pair whose beams are both full."""
+    centres = 0.23 * np.arange(6)
+    angles = np.concatenate([centres.repeat(200), centres[:-1] + 0.016, centres[1:] - 0.016])
+    noise = 0.002 * np.random.default_rng(4).normal(size=(len(angles), 62))
+    return np.column_stack([np.cos(angles), np.sin(angles), noise])
+
+
+@pytest.mark.parametrize("shard_rows", [8192, 400])
+@pytest.mark.parametrize("make_vectors", [crowd_with_a_fringe, touching_crowds])
+def test_links_at_the_edge_of_a_crowd_are_found(table, make_vectors, shard_rows):
+    unit = unit_rows(make_vectors())
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    expected = [(no, count, 0, no == 0) for no, count in enumerate(links.tolist())]
+    rows = table(EMBEDDINGS, *((no, vector, 1) for no, vector in enumerate(unit.tolist())))
+    assert_rows(embedding_groups(rows, 0.98, GraphSearch(shard_rows)).select(*RESULT), expected)
+
+
 def test_the_graph_finds_nearest_neighbours():
     points, queries = np.split(unit_rows(np.random.default_rng(1).normal(size=(3100, 16))), [3000])
     graph = Graph.build(points, degree=16, beam=40)
