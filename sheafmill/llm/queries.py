@@ -17,7 +17,7 @@ from sheafmill.llm.packing import pack
 from sheafmill.llm.sharding import assign_shards, number_rows
 from sheafmill.llm.simhash import simhash_groups
 from sheafmill.llm.substrings import remove_repeated_spans
-from sheafmill.llm.tokens import cut_into_pieces
+from sheafmill.llm.tokens import ID_TYPE, cut_into_pieces
 from sheafmill.llm.url_filter import judge_urls
 from sheafmill.llm.words import utf8, word_count, words_of
 from sheafmill.session import materialize
@@ -75,12 +75,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into shards of equal row counts and show where each one goes."""
-    size = (F.length(utf8("text")).cast("bigint") + 1).alias("size")
-    checksum = F.crc32(utf8("text")).alias("text_crc32")
-    digests = materialize(read_table(spark, data_dir, "documents").select("doc_id", size, checksum))
+    documents = read_table(spark, data_dir, "documents")
+    size, checksum = F.length(utf8("text")).cast("bigint") + 1, F.crc32(utf8("text"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    sharded = assign_shards(digests, SHARDS, order=digests.columns)
-    return sharded.select(*digests.columns, law, "shard", "slot", grown_shard, "row_no")
+    sharded = assign_shards(documents, SHARDS, order=["doc_id", size, checksum])
+    digests = size.alias("size"), checksum.alias("text_crc32")
+    return sharded.select("doc_id", *digests, law, "shard", "slot", grown_shard, "row_no")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences and show where each piece goes."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
-    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    length = (F.length("ids") / ID_TYPE.itemsize).cast("bigint")
+    packed = pack(pieces, SEQUENCE_TOKENS)
+    return packed.withColumns({"length": length, "ids_crc32": F.crc32("ids")}).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

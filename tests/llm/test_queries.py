@@ -9,8 +9,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sheafmill.llm import queries
+from sheafmill.llm.packing import pack
+from sheafmill.llm.sharding import assign_shards
 from sheafmill.sources.inputs import input_path
 from tests.llm.test_packing import assert_gapless, plain_encoder, tokenizer_file
 from tests.llm.test_sharding import assert_even_and_gapless
@@ -66,6 +69,17 @@ def test_shards_hold_every_document(spark, folder, texts):
     assert_rows([row[:4] for row in rows], expected)
 
 
+def test_shard_digests_describe_the_texts_in_the_shards(spark, folder, texts, monkeypatch):
+    def assign_and_mark(*arguments, **options):
+        return assign_shards(*arguments, **options).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", assign_and_mark)
+    marked = {doc_id: f"{text}!".encode() for doc_id, text in texts.items()}
+    expected = [(no, len(text) + 1, zlib.crc32(text)) for no, text in marked.items()]
+    places = queries.shard_places(spark, folder)
+    assert_rows(places.select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_fingerprints_are_unsigned_hex(spark, folder, texts):
     expected = [(doc_id, f"{plain_simhash(text):016x}") for doc_id, text in texts.items()]
     assert_rows(queries.simhash_duplicates(spark, folder).drop("component_id"), expected)
@@ -106,6 +120,17 @@ def test_pieces_hold_the_right_ids_and_waste_little(spark, folder, texts):
     assert assert_gapless(rows, 1024) <= 1.05 * tokens / 1024
 
 
+def test_piece_digests_describe_the_packed_ids(spark, folder, monkeypatch):
+    def pack_and_double(*arguments):
+        return pack(*arguments).withColumn("ids", F.concat("ids", "ids"))
+
+    monkeypatch.setattr(queries, "pack", pack_and_double)
+    pieces = queries.token_pieces(queries.read_table(spark, folder, "documents")).collect()
+    expected = [(row.doc_id, 2 * row.length, zlib.crc32(2 * row.ids)) for row in pieces]
+    packed = queries.packed_pieces(spark, folder)
+    assert_rows(packed.select("doc_id", "length", "ids_crc32"), expected)
+
+
 def test_held_out_languages_are_recognised(spark):
     folder = data_dir("sf0.01")
     langs = {row["doc_id"]: row["lang"] for row in input_rows(folder, "documents")}
