@@ -55,7 +55,9 @@ def attach_to_few(
     bloom = F.broadcast(facts.groupBy(set_slot.alias(slot)).agg(F.bit_or(set_bit).alias(bits)))
     passes = (own_slot == F.col(slot)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
     joined = attach(rows.join(bloom, passes, "semi"), facts, keys, how)
-    return joined.unionByName(rows.join(bloom, passes, "anti"), allowMissingColumns=True)
+    added = [name for name in facts.columns if name not in keys]
+    without_facts = rows.join(bloom, passes, "anti").drop(*added)
+    return joined.unionByName(without_facts, allowMissingColumns=True)
 
 
 def uniform(seed: int, *values: Column | str) -> Column:

@@ -71,6 +71,16 @@ def test_removal_equals_brute_force(spark, table, width, shards, broadcast_bytes
     assert found == {no: (kept, sizes[no] - len(kept)) for no, kept in enumerate(expected)}
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_spans_of_an_earlier_pass_are_replaced(spark, table, broadcast_bytes):
+    schema = f"{DOCUMENTS}, removed_spans array<struct<start: int, end: int>>"
+    texts = ["a b c one", "two a b c", "nothing here is repeated"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        rows = table(schema, *((no, text, [(0, 2)]) for no, text in enumerate(texts)))
+        cleaned = remove_repeated_spans(rows, 3).select("text", "removed_spans", "n_removed")
+        assert_rows(cleaned, [("one", [(0, 3)], 3), ("two", [(1, 4)], 3), (texts[2], [], 0)])
+
+
 def test_texts_spans_and_odd_rows(table):
     cases = [
         ((1, "keep\tthis\na b c d\n\nand  this\n"), "keep\tthis\nand  this\n", [(2, 6)]),
