@@ -25,6 +25,7 @@ _LONGEST_SUBWORD = 4
 _CHARACTERS_AT_ONCE = 2**16
 _MIXER = np.uint32(0x9E3779B1)
 _EXAMPLES_PER_CALIBRATION = 8
+_STRETCH_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Training:
     """How a model is trained.
 
     The sample holds at most `max_examples` texts, shared equally among the languages, each as at
-    most `example_characters` of words drawn evenly from the whole text.
+    most `example_characters` in short stretches spaced evenly over the whole text.
     """
 
     max_examples: int = 8000
@@ -158,8 +159,7 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
 
     def excerpts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for lang, turn, text in rows:
-            stride = -(-len(text) // training.example_characters)
-            excerpt = " ".join(text.split()[::stride])[: training.example_characters]
+            excerpt = _excerpt(text, training.example_characters)
             if any(map(str.isalpha, excerpt)):
                 yield lang, turn, excerpt
 
@@ -168,6 +168,20 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     return chosen.toArrow().sort_by([("lang", "ascending"), ("row_no", "ascending")])
 
 
+def _excerpt(text: str, characters: int) -> str:
+    """Return at most so many characters, in stretches from the text's start to its end.
+
+    Stretches are placed by characters, because not every script puts spaces between its words.
+    """
+    text = " ".join(text.split())
+    if len(text) <= characters:
+        return text
+    count = -(-characters // _STRETCH_CHARACTERS)
+    width = (characters + 1) // count - 1
+    starts = np.linspace(0, len(text) - width, count, dtype=int)
+    return " ".join(text[start : start + width] for start in starts)
+
+
 def _descend(
     model: LanguageModel,
     texts: Sequence[str],

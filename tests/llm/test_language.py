@@ -53,6 +53,17 @@ def test_the_model_ignores_the_order_and_repeats_of_rows(table, model):
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
+def test_texts_without_spaces_are_learned_beyond_their_opening(table):
+    opening = "zw" * SMALL.example_characters
+    learned, unseen = (
+        [(text.replace(" ", ""), lang) for text, lang in examples(seed, 600, (40, 40, 40))]
+        for seed in (4, 5)
+    )
+    labelled = table(LABELLED, *((opening + text, lang) for text, lang in learned))
+    trained = train_language_model(labelled, SMALL)
+    assert [trained.predict(text)[0] for text, _ in unseen] == [lang for _, lang in unseen]
+
+
 def test_odd_and_very_long_texts(table, model):
     rng = random.Random(3)
     mostly_later = f"{sentence(rng, 'aa', 20_000)} {sentence(rng, 'bb', 150_000)}"
